@@ -9,13 +9,14 @@ def quoted(name: str) -> str:
 
 
 def literal(text: str) -> str:
-    """A text as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A text as a SQL string literal. Unescaped, ``${name}`` would be replaced by a setting."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def one_of(value: str, texts: Iterable[str]) -> str:
     """Whether the value equals one of the texts exactly; null for a null value."""
-    return f"({value} IN ({', '.join(map(literal, texts))}))"
+    listed = ", ".join(map(literal, texts))
+    return f"({value} IN ({listed}))" if listed else "false"
 
 
 def matches(value: str, pattern: str) -> str:

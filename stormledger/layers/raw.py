@@ -97,6 +97,12 @@ class RawLayer:
                 with self.store.transaction() as change:
                     self.append_delivery(change, delivery)
 
+    def unloaded(self, files: DataFrame) -> DataFrame:
+        """The listed files that are new or were refused."""
+        if not self.loads:
+            return files
+        return files.join(self.manifest().where("status = 'loaded'"), "file_name", "left_anti")
+
     def unseen(self, files: DataFrame) -> DataFrame:
         """The listed files that are new, or that were refused and have changed since."""
         if not self.loads:

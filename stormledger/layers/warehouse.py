@@ -111,4 +111,4 @@ def _within(rows: DataFrame, partitions: list[Partition]) -> DataFrame:
     """A filter on partition columns alone, so that the other partitions are not opened."""
     names = ["/".join(str(partition[c]) for c in PARTITION_COLUMNS) for partition in partitions]
     name = f"concat_ws('/', {', '.join(PARTITION_COLUMNS)})"
-    return rows.where(one_of(name, names) if names else "false")
+    return rows.where(one_of(name, names))

@@ -60,7 +60,9 @@ def cluster_zones(
 
 
 def _assign(profiles: DataFrame, clusters: int, starts: int) -> DataFrame:
-    if profiles.isEmpty():
+    """Add ``cluster_id``. There cannot be more clusters than different profiles."""
+    clusters = profiles.select("profile").distinct().limit(clusters).count()
+    if clusters < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     kmeans = KMeans(featuresCol="profile", predictionCol="cluster_id", k=clusters, maxIter=50)
     runs = (kmeans.setSeed(seed).fit(profiles) for seed in range(starts))

@@ -43,5 +43,5 @@ def stream_quality_monitor(
 
 
 def _catch_up(stream: ArrivalStream, data_dir: str) -> DataFrame:
-    arrivals = replay_arrivals(stream.store.spark, input_path(data_dir, "storm_arrivals"))
+    arrivals = replay_arrivals(stream.store, input_path(data_dir, "storm_arrivals"))
     return stream.catch_up(arrivals)

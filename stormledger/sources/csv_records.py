@@ -5,10 +5,13 @@ Every reader here returns the source columns unchanged, with empty fields as nul
 fields, and then holds its text.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from stormledger.functions.sql import one_of
 from stormledger.operators.joins import Lookup
 from stormledger.schemas import SOURCE_COLUMNS, SOURCE_TYPES, ddl
 
@@ -19,6 +22,11 @@ _RECORD_SCHEMA = ddl({**SOURCE_TYPES, "bad_record": "string"})
 _RECORD_OPTIONS = {**DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "bad_record"}
 
 
+def files_named(names: Iterable[str]) -> str:
+    """The condition that picks files by name."""
+    return one_of("_metadata.file_name", names)
+
+
 def read_records(reader: DataFrameReader | DataStreamReader, path: str, files: str) -> DataFrame:
     """Read a folder with one task per file and no shuffle, as a batch or as a stream.
 
@@ -94,7 +102,7 @@ def _join_across_blocks(fragments: DataFrame) -> DataFrame:
     )
 
 
-def _joined_text(order: str) -> list:
+def _joined_text(order: str) -> list[Column]:
     in_order = f"sort_array(collect_list(struct({order}, text))).text"
     return [F.expr(rf"array_join({in_order}, '\n') AS text"), F.sum("quotes").alias("quotes")]
 

@@ -16,6 +16,10 @@ class Folder:
         self._root = self._fs.makeQualified(given)
         self.uri: str = self._root.toString()
 
+    def is_a_file(self) -> bool:
+        """Whether the path turns out to name a single file instead."""
+        return self._fs.getFileStatus(self._root).isFile()
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

@@ -48,8 +48,10 @@ class KeyedTable:
             .agg(F.max(previous).alias("previous"))
         )
         stored_version = F.struct(*(f"previous.{column}" for column in self.version))
-        return newest.join(stored, self.key, "left").where(
-            F.col("previous").isNull() | (F.struct(*self.version) > stored_version)
+        return (
+            newest.join(stored, self.key, "left")
+            .where(F.col("previous").isNull() | (F.struct(*self.version) > stored_version))
+            .selectExpr(*incoming.columns, "previous")
         )
 
     def apply(self, change: Transaction, winners: DataFrame) -> None:

@@ -15,10 +15,15 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.functions.sql import matches, one_of
+from stormledger.functions.sql import matches
 from stormledger.operators.columns import derive
 from stormledger.schemas import SOURCE_COLUMNS
-from stormledger.sources.csv_records import DIALECT, read_records, read_records_in_blocks
+from stormledger.sources.csv_records import (
+    DIALECT,
+    files_named,
+    read_records,
+    read_records_in_blocks,
+)
 from stormledger.sources.files import Folder
 from stormledger.workspace import new_folder
 
@@ -103,9 +108,9 @@ class LandingFolder:
         """The records of the named files, each read in the way that suits its size."""
         whole = [name for name, size in file_sizes.items() if size <= self.split_bytes]
         large = [name for name, size in file_sizes.items() if size > self.split_bytes]
-        records = read_records(self.spark.read, self.folder.uri, _named(whole))
+        records = read_records(self.spark.read, self.folder.uri, files_named(whole))
         if large:
-            in_blocks = read_records_in_blocks(self.spark, self.folder.uri, _named(large))
+            in_blocks = read_records_in_blocks(self.spark, self.folder.uri, files_named(large))
             records = records.unionByName(in_blocks)
         return records
 
@@ -134,7 +139,7 @@ class LandingFolder:
             .options(header=True, multiLine=True, mode="DROPMALFORMED", columnPruning=False)
             .options(**DIALECT)
             .csv(self.folder.uri)
-            .where(_named(names))
+            .where(files_named(names))
             .select("_metadata.file_name", "*")
             .toDF(*columns)
         )
@@ -164,7 +169,7 @@ def restore_landing_folder(archive: DataFrame, path: str | None = None) -> Landi
     """Write archived files (``file_name``, ``modified_at``, ``content``) into a landing folder.
 
     Tasks write each file under a draft name and then move it into place, so neither a retried
-    task nor a loader that runs meanwhile meets half a file.
+    task nor a loader that runs meanwhile meets half a file. Files that are already there stay.
     """
     spark = archive.sparkSession
     folder = Folder(spark, path or new_folder(spark, "landing"))
@@ -175,12 +180,14 @@ def restore_landing_folder(archive: DataFrame, path: str | None = None) -> Landi
     def write_files(batches):
         for batch in batches:
             for name, micros, content in zip(*batch.columns):
-                draft = f"{root}/_drafts/{uuid.uuid4().hex}"
+                draft, final = f"{root}/_drafts/{uuid.uuid4().hex}", f"{root}/{name.as_py()}"
+                if file_system.get_file_info(final).is_file:
+                    continue
                 with file_system.open_output_stream(draft) as stream:
                     stream.write(content.as_buffer())
                 if keeps_times:
                     os.utime(draft, ns=(micros.value * 1000,) * 2)
-                file_system.move(draft, f"{root}/{name.as_py()}")
+                file_system.move(draft, final)
             yield batch.select(["file_name"])
 
     plain_name = (
@@ -193,7 +200,3 @@ def restore_landing_folder(archive: DataFrame, path: str | None = None) -> Landi
     written.write.format("noop").mode("append").save()
     landed_at = None if keeps_times else archive.select("file_name", "modified_at")
     return LandingFolder(spark, folder.uri, landed_at=landed_at)
-
-
-def _named(names: Sequence[str]) -> str:
-    return one_of("_metadata.file_name", names) if names else "false"

@@ -12,13 +12,16 @@ from stormledger.operators.columns import derive, union_all
 from stormledger.operators.facts import restrict_to_states, to_gold
 from stormledger.operators.versions import ARRIVAL_VERSION
 from stormledger.schemas import GOLD_TYPES, MONEY_TOTAL, ddl
+from stormledger.sources.files import Folder
 from stormledger.sources.inputs import INPUT_TYPES
 from stormledger.sources.keyed import KeyedTable
 from stormledger.sources.store import TableStore, Transaction
 from stormledger.streaming.sink import ANY_FILE_AGE, start_stream
-from stormledger.workspace import materialize, new_folder
+from stormledger.workspace import materialize
 
 _ARRIVAL_SCHEMA = ddl(INPUT_TYPES["storm_arrivals"])
+_REPLAY_TABLE = "replayed_arrivals"
+_ROWS_PER_REPLAY_FILE = 250_000
 
 
 def read_arrivals(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
@@ -27,17 +30,19 @@ def read_arrivals(spark: SparkSession, path: str, files_per_batch: int = 1000) -
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).parquet(path)
 
 
-def replay_arrivals(spark: SparkSession, path: str, batches: int = 3) -> DataFrame:
-    """A stored arrivals table as a stream of about ``batches`` batches.
+def replay_arrivals(store: TableStore, path: str, batches: int = 3) -> DataFrame:
+    """An arrivals table as a stream of about ``batches`` batches.
 
-    A batch is a set of files, so a table of too few files is first copied into more.
+    A folder is streamed where it lies. A stream cannot read a table that is a single file, so
+    such a table is split into files in the store, once.
     """
-    stored = spark.read.schema(_ARRIVAL_SCHEMA).parquet(path)
-    if len(stored.inputFiles()) < max(batches, 2):
-        path = new_folder(spark, "arrivals")
-        stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / batches)).parquet(path)
-        stored = spark.read.schema(_ARRIVAL_SCHEMA).parquet(path)
-    return read_arrivals(spark, path, max(1, math.ceil(len(stored.inputFiles()) / batches)))
+    stored = store.spark.read.schema(_ARRIVAL_SCHEMA).parquet(path)
+    if Folder(store.spark, path).is_a_file():
+        if not store.has(_REPLAY_TABLE):
+            files = batches * math.ceil(max(stored.count(), 1) / _ROWS_PER_REPLAY_FILE)
+            store.publish(_REPLAY_TABLE, stored.repartition(files))
+        stored, (path,) = store.read(_REPLAY_TABLE), store.locations(_REPLAY_TABLE)
+    return read_arrivals(store.spark, path, max(1, math.ceil(len(stored.inputFiles()) / batches)))
 
 
 class ArrivalStream:

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stormledger.layers.raw import FILES_PER_LOAD, Delivery, RawLayer
 from stormledger.operators.joins import Lookup
-from stormledger.sources.csv_records import read_records
+from stormledger.sources.csv_records import files_named, read_records
 from stormledger.sources.landing import HEADER, LandingFolder
 from stormledger.sources.store import Transaction
 from stormledger.streaming.sink import ANY_FILE_AGE, start_stream
@@ -36,7 +36,10 @@ def watch_landing_folder(
     reader = landing.spark.readStream.options(
         pathGlobFilter=_WELL_NAMED, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE
     )
-    streamable = f"_metadata.file_size <= {landing.split_bytes}"
+    # A file with a wrong header may hold anything, so it is kept from the parser altogether.
+    refused = landing.screen(raw.unloaded(landing.listing())).where("status = 'bad_header'")
+    junk = [name for (name,) in refused.select("file_name").collect()]
+    streamable = f"_metadata.file_size <= {landing.split_bytes} AND NOT {files_named(junk)}"
 
     def load_batch(change: Transaction, records: DataFrame) -> None:
         files = Lookup.of(landing.screen(raw.unseen(landing.listing())))

@@ -5,7 +5,9 @@ import io
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stormledger.schemas import SOURCE_COLUMNS, ddl
+from stormledger.sources.files import Folder
 from stormledger.sources.inputs import INPUT_TYPES, input_path
 from stormledger.sources.landing import HEADER
 
@@ -111,6 +114,23 @@ def settings(spark, values: dict[str, str]):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def stop_at_commit(number: int, survives: bool = False):
+    """Expect the block to die at its ``number``-th commit: just before it, or just after."""
+    create_text, commits = Folder.create_text, count(1)
+
+    def create_or_die(folder: Folder, name: str, text: str) -> None:
+        is_fatal = next(commits) == number
+        if survives or not is_fatal:
+            create_text(folder, name, text)
+        if is_fatal:
+            raise InterruptedError("stopped on purpose")
+
+    with patch.object(Folder, "create_text", create_or_die):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the input tables of a folder."""
     with duckdb.connect() as database:
