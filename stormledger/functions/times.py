@@ -10,8 +10,8 @@ CENTURY_PIVOT = 70
 
 _TIME = r"[0-9]{2}-[A-Za-z]{3}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]"
 _ZONE_LABEL = r"\A *[A-Za-z]+([+-]?[0-9]{1,2}) *\z"
-_MONTH_NUMBERS = "str_to_map('{}')".format(
-    ",".join(f"{name[:3].upper()}:{number}" for number, name in enumerate(MONTH_NAMES, 1))
+_MONTH_NUMBERS = "map({})".format(
+    ", ".join(f"'{name[:3].upper()}', '{number}'" for number, name in enumerate(MONTH_NAMES, 1))
 )
 
 

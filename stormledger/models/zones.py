@@ -1,6 +1,7 @@
 """Grouping counties and zones by the mix of hazards they face."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from stormledger.functions.sql import literal
 from stormledger.operators.dimensions import enrich_event_type
 from stormledger.operators.joins import Lookup
+from stormledger.parallel import side_by_side
 from stormledger.vocabulary import OTHER_CATEGORY
 from stormledger.workspace import materialize
 
@@ -22,7 +24,7 @@ class ZoneClusters:
 
 
 def cluster_zones(
-    gold: DataFrame, event_types: DataFrame, clusters: int = 6, starts: int = 1
+    gold: DataFrame, event_types: DataFrame, clusters: int = 6, starts: int = 3
 ) -> ZoneClusters:
     """Cluster the zones by their shares of events in each category, with k-means.
 
@@ -64,6 +66,7 @@ def _assign(profiles: DataFrame, clusters: int, starts: int) -> DataFrame:
     clusters = profiles.select("profile").distinct().limit(clusters).count()
     if clusters < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
-    kmeans = KMeans(featuresCol="profile", predictionCol="cluster_id", k=clusters, maxIter=50)
-    runs = (kmeans.setSeed(seed).fit(profiles) for seed in range(starts))
+    settings = {"featuresCol": "profile", "predictionCol": "cluster_id", "maxIter": 50}
+    fits = (partial(KMeans(k=clusters, seed=n, **settings).fit, profiles) for n in range(starts))
+    runs = side_by_side(profiles.sparkSession, *fits)
     return min(runs, key=lambda run: run.summary.trainingCost).transform(profiles)

@@ -3,14 +3,28 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.functions.sql import literal, quoted
-from stormledger.operators.columns import cells, labelled, union_all, where_parsed
+from stormledger.operators.columns import cells, derive, labelled, union_all, where_parsed
 
 REPORTING_YEARS = (2022, 2023, 2024, 2025)
 
+# The figures of a layer summary: how each is aggregated, and from what.
+_SUMMARY = {
+    "row_count": ("sum", "1"),
+    "null_event_ids": ("sum", "int(event_id IS NULL)"),
+    "test_events": ("sum", "int(is_test_event)"),
+    "null_begin_times": ("sum", "int(begin_datetime IS NULL)"),
+    "state_rows": ("sum", "int(state_type = 'STATE')"),
+    "marine_rows": ("sum", "int(state_type = 'MARINE')"),
+    "max_impact_usd": ("max", "financial_impact_usd"),
+    "max_risk_score": ("max", "severity_risk_score"),
+    "first_year": ("min", "year"),
+    "last_year": ("max", "year"),
+}
+
 
 @dataclass(frozen=True)
 class Assertions:
@@ -121,30 +135,43 @@ def quality_report(
     return union_all(results).selectExpr("*", "failures = 0 AS passed")
 
 
-def summarize_layer(gold: DataFrame) -> DataFrame:
-    """One row of figures by which to recognize a sound fact table."""
-    distinct_ids = gold.select(F.count_distinct("event_id")).scalar()
-    figures = gold.selectExpr(
-        "count(*) AS row_count",
-        "count_if(event_id IS NULL) AS null_event_ids",
-        "count_if(is_test_event) AS test_events",
-        "count_if(begin_datetime IS NULL) AS null_begin_times",
-        "count_if(state_type = 'STATE') AS state_rows",
-        "count_if(state_type = 'MARINE') AS marine_rows",
-        "max(financial_impact_usd) AS max_impact_usd",
-        "max(severity_risk_score) AS max_risk_score",
-        "min(year) AS first_year",
-        "max(year) AS last_year",
+def summarize_layers(facts: DataFrame, layers: Mapping[str, str]) -> DataFrame:
+    """Figures by which to recognize a sound fact table, for each named subset of the facts.
+
+    ``layers`` gives each subset as a SQL condition. The facts are aggregated by the subsets they
+    belong to, so a row is read once however many of them it counts in.
+    """
+    membership = " + ".join(f"IF({test}, {2**n}, 0)" for n, test in enumerate(layers.values()))
+    marked = derive(facts, {"membership": membership})
+    figures = marked.groupBy("membership").agg(
+        *(F.expr(f"{combine}({value}) AS {name}") for name, (combine, value) in _SUMMARY.items())
+    )
+    ids = (
+        marked.where("event_id IS NOT NULL")
+        .groupBy("event_id")
+        .agg(F.bit_or("membership").alias("membership"))
+        .groupBy("membership")
+        .agg(F.count("*").alias("distinct_event_ids"))
+    )
+
+    def combined(name: str, how: str) -> Column:
+        figure = f"{how}({name}) FILTER (WHERE bit_get(membership, place) = 1)"
+        return F.expr(f"coalesce({figure}, 0)" if how == "sum" else figure).alias(name)
+
+    first, *others = (combined(name, how) for name, (how, _) in _SUMMARY.items())
+    return (
+        figures.join(ids, "membership", "full")
+        .selectExpr("*", f"posexplode(array({', '.join(map(literal, layers))})) AS (place, layer)")
+        .groupBy("layer")
+        .agg(first, combined("distinct_event_ids", "sum"), *others)
     )
-    first, *others = figures.columns
-    return figures.select(first, distinct_ids.alias("distinct_event_ids"), *others)
 
 
 def _key_counts(rows: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
     return rows.where(F.col(key).isNotNull()).groupBy(*by, key).agg(F.count("*").alias("row_count"))
 
 
-def _outlier(column: str, accepted: Sequence):
+def _outlier(column: str, accepted: Sequence) -> Column:
     value = F.col(quoted(column))
     return F.when(~value.isin(list(accepted)), value.cast("string"))
 

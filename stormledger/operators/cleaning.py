@@ -26,19 +26,19 @@ CORE_COLUMNS = tuple(c for c in SOURCE_COLUMNS if c in SILVER_TYPES or c in DAMA
 def to_silver(raw: DataFrame, carry: Sequence[str] = (), rounding: Rounding = "exact") -> DataFrame:
     """Clean raw rows of any number of years; ``carry`` names further columns to pass through.
 
-    The steps are projections only, so they fuse with the scan, need no shuffle and work on
-    streams too.
+    All cleaning steps below are applied in one projection, which fuses with the scan, needs no
+    shuffle and works on streams too.
     """
-    return (
-        keep_core_columns(raw, carry)
-        .transform(clean_counts, ["year"], "int")
-        .transform(clean_counts)
-        .transform(clean_timestamps)
-        .transform(clean_coordinates, rounding=rounding)
-        .transform(flag_test_events)
-        .transform(clean_damage, rounding=rounding)
-        .selectExpr(*SILVER_TYPES, *map(quoted, carry))
-    )
+    parsed = {
+        **_counts(["year"], "int"),
+        **_counts(CASUALTY_COLUMNS, "bigint"),
+        **_timestamps(TIME_COLUMNS, CENTURY_PIVOT),
+        **_coordinates(COORDINATE_COLUMNS, rounding),
+        **_amounts(DAMAGE_COLUMNS, rounding),
+        **_test_flag(TEST_EVENT_PREFIX),
+    }
+    columns = (f"{parsed[c]} AS {c}" if c in parsed else c for c in SILVER_TYPES)
+    return raw.selectExpr(*columns, *map(quoted, carry))
 
 
 def keep_core_columns(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -50,35 +50,33 @@ def clean_counts(
     rows: DataFrame, columns: Sequence[str] = CASUALTY_COLUMNS, kind: str = "bigint"
 ) -> DataFrame:
     """Turn text columns into whole numbers, null where unreadable."""
-    return derive(rows, {c: to_whole_number(quoted(c), kind) for c in columns})
+    return derive(rows, _counts(columns, kind))
 
 
 def clean_timestamps(
     rows: DataFrame, columns: Sequence[str] = TIME_COLUMNS, pivot: int = CENTURY_PIVOT
 ) -> DataFrame:
     """Turn text columns into local times, null where unreadable."""
-    return derive(rows, {c: compiled_apart(to_local_time(quoted(c), pivot)) for c in columns})
+    return derive(rows, _timestamps(columns, pivot))
 
 
 def clean_coordinates(
     rows: DataFrame, columns: Sequence[str] = COORDINATE_COLUMNS, rounding: Rounding = "exact"
 ) -> DataFrame:
     """Turn text columns into decimal degrees, or whole degrees with ``rounding="whole"``."""
-    template = "round({})" if rounding == "whole" else "{}"
-    return derive(rows, {c: template.format(to_double(quoted(c))) for c in columns})
+    return derive(rows, _coordinates(columns, rounding))
 
 
 def clean_damage(
     rows: DataFrame, columns: Sequence[str] = DAMAGE_COLUMNS, rounding: Rounding = "exact"
 ) -> DataFrame:
     """Add the dollar amount ``<column>_usd`` of each column of damage tokens."""
-    amounts = {f"{c}_usd": compiled_apart(damage_usd(quoted(c), rounding)) for c in columns}
-    return derive(rows, amounts)
+    return derive(rows, _amounts(columns, rounding))
 
 
 def flag_test_events(rows: DataFrame, prefix: str = TEST_EVENT_PREFIX) -> DataFrame:
     """Add ``is_test_event``. A prefix alone does not prove that a row is fake, so the rows stay."""
-    return derive(rows, {"is_test_event": f"startswith(event_id, {literal(prefix)})"})
+    return derive(rows, _test_flag(prefix))
 
 
 def drop_test_events(rows: DataFrame) -> DataFrame:
@@ -94,7 +92,7 @@ def damage_flags(raw: DataFrame, keep: Sequence[str] = ("event_id",)) -> DataFra
         described += [
             f"{compiled_apart(damage_usd(token))} AS {token}_usd",
             f"{damage_unit(token)} AS {kind}_unit",
-            f"{reported_usd(token)} <=> 0 AS {kind}_is_zero",
+            f"{compiled_apart(reported_usd(token))} <=> 0 AS {kind}_is_zero",
             f"{is_blank(token)} AS {kind}_is_missing",
         ]
     return raw.selectExpr(*map(quoted, keep), *described)
@@ -116,4 +114,25 @@ def blanks_to_null(rows: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) ->
     """Turn empty text and the word NULL into nulls; ``nulled_values`` counts them per row."""
     changed = (f"CAST({c} IS NOT NULL AND {is_blank(c)} AS int)" for c in map(quoted, columns))
     cleared = {c: blank_to_null(quoted(c)) for c in columns}
-    return derive(rows, {**cleared, "nulled_values": " + ".join(changed)})
+    return derive(rows, {**cleared, "nulled_values": compiled_apart(" + ".join(changed))})
+
+
+def _counts(columns: Sequence[str], kind: str) -> dict[str, str]:
+    return {c: to_whole_number(quoted(c), kind) for c in columns}
+
+
+def _timestamps(columns: Sequence[str], pivot: int) -> dict[str, str]:
+    return {c: compiled_apart(to_local_time(quoted(c), pivot)) for c in columns}
+
+
+def _coordinates(columns: Sequence[str], rounding: Rounding) -> dict[str, str]:
+    template = "round({})" if rounding == "whole" else "{}"
+    return {c: template.format(to_double(quoted(c))) for c in columns}
+
+
+def _amounts(columns: Sequence[str], rounding: Rounding) -> dict[str, str]:
+    return {f"{c}_usd": compiled_apart(damage_usd(quoted(c), rounding)) for c in columns}
+
+
+def _test_flag(prefix: str) -> dict[str, str]:
+    return {"is_test_event": f"startswith(event_id, {literal(prefix)})"}

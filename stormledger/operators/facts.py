@@ -25,6 +25,24 @@ class RiskWeights:
 
 DEFAULT_WEIGHTS = RiskWeights()
 
+_DIMENSIONS = {
+    "begin_datetime": "begin_date_time",
+    "end_datetime": "end_date_time",
+    "event_count": "1L",
+}
+_STATE_TYPE = {"state_type": f"IF({one_of('state', MARINE_ZONES)}, 'MARINE', 'STATE')"}
+_HAZARD_FLAGS = {
+    "is_tornado": f"event_type = {literal(TORNADO)}",
+    "is_flood": one_of("event_type", FLOOD_TYPES),
+}
+_CASUALTY_TOTALS = {
+    f"{kind}_total": f"try_add(coalesce({kind}_direct, 0), coalesce({kind}_indirect, 0))"
+    for kind in ("injuries", "deaths")
+}
+_FINANCIAL_IMPACT = {
+    "financial_impact_usd": f"try_cast(damage_property_usd + damage_crops_usd AS {MONEY})"
+}
+
 
 def to_gold(
     silver: DataFrame,
@@ -39,16 +57,9 @@ def to_gold(
     if scope not in ("states", "all"):
         raise ValueError(f"scope must be 'states' or 'all', not {scope!r}")
     events = restrict_to_states(silver) if scope == "states" else silver
-    return (
-        events.transform(fact_dimensions)
-        .transform(classify_state_type)
-        .transform(calendar_columns)
-        .transform(flag_hazards)
-        .transform(casualty_totals)
-        .transform(financial_impact)
-        .transform(risk_score, weights)
-        .transform(cast_to_types, GOLD_TYPES, carry)
-    )
+    derived = _DIMENSIONS | _STATE_TYPE | _calendar("begin_date_time") | _HAZARD_FLAGS
+    facts = risk_score(derive(events, derived | _CASUALTY_TOTALS | _FINANCIAL_IMPACT), weights)
+    return cast_to_types(facts, GOLD_TYPES, carry)
 
 
 def restrict_to_states(rows: DataFrame, states: Sequence[str] = US_STATES) -> DataFrame:
@@ -58,49 +69,32 @@ def restrict_to_states(rows: DataFrame, states: Sequence[str] = US_STATES) -> Da
 
 def fact_dimensions(silver: DataFrame) -> DataFrame:
     """Add the times under their reporting names, and a 1 per event for clients to sum."""
-    return derive(
-        silver,
-        {"begin_datetime": "begin_date_time", "end_datetime": "end_date_time", "event_count": "1L"},
-    )
+    return derive(silver, _DIMENSIONS)
 
 
 def classify_state_type(rows: DataFrame) -> DataFrame:
     """Add ``state_type``: MARINE for the waters that a state map cannot show, otherwise STATE."""
-    return derive(rows, {"state_type": f"IF({one_of('state', MARINE_ZONES)}, 'MARINE', 'STATE')"})
+    return derive(rows, _STATE_TYPE)
 
 
 def calendar_columns(rows: DataFrame, column: str = "begin_date_time") -> DataFrame:
     """Add the ``month`` number and ``month_name`` of a time column."""
-    month = f"month({quoted(column)})"
-    return derive(rows, {"month": month, "month_name": month_name(month)})
+    return derive(rows, _calendar(column))
 
 
 def flag_hazards(rows: DataFrame) -> DataFrame:
     """Add ``is_tornado`` and ``is_flood``; both are null where the event type is."""
-    return derive(
-        rows,
-        {
-            "is_tornado": f"event_type = {literal(TORNADO)}",
-            "is_flood": one_of("event_type", FLOOD_TYPES),
-        },
-    )
+    return derive(rows, _HAZARD_FLAGS)
 
 
 def casualty_totals(silver: DataFrame) -> DataFrame:
     """Add up direct and indirect injuries, and likewise deaths; a missing count is 0."""
-    return derive(
-        silver,
-        {
-            f"{kind}_total": f"try_add(coalesce({kind}_direct, 0), coalesce({kind}_indirect, 0))"
-            for kind in ("injuries", "deaths")
-        },
-    )
+    return derive(silver, _CASUALTY_TOTALS)
 
 
 def financial_impact(silver: DataFrame) -> DataFrame:
     """Add property plus crop damage; null if either is unknown."""
-    impact = f"try_cast(damage_property_usd + damage_crops_usd AS {MONEY})"
-    return derive(silver, {"financial_impact_usd": impact})
+    return derive(silver, _FINANCIAL_IMPACT)
 
 
 def risk_score(rows: DataFrame, weights: RiskWeights = DEFAULT_WEIGHTS) -> DataFrame:
@@ -121,3 +115,8 @@ def cast_to_types(
     """Select the given columns in order and with the given types; what does not fit is null."""
     typed = (f"try_cast({quoted(c)} AS {kind}) AS {quoted(c)}" for c, kind in types.items())
     return rows.selectExpr(*typed, *map(quoted, carry))
+
+
+def _calendar(column: str) -> dict[str, str]:
+    month = f"month({quoted(column)})"
+    return {"month": month, "month_name": month_name(month)}

@@ -10,7 +10,7 @@ from stormledger.functions.sql import compiled_apart, literal, quoted
 from stormledger.functions.text import is_blank
 from stormledger.functions.times import to_local_time
 from stormledger.operators.columns import derive
-from stormledger.operators.profiling import text_cells
+from stormledger.operators.profiling import aggregate_cells
 
 # Candidate types, narrowest first, each with the kinds of value it holds and its parser.
 _CANDIDATES = {
@@ -49,7 +49,7 @@ def with_inferred_types(rows: DataFrame, tolerance: float = 0.0) -> DataFrame:
     By default a single unreadable value keeps a column as text, so nothing is lost. With a
     ``tolerance``, up to that share of the non-blank values may become null instead.
     """
-    rest = f"IF({to_local_time('value')} IS NULL, 'text', 'time')"
+    rest = f"IF({to_local_time('cell')} IS NULL, 'text', 'time')"
     found: dict[str, dict[str, int]] = {}
     for column, kind, count in _classified(rows, rows.columns, (), rest).dropna().collect():
         found.setdefault(column, {})[kind] = count
@@ -66,8 +66,8 @@ def with_inferred_types(rows: DataFrame, tolerance: float = 0.0) -> DataFrame:
 
 def _classified(rows: DataFrame, columns: Sequence[str], by: Sequence[str], rest: str) -> DataFrame:
     kind = f"""
-        CASE WHEN {is_blank("value")} THEN NULL
-             WHEN NOT {is_number("value")} THEN {rest}
-             WHEN {is_integer("value")} THEN 'integer'
+        CASE WHEN {is_blank("cell")} THEN NULL
+             WHEN NOT {is_number("cell")} THEN {rest}
+             WHEN {is_integer("cell")} THEN 'integer'
              ELSE 'decimal' END AS kind"""
-    return text_cells(rows, columns, by).groupBy(*by, "column_name", F.expr(kind)).count()
+    return aggregate_cells(rows, columns, [*by, kind], "count(*) AS count")

@@ -36,9 +36,14 @@ class Lookup:
     def is_empty(self) -> bool:
         return self.size_bytes == 0
 
+    @property
+    def is_small(self) -> bool:
+        """Whether every executor can hold a copy."""
+        return self.size_bytes <= BROADCAST_BYTES
+
     def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
         """Join the lookup to ``rows``: by broadcast if it is small, else by a salted shuffle."""
-        if self.size_bytes <= BROADCAST_BYTES:
+        if self.is_small:
             return rows.join(F.broadcast(self.rows), list(keys), how)
         return salted_join(rows, self.rows, keys, how)
 

@@ -13,12 +13,25 @@ from stormledger.functions.sql import literal, quoted
 from stormledger.functions.text import blank_to_null, fingerprint, is_blank
 from stormledger.operators.columns import cells
 from stormledger.operators.joins import Lookup
+from stormledger.workspace import materialize
 
 
-def text_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row of ``column_name`` and ``value`` per input row and column, with values as text."""
-    as_text = (f"string({c}) AS {c}" for c in map(quoted, columns))
-    return cells(rows.selectExpr(*map(quoted, keep), *as_text), columns, keep)
+def aggregate_cells(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str], *aggregates: str
+) -> DataFrame:
+    """Aggregate many columns in one scan, per ``column_name`` and ``by`` group.
+
+    Groups and aggregates are SQL expressions, in which ``cell`` is a column's value as text.
+    """
+    texts = ", ".join(f"string({quoted(column)})" for column in columns)
+    names = ", ".join(map(literal, columns))
+    return (
+        rows.selectExpr("*", f"posexplode(array({texts})) AS (_place, cell)")
+        .groupBy("_place", *map(F.expr, by))
+        .agg(*map(F.expr, aggregates))
+        .selectExpr(f"array({names})[_place] AS column_name", "*")
+        .drop("_place")
+    )
 
 
 def profile_shape(rows: DataFrame) -> DataFrame:
@@ -72,21 +85,17 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Long texts travel through the shuffle as fingerprints.
     """
-    values = text_cells(rows, columns).groupBy(
-        "column_name",
-        F.expr(f"{fingerprint('value')} AS fingerprint"),
-        F.expr(f"{is_blank('value')} AS is_blank"),
-    )
-    nulls = "sum(IF(fingerprint IS NULL, count, 0))"
+    value = f"IF({is_blank('cell')}, binary(cell), {fingerprint('cell')}) AS value"
+    nulls = "sum(IF(value IS NULL, copies, 0))"
     return (
-        values.count()
+        aggregate_cells(rows, columns, [value], "count(*) AS copies")
         .groupBy("column_name")
         .agg(
-            F.expr("sum(count) AS row_count"),
+            F.expr("sum(copies) AS row_count"),
             F.expr(f"{nulls} AS null_count"),
-            F.expr(f"100 * {nulls} / sum(count) AS null_pct"),
-            F.expr("sum(IF(is_blank, count, 0)) AS blank_count"),
-            F.expr("count(fingerprint) AS distinct_count"),
+            F.expr(f"100 * {nulls} / sum(copies) AS null_pct"),
+            F.expr(f"sum(IF({is_blank('string(value)')}, copies, 0)) AS blank_count"),
+            F.expr("count(value) AS distinct_count"),
         )
     )
 
@@ -107,10 +116,8 @@ def value_counts(
     frequency = F.when(~F.col("column_name").isin(list(in_order)), F.col("row_count"))
     order = Window.partitionBy(*by, "column_name").orderBy(frequency.desc(), "raw_value")
     return (
-        text_cells(rows, columns, by)
-        .where("value IS NOT NULL")
-        .groupBy(*by, "column_name", F.col("value").alias("raw_value"))
-        .agg(F.count("*").alias("row_count"))
+        aggregate_cells(rows, columns, [*by, "cell AS raw_value"], "count(*) AS row_count")
+        .where("raw_value IS NOT NULL")
         .withColumn("rank_no", F.row_number().over(order))
     )
 
@@ -127,33 +134,34 @@ def junk_column_report(
 ) -> DataFrame:
     """A ``verdict`` on each column: nearly_empty, constant, sparse or keep.
 
-    A column is constant if its least and greatest non-blank values are equal, so no values need
-    to be shuffled.
+    No values are shuffled. One scan finds the columns whose non-blank values all hash alike, and
+    only those few are read again to compare the values themselves.
     """
-    filled = rows.selectExpr(
-        *(f"{blank_to_null(f'string({c})')} AS {c}" for c in map(quoted, columns))
-    )
-    ranges = filled.selectExpr(
-        "count(*) AS _rows",
-        *(
-            f"struct(count({c}) AS filled, min({c}) AS least, max({c}) AS greatest) AS {c}"
-            for c in map(quoted, columns)
-        ),
+    filled = f"FILTER (WHERE NOT {is_blank('cell')})"
+    summary = materialize(
+        aggregate_cells(
+            rows,
+            columns,
+            [],
+            f"100 * count_if({is_blank('cell')}) / count(*) AS blank_pct",
+            f"min(xxhash64(cell)) {filled} = max(xxhash64(cell)) {filled} AS looks_constant",
+        )
     )
+    only_values = [
+        f"{literal(name)}, IF(min({text}) = max({text}), min({text}), NULL)"
+        for name, *_ in summary.where("looks_constant").collect()
+        for text in [blank_to_null(f"string({quoted(name)})")]
+    ]
+    only_value = F.lit(None).cast("string")
+    if only_values:
+        only_value = rows.selectExpr(f"map({', '.join(only_values)})").scalar()[F.col("column_name")]
     verdict = f"""
         CASE WHEN blank_pct >= {nearly_empty_pct:f} THEN 'nearly_empty'
              WHEN only_value IS NOT NULL THEN 'constant'
              WHEN blank_pct >= {sparse_pct:f} THEN 'sparse'
              ELSE 'keep' END AS verdict"""
-    return (
-        cells(ranges, columns, keep=["_rows"])
-        .selectExpr(
-            "column_name",
-            "try_divide(100 * (_rows - value.filled), _rows) AS blank_pct",
-            "IF(value.least = value.greatest, value.least, NULL) AS only_value",
-        )
-        .selectExpr("*", verdict)
-    )
+    report = summary.select("column_name", "blank_pct", only_value.alias("only_value"))
+    return report.selectExpr("*", verdict)
 
 
 def redundancy_report(
@@ -197,7 +205,7 @@ def profile_drift(rows: DataFrame, columns: Sequence[str], period: str = "source
     ``shift`` is the total variation distance between the two mixes, null being a value: 0 for the
     same mix and 1 for nothing in common.
     """
-    counts = text_cells(rows, columns, [period]).groupBy(period, "column_name", "value").count()
+    counts = aggregate_cells(rows, columns, [period, "cell AS value"], "count(*) AS count")
     both_roles = f"stack(2, {period}, count, 0L, {period} + 1, 0L, count) AS ({period}, now, before)"
     values = (
         counts.selectExpr("column_name", "value", both_roles)

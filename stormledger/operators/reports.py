@@ -6,6 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stormledger.functions.sql import literal
+from stormledger.operators.columns import where_parsed
 from stormledger.operators.measures import highest_first, ranked, totals
 from stormledger.schemas import MONEY_TOTAL
 
@@ -123,11 +125,12 @@ def slice_events(
     for flag, wanted in flags.items():
         if wanted is not None:
             gold = gold.where(F.col(flag) == wanted)
-    if since is not None:
-        gold = gold.where(F.col("begin_datetime") >= F.lit(str(since)).cast("timestamp_ntz"))
-    if before is not None:
-        gold = gold.where(F.col("begin_datetime") < F.lit(str(before)).cast("timestamp_ntz"))
-    return gold
+    period = [
+        f"begin_datetime {comparison} CAST({literal(str(time))} AS timestamp_ntz)"
+        for comparison, time in ((">=", since), ("<", before))
+        if time is not None
+    ]
+    return where_parsed(gold, " AND ".join(period)) if period else gold
 
 
 def lookup_by_key(rows: DataFrame, value: str, key: str = "event_id") -> DataFrame:

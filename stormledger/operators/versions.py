@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormledger.functions.sql import quoted
+from stormledger.operators.columns import derive
 from stormledger.operators.joins import Lookup
 from stormledger.schemas import SOURCE_COLUMNS
 
@@ -33,11 +34,20 @@ def dedup_events(
 ) -> DataFrame:
     """One row per key, from the newest file, with the number of ``copies`` it stands for.
 
-    Rows without a key are not duplicates of each other, and all stay.
+    Rows without a key are not duplicates of each other, and all stay. Repeats are usually rare, so
+    the key column is searched for them first: if they are few enough to broadcast, only their rows
+    are shuffled. Keys that merely share a hash are told apart in that shuffle.
     """
-    has_key = F.col(quoted(key)).isNotNull()
-    keyed = latest_per_key(raw.where(has_key), key, order, F.count("*").alias("copies"))
-    return keyed.unionByName(raw.where(~has_key).selectExpr("*", "1L AS copies"))
+    hashed = derive(raw, {"_key": f"IF({quoted(key)} IS NULL, NULL, xxhash64({quoted(key)}))"})
+    repeated = Lookup.of(
+        hashed.groupBy("_key").agg(F.count("_key").alias("n")).where("n > 1").select("_key")
+    )
+    if repeated.is_small:
+        contested, settled = (repeated.join_to(hashed, ["_key"], how) for how in ("semi", "anti"))
+    else:
+        contested, settled = raw.dropna(subset=[key]), raw.where(F.col(key).isNull())
+    winners = latest_per_key(contested.drop("_key"), key, order, F.count("*").alias("copies"))
+    return winners.unionByName(settled.drop("_key").selectExpr("*", "1L AS copies"))
 
 
 def revision_diff(raw: DataFrame, revisions: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stormledger.functions.sql import one_of
 from stormledger.layers.warehouse import Warehouse
 from stormledger.operators import checks
 from stormledger.operators.checks import REPORTING_YEARS, layer_assertions
@@ -12,6 +13,7 @@ from stormledger.operators.facts import restrict_to_states, to_gold
 from stormledger.plans.events import gold_events, silver_events, staged_files
 from stormledger.schemas import GOLD_MONEY_COLUMNS
 from stormledger.sources.inputs import read_input
+from stormledger.vocabulary import US_STATES
 
 
 def quality_report(
@@ -75,11 +77,9 @@ def check_numeric_fit(
 
 def layer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the headline figures of the fact table, for the 50 states and for all places."""
-    silver = silver_events(spark, data_dir)
-    return union_all(
-        labelled(checks.summarize_layer(to_gold(silver, scope=scope)), layer=layer)
-        for layer, scope in (("gold", "states"), ("gold_all_places", "all"))
-    )
+    facts = to_gold(silver_events(spark, data_dir), scope="all")
+    layers = {"gold": one_of("state", US_STATES), "gold_all_places": "true"}
+    return checks.summarize_layers(facts, layers)
 
 
 def reconcile_counts(

@@ -14,14 +14,14 @@ and can simply be started again. One job writes to a store at a time; any number
 import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stormledger.functions.sql import quoted
+from stormledger.parallel import side_by_side
 from stormledger.sources.files import Folder
 from stormledger.workspace import new_folder
 
@@ -66,11 +66,8 @@ class TableStore:
 
     def publish_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several independent tables together, writing them side by side."""
-        with self.transaction() as change, ThreadPoolExecutor() as pool:
-            in_thread = inheritable_thread_target(self.spark)
-            writes = [pool.submit(in_thread(change.replace), *table) for table in tables.items()]
-            for write in writes:
-                write.result()
+        with self.transaction() as change:
+            side_by_side(self.spark, *(partial(change.replace, *table) for table in tables.items()))
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:

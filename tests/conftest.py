@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
     session = start_session(
         "local[*]",
         {
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Chicago",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
