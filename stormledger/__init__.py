@@ -6,10 +6,12 @@ from stormledger.layers.warehouse import Warehouse
 from stormledger.operators.cleaning import to_silver
 from stormledger.operators.facts import RiskWeights, to_gold
 from stormledger.sources.landing import LandingFolder
+from stormledger.sources.layout import FileLayout
 from stormledger.sources.store import TableStore
 
 __all__ = [
     "EventRegister",
+    "FileLayout",
     "LandingFolder",
     "RawLayer",
     "RiskWeights",

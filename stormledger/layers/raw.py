@@ -13,6 +13,7 @@ from stormledger.sources.landing import LandingFolder
 from stormledger.sources.store import TableStore, Transaction
 
 FILES_PER_LOAD = 50_000
+VIEW_PREFIX = "bronze_storm_events"
 
 # Records are stored by year and by group of up to 100 feeds: what one revision makes stale.
 PARTITION_COLUMNS = ("source_year", "feed_group")
@@ -21,6 +22,7 @@ _FEED_GROUP = "coalesce('f' || left(feed, length(feed) - 2), 'none')"
 # Where files are smaller than this on average, their records are merged into fewer stored files.
 _SMALL_FILE_BYTES = 32 * 2**20
 
+_FILE = ["source_file", "source_year"]
 _RECORD_TYPES = {
     **SOURCE_TYPES,
     "source_file": "string",
@@ -144,8 +146,8 @@ class RawLayer:
         """
         if self.loads:
             known = self.manifest().where("status = 'loaded'")
-            known = Lookup.of(known.selectExpr("file_name AS source_file", "source_year"))
-            rows = known.join_to(rows, ["source_file", "source_year"], "left_anti")
+            known = Lookup.of_stored(known.select("file_name", "source_year").toDF(*_FILE))
+            rows = known.join_to(rows, _FILE, "left_anti")
             if rows.isEmpty():
                 return
         records = derive(rows, {"area": "'raw'", "feed_group": "'none'"})
@@ -157,6 +159,19 @@ class RawLayer:
         """Every loaded record of every revision, with its load metadata."""
         return self.store.read("records").where("area = 'raw'").drop("area", "bad_record")
 
+    def current_rows(self, condition: str = "true") -> DataFrame:
+        """The records that meet a SQL condition, except those of files that have been revised."""
+        return self._superseded_files().join_to(self.rows().where(condition), _FILE, "left_anti")
+
+    def superseded_rows(self) -> DataFrame:
+        """The records of the files that have been revised."""
+        return self._superseded_files().join_to(self.rows(), _FILE, "left_semi")
+
+    def years(self) -> list[int]:
+        """The source years that have records."""
+        years = self.manifest().where("loaded_records > 0").select("source_year").distinct()
+        return sorted(year for (year,) in years.collect())
+
     def year(self, source_year: int) -> DataFrame:
         """The source columns of one year's files; no other year's data is opened."""
         return self.rows().where(f"source_year = {source_year:d}").selectExpr(*SOURCE_COLUMNS)
@@ -185,14 +200,16 @@ class RawLayer:
             .withColumnRenamed("file_name", "source_file")
         )
 
-    def publish_views(self, prefix: str = "bronze_storm_events") -> list[str]:
+    def publish_views(self, prefix: str = VIEW_PREFIX) -> list[str]:
         """Create or replace the session's view ``<prefix>_<year>`` of every stored year."""
-        years = self.manifest().where("loaded_records > 0").select("source_year").distinct()
-        views = {f"{prefix}_{year}": year for (year,) in sorted(years.collect())}
-        for name, year in views.items():
-            self.year(year).createOrReplaceTempView(name)
+        views = {f"{prefix}_{year}": self.year(year) for year in self.years()}
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
         return list(views)
 
+    def _superseded_files(self) -> Lookup:
+        return Lookup.of(self.revisions().where("NOT is_current").select(*_FILE))
+
 
 def _append_records(change: Transaction, records: DataFrame) -> DataFrame:
     return change.append("records", _conform(records, _RECORD_TYPES), ["area", *PARTITION_COLUMNS])
@@ -201,7 +218,7 @@ def _append_records(change: Transaction, records: DataFrame) -> DataFrame:
 def _append_manifest(change: Transaction, files: DataFrame) -> None:
     change.marks["loads"] = load_no = change.marks.get("loads", 0) + 1
     numbered = derive(files, {"load_no": str(load_no), "feed_group": _FEED_GROUP})
-    change.append("manifest", _conform(numbered, _MANIFEST_TYPES))
+    change.append("manifest", _conform(numbered, _MANIFEST_TYPES).hint("rebalance"))
 
 
 def _conform(rows: DataFrame, types: dict[str, str]) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from stormledger.operators.cleaning import to_silver
 from stormledger.operators.columns import derive
 from stormledger.operators.versions import ARRIVAL_VERSION, dedup_events
+from stormledger.parallel import side_by_side
 from stormledger.schemas import SILVER_TYPES, SOURCE_COLUMNS
 from stormledger.sources.keyed import KeyedTable
 from stormledger.sources.store import TableStore, Transaction
@@ -12,12 +13,15 @@ from stormledger.sources.store import TableStore, Transaction
 QUARANTINE = "reports_without_id"
 
 
-def set_aside_unidentified(change: Transaction, reports: DataFrame) -> DataFrame:
-    """Quarantine the reports that name no event, unchanged, and return the others."""
+def quarantine_unidentified(change: Transaction, reports: DataFrame) -> None:
+    """Store the reports that name no event, unchanged. A delivery is stored only once."""
     unidentified = reports.where("event_id IS NULL")
+    delivered = unidentified.where("arrival_id IS NOT NULL").distinct()
+    if change.store.has(QUARANTINE):
+        delivered = delivered.join(change.store.read(QUARANTINE), "arrival_id", "left_anti")
+    new = unidentified.where("arrival_id IS NULL").unionByName(delivered)
     reason = "'missing_event_id' AS reason"
-    change.append(QUARANTINE, unidentified.selectExpr(*SOURCE_COLUMNS, *ARRIVAL_VERSION, reason))
-    return reports.where("event_id IS NOT NULL")
+    change.append(QUARANTINE, new.selectExpr(*SOURCE_COLUMNS, *ARRIVAL_VERSION, reason))
 
 
 class EventRegister:
@@ -32,24 +36,20 @@ class EventRegister:
         if self.store.has(self.events.name):
             return
         unversioned = {"issued_at": "CAST(NULL AS timestamp_ntz)", "arrival_id": "bigint(NULL)"}
-        with self.store.transaction() as change:
-            reports = set_aside_unidentified(change, derive(raw, unversioned))
-            events = to_silver(dedup_events(reports), ARRIVAL_VERSION)
-            self.events.apply(change, derive(events, {"change_kind": "'kept'"}))
+        reports = derive(raw, unversioned)
+        events = to_silver(dedup_events(reports.where("event_id IS NOT NULL")), ARRIVAL_VERSION)
+        self._commit(derive(events, {"change_kind": "'kept'"}), reports)
 
-    def merge(self, arrivals: DataFrame, batch_no: int) -> None:
-        """Merge a batch of arrivals; an older version never replaces a newer one.
+    def merge(self, arrivals: DataFrame) -> None:
+        """Merge a batch of arrivals.
 
-        Batch numbers must rise. A number that was merged before is skipped.
+        Only a newer version replaces a stored one, so batches may come in any order, overlap or
+        be repeated.
         """
+        reports = to_silver(arrivals.where("event_id IS NOT NULL"), ARRIVAL_VERSION)
+        winners = self.events.winners(reports, recall=["change_kind"])
         change_kind = "IF(previous.change_kind IN ('kept', 'updated'), 'updated', 'inserted')"
-        with self.store.transaction() as change:
-            if batch_no <= change.marks.get("merged_batch", batch_no - 1):
-                return
-            reports = to_silver(set_aside_unidentified(change, arrivals), ARRIVAL_VERSION)
-            winners = self.events.winners(reports, recall=["change_kind"])
-            self.events.apply(change, derive(winners, {"change_kind": change_kind}))
-            change.marks["merged_batch"] = batch_no
+        self._commit(derive(winners, {"change_kind": change_kind}), arrivals)
 
     def read(self) -> DataFrame:
         """Each event, the arrival it came from if any, and whether it is kept, updated or inserted."""
@@ -58,3 +58,11 @@ class EventRegister:
     def quarantine(self) -> DataFrame:
         """The reports that could not be merged because they have no event id."""
         return self.store.read(QUARANTINE)
+
+    def _commit(self, winners: DataFrame, reports: DataFrame) -> None:
+        with self.store.transaction() as change:
+            side_by_side(
+                self.store.spark,
+                lambda: self.events.apply(change, winners),
+                lambda: quarantine_unidentified(change, reports),
+            )

@@ -2,21 +2,20 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.sql import one_of
-from stormledger.layers.raw import PARTITION_COLUMNS, RawLayer
+from stormledger.layers.raw import PARTITION_COLUMNS, VIEW_PREFIX, RawLayer
 from stormledger.operators.checks import Assertions, layer_assertions, quality_report
 from stormledger.operators.cleaning import to_silver
 from stormledger.operators.columns import union_all
 from stormledger.operators.facts import DEFAULT_WEIGHTS, RiskWeights, to_gold
-from stormledger.operators.joins import Lookup
+from stormledger.schemas import GOLD_TYPES, SILVER_TYPES, SOURCE_COLUMNS
 from stormledger.sources.landing import LandingFolder
-from stormledger.sources.store import Partition, TableStore
+from stormledger.sources.store import TableStore
 from stormledger.vocabulary import US_STATES
 
-_FILE = ["source_file", "source_year"]
 _LINEAGE = ("source_file", *PARTITION_COLUMNS)
 
 
@@ -49,7 +48,7 @@ class Warehouse:
         self.refresh()
         return self.check()
 
-    def refresh(self) -> list[Partition]:
+    def refresh(self) -> list[Row]:
         """Rebuild the partitions that have a new current file, and return them.
 
         Both tables switch over in one commit. Changed risk weights make every partition stale.
@@ -60,9 +59,10 @@ class Warehouse:
                 return []
             same_weights = vars(self.weights).items() <= change.marks.items()
             stale = self._stale_partitions(change.marks["refreshed_through"] if same_weights else 0)
-            rows = self._superseded_files().join_to(_within(self.raw.rows(), stale), _FILE, "anti")
-            silver = change.replace_partitions("silver", to_silver(rows, _LINEAGE), stale)
-            change.replace_partitions("gold", to_gold(silver, _LINEAGE, weights=self.weights), stale)
+            cleaned = to_silver(self.raw.current_rows(_within(stale)), _LINEAGE)
+            silver = change.replace_partitions("silver", cleaned, PARTITION_COLUMNS, stale)
+            facts = to_gold(silver, _LINEAGE, weights=self.weights)
+            change.replace_partitions("gold", facts, PARTITION_COLUMNS, stale)
             change.marks.update(marks)
         return stale
 
@@ -71,18 +71,26 @@ class Warehouse:
         tables = {"silver": self.silver(), "gold": self.gold()}
         return self.store.publish("quality", quality_report(tables, assertions or layer_assertions()))
 
+    def publish_to_catalog(self, database: str) -> None:
+        """Point views in a catalog database at the current tables, for SQL and dashboard clients."""
+        for year in self.raw.years():
+            view, rows = f"{database}.{VIEW_PREFIX}_{year}", f"area = 'raw' AND source_year = {year}"
+            self.store.publish_view(view, "records", SOURCE_COLUMNS, rows)
+        self.store.publish_view(f"{database}.silver_storm_events", "silver", SILVER_TYPES)
+        self.store.publish_view(f"{database}.gold_storm_events", "gold", GOLD_TYPES)
+
     def reconcile(self) -> DataFrame:
         """Account for every staged record, per source year.
 
         Each figure is counted in the layer that stores it, never inferred from another, so
         ``balanced`` is false where a layer has lost or doubled rows or lags behind.
         """
-        raw, silver = self.raw.rows(), self.silver()
+        silver = self.silver()
         counted = {
             "accepted_files": self.raw.manifest().where("status = 'loaded'"),
             "rejected_records": self.raw.quarantine().where("reason = 'field_count'"),
-            "raw_rows": raw,
-            "superseded_rows": self._superseded_files().join_to(raw, _FILE, "semi"),
+            "raw_rows": self.raw.rows(),
+            "superseded_rows": self.raw.superseded_rows(),
             "silver_rows": silver,
             "excluded_rows": silver.where(f"{one_of('state', US_STATES)} IS NOT TRUE"),
             "gold_rows": self.gold(),
@@ -99,16 +107,12 @@ class Warehouse:
             .selectExpr("*", balanced)
         )
 
-    def _stale_partitions(self, refreshed_through: int) -> list[Partition]:
+    def _stale_partitions(self, refreshed_through: int) -> list[Row]:
         new_files = self.raw.revisions().where(f"is_current AND load_no > {refreshed_through}")
-        return [p.asDict() for p in sorted(new_files.select(*PARTITION_COLUMNS).distinct().collect())]
-
-    def _superseded_files(self) -> Lookup:
-        return Lookup.of(self.raw.revisions().where("NOT is_current").select(*_FILE))
+        return sorted(new_files.select(*PARTITION_COLUMNS).distinct().collect())
 
 
-def _within(rows: DataFrame, partitions: list[Partition]) -> DataFrame:
-    """A filter on partition columns alone, so that the other partitions are not opened."""
-    names = ["/".join(str(partition[c]) for c in PARTITION_COLUMNS) for partition in partitions]
-    name = f"concat_ws('/', {', '.join(PARTITION_COLUMNS)})"
-    return rows.where(one_of(name, names))
+def _within(partitions: list[Row]) -> str:
+    """A condition on partition columns alone, so that the other partitions are not opened."""
+    names = ["/".join(map(str, partition)) for partition in partitions]
+    return one_of(f"concat_ws('/', {', '.join(PARTITION_COLUMNS)})", names)

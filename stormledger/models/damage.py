@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +50,7 @@ class DamageModel:
         self._regression = None
         if varies:
             examples = with_features(training, _FEATURE_SLOTS, *_TRAITS)
-            self._regression = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
+            self._regression = GeneralizedLinearRegression(regParam=_RIDGE).fit(examples)
 
     def estimates(self) -> DataFrame:
         """``estimated_usd`` for each event that reports no amount or lies in the held-out year."""

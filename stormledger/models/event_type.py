@@ -24,7 +24,7 @@ class EventTypeModel:
     def __init__(self, raw: DataFrame, event_types: DataFrame, held_out_year: int | None):
         narrated = raw.where(f"NOT {is_blank('event_narrative')}")
         self._held_out = narrated.where(F.col("source_year") == F.lit(held_out_year))
-        self._listed = Lookup.of(event_types.select("event_type"))
+        self._listed = Lookup.of_stored(event_types.select("event_type"))
         training = self._labelled(narrated.where(F.col("source_year") < F.lit(held_out_year)))
 
         counts = dict(training.groupBy("event_type").count().collect())

@@ -6,8 +6,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.functions.sql import literal, quoted
+from stormledger.functions.sql import literal, matches, one_of, quoted
+from stormledger.functions.text import is_blank
 from stormledger.operators.columns import cells, derive, labelled, union_all, where_parsed
+from stormledger.operators.measures import HEADLINE, totals
+from stormledger.vocabulary import MARINE_ZONES, US_STATES
 
 REPORTING_YEARS = (2022, 2023, 2024, 2025)
 
@@ -112,6 +115,29 @@ def check_numeric_fit(
     return amounts.where(F.col("amount").isNotNull() & F.col("amount").try_cast(kind).isNull())
 
 
+def check_risk_is_known(gold: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The facts without a risk score, with the casualties that therefore count nowhere."""
+    shown = ["event_id", "state", "year", "event_type", "injuries_total", "deaths_total", *keep]
+    scores = gold.select(*shown, "severity_risk_score")
+    return where_parsed(scores, "severity_risk_score IS NULL").drop("severity_risk_score")
+
+
+def excluded_places(facts: DataFrame) -> DataFrame:
+    """Totals for each ``state`` value that is not exactly a US state, with the ``reason``.
+
+    A misspelled state differs from a real one only in case or spaces, and is worth repairing.
+    """
+    squeezed = [state.replace(" ", "") for state in US_STATES]
+    reason = f"""
+        CASE WHEN {is_blank("state")} THEN 'missing'
+             WHEN {one_of("state", MARINE_ZONES)} THEN 'marine_zone'
+             WHEN {matches("replace(state, ' ')", f"(?i){'|'.join(squeezed)}")}
+             THEN 'misspelled_state'
+             ELSE 'other_place' END AS reason"""
+    excluded = facts.where(f"{one_of('state', US_STATES)} IS NOT TRUE")
+    return totals(excluded, ["state"]).selectExpr("state", reason, *HEADLINE)
+
+
 def quality_report(
     tables: Mapping[str, DataFrame], assertions: Mapping[str, Assertions]
 ) -> DataFrame:

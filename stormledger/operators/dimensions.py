@@ -27,12 +27,12 @@ def event_type_dimension(gold: DataFrame, event_type_lookup: DataFrame) -> DataF
 
 def enrich_state(rows: DataFrame, states: DataFrame) -> DataFrame:
     """Add ``state_abbr`` and ``state_region`` from a table with one row per state."""
-    enriched = Lookup.of(states).join_to(rows, ["state"])
+    enriched = Lookup.of_stored(states).join_to(rows, ["state"])
     return enriched.selectExpr(*rows.columns, "state_abbr", "state_region")
 
 
 def enrich_event_type(rows: DataFrame, event_types: DataFrame) -> DataFrame:
     """Add ``event_category`` from a table with one row per type; ``Other`` where it has none."""
-    enriched = Lookup.of(event_types).join_to(rows, ["event_type"])
+    enriched = Lookup.of_stored(event_types).join_to(rows, ["event_type"])
     category = f"coalesce(event_category, {literal(OTHER_CATEGORY)}) AS event_category"
     return enriched.selectExpr(*rows.columns, category)

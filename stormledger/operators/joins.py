@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
@@ -26,11 +26,14 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Lookup":
-        """Compute the rows once, measuring them on the way."""
+        """Compute the rows once, and measure them."""
+        return cls.of_stored(materialize(rows))
+
+    @classmethod
+    def of_stored(cls, rows: DataFrame) -> "Lookup":
+        """Measure rows that are cheap to read again. Planner estimates can be far too low."""
         row_bytes = " + ".join(map(_field_bytes, rows.schema))
-        size = Observation()
-        stored = materialize(rows.observe(size, F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")))
-        return cls(stored, size.get["bytes"])
+        return cls(rows, rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0])
 
     @property
     def is_empty(self) -> bool:
@@ -43,6 +46,8 @@ class Lookup:
 
     def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
         """Join the lookup to ``rows``: by broadcast if it is small, else by a salted shuffle."""
+        if self.is_empty and how == "left_anti":
+            return rows
         if self.is_small:
             return rows.join(F.broadcast(self.rows), list(keys), how)
         return salted_join(rows, self.rows, keys, how)

@@ -43,7 +43,8 @@ def dedup_events(
         hashed.groupBy("_key").agg(F.count("_key").alias("n")).where("n > 1").select("_key")
     )
     if repeated.is_small:
-        contested, settled = (repeated.join_to(hashed, ["_key"], how) for how in ("semi", "anti"))
+        contested = repeated.join_to(hashed, ["_key"], "left_semi")
+        settled = repeated.join_to(hashed, ["_key"], "left_anti")
     else:
         contested, settled = raw.dropna(subset=[key]), raw.where(F.col(key).isNull())
     winners = latest_per_key(contested.drop("_key"), key, order, F.count("*").alias("copies"))

@@ -106,8 +106,8 @@ def upsert_event_arrivals(
     register = EventRegister(TableStore(spark, target))
     register.start(raw_events(spark, data_dir))
     arrivals = read_input(spark, data_dir, "storm_arrivals")
-    for batch_no, batch in enumerate(in_time_order(arrivals, "arrived_at", batches)):
-        register.merge(batch, batch_no)
+    for batch in in_time_order(arrivals, "arrived_at", batches):
+        register.merge(batch)
     return register.read()
 
 

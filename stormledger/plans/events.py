@@ -1,6 +1,7 @@
-"""The raw, cleaned and fact rows of a data folder, as lazy frames for the jobs to build on.
+"""The raw, cleaned and fact rows of a data folder, for the jobs to build on.
 
-Nothing is stored here: a job scans and parses only the columns that it uses.
+If a layer has been built in the folder, it is read as stored. Otherwise it is derived on the fly
+from the layer below, and a job then scans and parses only the columns that it uses.
 """
 
 from collections.abc import Iterator, Sequence
@@ -8,26 +9,32 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormledger.layers.raw import RawLayer
 from stormledger.operators.cleaning import to_silver
 from stormledger.operators.facts import to_gold
+from stormledger.schemas import GOLD_TYPES, SILVER_TYPES
 from stormledger.sources.inputs import read_input
 from stormledger.sources.landing import LandingFolder, restore_landing_folder
+from stormledger.sources.store import TableStore
 from stormledger.workspace import new_folder
 
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records of all years."""
-    return read_input(spark, data_dir, "storm_events")
+    raw = RawLayer(TableStore(spark, data_dir))
+    return raw.current_rows() if raw.loads else read_input(spark, data_dir, "storm_events")
 
 
 def silver_events(spark: SparkSession, data_dir: str, carry: Sequence[str] = ()) -> DataFrame:
     """The cleaned rows, with the raw columns named in ``carry``."""
-    return to_silver(raw_events(spark, data_dir), carry)
+    stored = _stored(spark, data_dir, "silver", [*SILVER_TYPES, *carry])
+    return to_silver(raw_events(spark, data_dir), carry) if stored is None else stored
 
 
 def gold_events(spark: SparkSession, data_dir: str, carry: Sequence[str] = ()) -> DataFrame:
     """The facts of the 50 states, with the raw columns named in ``carry``."""
-    return to_gold(silver_events(spark, data_dir, carry), carry)
+    stored = _stored(spark, data_dir, "gold", [*GOLD_TYPES, *carry])
+    return to_gold(silver_events(spark, data_dir, carry), carry) if stored is None else stored
 
 
 def newest_source_year(raw: DataFrame) -> int | None:
@@ -60,3 +67,11 @@ def in_time_order(rows: DataFrame, time: str, parts: int) -> list[DataFrame]:
     first, last = rows.agg(F.min(second), F.max(second)).fillna(0).first()
     part = F.floor((second - first) * parts / (last - first + 1))
     return [rows.where(part == number) for number in range(parts)]
+
+
+def _stored(spark: SparkSession, data_dir: str, name: str, columns: list[str]) -> DataFrame | None:
+    store = TableStore(spark, data_dir)
+    if not store.has(name):
+        return None
+    table = store.read(name)
+    return table.selectExpr(*columns) if set(columns) <= set(table.columns) else None

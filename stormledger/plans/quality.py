@@ -11,7 +11,7 @@ from stormledger.operators.checks import REPORTING_YEARS, layer_assertions
 from stormledger.operators.columns import labelled, union_all
 from stormledger.operators.facts import restrict_to_states, to_gold
 from stormledger.plans.events import gold_events, silver_events, staged_files
-from stormledger.schemas import GOLD_MONEY_COLUMNS
+from stormledger.schemas import DAMAGE_COLUMNS, GOLD_MONEY_COLUMNS
 from stormledger.sources.inputs import read_input
 from stormledger.vocabulary import US_STATES
 
@@ -25,7 +25,7 @@ def quality_report(
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows that break a not-null assertion, with the file each came from."""
-    tables, keep = _models(spark, data_dir), ["event_id", "source_file"]
+    tables, keep = _models(spark, data_dir, ["source_file"]), ["event_id", "source_file"]
     return union_all(
         labelled(checks.check_not_null(tables[model], declared.not_null, keep), model=model)
         for model, declared in layer_assertions().items()
@@ -82,6 +82,20 @@ def layer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.summarize_layers(facts, layers)
 
 
+def excluded_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which places the fact table leaves out, why, and how much risk goes with them."""
+    return checks.excluded_places(to_gold(silver_events(spark, data_dir), scope="all"))
+
+
+def unscored_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the facts whose risk is unknown, with the tokens to repair and the casualties at stake.
+
+    One unreadable damage token takes an event's whole score out of the rankings, deaths included.
+    """
+    evidence = ["source_file", *DAMAGE_COLUMNS]
+    return checks.check_risk_is_known(gold_events(spark, data_dir, evidence), evidence)
+
+
 def reconcile_counts(
     spark: SparkSession, data_dir: str, landing: str | None = None, target: str | None = None
 ) -> DataFrame:
@@ -92,6 +106,8 @@ def reconcile_counts(
     return warehouse.reconcile()
 
 
-def _models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    silver = silver_events(spark, data_dir, ["source_file"])
-    return {"silver": silver, "gold": to_gold(silver, ["source_file"])}
+def _models(spark: SparkSession, data_dir: str, carry: Sequence[str] = ()) -> dict[str, DataFrame]:
+    return {
+        "silver": silver_events(spark, data_dir, carry),
+        "gold": gold_events(spark, data_dir, carry),
+    }

@@ -1,7 +1,18 @@
 """The results of the checking jobs, under their default settings, as DuckDB SQL."""
 
-from stormledger.plans.events_sql import GOLD, IN_A_STATE, LANDING, cleaned, facts, union
+from stormledger.plans.events_sql import (
+    GOLD,
+    HEADLINE,
+    IN_A_STATE,
+    LANDING,
+    blank,
+    cleaned,
+    each,
+    facts,
+    union,
+)
 from stormledger.schemas import GOLD_MONEY_COLUMNS
+from stormledger.vocabulary import US_STATES
 
 _IN_SILVER = ["event_id", "state", "year", "event_type", "is_test_event"]
 _IN_GOLD = _IN_SILVER + "state_type month month_name begin_datetime is_tornado is_flood".split()
@@ -81,6 +92,22 @@ LAYER_SUMMARY = f"""
     WITH {GOLD}, gold_all_places AS ({facts("storm_events", places="true")})
     {union(_SUMMARY, ["gold", "gold_all_places"])}"""
 
+EXCLUDED_PLACES = f"""
+    SELECT state,
+           CASE WHEN {blank("state")} THEN 'missing'
+                WHEN state_type = 'MARINE' THEN 'marine_zone'
+                WHEN replace(upper(state), ' ', '') IN ({each("replace('@', ' ', '')", US_STATES)})
+                THEN 'misspelled_state' ELSE 'other_place' END AS reason,
+           {HEADLINE}
+    FROM ({facts("storm_events", places=f"state IS NULL OR NOT {IN_A_STATE}")})
+    GROUP BY state, state_type"""
+
+UNSCORED_EVENTS = f"""
+    SELECT event_id, state, year, event_type, injuries_total, deaths_total,
+           source_file, damage_property, damage_crops
+    FROM ({facts("storm_events", "source_file, damage_property, damage_crops")})
+    WHERE severity_risk_score IS NULL"""
+
 RECONCILED_COUNTS = f"""
     WITH {LANDING}
     SELECT source_year, count(*) AS accepted_files,

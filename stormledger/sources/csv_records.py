@@ -1,11 +1,11 @@
-"""Reading storm CSV files into records of 51 text fields.
+"""Reading CSV files into records of text fields.
 
-Every reader here returns the source columns unchanged, with empty fields as null, beside
+The record readers return the given columns unchanged, with empty fields as null, beside
 ``source_file`` and ``bad_record``. The latter is null unless the record has too few or too many
 fields, and then holds its text.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,13 +13,12 @@ from pyspark.sql.streaming import DataStreamReader
 
 from stormledger.functions.sql import one_of
 from stormledger.operators.joins import Lookup
-from stormledger.schemas import SOURCE_COLUMNS, SOURCE_TYPES, ddl
+from stormledger.schemas import ddl
 
 # Quotes are escaped by doubling. The parser gives up on a record above its limit of fields.
-DIALECT = {"escape": '"', "maxColumns": str(2**17)}
+_DIALECT = {"escape": '"', "maxColumns": str(2**17)}
 
-_RECORD_SCHEMA = ddl({**SOURCE_TYPES, "bad_record": "string"})
-_RECORD_OPTIONS = {**DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "bad_record"}
+_RECORD_OPTIONS = {**_DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "bad_record"}
 
 
 def files_named(names: Iterable[str]) -> str:
@@ -27,20 +26,24 @@ def files_named(names: Iterable[str]) -> str:
     return one_of("_metadata.file_name", names)
 
 
-def read_records(reader: DataFrameReader | DataStreamReader, path: str, files: str) -> DataFrame:
+def read_records(
+    reader: DataFrameReader | DataStreamReader, path: str, files: str, columns: Sequence[str]
+) -> DataFrame:
     """Read a folder with one task per file and no shuffle, as a batch or as a stream.
 
     ``files`` is a condition on ``_metadata``; files that fail it are never opened.
     """
     parsed = (
-        reader.schema(_RECORD_SCHEMA)
+        reader.schema(_record_schema(columns))
         .options(header=True, multiLine=True, lineSep="\n", columnPruning=False, **_RECORD_OPTIONS)
         .csv(path)
     )
     return _tidy(parsed.where(files).selectExpr("*", "_metadata.file_name AS source_file"))
 
 
-def read_records_in_blocks(spark: SparkSession, path: str, files: str) -> DataFrame:
+def read_records_in_blocks(
+    spark: SparkSession, path: str, files: str, columns: Sequence[str]
+) -> DataFrame:
     """Read files that are too large for one task, at the price of one shuffle.
 
     Spark cannot split a CSV file whose quoted fields hold line feeds, but it can split text. A
@@ -58,7 +61,7 @@ def read_records_in_blocks(spark: SparkSession, path: str, files: str) -> DataFr
     pieces = _join_lines_within_blocks(lines)
     is_whole = F.expr("place > 0 AND pmod(quotes, 2) = 0")
     records = pieces.where(is_whole).unionByName(_join_across_blocks(pieces.where(~is_whole)))
-    fields = F.from_csv("text", _RECORD_SCHEMA, _RECORD_OPTIONS)
+    fields = F.from_csv("text", _record_schema(columns), _RECORD_OPTIONS)
     return _tidy(
         records.where("NOT (block = 0 AND place = 1) AND text <> ''").select(
             F.inline(F.array(fields)), "source_file"
@@ -66,6 +69,26 @@ def read_records_in_blocks(spark: SparkSession, path: str, files: str) -> DataFr
     )
 
 
+def column_names(header: str) -> list[str]:
+    """The lower-case names in a header line; a missing or repeated one becomes ``column_<n>``."""
+    names: list[str] = []
+    for place, field in enumerate(header.lower().split(","), 1):
+        name = field.strip('\ufeff" ')
+        names.append(f"column_{place}" if name in ("", "source_file", *names) else name)
+    return names
+
+
+def read_by_header(spark: SparkSession, path: str, files: str, header: str) -> DataFrame:
+    """The sound records of files that share any one header, under that header's names."""
+    names = column_names(header)
+    records = read_records(spark.read, path, files, [f"_{place}" for place in range(len(names))])
+    return records.where("bad_record IS NULL").drop("bad_record").toDF(*names, "source_file")
+
+
+def _record_schema(columns: Sequence[str]) -> str:
+    return ddl(dict.fromkeys([*columns, "bad_record"], "string"))
+
+
 def _join_lines_within_blocks(lines: DataFrame) -> DataFrame:
     """One piece per record and block, numbered by ``place``; piece 0 continues an earlier one."""
     earlier_blocks = Window.partitionBy("source_file").orderBy("block")
@@ -113,7 +136,7 @@ def _tidy(records: DataFrame) -> DataFrame:
     Splitting at LF alone lets one file mix both line ends and keeps those inside quotes as they
     are. In return, an empty line comes through as a lone CR, and a record's last field ends in one.
     """
-    first, *middle, last = SOURCE_COLUMNS
+    first, *middle, last = (c for c in records.columns if c not in ("bad_record", "source_file"))
     is_empty_line = rf"{first} <=> '\r' AND coalesce(bad_record IN ('', '\r'), false)"
     last_field = rf"nullif(regexp_replace({last}, r'\r\z', ''), '') AS {last}"
     return records.where(f"NOT ({is_empty_line})").selectExpr(

@@ -71,5 +71,5 @@ class KeyedTable:
         displaced = stored.where("_displaces IS NOT NULL").select(
             self.key, F.col("_displaces").alias("_merge")
         )
-        current = Lookup.of(displaced).join_to(stored, [self.key, "_merge"], "left_anti")
+        current = Lookup.of_stored(displaced).join_to(stored, [self.key, "_merge"], "left_anti")
         return current.selectExpr(*stored.columns)

@@ -1,14 +1,14 @@
 """The landing folder, where feeds stage their yearly CSV files.
 
-A file is accepted if it is named ``details_f<feed>_d<year>_c<yyyymmdd>.csv`` and its first line
-is exactly the source columns in upper case. A later stamp is a full revision of that feed's year.
+A feed must give a file its final name only once the file is complete.
 """
 
 import hashlib
 import os
 import uuid
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Callable
+from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -17,18 +17,16 @@ from pyspark.sql import functions as F
 
 from stormledger.functions.sql import matches
 from stormledger.operators.columns import derive
-from stormledger.schemas import SOURCE_COLUMNS
 from stormledger.sources.csv_records import (
-    DIALECT,
+    column_names,
     files_named,
+    read_by_header,
     read_records,
     read_records_in_blocks,
 )
 from stormledger.sources.files import Folder
-from stormledger.workspace import new_folder
-
-FILE_NAME = r"details_f([0-9]+)_d([0-9]{4})_c([0-9]{8})\.csv"
-HEADER = ",".join(SOURCE_COLUMNS).upper()
+from stormledger.sources.layout import DEFAULT_LAYOUT, FileLayout
+from stormledger.workspace import materialize, new_folder
 
 # Files above this size are read in blocks by many tasks.
 SPLIT_BYTES = 2**30
@@ -47,11 +45,13 @@ class LandingFolder:
         self,
         spark: SparkSession,
         path: str,
+        layout: FileLayout = DEFAULT_LAYOUT,
         split_bytes: int = SPLIT_BYTES,
         landed_at: DataFrame | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.layout = layout
         self.split_bytes = split_bytes
         self._landed_at = landed_at
 
@@ -93,13 +93,13 @@ class LandingFolder:
 
         The status is ``bad_name``, ``bad_header`` or ``loaded``. Only first lines are read.
         """
+        name = self.layout.name_pattern
         feed, year, stamp = (
-            rf"nullif(regexp_extract(file_name, r'\A{FILE_NAME}\z', {part}), '')"
-            for part in (1, 2, 3)
+            rf"nullif(regexp_extract(file_name, r'\A{name}\z', {part}), '')" for part in (1, 2, 3)
         )
         status = (
-            f"CASE WHEN NOT {matches('file_name', FILE_NAME)} THEN 'bad_name' "
-            f"WHEN header = '{HEADER}' THEN 'loaded' ELSE 'bad_header' END"
+            f"CASE WHEN NOT {matches('file_name', name)} THEN 'bad_name' "
+            f"WHEN header = '{self.layout.header}' THEN 'loaded' ELSE 'bad_header' END"
         )
         described = {"source_year": f"int({year})", "feed": feed, "stamp": stamp, "status": status}
         return derive(self._with_header(files), described).drop("header")
@@ -108,41 +108,39 @@ class LandingFolder:
         """The records of the named files, each read in the way that suits its size."""
         whole = [name for name, size in file_sizes.items() if size <= self.split_bytes]
         large = [name for name, size in file_sizes.items() if size > self.split_bytes]
-        records = read_records(self.spark.read, self.folder.uri, files_named(whole))
+        path, columns = self.folder.uri, self.layout.columns
+        records = read_records(self.spark.read, path, files_named(whole), columns)
         if large:
-            in_blocks = read_records_in_blocks(self.spark, self.folder.uri, files_named(large))
+            in_blocks = read_records_in_blocks(self.spark, path, files_named(large), columns)
             records = records.unionByName(in_blocks)
         return records
 
     def read_by_header(self) -> DataFrame:
         """All well-named files as text, with the columns that their own headers name.
 
-        This is for exploring files whatever their layout: those with the same header are read
-        together, and the layouts are then matched by column name. Records that do not fit their
-        header are left out.
+        This is for exploring files whose columns differ: those with the same header are read
+        together, and the parts are matched by column name. Records that do not fit their header
+        are left out, as are files that share no column with the commonest header.
         """
-        files = self.listing().where(matches("file_name", FILE_NAME))
-        layouts: dict[str, list[str]] = {}
-        for file in self._with_header(files).where("trim(header) <> ''").collect():
-            layouts.setdefault(file.header, []).append(file.file_name)
-        commonest_first = sorted(layouts, key=lambda header: (-len(layouts[header]), header))
-        parts = [self._read_layout(h, layouts.get(h, [])) for h in commonest_first or [HEADER]]
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-
-    def _read_layout(self, header: str, names: Sequence[str]) -> DataFrame:
-        columns = ["source_file"]
-        for place, field in enumerate(header.lower().split(","), 1):
-            name = field.strip('\ufeff" ')
-            columns.append(name if name and name not in columns else f"column_{place}")
-        return (
-            self.spark.read.schema(", ".join(f"_{n} string" for n in range(1, len(columns))))
-            .options(header=True, multiLine=True, mode="DROPMALFORMED", columnPruning=False)
-            .options(**DIALECT)
-            .csv(self.folder.uri)
-            .where(files_named(names))
-            .select("_metadata.file_name", "*")
-            .toDF(*columns)
+        well_named = self.listing().where(matches("file_name", self.layout.name_pattern))
+        files = materialize(self._with_header(well_named))
+        headers = files.where("trim(header) <> ''").groupBy("header").count()
+        commonest = headers.orderBy(F.desc("count"), "header").first()
+        usual = commonest.header if commonest else self.layout.header
+
+        unusual = defaultdict(list)
+        for file in files.where(F.col("header") != usual).collect():
+            unusual[file.header].append(file.file_name)
+        usual_files = (
+            f"{matches('_metadata.file_name', self.layout.name_pattern)}"
+            f" AND NOT {files_named(chain.from_iterable(unusual.values()))}"
         )
+        table = read_by_header(self.spark, self.folder.uri, usual_files, usual)
+        for header in sorted(unusual):
+            if set(column_names(header)) & set(column_names(usual)):
+                part = read_by_header(self.spark, self.folder.uri, files_named(unusual[header]), header)
+                table = table.unionByName(part, allowMissingColumns=True)
+        return table
 
     def _with_header(self, files: DataFrame) -> DataFrame:
         def first_line(stream: pa.NativeFile) -> str:

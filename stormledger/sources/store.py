@@ -13,20 +13,18 @@ and can simply be started again. One job writes to a store at a time; any number
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stormledger.functions.sql import quoted
+from stormledger.functions.sql import literal, quoted
 from stormledger.parallel import side_by_side
 from stormledger.sources.files import Folder
 from stormledger.workspace import new_folder
 
-Partition = Mapping[str, int | str]
-
 
 class TableStore:
     """The named tables under one folder; without a path, under a new scratch folder."""
@@ -69,6 +67,29 @@ class TableStore:
         with self.transaction() as change:
             side_by_side(self.spark, *(partial(change.replace, *table) for table in tables.items()))
 
+    def publish_view(
+        self, view: str, name: str, columns: Iterable[str] = (), condition: str = "true"
+    ) -> None:
+        """Create or replace a catalog view of a table as it is now. No rows are copied."""
+        table, root = self.read(name), self.folder.uri
+        types = dict(table.dtypes)
+        columns = {quoted(column): types[column] for column in columns or types}
+        if table.inputFiles():
+            files = quoted(f"{root}/{{{','.join(self._table(name)['folders'])}}}")
+            source = f"parquet.{files} WITH ('basePath' = {literal(f'{root}/{name}')})"
+            query = f"SELECT {', '.join(columns)} FROM {source} WHERE {condition}"
+        else:
+            nulls = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in columns.items())
+            query = f"SELECT {', '.join(nulls)} LIMIT 0"
+        self.spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER({literal(view)}) AS {query}")
+
+    def compact(self, name: str) -> None:
+        """Merge the small files that many appends have left. The rows stay the same."""
+        table = self._table(name)
+        if any(map(_is_whole_write, table["folders"][1:])):
+            rows = self.read(name).hint("rebalance", *table["partition_by"])
+            self.publish(name, rows, table["partition_by"])
+
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
         """Commit the writes of a ``with`` block when it ends without an error."""
@@ -105,54 +126,67 @@ class Transaction:
     """Writes that wait for their commit. Each returns just the rows it stored, read back."""
 
     def __init__(self, store: TableStore, tables: dict[str, dict], marks: dict[str, int]):
-        self._store = store
+        self.store = store
         self.tables = tables
         self.marks = marks
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **options
+    ) -> DataFrame:
         """Make ``rows`` the whole table."""
-        return self._register(name, rows, [], [self._write(name, rows, partition_by)])
+        self.tables.pop(name, None)
+        return self.append(name, rows, partition_by, **options)
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add ``rows`` to the table, creating it if need be."""
-        kept = self._folders(name, rows)
-        return self._register(name, rows, kept, [self._write(name, rows, partition_by)])
+    def append(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **options
+    ) -> DataFrame:
+        """Add ``rows`` to the table, creating it if need be. ``options`` go to Spark's writer."""
+        table = self._table(name, rows, partition_by)
+        folder = self._write(name, rows, options)
+        table["folders"].append(folder)
+        return _scan(self.store, name, rows.schema, [folder])
 
     def replace_partitions(
-        self, name: str, rows: DataFrame, partitions: Sequence[Partition]
+        self, name: str, rows: DataFrame, partition_by: Sequence[str], partitions: Iterable[tuple]
     ) -> DataFrame:
         """Swap the listed partitions for ``rows``, leaving the files of all others alone.
 
         A listed partition without rows ends up empty. Partition values are numbers or plain
         words, and the table must only ever be written by this method.
         """
-        stored = self._folders(name, rows)
-        if any(folder.count("/") == 1 for folder in stored):
+        table = self._table(name, rows, partition_by)
+        if any(map(_is_whole_write, table["folders"])):
             raise ValueError(f"table {name!r} was not written partition by partition")
-        if not partitions:
-            return self._register(name, rows, stored, [])
-        suffixes = tuple("".join(f"/{k}={v}" for k, v in p.items()) for p in partitions)
-        root = self._write(name, rows, list(partitions[0]))
-        filled = [root + suffix for suffix in suffixes if self._store.folder.exists(root + suffix)]
-        return self._register(name, rows, [f for f in stored if not f.endswith(suffixes)], filled)
-
-    def _folders(self, name: str, rows: DataFrame) -> list[str]:
-        """The folders that ``rows`` are about to join."""
-        if name not in self.tables:
-            return []
-        stored = StructType.fromJson(self.tables[name]["schema"]).simpleString()
-        if stored != rows.schema.simpleString():
-            raise ValueError(f"table {name!r} holds {stored}, not {rows.schema.simpleString()}")
-        return self.tables[name]["folders"]
-
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
+        template = "".join(f"/{column}={{}}" for column in partition_by)
+        suffixes = tuple(template.format(*values) for values in partitions)
+        filled = []
+        if suffixes:
+            root = self._write(name, rows, {})
+            filled = [root + end for end in suffixes if self.store.folder.exists(root + end)]
+        table["folders"] = [f for f in table["folders"] if not f.endswith(suffixes)] + filled
+        return _scan(self.store, name, rows.schema, filled)
+
+    def _table(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> dict:
+        """The entry of the table that ``rows`` are about to join."""
+        new = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by), "folders": []}
+        stored, given = (
+            f"{StructType.fromJson(table['schema']).simpleString()} by {table['partition_by']}"
+            for table in (self.tables.setdefault(name, new), new)
+        )
+        if stored != given:
+            raise ValueError(f"table {name!r} holds {stored}, not {given}")
+        return self.tables[name]
+
+    def _write(self, name: str, rows: DataFrame, options: dict) -> str:
         folder = f"{name}/write=w{uuid.uuid4().hex[:16]}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self._store.folder.uri}/{folder}")
+        writer = rows.write.options(**options).partitionBy(*self.tables[name]["partition_by"])
+        writer.parquet(f"{self.store.folder.uri}/{folder}")
         return folder
 
-    def _register(self, name: str, rows: DataFrame, kept: list[str], new: list[str]) -> DataFrame:
-        self.tables[name] = {"schema": rows.schema.jsonValue(), "folders": kept + new}
-        return _scan(self._store, name, rows.schema, new)
+
+def _is_whole_write(folder: str) -> bool:
+    """Whether a listed folder is all of a write rather than one of its partitions."""
+    return folder.count("/") == 1
 
 
 def _commit_file(version: int) -> str:

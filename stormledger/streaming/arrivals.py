@@ -1,27 +1,28 @@
 """Streams of single reports: new events, late ones, corrections and redeliveries."""
 
 import math
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stormledger.layers.register import set_aside_unidentified
+from stormledger.layers.register import quarantine_unidentified
 from stormledger.operators.cleaning import to_silver
 from stormledger.operators.columns import derive, union_all
 from stormledger.operators.facts import restrict_to_states, to_gold
 from stormledger.operators.versions import ARRIVAL_VERSION
+from stormledger.parallel import side_by_side
 from stormledger.schemas import GOLD_TYPES, MONEY_TOTAL, ddl
 from stormledger.sources.files import Folder
 from stormledger.sources.inputs import INPUT_TYPES
 from stormledger.sources.keyed import KeyedTable
 from stormledger.sources.store import TableStore, Transaction
-from stormledger.streaming.sink import ANY_FILE_AGE, start_stream
+from stormledger.streaming.sink import ANY_FILE_AGE, start_stream, state_partitions
 from stormledger.workspace import materialize
 
 _ARRIVAL_SCHEMA = ddl(INPUT_TYPES["storm_arrivals"])
 _REPLAY_TABLE = "replayed_arrivals"
-_ROWS_PER_REPLAY_FILE = 250_000
 
 
 def read_arrivals(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
@@ -39,13 +40,14 @@ def replay_arrivals(store: TableStore, path: str, batches: int = 3) -> DataFrame
     stored = store.spark.read.schema(_ARRIVAL_SCHEMA).parquet(path)
     if Folder(store.spark, path).is_a_file():
         if not store.has(_REPLAY_TABLE):
-            files = batches * math.ceil(max(stored.count(), 1) / _ROWS_PER_REPLAY_FILE)
-            store.publish(_REPLAY_TABLE, stored.repartition(files))
+            size = math.ceil(stored.count() / batches)
+            with store.transaction() as change:
+                change.replace(_REPLAY_TABLE, stored, maxRecordsPerFile=size)
         stored, (path,) = store.read(_REPLAY_TABLE), store.locations(_REPLAY_TABLE)
     return read_arrivals(store.spark, path, max(1, math.ceil(len(stored.inputFiles()) / batches)))
 
 
-class ArrivalStream:
+class ArrivalStream(ABC):
     """A table, called ``name``, that a stream of arrivals keeps current in a store."""
 
     name: str
@@ -66,8 +68,9 @@ class ArrivalStream:
         """The table after the last committed batch."""
         return self.store.read(self.name)
 
+    @abstractmethod
     def write_batch(self, change: Transaction, batch: DataFrame) -> None:
-        raise NotImplementedError
+        """Bring the table up to date with one batch."""
 
 
 class DeliveredFacts(ArrivalStream):
@@ -103,8 +106,12 @@ class LatestEvents(ArrivalStream):
         self.events = KeyedTable(store, self.name, "event_id", ARRIVAL_VERSION)
 
     def write_batch(self, change: Transaction, batch: DataFrame) -> None:
-        versions = _event_versions(set_aside_unidentified(change, batch))
-        self.events.apply(change, self.events.winners(versions))
+        versions = _event_versions(batch.where("event_id IS NOT NULL"))
+        side_by_side(
+            batch.sparkSession,
+            lambda: quarantine_unidentified(change, batch),
+            lambda: self.events.apply(change, self.events.winners(versions)),
+        )
 
     def read(self) -> DataFrame:
         return self.events.read()
@@ -185,10 +192,11 @@ class QualityMonitor(ArrivalStream):
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         counts = self.daily_counts(arrivals)
-        return start_stream(counts, self.store, self.name, self.write_batch, every, "complete")
+        with state_partitions(arrivals.sparkSession, 2):
+            return start_stream(counts, self.store, self.name, self.write_batch, every, "complete")
 
     def write_batch(self, change: Transaction, batch: DataFrame) -> None:
-        change.replace(self.name, batch.repartition(1))
+        change.replace(self.name, batch)
 
 
 def _event_versions(arrivals: DataFrame) -> DataFrame:

@@ -6,21 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 from stormledger.layers.raw import FILES_PER_LOAD, Delivery, RawLayer
 from stormledger.operators.joins import Lookup
 from stormledger.sources.csv_records import files_named, read_records
-from stormledger.sources.landing import HEADER, LandingFolder
+from stormledger.sources.landing import LandingFolder
 from stormledger.sources.store import Transaction
 from stormledger.streaming.sink import ANY_FILE_AGE, start_stream
 
-# Other names must not even enter a batch: one that holds a wildcard makes Spark read files twice.
-_DIGIT = "[0-9]"
-_FEED = "{" + ",".join(_DIGIT * length for length in range(1, 21)) + "}"
-_WELL_NAMED = f"details_f{_FEED}_d{_DIGIT * 4}_c{_DIGIT * 8}.csv"
-
-# An accepted file without records in a batch is yet to come, unless it is too short to have any.
-_IS_FINISHED = (
-    "status <> 'loaded' OR loaded_records + rejected_records > 0"
-    f" OR file_size_bytes <= {len(HEADER) + 1}"
-)
-
 
 def watch_landing_folder(
     landing: LandingFolder,
@@ -33,19 +22,27 @@ def watch_landing_folder(
     Files are screened and recorded as in a batch load, through the same manifest, so both ways of
     loading can serve one raw layer. Files too large for one task are left to ``RawLayer.load_files``.
     """
+    # Other names must not even enter a batch: one with a wildcard makes Spark read files twice.
     reader = landing.spark.readStream.options(
-        pathGlobFilter=_WELL_NAMED, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE
+        pathGlobFilter=landing.layout.name_glob,
+        maxFilesPerTrigger=files_per_batch,
+        maxFileAge=ANY_FILE_AGE,
     )
     # A file with a wrong header may hold anything, so it is kept from the parser altogether.
     refused = landing.screen(raw.unloaded(landing.listing())).where("status = 'bad_header'")
     junk = [name for (name,) in refused.select("file_name").collect()]
     streamable = f"_metadata.file_size <= {landing.split_bytes} AND NOT {files_named(junk)}"
+    # An accepted file without records in a batch is yet to come, unless it is too short for any.
+    finished = (
+        "status <> 'loaded' OR loaded_records + rejected_records > 0"
+        f" OR file_size_bytes <= {len(landing.layout.header) + 1}"
+    )
 
     def load_batch(change: Transaction, records: DataFrame) -> None:
         files = Lookup.of(landing.screen(raw.unseen(landing.listing())))
-        raw.append_delivery(change, Delivery(files, records), finished=_IS_FINISHED)
+        raw.append_delivery(change, Delivery(files, records), finished)
 
-    records = read_records(reader, landing.folder.uri, streamable)
+    records = read_records(reader, landing.folder.uri, streamable, landing.layout.columns)
     return start_stream(records, raw.store, "landing", load_batch, every)
 
 

@@ -1,8 +1,9 @@
 """Writing each batch of a stream into a table store exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stormledger.sources.store import TableStore, Transaction
@@ -44,3 +45,19 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give the streams started in the block ``count`` state partitions.
+
+    A stream takes that number from the session, and saves every partition in every batch, which
+    is wasteful for a small state on a large cluster.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

@@ -5,8 +5,7 @@ import random
 from datetime import datetime, timedelta
 
 from stormledger.schemas import CASUALTY_COLUMNS, DAMAGE_COLUMNS, SOURCE_COLUMNS
-from stormledger.sources.landing import HEADER
-from tests.support import csv_line, file_name
+from tests.support import HEADER, csv_line, file_name
 
 BLANKS = [None, "", "  ", "NULL", " NULL "]
 ODD_NUMBERS = [

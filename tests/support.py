@@ -17,7 +17,9 @@ import pytest
 from stormledger.schemas import SOURCE_COLUMNS, ddl
 from stormledger.sources.files import Folder
 from stormledger.sources.inputs import INPUT_TYPES, input_path
-from stormledger.sources.landing import HEADER
+from stormledger.sources.layout import DEFAULT_LAYOUT
+
+HEADER = DEFAULT_LAYOUT.header
 
 _ARROW_TYPES = {
     "string": pa.string(),

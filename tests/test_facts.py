@@ -1,15 +1,15 @@
 """Cleaning and fact building on a handful of events whose results are worked out by hand."""
 
 from datetime import datetime
+from functools import reduce
 
 import pytest
 
 from stormledger import RiskWeights, to_gold, to_silver
-from stormledger.operators import checks, cleaning, reports
+from stormledger.operators import checks, cleaning, facts, reports
 from stormledger.operators.checks import Assertions
 from stormledger.operators.columns import union_all
 from stormledger.operators.dimensions import event_type_dimension, state_dimension
-from stormledger.operators.facts import risk_score
 from stormledger.schemas import GOLD_TYPES, SILVER_TYPES
 from tests.support import bag, event, frame, rows_of
 
@@ -50,6 +50,10 @@ def gold(silver):
     return to_gold(silver)
 
 
+def apply(rows, step):
+    return step(rows)
+
+
 def test_layers_have_their_declared_types(raw, silver, gold):
     assert len(cleaning.keep_core_columns(raw).columns) == 24
     assert silver.dtypes == list(SILVER_TYPES.items())
@@ -62,6 +66,31 @@ def test_years_are_combined_by_column_name_and_no_row_is_dropped(raw, silver):
     assert silver.count() == len(EVENTS)
 
 
+def test_the_single_steps_add_up_to_the_layers(raw, silver, gold):
+    steps = [
+        cleaning.keep_core_columns,
+        cleaning.clean_counts,
+        cleaning.clean_timestamps,
+        cleaning.clean_coordinates,
+        cleaning.clean_damage,
+        cleaning.flag_test_events,
+    ]
+    cleaned = reduce(apply, steps, cleaning.clean_counts(raw, ["year"], "int"))
+    assert rows_of(cleaned, *SILVER_TYPES) == rows_of(silver)
+
+    steps = [
+        facts.restrict_to_states,
+        facts.fact_dimensions,
+        facts.classify_state_type,
+        facts.calendar_columns,
+        facts.flag_hazards,
+        facts.casualty_totals,
+        facts.financial_impact,
+        facts.risk_score,
+    ]
+    assert rows_of(reduce(apply, steps, cleaned), *GOLD_TYPES) == rows_of(gold)
+
+
 def test_impact_and_risk(gold):
     assert rows_of(gold, "event_id", "financial_impact_usd", "severity_risk_score") == bag(
         ("1", 1_525_000, 2_825_000),
@@ -74,7 +103,7 @@ def test_impact_and_risk(gold):
 
 def test_weights_are_a_parameter_and_stored_facts_can_be_scored_again(silver, gold):
     weights = RiskWeights(injury_usd=1, death_usd=10)
-    rescored = risk_score(gold, weights)
+    rescored = facts.risk_score(gold, weights)
     assert rows_of(rescored) == rows_of(to_gold(silver, weights=weights))
     assert rescored.where("event_id = '1'").first().severity_risk_score == 1_525_013
 
@@ -86,16 +115,16 @@ def test_overflow_gives_null_and_no_error(spark):
         event("2", deaths_direct=huge),
         event("3", deaths_direct=huge, deaths_indirect="1"),
     ]
-    facts = to_gold(to_silver(frame(spark, records)))
-    assert rows_of(facts, "deaths_total", "financial_impact_usd", "severity_risk_score") == bag(
+    gold = to_gold(to_silver(frame(spark, records)))
+    assert rows_of(gold, "deaths_total", "financial_impact_usd", "severity_risk_score") == bag(
         (0, None, None), (2**63 - 1, 0, None), (None, 0, None)
     )
 
 
 def test_all_places_marks_only_marine_zones(silver):
-    facts = to_gold(silver, scope="all")
-    assert facts.count() == len(EVENTS)
-    assert rows_of(facts.where("state_type <> 'STATE'"), "event_id", "state_type") == bag(
+    gold = to_gold(silver, scope="all")
+    assert gold.count() == len(EVENTS)
+    assert rows_of(gold.where("state_type <> 'STATE'"), "event_id", "state_type") == bag(
         ("4", "MARINE")
     )
     with pytest.raises(ValueError):

@@ -99,6 +99,8 @@ SQL_OF_JOB = {
     quality.check_year_matches_date: quality_sql.YEAR_MISMATCHES,
     quality.check_numeric_fit: quality_sql.OVERFLOWING_AMOUNTS,
     quality.layer_summary: quality_sql.LAYER_SUMMARY,
+    quality.excluded_places: quality_sql.EXCLUDED_PLACES,
+    quality.unscored_events: quality_sql.UNSCORED_EVENTS,
     quality.reconcile_counts: quality_sql.RECONCILED_COUNTS,
     streams.stream_arrivals_to_gold: streams_sql.DELIVERED_FACTS,
     streams.stream_latest_events: streams_sql.LATEST_EVENTS,

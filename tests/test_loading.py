@@ -5,13 +5,14 @@ from datetime import datetime
 
 import pytest
 
-from stormledger import LandingFolder, RawLayer, TableStore
+from stormledger import FileLayout, LandingFolder, RawLayer, TableStore
 from stormledger.plans.loading_sql import LANDING_QUARANTINE, LOADED_RECORDS
 from stormledger.schemas import SOURCE_COLUMNS
 from stormledger.sources.inputs import read_input
-from stormledger.sources.landing import HEADER, restore_landing_folder
+from stormledger.sources.landing import restore_landing_folder
 from stormledger.streaming.files import ingest_new_files, watch_landing_folder
 from tests.support import (
+    HEADER,
     assert_same_table,
     bag,
     csv_text,
@@ -163,3 +164,14 @@ def test_restoring_stays_inside_its_folder_and_replaces_no_file(spark, folder):
     present = land(folder, "a.csv", "present")
     restore("a.csv")
     assert present.read_text() == "present"
+
+
+def test_a_source_can_have_its_own_file_names_and_column_order(spark, folder, raw):
+    layout = FileLayout(prefix="storms-v1.", columns=SOURCE_COLUMNS[::-1])
+    land(folder, "storms-v1.0_d2022_c20260625.csv", f"{layout.header}\r\nCSV{',' * 50}7\r\n")
+    land(folder, file_name(), csv_text(event()))
+    watch_landing_folder(LandingFolder(spark, str(folder), layout), raw).awaitTermination()
+    assert rows_of(raw.rows(), "event_id", "data_source", "source_year") == bag(("7", "CSV", 2022))
+    assert rows_of(raw.quarantine(), "reason") == bag("bad_name")
+    with pytest.raises(ValueError):
+        FileLayout(columns=SOURCE_COLUMNS[1:])

@@ -11,7 +11,7 @@ import pytest
 from stormledger import TableStore
 from stormledger.operators import inference, profiling
 from stormledger.plans import exploring, loading
-from stormledger.sources.landing import FILE_NAME
+from stormledger.sources.layout import DEFAULT_LAYOUT
 from tests.support import bag, file_name, land, rows_of, run_sql
 
 MAY, JUNE = datetime(2024, 5, 1), datetime(2024, 6, 1)
@@ -93,7 +93,7 @@ def test_files_are_read_by_their_own_headers_and_typed_by_their_values(spark, tm
 def test_inferred_table_holds_what_a_plain_csv_reader_finds(spark, sample_dir):
     expected = Counter()
     for file in run_sql("FROM landing_files WHERE content <> ''", sample_dir).to_pylist():
-        if re.fullmatch(FILE_NAME, file["file_name"]):
+        if re.fullmatch(DEFAULT_LAYOUT.name_pattern, file["file_name"]):
             header, *records = csv.reader(io.StringIO(file["content"], newline=""))
             for record in (dict(zip(header, r)) for r in records if len(r) == len(header)):
                 event_id = int(record["EVENT_ID"]) if record["EVENT_ID"] else None

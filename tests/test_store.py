@@ -72,7 +72,7 @@ def test_appending_other_columns_is_refused(spark, store):
 def test_partitions_are_replaced_or_emptied_one_by_one(spark, store):
     def replace(years, *rows):
         with store.transaction() as change:
-            change.replace_partitions("t", pairs(spark, *rows), [{"year": y} for y in years])
+            change.replace_partitions("t", pairs(spark, *rows), ["year"], [(y,) for y in years])
         return rows_of(store.read("t"))
 
     replace([1, 2, 11], (1, "a"), (2, "b"), (11, "c"))
@@ -80,6 +80,27 @@ def test_partitions_are_replaced_or_emptied_one_by_one(spark, store):
     assert replace([2, 11]) == bag()
 
 
+def test_compaction_merges_files_and_appending_goes_on(spark, store):
+    def append(name: str):
+        with store.transaction() as change:
+            change.append("t", pairs(spark, (1, name)), ["year"])
+
+    append("a")
+    append("b")
+    store.compact("t")
+    assert len(store.read("t").inputFiles()) == 1
+    append("c")
+    assert rows_of(store.read("t")) == bag((1, "a"), (1, "b"), (1, "c"))
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "a"), (None, "b")]])
+def test_a_catalog_view_shows_the_table_to_other_sessions(spark, store, rows):
+    table = store.publish("t", pairs(spark, *rows), partition_by=["year"])
+    store.publish_view("default.pairs", "t")
+    view = spark.newSession().table("default.pairs")
+    assert (view.dtypes, rows_of(view)) == (table.dtypes, bag(*rows))
+
+
 def test_a_keyed_table_keeps_the_newest_version_through_merges_and_compaction(spark, store):
     table = KeyedTable(store, "t", "name", ["year"])
 

@@ -3,9 +3,9 @@
 import pytest
 
 from stormledger import EventRegister, LandingFolder, RiskWeights, TableStore, Warehouse
-from stormledger.plans import building
-from stormledger.sources.landing import HEADER
+from stormledger.plans import building, exploring, quality, reporting
 from tests.support import (
+    HEADER,
     arrival,
     bag,
     csv_text,
@@ -85,6 +85,29 @@ def test_new_weights_rebuild_all_facts(spark, warehouse, deliver):
     assert rows_of(reweighted.gold(), "severity_risk_score") == bag(7, 7)
 
 
+def test_reports_and_catalog_clients_read_the_built_tables(spark, warehouse, deliver):
+    deliver({file_name(stamp=n): csv_text(event(damage_crops=f"{n}K")) + "x\n" for n in (1, 2)})
+    report = reporting.risk_by_state(spark, warehouse.store.folder.uri)
+    assert rows_of(report) == bag(("TEXAS", 2000, 1))
+    assert report.inputFiles() == warehouse.gold().inputFiles()
+    tokens = exploring.top_damage_tokens(spark, warehouse.store.folder.uri)
+    assert rows_of(tokens, "token") == bag("2K")
+
+    warehouse.publish_to_catalog("default")
+    views = ["bronze_storm_events_2024", "silver_storm_events", "gold_storm_events"]
+    shown = map(spark.newSession().table, views)
+    # The raw layer keeps both revisions.
+    assert [(view.count(), len(view.columns)) for view in shown] == [(2, 51), (1, 25), (1, 22)]
+
+
+def test_facts_are_built_from_the_stored_cleaned_table(spark, tmp_path):
+    data_dir = write_tables(tmp_path, storm_events=[event(damage_property="0.50M")])
+    target = str(tmp_path / "built")
+    building.build_silver(spark, data_dir, target, rounding="whole")
+    assert rows_of(building.build_gold(spark, target, target), "severity_risk_score") == bag(10**6)
+    assert rows_of(quality.quality_report(spark, target), "passed") == {True: 23}
+
+
 def test_reconciliation_notices_a_layer_that_lags(spark, tmp_path, warehouse, deliver):
     deliver({file_name(2023): csv_text(event("1"))})
     land(tmp_path / "landing", file_name(2024), csv_text(event("2")))
@@ -136,11 +159,11 @@ def test_the_register_merges_each_batch_once_and_never_goes_back(spark, tmp_path
 
     register.start(stored)
     with stop_at_commit(1):
-        register.merge(batches[0], 0)
+        register.merge(batches[0])
     for _ in range(2):
         register.start(stored)
-        for batch_no, batch in enumerate(batches):
-            register.merge(batch, batch_no)
+        for batch in batches:
+            register.merge(batch)
 
     assert rows_of(register.read(), "event_id", "state", "wfo", "arrival_id", "change_kind") == bag(
         ("kept", "TEXAS", None, None, "kept"),
