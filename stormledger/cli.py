@@ -25,14 +25,14 @@ from stormledger.plans import (
 )
 from stormledger.session import start_session
 
-_MODULES = (loading, building, preparing, reporting, analysis, exploring, quality, streams, learning)
+_AREAS = (loading, building, preparing, reporting, analysis, exploring, quality, streams, learning)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job, by name."""
     return {
         name: job
-        for module in _MODULES
+        for module in _AREAS
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }

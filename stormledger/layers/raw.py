@@ -189,7 +189,7 @@ class RawLayer:
         ).union(records.selectExpr("source_file", "source_year", "'field_count'", "bad_record"))
 
     def revisions(self) -> DataFrame:
-        """The files that hold records, each marked ``is_current`` unless a later stamp revises it."""
+        """The files that hold records, each ``is_current`` unless a later stamp revises it."""
         newest = F.max("stamp").over(
             Window.partitionBy("source_year", F.coalesce("feed", "file_name"))
         )
@@ -207,6 +207,11 @@ class RawLayer:
             rows.createOrReplaceTempView(name)
         return list(views)
 
+    def publish_year(self, source_year: int, view: str) -> None:
+        """Create or replace a catalog view of one year, which outlives the session."""
+        in_year = f"area = 'raw' AND source_year = {source_year:d}"
+        self.store.publish_view(view, "records", SOURCE_COLUMNS, in_year)
+
     def _superseded_files(self) -> Lookup:
         return Lookup.of(self.revisions().where("NOT is_current").select(*_FILE))
 

@@ -52,7 +52,7 @@ class EventRegister:
         self._commit(derive(winners, {"change_kind": change_kind}), arrivals)
 
     def read(self) -> DataFrame:
-        """Each event, the arrival it came from if any, and whether it is kept, updated or inserted."""
+        """Each event with its arrival, if any, and whether it was kept, updated or inserted."""
         return self.events.read().selectExpr(*SILVER_TYPES, "arrival_id", "change_kind")
 
     def quarantine(self) -> DataFrame:

@@ -11,7 +11,7 @@ from stormledger.operators.checks import Assertions, layer_assertions, quality_r
 from stormledger.operators.cleaning import to_silver
 from stormledger.operators.columns import union_all
 from stormledger.operators.facts import DEFAULT_WEIGHTS, RiskWeights, to_gold
-from stormledger.schemas import GOLD_TYPES, SILVER_TYPES, SOURCE_COLUMNS
+from stormledger.schemas import GOLD_TYPES, SILVER_TYPES
 from stormledger.sources.landing import LandingFolder
 from stormledger.sources.store import TableStore
 from stormledger.vocabulary import US_STATES
@@ -69,13 +69,13 @@ class Warehouse:
     def check(self, assertions: Mapping[str, Assertions] | None = None) -> DataFrame:
         """Run the assertions and store their results. A failure is reported; it removes no rows."""
         tables = {"silver": self.silver(), "gold": self.gold()}
-        return self.store.publish("quality", quality_report(tables, assertions or layer_assertions()))
+        report = quality_report(tables, assertions or layer_assertions())
+        return self.store.publish("quality", report)
 
     def publish_to_catalog(self, database: str) -> None:
-        """Point views in a catalog database at the current tables, for SQL and dashboard clients."""
+        """Point views in a catalog database at the current tables, for reporting clients."""
         for year in self.raw.years():
-            view, rows = f"{database}.{VIEW_PREFIX}_{year}", f"area = 'raw' AND source_year = {year}"
-            self.store.publish_view(view, "records", SOURCE_COLUMNS, rows)
+            self.raw.publish_year(year, f"{database}.{VIEW_PREFIX}_{year}")
         self.store.publish_view(f"{database}.silver_storm_events", "silver", SILVER_TYPES)
         self.store.publish_view(f"{database}.gold_storm_events", "gold", GOLD_TYPES)
 

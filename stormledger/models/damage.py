@@ -60,9 +60,9 @@ class DamageModel:
             scored = wanted.withColumn("prediction", F.lit(self.baseline))
         else:
             scored = self._regression.transform(with_features(wanted, _FEATURE_SLOTS, *_TRAITS))
-        log_usd = f"least(greatest(prediction, 0), {_LARGEST_LOG_USD}D)"
+        usd = f"round(expm1(least(greatest(prediction, 0), {_LARGEST_LOG_USD}D)), 2)"
         return scored.selectExpr(
-            "event_id", "source_year", "reported_usd", f"round(expm1({log_usd}), 2) AS estimated_usd"
+            "event_id", "source_year", "reported_usd", f"{usd} AS estimated_usd"
         )
 
     def scores(self, estimates: DataFrame) -> DataFrame:

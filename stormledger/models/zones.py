@@ -49,14 +49,13 @@ def cluster_zones(
         )
     )
     distance = " + ".join(f"pow(profile[{n}] - center[{n}], 2)" for n in range(len(categories)))
+    by_category = f"arrays_zip(array({', '.join(categories)}), center)"
     return ZoneClusters(
         zones=centers.join_to(assigned, ["cluster_id"], "inner").selectExpr(
             "state", "cz_name", "event_count", "cluster_id", f"{distance} AS squared_distance"
         ),
         centers=centers.rows.selectExpr(
-            "cluster_id",
-            "zone_count",
-            f"inline(arrays_zip(array({', '.join(categories)}), center)) AS (event_category, share)",
+            "cluster_id", "zone_count", f"inline({by_category}) AS (event_category, share)"
         ),
     )
 

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from stormledger.functions.sql import literal, matches, one_of, quoted
 from stormledger.functions.text import is_blank
-from stormledger.operators.columns import cells, derive, labelled, union_all, where_parsed
+from stormledger.operators.columns import (
+    cells,
+    derive,
+    labelled,
+    text_table,
+    union_all,
+    where_parsed,
+)
 from stormledger.operators.measures import HEADLINE, totals
 from stormledger.vocabulary import MARINE_ZONES, US_STATES
 
@@ -188,6 +195,7 @@ def summarize_layers(facts: DataFrame, layers: Mapping[str, str]) -> DataFrame:
     return (
         figures.join(ids, "membership", "full")
         .selectExpr("*", f"posexplode(array({', '.join(map(literal, layers))})) AS (place, layer)")
+        .unionByName(text_table(facts.sparkSession, "layer", layers), allowMissingColumns=True)
         .groupBy("layer")
         .agg(first, combined("distinct_event_ids", "sum"), *others)
     )

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.sql import literal, quoted
@@ -36,6 +36,12 @@ def cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) ->
     return rows.unpivot(list(map(quoted, keep)), list(map(quoted, columns)), "column_name", "value")
 
 
+def text_table(spark: SparkSession, column: str, texts: Iterable[str]) -> DataFrame:
+    """A table of one column with the given texts."""
+    rows = ", ".join(f"({literal(text)})" for text in texts)
+    return spark.sql(f"VALUES {rows} AS texts({quoted(column)})")
+
+
 def labelled(rows: DataFrame, **labels: str) -> DataFrame:
     """Put constant text columns in front, to tell the parts of a union apart."""
     return rows.selectExpr(*(f"{literal(text)} AS {name}" for name, text in labels.items()), "*")

@@ -55,7 +55,7 @@ def with_component_totals(
 def _contraction(chunk_edges: int) -> Callable:
     """The task function. It is self-contained, so executors need not have this package."""
 
-    def contract(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+    def find_roots(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
         def both_ends(suffix: str) -> pa.Array:
             return pa.concat_arrays([batch[end + suffix] for end in "ab" for batch in chunk])
 
@@ -75,15 +75,15 @@ def _contraction(chunk_edges: int) -> Callable:
         nodes = ends.dictionary.take(by_hash)
         return pa.record_batch({"node": nodes, "root": nodes.take(root)})
 
-    def contract_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_roots_by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, size = [], 0
         for batch in batches:
             chunk.append(batch)
             size += batch.num_rows
             if size >= chunk_edges:
-                yield contract(chunk)
+                yield find_roots(chunk)
                 chunk, size = [], 0
         if size:
-            yield contract(chunk)
+            yield find_roots(chunk)
 
-    return contract_chunks
+    return find_roots_by_chunk

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.functions.sql import literal
+from stormledger.operators.columns import text_table
 from stormledger.operators.joins import Lookup
 from stormledger.vocabulary import OTHER_CATEGORY, US_STATES
 
 
 def us_states(spark: SparkSession) -> DataFrame:
     """The 50 states as a table with the one column ``state``."""
-    return spark.sql(f"VALUES {', '.join(f'({literal(s)})' for s in US_STATES)} AS states(state)")
+    return text_table(spark, "state", US_STATES)
 
 
 def state_dimension(state_lookup: DataFrame) -> DataFrame:

@@ -115,7 +115,7 @@ def damage_rounding_audit(raw: DataFrame, columns: Sequence[str] = DAMAGE_COLUMN
 def damage_coverage(
     raw: DataFrame, by: Sequence[str] = ("state", "event_type"), token: str = "damage_property"
 ) -> DataFrame:
-    """How often damage is missing, malformed, zero or stated, and the mean with and without gaps."""
+    """Counts of missing, malformed, zero and stated damage, and its mean with and without gaps."""
     stated = "sum(IF(amount IS NULL, 0, count))"
     total = "double(sum(amount * count))"
     return (

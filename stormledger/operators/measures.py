@@ -56,6 +56,6 @@ def ranked(groups: DataFrame, measure: str, label: str, top: int | None = None)
 
 
 def main_event_type(count: str) -> Column:
-    """Over rows that hold a ``count`` per event type: the commonest type, ties going to the least."""
+    """Over rows with a ``count`` per event type: the commonest type, ties going to the least."""
     candidate = f"IF(event_type IS NULL, NULL, struct(-{count}, event_type))"
     return F.expr(f"min({candidate}).event_type AS main_event_type")

@@ -4,14 +4,14 @@ Values are compared as exact text. Each profile covers all its columns in one sc
 result is a table that can be stored and compared over time.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormledger.functions.sql import literal, quoted
 from stormledger.functions.text import blank_to_null, fingerprint, is_blank
-from stormledger.operators.columns import cells
+from stormledger.operators.columns import cells, text_table
 from stormledger.operators.joins import Lookup
 from stormledger.workspace import materialize
 
@@ -41,10 +41,11 @@ def profile_shape(rows: DataFrame) -> DataFrame:
 
 def profile_schema(rows: DataFrame) -> DataFrame:
     """Each column's position, name and stored type."""
-    columns = (f"({n}, {literal(c)}, {literal(kind)})" for n, (c, kind) in enumerate(rows.dtypes, 1))
-    return rows.sparkSession.sql(
-        f"VALUES {', '.join(columns)} AS columns(ordinal, column_name, data_type)"
+    values = ", ".join(
+        f"({place}, {literal(name)}, {literal(kind)})"
+        for place, (name, kind) in enumerate(rows.dtypes, 1)
     )
+    return rows.sparkSession.sql(f"VALUES {values} AS columns(ordinal, column_name, data_type)")
 
 
 def preview(rows: DataFrame, order: Sequence[str], n: int = 5, by: Sequence[str] = ()) -> DataFrame:
@@ -89,11 +90,12 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     nulls = "sum(IF(value IS NULL, copies, 0))"
     return (
         aggregate_cells(rows, columns, [value], "count(*) AS copies")
+        .transform(_with_zero_counts, "column_name", columns)
         .groupBy("column_name")
         .agg(
             F.expr("sum(copies) AS row_count"),
             F.expr(f"{nulls} AS null_count"),
-            F.expr(f"100 * {nulls} / sum(copies) AS null_pct"),
+            F.expr(f"try_divide(100 * {nulls}, sum(copies)) AS null_pct"),
             F.expr(f"sum(IF({is_blank('string(value)')}, copies, 0)) AS blank_count"),
             F.expr("count(value) AS distinct_count"),
         )
@@ -147,21 +149,18 @@ def junk_column_report(
             f"min(xxhash64(cell)) {filled} = max(xxhash64(cell)) {filled} AS looks_constant",
         )
     )
-    only_values = [
-        f"{literal(name)}, IF(min({text}) = max({text}), min({text}), NULL)"
-        for name, *_ in summary.where("looks_constant").collect()
-        for text in [blank_to_null(f"string({quoted(name)})")]
-    ]
-    only_value = F.lit(None).cast("string")
-    if only_values:
-        only_value = rows.selectExpr(f"map({', '.join(only_values)})").scalar()[F.col("column_name")]
+    suspects = [row.column_name for row in summary.where("looks_constant").collect()]
     verdict = f"""
         CASE WHEN blank_pct >= {nearly_empty_pct:f} THEN 'nearly_empty'
              WHEN only_value IS NOT NULL THEN 'constant'
              WHEN blank_pct >= {sparse_pct:f} THEN 'sparse'
              ELSE 'keep' END AS verdict"""
-    report = summary.select("column_name", "blank_pct", only_value.alias("only_value"))
-    return report.selectExpr("*", verdict)
+    return (
+        text_table(rows.sparkSession, "column_name", columns)
+        .join(summary, "column_name", "left")
+        .select("column_name", "blank_pct", _only_value(rows, suspects).alias("only_value"))
+        .selectExpr("*", verdict)
+    )
 
 
 def redundancy_report(
@@ -183,10 +182,11 @@ def redundancy_report(
     return (
         rows.selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair_name, left_side, right_side)")
         .groupBy("pair_name", "left_side", "right_side")
-        .count()
+        .agg(F.count("*").alias("copies"))
+        .transform(_with_zero_counts, "pair_name", pairs)
         .groupBy("pair_name")
         .agg(
-            F.expr("sum(IF(left_side IS NULL, 0, count)) AS compared_rows"),
+            F.expr("sum(IF(left_side IS NULL, 0, copies)) AS compared_rows"),
             F.expr("count(DISTINCT left_side) AS left_values"),
             F.expr("count(DISTINCT right_side) AS right_values"),
             F.expr("count_if(left_side IS NOT NULL) AS pair_values"),
@@ -199,23 +199,26 @@ def redundancy_report(
     )
 
 
-def profile_drift(rows: DataFrame, columns: Sequence[str], period: str = "source_year") -> DataFrame:
+def profile_drift(
+    rows: DataFrame, columns: Sequence[str], period: str = "source_year"
+) -> DataFrame:
     """Compare each column's values in every numbered period with those in the period before.
 
     ``shift`` is the total variation distance between the two mixes, null being a value: 0 for the
     same mix and 1 for nothing in common.
     """
     counts = aggregate_cells(rows, columns, [period, "cell AS value"], "count(*) AS count")
-    both_roles = f"stack(2, {period}, count, 0L, {period} + 1, 0L, count) AS ({period}, now, before)"
+    # A count is "now" for its own period and "before" for the next one.
+    roles = f"stack(2, {period}, count, 0L, {period} + 1, 0L, count) AS ({period}, now, before)"
     values = (
-        counts.selectExpr("column_name", "value", both_roles)
+        counts.selectExpr("column_name", "value", roles)
         .groupBy(period, "column_name", "value")
         .agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
     )
     sizes = (
         rows.groupBy(period)
         .count()
-        .selectExpr(both_roles)
+        .selectExpr(roles)
         .groupBy(period)
         .agg(F.sum("now").alias("rows_now"), F.sum("before").alias("rows_before"))
         .where("rows_now > 0 AND rows_before > 0")
@@ -232,3 +235,18 @@ def profile_drift(rows: DataFrame, columns: Sequence[str], period: str = "source
             F.expr("sum(abs(now / rows_now - before / rows_before)) / 2 AS shift"),
         )
     )
+
+
+def _only_value(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """For a ``column_name`` among ``columns``: its non-blank value, if it has just one."""
+    if not columns:
+        return F.lit(None).cast("string")
+    filled = {literal(column): blank_to_null(f"string({quoted(column)})") for column in columns}
+    entries = (f"{name}, IF(min({v}) = max({v}), min({v}), NULL)" for name, v in filled.items())
+    return rows.selectExpr(f"map({', '.join(entries)})").scalar()[F.col("column_name")]
+
+
+def _with_zero_counts(counts: DataFrame, label: str, names: Iterable[str]) -> DataFrame:
+    """Add a row of no ``copies`` per name, so that even an empty table is reported in full."""
+    zeros = text_table(counts.sparkSession, label, names).selectExpr("*", "0L AS copies")
+    return counts.unionByName(zeros, allowMissingColumns=True)

@@ -58,7 +58,7 @@ def state_event_matrix(gold: DataFrame, types: Sequence[str] | None = None) -> D
 
 
 def state_type_affinity(gold: DataFrame) -> DataFrame:
-    """Each type's share of a state's events against its share overall; above 1 it is a specialty."""
+    """Each type's share of a state's events, its share overall, and their ratio, ``lift``."""
     state, events = Window.partitionBy("state"), F.col("event_count")
     all_events = F.sum(events).over(Window.partitionBy())
     return (
@@ -87,9 +87,8 @@ def dashboard_figures(gold: DataFrame) -> DataFrame:
 
     One scan reduces the facts to a small cube, from which all visuals and slices are summed.
     """
-    cube = totals(
-        gold, ["year", "state", "event_type", "month"], ["event_count", "property_usd", "risk_score"]
-    )
+    grain = ["year", "state", "event_type", "month"]
+    cube = totals(gold, grain, ["event_count", "property_usd", "risk_score"])
     visuals = ", ".join(
         f"'{visual}', string({label}), CAST({measure} AS {MONEY_TOTAL})"
         for visual, (label, measure) in DASHBOARD_VISUALS.items()

@@ -14,7 +14,9 @@ from stormledger.operators.dimensions import enrich_event_type, enrich_state
 from stormledger.operators.measures import HEADLINE, subtotals, totals
 
 
-def drill_down(gold: DataFrame, path: Sequence[str] = ("state", "event_type", "month")) -> DataFrame:
+def drill_down(
+    gold: DataFrame, path: Sequence[str] = ("state", "event_type", "month")
+) -> DataFrame:
     """Totals at every step of ``path``.
 
     ``depth`` is the number of columns grouped by, and so tells a subtotal from a null group.

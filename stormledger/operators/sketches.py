@@ -1,4 +1,4 @@
-"""Approximate profiles that take one scan and a fixed amount of memory, whatever the table's size."""
+"""Approximate profiles that take one scan and a fixed amount of memory at any table size."""
 
 from collections.abc import Sequence
 
@@ -35,12 +35,10 @@ def column_sketches(rows: DataFrame, columns: Sequence[str], period: str) -> Dat
 
 def cardinality_estimates(sketches: DataFrame, period: str) -> DataFrame:
     """Distinct values per column and period and, under a null period, over all periods."""
-    return (
-        sketches.groupingSets([[period, "column_name"], ["column_name"]], period, "column_name")
-        .agg(
-            F.sum("non_null_count").alias("non_null_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
-        )
+    levels = [[period, "column_name"], ["column_name"]]
+    return sketches.groupingSets(levels, period, "column_name").agg(
+        F.sum("non_null_count").alias("non_null_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
     )
 
 

@@ -65,7 +65,8 @@ def build_star_schema(spark: SparkSession, data_dir: str, target: str | None = N
     with store.transaction() as change:
         facts = change.replace("gold", gold_events(spark, data_dir), partition_by=["year"])
         states = change.replace("dim_state", dimensions.state_dimension(state_lookup))
-        types = change.replace("dim_event_type", dimensions.event_type_dimension(facts, type_lookup))
+        types = dimensions.event_type_dimension(facts, type_lookup)
+        types = change.replace("dim_event_type", types)
     return dimensions.enrich_event_type(dimensions.enrich_state(facts, states), types)
 
 

@@ -22,7 +22,7 @@ def blank(text: str) -> str:
 
 def number(text: str, kind: str) -> str:
     pattern = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST(trim({text}) AS {kind}) END"
+    return f"if(regexp_full_match({text}, '{pattern}'), TRY_CAST(trim({text}) AS {kind}), NULL)"
 
 
 def whole(text: str, kind: str = "BIGINT") -> str:

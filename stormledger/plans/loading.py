@@ -55,7 +55,9 @@ def landing_quarantine(
     return raw.quarantine()
 
 
-def landing_load_report(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
+def landing_load_report(
+    spark: SparkSession, data_dir: str, landing: str | None = None
+) -> DataFrame:
     """Say for each staged file whether it loads and with how many records, without loading it."""
     folder = staged_files(spark, data_dir, landing)
     return union_all(part.report() for part in deliveries(folder, folder.listing())).select(
@@ -71,7 +73,7 @@ def landing_inventory(spark: SparkSession, data_dir: str, landing: str | None =
 def read_csv_inferred(
     spark: SparkSession, data_dir: str, landing: str | None = None, tolerance: float = 0.0
 ) -> DataFrame:
-    """Read staged files for exploration, with names from their headers and types from their values."""
+    """Read staged files to explore, with names from their headers and types from their values."""
     return with_inferred_types(staged_files(spark, data_dir, landing).read_by_header(), tolerance)
 
 
@@ -84,7 +86,9 @@ def file_revision_diff(
     return revision_diff(raw.rows(), raw.revisions())
 
 
-def publish_bronze_views(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def publish_bronze_views(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Store the raw rows by year, publish a view of each year and return what the views show."""
     raw = RawLayer(TableStore(spark, target))
     raw.append_rows(raw_events(spark, data_dir))

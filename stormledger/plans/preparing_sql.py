@@ -36,8 +36,8 @@ UTC_TIMES = rf"""
 
 ROWS_WITHOUT_BLANKS = f"""
     SELECT {each(f"CASE WHEN NOT {blank('e.@')} THEN e.@ END AS @", SOURCE_COLUMNS)},
-           len([v FOR v IN [{each("e.@", SOURCE_COLUMNS)}] IF trim(v, ' ') IN ('', 'NULL')])::INTEGER
-               AS nulled_values
+           len([v FOR v IN [{each("e.@", SOURCE_COLUMNS)}]
+                IF trim(v, ' ') IN ('', 'NULL')])::INTEGER AS nulled_values
     FROM storm_events e"""
 
 TEMPLATE_NARRATIVE_FLAGS = f"""

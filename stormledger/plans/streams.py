@@ -25,7 +25,9 @@ def stream_arrivals_to_gold(
     return _catch_up(DeliveredFacts(TableStore(spark, target)), data_dir)
 
 
-def stream_latest_events(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_latest_events(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Keep a table of the current version of every event as reports and corrections arrive."""
     return _catch_up(LatestEvents(TableStore(spark, target)), data_dir)
 

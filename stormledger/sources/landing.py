@@ -136,9 +136,9 @@ class LandingFolder:
             f" AND NOT {files_named(chain.from_iterable(unusual.values()))}"
         )
         table = read_by_header(self.spark, self.folder.uri, usual_files, usual)
-        for header in sorted(unusual):
+        for header, names in sorted(unusual.items()):
             if set(column_names(header)) & set(column_names(usual)):
-                part = read_by_header(self.spark, self.folder.uri, files_named(unusual[header]), header)
+                part = read_by_header(self.spark, self.folder.uri, files_named(names), header)
                 table = table.unionByName(part, allowMissingColumns=True)
         return table
 

@@ -20,7 +20,7 @@ def watch_landing_folder(
     """Start or resume streaming the landing folder into the raw layer.
 
     Files are screened and recorded as in a batch load, through the same manifest, so both ways of
-    loading can serve one raw layer. Files too large for one task are left to ``RawLayer.load_files``.
+    loading can serve one raw layer. Files too large for one task are left to a batch load.
     """
     # Other names must not even enter a batch: one with a wildcard makes Spark read files twice.
     reader = landing.spark.readStream.options(

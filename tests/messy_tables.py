@@ -104,7 +104,8 @@ def _events(chance: random.Random) -> list[dict]:
         file = {"source_file": f"file{day}.csv", "loaded_at": datetime(2026, 3, day)}
         return {**record, "source_year": year, **file}
 
-    rows = [stored(_record(chance, 400), chance.choice([2021, 2023, 2024, 2025])) for _ in range(600)]
+    years = [2021, 2023, 2024, 2025]
+    rows = [stored(_record(chance, 400), chance.choice(years)) for _ in range(600)]
     only_unreadable = {"state": "ALASKA", "damage_property": "abcK", "damage_crops": "K"}
     rows.append(stored({**_record(chance, 400), **only_unreadable}, 2023))
     rows.append(stored({**_record(chance, 400), "state": "ALABAMA"}, 2025))

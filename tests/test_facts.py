@@ -150,7 +150,8 @@ def test_exactly_the_broken_assertions_fail(silver, gold):
 
 
 def test_every_kind_of_assertion_can_fail_on_any_table(spark):
-    child = spark.createDataFrame([(1, "x"), (1, "y"), (2, "y"), (None, "ok")], "id int, tag string")
+    tagged = [(1, "x"), (1, "y"), (2, "y"), (None, "ok")]
+    child = spark.createDataFrame(tagged, "id int, tag string")
     parent = spark.createDataFrame([(2,), (2,), (None,)], "id int")
     declared = {
         "child": Assertions(["id"], ["id"], {"tag": ["ok"]}, {"id": "parent"}),

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stormledger.plans import (
@@ -109,10 +111,27 @@ SQL_OF_JOB = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "messy_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected jobs, started a few at a time: on small tables one leaves most cores idle."""
+
+    def run(job):
+        return job(spark, data_dir).toArrow()
+
+    tests = (test for test in request.session.items if test.module is request.module)
+    selected = dict.fromkeys(test.callspec.params["job"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(run, job) for job in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
-@pytest.mark.parametrize("tables", ["sample_dir", "messy_dir"])
-def test_job_matches_its_sql(spark, request, tables, job):
-    data_dir = request.getfixturevalue(tables)
+def test_job_matches_its_sql(data_dir, results, job):
     expected = run_sql(SQL_OF_JOB[job], data_dir)
     assert expected.num_rows > 0
-    assert_same_table(job(spark, data_dir).toArrow(), expected)
+    assert_same_table(results[job].result(), expected)

@@ -51,7 +51,8 @@ def test_amounts_of_the_newest_year_change_no_estimate(spark, tmp_path_factory):
         events = [event(str(n), damage_property=f"{n}K", event_narrative="x" * n) for n in range(9)]
         events += [event("new", source_year=2025, damage_property=newest_token), event("missing")]
         data_dir = write_tables(tmp_path_factory.mktemp("data"), storm_events=events)
-        return rows_of(learning.estimate_missing_damage(spark, data_dir), "event_id", "estimated_usd")
+        result = learning.estimate_missing_damage(spark, data_dir)
+        return rows_of(result, "event_id", "estimated_usd")
 
     assert estimates("0.00K") == estimates("9B")
 

@@ -10,9 +10,9 @@ import pytest
 
 from stormledger import TableStore
 from stormledger.operators import inference, profiling
-from stormledger.plans import exploring, loading
+from stormledger.plans import exploring, loading, quality
 from stormledger.sources.layout import DEFAULT_LAYOUT
-from tests.support import bag, file_name, land, rows_of, run_sql
+from tests.support import bag, file_name, land, rows_of, run_sql, write_tables
 
 MAY, JUNE = datetime(2024, 5, 1), datetime(2024, 6, 1)
 
@@ -43,13 +43,30 @@ def test_columns_of_any_type_can_be_profiled_together(readings):
         ("id", 2), ("gauge.name", 2), ("at", 2)
     )
     assert rows_of(profiling.junk_column_report(readings, readings.columns)) == bag(
-        ("id", 40.0, None, "sparse"), ("gauge.name", 40.0, "a", "constant"), ("at", 20.0, None, "keep")
+        ("id", 40.0, None, "sparse"),
+        ("gauge.name", 40.0, "a", "constant"),
+        ("at", 20.0, None, "keep"),
     )
     assert rows_of(profiling.top_values(readings, ["id", "gauge.name"], top=1)) == bag(
         ("id", "1", 2, 1), ("gauge.name", "a", 3, 1)
     )
 
 
+@pytest.mark.parametrize(
+    "job, row_count",
+    [
+        (exploring.column_profile, 51),
+        (exploring.junk_column_report, 51),
+        (exploring.invalid_value_counts, 13),
+        (exploring.redundancy_report, 5),
+        (quality.quality_report, 23),
+        (quality.layer_summary, 2),
+    ],
+)
+def test_an_empty_table_is_still_reported_in_full(spark, tmp_path, job, row_count):
+    assert len(job(spark, write_tables(tmp_path)).collect()) == row_count
+
+
 def test_preview_does_not_depend_on_row_order(readings):
     first = profiling.preview(readings.orderBy("at"), ["id"], n=1)
     again = profiling.preview(readings.orderBy("at", ascending=False), ["id"], n=1)
@@ -84,7 +101,8 @@ def test_files_are_read_by_their_own_headers_and_typed_by_their_values(spark, tm
     land(tmp_path, file_name(stamp=3), "")
     land(tmp_path, "notes.txt", "ID\nnone\n")
     table = loading.read_csv_inferred(spark, "", landing=str(tmp_path)).drop("source_file")
-    assert dict(table.dtypes) == dict(id="bigint", size="double", seen="timestamp_ntz", note="string")
+    assert table.columns == ["id", "size", "seen", "note"]
+    assert [kind for _, kind in table.dtypes] == ["bigint", "double", "timestamp_ntz", "string"]
     assert rows_of(table) == bag(
         (1, 2.0, datetime(2024, 5, 7, 18, 42), 'a,\n"b"'), (None, 2.5, None, "7")
     )

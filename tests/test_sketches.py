@@ -24,7 +24,8 @@ def assert_percentiles(result, amounts_by_type: dict) -> None:
     )
     for row in rows:
         amounts = sorted(amounts_by_type[row.event_type])
-        first, last = bisect_left(amounts, row.impact_usd) + 1, bisect_right(amounts, row.impact_usd)
+        first = bisect_left(amounts, row.impact_usd) + 1
+        last = bisect_right(amounts, row.impact_usd)
         slack = len(amounts) / 1000 + 1
         assert row.event_count == len(amounts)
         assert first <= last
@@ -45,7 +46,8 @@ def assert_heavy_texts(result, counts: dict[str, int]) -> None:
 def test_cardinalities_per_year_and_overall(spark, data_dir):
     counts = "SELECT source_year, '@', count(@), count(DISTINCT @) FROM storm_events"
     exact = run_sql(union(f"{counts} GROUP BY ROLLUP (source_year)", SOURCE_COLUMNS), data_dir)
-    found = {row[:2]: row[2:] for row in exploring.approx_column_cardinality(spark, data_dir).collect()}
+    estimates = exploring.approx_column_cardinality(spark, data_dir).collect()
+    found = {row[:2]: row[2:] for row in estimates}
     assert len(found) == exact.num_rows
     for year, column, values, distinct in zip(*exact.to_pydict().values()):
         assert found[year, column][0] == values
