@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from types import NoneType, UnionType
 from typing import Literal, get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.plans import (
@@ -24,6 +25,8 @@ from stormledger.plans import (
     streams,
 )
 from stormledger.session import start_session
+from stormledger.sources.landing import LandingFolder
+from stormledger.sources.layout import DEFAULT_LAYOUT, FileLayout
 
 _AREAS = (loading, building, preparing, reporting, analysis, exploring, quality, streams, learning)
 
@@ -39,23 +42,41 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job, and return the exit status."""
+    """Run one job. The exit status is 1 if ``--fail-if`` finds a row, and 2 for a wrong call."""
     parser = _parser()
-    options = vars(parser.parse_args(arguments))
-    job, output, show, fail_if = map(options.pop, ("job", "output", "show", "fail_if"))
-    if not (options["data_dir"] or options.get("landing")):
+    options = parser.parse_args(arguments)
+    if not (options.data_dir or getattr(options, "landing", None)):
         parser.error("--data-dir is required")
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("stormledger").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or start_session()
-    result = jobs()[job](spark, **options)
-    if output:
-        result.write.parquet(output)
-        result = spark.read.parquet(output)
+    spark.sparkContext.setLogLevel(options.spark_log_level)
+    try:
+        return _run(spark, options)
+    except (AnalysisException, FileNotFoundError) as mistake:
+        parser.exit(2, f"{parser.prog}: error: {str(mistake).strip().splitlines()[0]}\n")
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> int:
+    job = jobs()[options.job]
+    settings = {parameter.name: getattr(options, parameter.name) for parameter in _settings(job)}
+    if settings.get("landing"):
+        layout = FileLayout(options.file_prefix, options.file_header.lower().split(","))
+        settings["landing"] = LandingFolder(spark, options.landing, layout)
+
+    result = job(spark, options.data_dir, **settings)
+    if options.output:
+        result.write.parquet(options.output)
+        result = spark.read.parquet(options.output)
     else:
-        result.show(show, truncate=40)
-    return int(bool(fail_if) and not result.where(fail_if).isEmpty())
+        result.show(options.show, truncate=40)
+    return int(bool(options.fail_if) and not result.where(options.fail_if).isEmpty())
+
+
+def _settings(job: Callable) -> list[inspect.Parameter]:
+    """A job's parameters after the session and the data folder."""
+    return list(inspect.signature(job).parameters.values())[2:]
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -65,16 +86,21 @@ def _parser() -> argparse.ArgumentParser:
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("--data-dir", help="folder of input tables, or of built layers")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        for parameter in _settings(job):
             command.add_argument(
                 "--" + parameter.name.replace("_", "-"),
                 type=_reader(parameter.annotation),
                 default=parameter.default,
                 help="default: %(default)s",
             )
+        if "landing" in inspect.signature(job).parameters:
+            prefix, header = DEFAULT_LAYOUT.prefix, DEFAULT_LAYOUT.header
+            command.add_argument("--file-prefix", default=prefix, help="default: %(default)s")
+            command.add_argument("--file-header", default=header, help="for another column order")
         command.add_argument("--output", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=50, help="rows to print otherwise")
         command.add_argument("--fail-if", help="exit with 1 if a row meets this SQL condition")
+        command.add_argument("--spark-log-level", default="ERROR", help="default: %(default)s")
     return parser
 
 

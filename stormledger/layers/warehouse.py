@@ -1,6 +1,7 @@
 """The raw, cleaned and fact layers under one folder, kept in step as files arrive."""
 
 from collections.abc import Mapping
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -51,19 +52,24 @@ class Warehouse:
     def refresh(self) -> list[Row]:
         """Rebuild the partitions that have a new current file, and return them.
 
-        Both tables switch over in one commit. Changed risk weights make every partition stale.
+        Both tables switch over in one commit. If they were built with other risk weights, or one
+        has been published in full since, every partition is rebuilt.
         """
-        marks = {"refreshed_through": self.raw.loads, **vars(self.weights)}
+        loads, weights = self.raw.loads, asdict(self.weights)
         with self.store.transaction() as change:
-            if marks.items() <= change.marks.items():
+            is_as_left = all(map(change.has_partitions, ("silver", "gold")))
+            if not (is_as_left and weights.items() <= change.marks.items()):
+                change.forget("silver")
+                change.forget("gold")
+                change.marks.update(weights, refreshed_through=0)
+            if change.marks["refreshed_through"] == loads:
                 return []
-            same_weights = vars(self.weights).items() <= change.marks.items()
-            stale = self._stale_partitions(change.marks["refreshed_through"] if same_weights else 0)
+            stale = self._stale_partitions(change.marks["refreshed_through"])
             cleaned = to_silver(self.raw.current_rows(_within(stale)), _LINEAGE)
             silver = change.replace_partitions("silver", cleaned, PARTITION_COLUMNS, stale)
             facts = to_gold(silver, _LINEAGE, weights=self.weights)
             change.replace_partitions("gold", facts, PARTITION_COLUMNS, stale)
-            change.marks.update(marks)
+            change.marks["refreshed_through"] = loads
         return stale
 
     def check(self, assertions: Mapping[str, Assertions] | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from stormledger.operators.cleaning import to_silver
 from stormledger.operators.facts import DEFAULT_WEIGHTS, RiskWeights, to_gold
 from stormledger.operators.risk import state_scorecard
 from stormledger.plans.events import (
+    Landing,
     gold_events,
     in_time_order,
     landing_waves,
@@ -71,7 +72,7 @@ def build_star_schema(spark: SparkSession, data_dir: str, target: str | None = N
 
 
 def run_full_build(
-    spark: SparkSession, data_dir: str, landing: str | None = None, target: str | None = None
+    spark: SparkSession, data_dir: str, landing: Landing = None, target: str | None = None
 ) -> DataFrame:
     """Take staged files through all layers and their checks, and rank the states by risk."""
     warehouse = Warehouse(spark, target)
@@ -90,7 +91,7 @@ def absorb_new_year(spark: SparkSession, data_dir: str, target: str | None = Non
 
 
 def refresh_revised_years(
-    spark: SparkSession, data_dir: str, landing: str | None = None, target: str | None = None
+    spark: SparkSession, data_dir: str, landing: Landing = None, target: str | None = None
 ) -> DataFrame:
     """Load new files and replace just the years they revise in the cleaned and fact tables."""
     warehouse = Warehouse(spark, target)

@@ -18,6 +18,9 @@ from stormledger.sources.landing import LandingFolder, restore_landing_folder
 from stormledger.sources.store import TableStore
 from stormledger.workspace import new_folder
 
+# A landing folder or its path; None stands for the files archived in the data folder.
+Landing = str | LandingFolder | None
+
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records of all years."""
@@ -42,19 +45,19 @@ def newest_source_year(raw: DataFrame) -> int | None:
     return raw.agg(F.max("source_year")).first()[0]
 
 
-def staged_files(spark: SparkSession, data_dir: str, landing: str | None) -> LandingFolder:
+def staged_files(spark: SparkSession, data_dir: str, landing: Landing) -> LandingFolder:
     """The folder ``landing`` or, without one, the data folder's archived files restored to one."""
-    if landing:
-        return LandingFolder(spark, landing)
-    return restore_landing_folder(read_input(spark, data_dir, "landing_files"))
+    if landing is None:
+        return restore_landing_folder(read_input(spark, data_dir, "landing_files"))
+    return landing if isinstance(landing, LandingFolder) else LandingFolder(spark, landing)
 
 
 def landing_waves(
-    spark: SparkSession, data_dir: str, landing: str | None, waves: int = 2
+    spark: SparkSession, data_dir: str, landing: Landing, waves: int = 2
 ) -> Iterator[LandingFolder]:
     """As ``staged_files``, but archived files land in time order; the folder follows each wave."""
-    if landing:
-        yield LandingFolder(spark, landing)
+    if landing is not None:
+        yield staged_files(spark, data_dir, landing)
         return
     path = new_folder(spark, "landing")
     for wave in in_time_order(read_input(spark, data_dir, "landing_files"), "modified_at", waves):

@@ -10,7 +10,7 @@ from stormledger.layers.raw import RawLayer, deliveries
 from stormledger.operators.columns import labelled, union_all
 from stormledger.operators.inference import with_inferred_types
 from stormledger.operators.versions import revision_diff
-from stormledger.plans.events import landing_waves, raw_events, staged_files
+from stormledger.plans.events import Landing, landing_waves, raw_events, staged_files
 from stormledger.schemas import SOURCE_COLUMNS
 from stormledger.sources.store import TableStore
 from stormledger.streaming import files
@@ -25,7 +25,7 @@ _LOADED_COLUMNS = (
 
 
 def load_landing_files(
-    spark: SparkSession, data_dir: str, landing: str | None = None, target: str | None = None
+    spark: SparkSession, data_dir: str, landing: Landing = None, target: str | None = None
 ) -> DataFrame:
     """Load new staged files into the raw layer, unchanged, and return all its records."""
     raw = RawLayer(TableStore(spark, target))
@@ -34,7 +34,7 @@ def load_landing_files(
 
 
 def ingest_new_files(
-    spark: SparkSession, data_dir: str, landing: str | None = None, target: str | None = None
+    spark: SparkSession, data_dir: str, landing: Landing = None, target: str | None = None
 ) -> DataFrame:
     """Stream new staged files into the raw layer, each exactly once, and return all its records.
 
@@ -47,7 +47,7 @@ def ingest_new_files(
 
 
 def landing_quarantine(
-    spark: SparkSession, data_dir: str, landing: str | None = None, target: str | None = None
+    spark: SparkSession, data_dir: str, landing: Landing = None, target: str | None = None
 ) -> DataFrame:
     """Load new staged files and list what was kept out and why, for the feeds to correct."""
     raw = RawLayer(TableStore(spark, target))
@@ -56,7 +56,7 @@ def landing_quarantine(
 
 
 def landing_load_report(
-    spark: SparkSession, data_dir: str, landing: str | None = None
+    spark: SparkSession, data_dir: str, landing: Landing = None
 ) -> DataFrame:
     """Say for each staged file whether it loads and with how many records, without loading it."""
     folder = staged_files(spark, data_dir, landing)
@@ -65,20 +65,20 @@ def landing_load_report(
     )
 
 
-def landing_inventory(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
+def landing_inventory(spark: SparkSession, data_dir: str, landing: Landing = None) -> DataFrame:
     """List every staged file with its size, checksum and modification time."""
     return staged_files(spark, data_dir, landing).inventory()
 
 
 def read_csv_inferred(
-    spark: SparkSession, data_dir: str, landing: str | None = None, tolerance: float = 0.0
+    spark: SparkSession, data_dir: str, landing: Landing = None, tolerance: float = 0.0
 ) -> DataFrame:
     """Read staged files to explore, with names from their headers and types from their values."""
     return with_inferred_types(staged_files(spark, data_dir, landing).read_by_header(), tolerance)
 
 
 def file_revision_diff(
-    spark: SparkSession, data_dir: str, landing: str | None = None, target: str | None = None
+    spark: SparkSession, data_dir: str, landing: Landing = None, target: str | None = None
 ) -> DataFrame:
     """Show which events each revised file adds, removes or changes."""
     raw = RawLayer(TableStore(spark, target))

@@ -10,7 +10,7 @@ from stormledger.operators import checks
 from stormledger.operators.checks import REPORTING_YEARS, layer_assertions
 from stormledger.operators.columns import labelled, union_all
 from stormledger.operators.facts import restrict_to_states, to_gold
-from stormledger.plans.events import gold_events, silver_events, staged_files
+from stormledger.plans.events import Landing, gold_events, silver_events, staged_files
 from stormledger.schemas import DAMAGE_COLUMNS, GOLD_MONEY_COLUMNS
 from stormledger.sources.inputs import read_input
 from stormledger.vocabulary import US_STATES
@@ -97,7 +97,7 @@ def unscored_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_counts(
-    spark: SparkSession, data_dir: str, landing: str | None = None, target: str | None = None
+    spark: SparkSession, data_dir: str, landing: Landing = None, target: str | None = None
 ) -> DataFrame:
     """Build all layers from the staged files and account for every record, year by year."""
     warehouse = Warehouse(spark, target)

@@ -7,7 +7,6 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
     # The JVM only interprets larger methods, which is slower than not fusing the stage.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A task meets only a few years, so keeping their files open beats sorting wide rows first.

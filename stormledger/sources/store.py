@@ -134,7 +134,7 @@ class Transaction:
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **options
     ) -> DataFrame:
         """Make ``rows`` the whole table."""
-        self.tables.pop(name, None)
+        self.forget(name)
         return self.append(name, rows, partition_by, **options)
 
     def append(
@@ -155,7 +155,7 @@ class Transaction:
         words, and the table must only ever be written by this method.
         """
         table = self._table(name, rows, partition_by)
-        if any(map(_is_whole_write, table["folders"])):
+        if not self.has_partitions(name):
             raise ValueError(f"table {name!r} was not written partition by partition")
         template = "".join(f"/{column}={{}}" for column in partition_by)
         suffixes = tuple(template.format(*values) for values in partitions)
@@ -166,6 +166,14 @@ class Transaction:
         table["folders"] = [f for f in table["folders"] if not f.endswith(suffixes)] + filled
         return _scan(self.store, name, rows.schema, filled)
 
+    def has_partitions(self, name: str) -> bool:
+        """Whether the table exists in the form that ``replace_partitions`` can update."""
+        return name in self.tables and not any(map(_is_whole_write, self.tables[name]["folders"]))
+
+    def forget(self, name: str) -> None:
+        """Take a table off the list, if it is on it. Its files stay."""
+        self.tables.pop(name, None)
+
     def _table(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> dict:
         """The entry of the table that ``rows`` are about to join."""
         new = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by), "folders": []}

@@ -3,7 +3,7 @@
 import pytest
 
 from stormledger import cli
-from tests.support import bag, event, rows_of, write_tables
+from tests.support import HEADER, bag, event, land, rows_of, write_tables
 
 
 @pytest.fixture
@@ -34,6 +34,22 @@ def test_a_failed_assertion_can_fail_the_command(data_dir, capsys):
     assert cli.main([*command, "--years", "1999,2024"]) == 0
 
 
+def test_files_of_another_layout(spark, tmp_path, capsys):
+    header = ",".join(reversed(HEADER.split(",")))
+    land(tmp_path, "gale7_d2022_c20260625.csv", f"{header}\n{',' * 50}\n")
+    layout = ["--file-prefix", "gale", "--file-header", header]
+    check = ["--fail-if", "loaded_records <> 1"]
+    assert cli.main(["landing_load_report", "--landing", str(tmp_path), *layout, *check]) == 0
+    assert "gale7" in capsys.readouterr().out
+
+
+def test_a_missing_table_is_named_in_one_line(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit) as stop:
+        cli.main(["risk_by_state", "--data-dir", str(tmp_path)])
+    assert stop.value.code == 2
+    assert "storm_events.parquet" in capsys.readouterr().err.splitlines()[-1]
+
+
 @pytest.mark.parametrize(
     "arguments",
     [

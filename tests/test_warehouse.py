@@ -85,6 +85,13 @@ def test_new_weights_rebuild_all_facts(spark, warehouse, deliver):
     assert rows_of(reweighted.gold(), "severity_risk_score") == bag(7, 7)
 
 
+def test_refreshing_goes_on_after_a_table_was_published_in_full(spark, warehouse, deliver):
+    deliver({file_name(2023): csv_text(event("1"))})
+    building.build_gold(spark, warehouse.store.folder.uri, warehouse.store.folder.uri)
+    assert deliver({file_name(2024): csv_text(event("2"))}) == [2023, 2024]
+    assert rows_of(warehouse.gold(), "event_id") == bag("1", "2")
+
+
 def test_reports_and_catalog_clients_read_the_built_tables(spark, warehouse, deliver):
     deliver({file_name(stamp=n): csv_text(event(damage_crops=f"{n}K")) + "x\n" for n in (1, 2)})
     report = reporting.risk_by_state(spark, warehouse.store.folder.uri)
