@@ -1,5 +1,6 @@
 """Connected components of a graph of any size and shape."""
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -10,34 +11,19 @@ from pyspark.sql import functions as F
 from stormledger.operators.joins import Lookup
 from stormledger.workspace import materialize
 
-CHUNK_EDGES = 1_000_000
+EDGES_PER_TASK = 100_000
 
 
-def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label both ends of every edge (``a``, ``b``): ``node`` and a ``component`` that is a member.
 
-    The edges are cut into bounded chunks by id range, so a hub's edges are spread over many tasks,
-    and each chunk is contracted to one root per piece. A node that several chunks saw ties their
-    roots together; those ties are a smaller graph, which is solved in the same way. Roots are
-    picked by a fresh hash on each level, so even a long chain shrinks by a steady factor.
+    The edges are cut by id range into parts of bounded size, so a hub's edges are spread over many
+    tasks, and each task contracts its part to one root per piece. A node that several tasks saw
+    ties their roots together; those ties are a smaller graph, which is solved in the same way.
+    Roots are picked by a fresh hash on each level, so even a long chain shrinks by a steady factor.
     """
-    kind = edges.schema["a"].dataType.simpleString()
-    same_node = Window.partitionBy("node").orderBy("root")
-    sightings = materialize(
-        edges.where("a <> b")
-        .repartitionByRange("a", "b")
-        .selectExpr("a", "b", f"xxhash64({level}, a) AS a_hash", f"xxhash64({level}, b) AS b_hash")
-        .mapInArrow(_contraction(CHUNK_EDGES), f"node {kind}, root {kind}")
-        .withColumn("component", F.first("root").over(same_node))
-        .withColumn("sighting", F.row_number().over(same_node))
-    )
-    labels = sightings.where("sighting = 1").select("node", "component")
-    ties = sightings.where("root <> component").selectExpr("root AS a", "component AS b")
-    if ties.isEmpty():
-        return labels
-    merged = connected_components(ties.distinct(), level + 1).toDF("component", "merged")
-    relabelled = Lookup.of(merged).join_to(labels, ["component"])
-    return relabelled.selectExpr("node", "coalesce(merged, component) AS component")
+    edges = materialize(edges.where("a <> b").select("a", "b").distinct())
+    return _label(edges, edges.count(), level=0)
 
 
 def with_component_totals(
@@ -52,13 +38,39 @@ def with_component_totals(
     return totals.join_to(members, ["component"], "inner").drop("component")
 
 
-def _contraction(chunk_edges: int) -> Callable:
+def _label(edges: DataFrame, edge_count: int, level: int) -> DataFrame:
+    kind = edges.schema["a"].dataType.simpleString()
+    # A node has one row per task that saw it, however many edges it has.
+    same_node = Window.partitionBy("node").orderBy("root")
+    sightings = materialize(
+        edges.repartitionByRange(max(1, math.ceil(edge_count / EDGES_PER_TASK)), "a", "b")
+        .selectExpr("a", "b", f"xxhash64({level}, a) AS a_hash", f"xxhash64({level}, b) AS b_hash")
+        .mapInArrow(_root_finder(), f"node {kind}, root {kind}")
+        .withColumn("component", F.first("root").over(same_node))
+        .withColumn("sighting", F.row_number().over(same_node))
+    )
+    labels = sightings.where("sighting = 1").select("node", "component")
+    ties = sightings.where("root <> component").selectExpr("root AS a", "component AS b")
+    tie_count = ties.count()
+    if tie_count == 0:
+        return labels
+    merged = _label(ties.distinct(), tie_count, level + 1).toDF("component", "merged")
+    relabelled = Lookup.of(merged).join_to(labels, ["component"])
+    return relabelled.selectExpr("node", "coalesce(merged, component) AS component")
+
+
+def _root_finder() -> Callable:
     """The task function. It is self-contained, so executors need not have this package."""
 
-    def find_roots(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = list(batches)
+        if not part:
+            return
+
         def both_ends(suffix: str) -> pa.Array:
-            return pa.concat_arrays([batch[end + suffix] for end in "ab" for batch in chunk])
+            return pa.concat_arrays([batch[end + suffix] for end in "ab" for batch in part])
 
+        # Number the nodes in the order of their hashes.
         ends = both_ends("").dictionary_encode()
         codes = ends.indices.to_numpy()
         hashes = np.empty(len(ends.dictionary), np.int64)
@@ -66,6 +78,7 @@ def _contraction(chunk_edges: int) -> Callable:
         by_hash = np.argsort(hashes)
         a, b = np.argsort(by_hash)[codes].reshape(2, -1)
 
+        # Hang each root under its least neighbor and flatten the trees, until no edge spans two.
         root = np.arange(len(by_hash))
         while (a != b).any():
             np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
@@ -73,17 +86,6 @@ def _contraction(chunk_edges: int) -> Callable:
                 root = root[root]
             a, b = root[a], root[b]
         nodes = ends.dictionary.take(by_hash)
-        return pa.record_batch({"node": nodes, "root": nodes.take(root)})
-
-    def find_roots_by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, size = [], 0
-        for batch in batches:
-            chunk.append(batch)
-            size += batch.num_rows
-            if size >= chunk_edges:
-                yield find_roots(chunk)
-                chunk, size = [], 0
-        if size:
-            yield find_roots(chunk)
-
-    return find_roots_by_chunk
+        yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
+
+    return find_roots

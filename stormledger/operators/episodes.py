@@ -72,7 +72,7 @@ def tornado_tracks(raw: DataFrame, states: DataFrame) -> DataFrame:
         .agg(F.expr("min(event_id) AS a"), F.expr("any(leaves) AND any(NOT leaves) AS is_link"))
         .where("is_link")
     )
-    edges = crossings.join_to(ends, crossing, "inner").selectExpr("a", "event_id AS b").distinct()
+    edges = crossings.join_to(ends, crossing, "inner").selectExpr("a", "event_id AS b")
     members = segments.groupBy("event_id").agg(
         F.min("begin_date_time").alias("begins"), F.max("end_date_time").alias("ends")
     )

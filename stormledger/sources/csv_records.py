@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from stormledger.functions.sql import one_of
 from stormledger.operators.joins import Lookup
 from stormledger.schemas import ddl
+from stormledger.workspace import materialize
 
 # Quotes are escaped by doubling. The parser gives up on a record above its limit of fields.
 _DIALECT = {"escape": '"', "maxColumns": str(2**17)}
@@ -44,7 +45,7 @@ def read_records(
 def read_records_in_blocks(
     spark: SparkSession, path: str, files: str, columns: Sequence[str]
 ) -> DataFrame:
-    """Read files that are too large for one task, at the price of one shuffle.
+    """Read files that are too large for one task, at the price of a checkpoint and a shuffle.
 
     Spark cannot split a CSV file whose quoted fields hold line feeds, but it can split text. A
     line starts a record exactly if an even number of quotes precedes it, so one pass counts the
@@ -58,7 +59,8 @@ def read_records_in_blocks(
         "value AS text",
         """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
     )
-    pieces = _join_lines_within_blocks(lines)
+    # Block borders depend on the cluster's size, so a second scan might not find the same ones.
+    pieces = _join_lines_within_blocks(materialize(lines))
     is_whole = F.expr("place > 0 AND pmod(quotes, 2) = 0")
     records = pieces.where(is_whole).unionByName(_join_across_blocks(pieces.where(~is_whole)))
     fields = F.from_csv("text", _record_schema(columns), _RECORD_OPTIONS)

@@ -18,7 +18,7 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 5)
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 3)
-    monkeypatch.setattr(components, "CHUNK_EDGES", 16)
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 16)
     limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
