@@ -24,6 +24,8 @@ from stormledger.schemas import GOLD_TYPES
 from stormledger.sources.inputs import read_input
 from stormledger.sources.store import TableStore
 
+_FEW_TASKS = 100
+
 
 def build_silver(
     spark: SparkSession, data_dir: str, target: str | None = None, rounding: Rounding = "exact"
@@ -42,7 +44,7 @@ def build_gold(
 ) -> DataFrame:
     """Publish the facts of the 50 states as the table ``gold``, stored by year."""
     gold = to_gold(silver_events(spark, data_dir), weights=RiskWeights(injury_usd, death_usd))
-    return TableStore(spark, target).publish("gold", gold, partition_by=["year"])
+    return TableStore(spark, target).publish("gold", _by_year(gold), ["year"])
 
 
 def build_gold_all_places(
@@ -55,7 +57,7 @@ def build_gold_all_places(
     """Publish the facts of every place as ``gold_all_places``, marking the marine zones."""
     weights = RiskWeights(injury_usd, death_usd)
     gold = to_gold(silver_events(spark, data_dir), scope="all", weights=weights)
-    return TableStore(spark, target).publish("gold_all_places", gold, partition_by=["year"])
+    return TableStore(spark, target).publish("gold_all_places", _by_year(gold), ["year"])
 
 
 def build_star_schema(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -64,7 +66,7 @@ def build_star_schema(spark: SparkSession, data_dir: str, target: str | None = N
     state_lookup = read_input(spark, data_dir, "state_lookup")
     type_lookup = read_input(spark, data_dir, "event_type_lookup")
     with store.transaction() as change:
-        facts = change.replace("gold", gold_events(spark, data_dir), partition_by=["year"])
+        facts = change.replace("gold", _by_year(gold_events(spark, data_dir)), ["year"])
         states = change.replace("dim_state", dimensions.state_dimension(state_lookup))
         types = dimensions.event_type_dimension(facts, type_lookup)
         types = change.replace("dim_event_type", types)
@@ -135,3 +137,13 @@ def location_detail(spark: SparkSession, data_dir: str, target: str | None = Non
     """Publish the place names, distances and directions of all events as a typed table."""
     rows = details.location_detail(raw_events(spark, data_dir))
     return TableStore(spark, target).publish("location_detail", rows)
+
+
+def _by_year(gold: DataFrame) -> DataFrame:
+    """Prepare the facts for a write that is partitioned by year.
+
+    Every task leaves a tiny file for each late or mistyped year it meets. Where the tasks are many,
+    that is worth a shuffle into evenly sized parts, in which Spark splits the large years.
+    """
+    tasks = gold.select().rdd.getNumPartitions()
+    return gold.hint("rebalance", "year") if tasks > _FEW_TASKS else gold

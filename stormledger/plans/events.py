@@ -5,6 +5,7 @@ from the layer below, and a job then scans and parses only the columns that it u
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,10 +67,12 @@ def landing_waves(
 
 def in_time_order(rows: DataFrame, time: str, parts: int) -> list[DataFrame]:
     """Cut rows into ``parts`` equal spans of a non-null time column, earliest first."""
-    second = F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01', {time})")
-    first, last = rows.agg(F.min(second), F.max(second)).fillna(0).first()
-    part = F.floor((second - first) * parts / (last - first + 1))
-    return [rows.where(part == number) for number in range(parts)]
+    first, last = rows.agg(F.min(time), F.max(time)).first()
+    if first is None:
+        return [rows]
+    cuts = (first + (last - first) * number / parts for number in range(1, parts))
+    is_past = ["true", *(f"{time} > TIMESTAMP_NTZ'{cut}'" for cut in cuts), "false"]
+    return [rows.where(f"{start} AND NOT {end}") for start, end in pairwise(is_past)]
 
 
 def _stored(spark: SparkSession, data_dir: str, name: str, columns: list[str]) -> DataFrame | None:

@@ -1,0 +1,88 @@
+"""Cutting CSV files that are too large for one task into records, with many tasks.
+
+Spark cannot split a CSV file whose quoted fields hold line feeds. But a line feed ends a record
+exactly if an even number of quotes precedes it. So one pass counts the quotes in each block of the
+file, a running sum tells each block whether it starts inside a field, and a second pass cuts all
+blocks in parallel. Only the counts are shuffled.
+
+This relies on sound quoting: a stray quote spoils the records after it.
+"""
+
+import math
+from collections.abc import Callable, Iterator, Mapping
+from itertools import batched, pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from stormledger.sources.files import Folder
+
+BLOCK_BYTES = 32 * 2**20
+
+_BYTES_PER_TASK = 128 * 2**20
+_RECORDS_PER_BATCH = 10_000
+
+
+def record_texts(spark: SparkSession, folder: Folder, file_sizes: Mapping[str, int]) -> DataFrame:
+    """One row of ``source_file`` and ``text`` for each record after the header of each file."""
+    count_quotes, cut_records = _task_functions(folder, BLOCK_BYTES)
+    tasks = math.ceil(sum(file_sizes.values()) / _BYTES_PER_TASK)
+    tasks = max(tasks, spark.sparkContext.defaultParallelism)
+    so_far = Window.partitionBy("source_file").orderBy("start")
+    return (
+        spark.createDataFrame(list(file_sizes.items()), "source_file string, size bigint")
+        .selectExpr("source_file", f"explode(sequence(0, size - 1, {BLOCK_BYTES})) AS start")
+        .repartition(tasks)
+        .mapInArrow(count_quotes, "source_file string, start bigint, quotes bigint")
+        .withColumn("quotes_before", F.sum("quotes").over(so_far) - F.col("quotes"))
+        .repartition(tasks)
+        .mapInArrow(cut_records, "source_file string, text binary")
+        .selectExpr("source_file", "make_valid_utf8(string(text)) AS text")
+    )
+
+
+def _task_functions(folder: Folder, block_bytes: int) -> tuple[Callable, Callable]:
+    """The two passes. They are self-contained, so executors need not have this package."""
+    file_system, root = folder.for_tasks()
+
+    def open_at(block: dict) -> pa.NativeFile:
+        file = file_system.open_input_file(f"{root}/{block['source_file']}")
+        file.seek(block["start"])
+        return file
+
+    def record_ends(data: bytes, quotes_before: int) -> list[int]:
+        codes = np.frombuffer(data, np.uint8)
+        line_feeds, quotes = (np.flatnonzero(codes == ord(mark)) for mark in '\n"')
+        return line_feeds[(quotes_before + np.searchsorted(quotes, line_feeds)) % 2 == 0].tolist()
+
+    def records_of(block: dict) -> list[bytes]:
+        """The record after each record end in the block; the last one runs on past the block."""
+        with open_at(block) as file:
+            data, quotes = file.read(block_bytes), block["quotes_before"]
+            ends = record_ends(data, quotes)
+            if not ends:
+                return []
+            last, quotes = [data[ends[-1] + 1 :]], quotes + data.count(b'"')
+            while more := file.read(min(block_bytes, 2**16)):
+                if found := record_ends(more, quotes):
+                    last.append(more[: found[0]])
+                    break
+                last.append(more)
+                quotes += more.count(b'"')
+        return [*(data[before + 1 : end] for before, end in pairwise(ends)), b"".join(last)]
+
+    def count_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (block for batch in batches for block in batch.to_pylist()):
+            with open_at(block) as file:
+                quotes = file.read(block_bytes).count(b'"')
+            yield pa.RecordBatch.from_pylist([{**block, "quotes": quotes}])
+
+    def cut_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (block for batch in batches for block in batch.to_pylist()):
+            for texts in batched(records_of(block), _RECORDS_PER_BATCH):
+                names = pa.repeat(block["source_file"], len(texts))
+                yield pa.record_batch({"source_file": names, "text": pa.array(texts, pa.binary())})
+
+    return count_quotes, cut_records

@@ -7,19 +7,20 @@ fields, and then holds its text.
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from stormledger.functions.sql import one_of
-from stormledger.operators.joins import Lookup
 from stormledger.schemas import ddl
-from stormledger.workspace import materialize
 
 # Quotes are escaped by doubling. The parser gives up on a record above its limit of fields.
-_DIALECT = {"escape": '"', "maxColumns": str(2**17)}
-
-_RECORD_OPTIONS = {**_DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "bad_record"}
+_RECORD_OPTIONS = {
+    "escape": '"',
+    "maxColumns": str(2**17),
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "bad_record",
+}
 
 
 def files_named(names: Iterable[str]) -> str:
@@ -42,33 +43,10 @@ def read_records(
     return _tidy(parsed.where(files).selectExpr("*", "_metadata.file_name AS source_file"))
 
 
-def read_records_in_blocks(
-    spark: SparkSession, path: str, files: str, columns: Sequence[str]
-) -> DataFrame:
-    """Read files that are too large for one task, at the price of a checkpoint and a shuffle.
-
-    Spark cannot split a CSV file whose quoted fields hold line feeds, but it can split text. A
-    line starts a record exactly if an even number of quotes precedes it, so one pass counts the
-    quotes of each block and a second one joins the lines of all blocks in parallel. This relies
-    on sound quoting: a stray quote spoils the records after it.
-    """
-    lines = spark.read.text(path, lineSep="\n").where(files).selectExpr(
-        "_metadata.file_name AS source_file",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS place",
-        "value AS text",
-        """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
-    )
-    # Block borders depend on the cluster's size, so a second scan might not find the same ones.
-    pieces = _join_lines_within_blocks(materialize(lines))
-    is_whole = F.expr("place > 0 AND pmod(quotes, 2) = 0")
-    records = pieces.where(is_whole).unionByName(_join_across_blocks(pieces.where(~is_whole)))
+def parse_records(texts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Parse rows of ``source_file`` and ``text`` that each hold one record or an empty line."""
     fields = F.from_csv("text", _record_schema(columns), _RECORD_OPTIONS)
-    return _tidy(
-        records.where("NOT (block = 0 AND place = 1) AND text <> ''").select(
-            F.inline(F.array(fields)), "source_file"
-        )
-    )
+    return _tidy(texts.where("text <> ''").select(F.inline(F.array(fields)), "source_file"))
 
 
 def column_names(header: str) -> list[str]:
@@ -91,47 +69,6 @@ def _record_schema(columns: Sequence[str]) -> str:
     return ddl(dict.fromkeys([*columns, "bad_record"], "string"))
 
 
-def _join_lines_within_blocks(lines: DataFrame) -> DataFrame:
-    """One piece per record and block, numbered by ``place``; piece 0 continues an earlier one."""
-    earlier_blocks = Window.partitionBy("source_file").orderBy("block")
-    block_offsets = Lookup.of(
-        lines.groupBy("source_file", "block")
-        .agg(F.sum("quotes").alias("quotes"))
-        .withColumn("quotes_before", F.sum("quotes").over(earlier_blocks) - F.col("quotes"))
-        .drop("quotes")
-    )
-    so_far = (
-        Window.partitionBy("source_file", "block")
-        .orderBy("place")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    quotes_before = F.col("quotes_before") + F.sum("quotes").over(so_far) - F.col("quotes")
-    return (
-        block_offsets.join_to(lines, ["source_file", "block"], "inner")
-        .withColumn("starts_record", F.pmod(quotes_before, F.lit(2)) == 0)
-        .withColumn("piece", F.count_if("starts_record").over(so_far))
-        .groupBy("source_file", "block", "piece")
-        .agg(*_joined_text("place"))
-        .withColumnRenamed("piece", "place")
-    )
-
-
-def _join_across_blocks(fragments: DataFrame) -> DataFrame:
-    """Mend the records that a block border cuts. A block yields at most two fragments."""
-    so_far = Window.partitionBy("source_file").orderBy("block", "place")
-    return (
-        fragments.withColumn("record", F.count_if(F.col("place") > 0).over(so_far))
-        .groupBy("source_file", "record")
-        .agg(F.min("block").alias("block"), F.max("place").alias("place"), *_joined_text("block"))
-        .drop("record")
-    )
-
-
-def _joined_text(order: str) -> list[Column]:
-    in_order = f"sort_array(collect_list(struct({order}, text))).text"
-    return [F.expr(rf"array_join({in_order}, '\n') AS text"), F.sum("quotes").alias("quotes")]
-
-
 def _tidy(records: DataFrame) -> DataFrame:
     """Remove what CRLF line ends leave behind.
 

@@ -17,19 +17,20 @@ from pyspark.sql import functions as F
 
 from stormledger.functions.sql import matches
 from stormledger.operators.columns import derive
+from stormledger.sources.blocks import record_texts
 from stormledger.sources.csv_records import (
     column_names,
     files_named,
+    parse_records,
     read_by_header,
     read_records,
-    read_records_in_blocks,
 )
 from stormledger.sources.files import Folder
 from stormledger.sources.layout import DEFAULT_LAYOUT, FileLayout
 from stormledger.workspace import materialize, new_folder
 
 # Files above this size are read in blocks by many tasks.
-SPLIT_BYTES = 2**30
+SPLIT_BYTES = 256 * 2**20
 
 _LONGEST_HEADER_BYTES = 2**14
 
@@ -107,12 +108,12 @@ class LandingFolder:
     def records(self, file_sizes: dict[str, int]) -> DataFrame:
         """The records of the named files, each read in the way that suits its size."""
         whole = [name for name, size in file_sizes.items() if size <= self.split_bytes]
-        large = [name for name, size in file_sizes.items() if size > self.split_bytes]
-        path, columns = self.folder.uri, self.layout.columns
-        records = read_records(self.spark.read, path, files_named(whole), columns)
+        large = {name: size for name, size in file_sizes.items() if size > self.split_bytes}
+        columns = self.layout.columns
+        records = read_records(self.spark.read, self.folder.uri, files_named(whole), columns)
         if large:
-            in_blocks = read_records_in_blocks(self.spark, path, files_named(large), columns)
-            records = records.unionByName(in_blocks)
+            texts = record_texts(self.spark, self.folder, large)
+            records = records.unionByName(parse_records(texts, columns))
         return records
 
     def read_by_header(self) -> DataFrame:

@@ -74,7 +74,7 @@ class TableStore:
         table, root = self.read(name), self.folder.uri
         types = dict(table.dtypes)
         columns = {quoted(column): types[column] for column in columns or types}
-        if table.inputFiles():
+        if not table.isEmpty():
             files = quoted(f"{root}/{{{','.join(self._table(name)['folders'])}}}")
             source = f"parquet.{files} WITH ('basePath' = {literal(f'{root}/{name}')})"
             query = f"SELECT {', '.join(columns)} FROM {source} WHERE {condition}"

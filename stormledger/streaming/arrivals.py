@@ -87,9 +87,8 @@ class DeliveredFacts(ArrivalStream):
         dated = derive(batch, {"arrival_month": "year(arrived_at) * 100 + month(arrived_at)"})
         facts = to_gold(to_silver(dated, delivery), delivery).dropDuplicates(["arrival_id"])
         if self.store.has(self.name):
-            months = [month for (month,) in dated.select("arrival_month").distinct().collect()]
-            stored = self.store.read(self.name).where(F.col("arrival_month").isin(months))
-            facts = facts.join(stored, "arrival_id", "left_anti")
+            near = _within_ranges(self.store.read(self.name), dated, "arrival_month", "arrival_id")
+            facts = facts.join(near, "arrival_id", "left_anti")
         change.append(self.name, facts.selectExpr(*delivery, *GOLD_TYPES), ["arrival_month"])
 
     def read(self) -> DataFrame:
@@ -199,6 +198,14 @@ class QualityMonitor(ArrivalStream):
         change.replace(self.name, batch)
 
 
+def _within_ranges(stored: DataFrame, batch: DataFrame, *columns: str) -> DataFrame:
+    """Narrow a stored table to the batch's range in each column, so that most files are skipped."""
+    ranges = batch.selectExpr(*(f"array(min({column}), max({column}))" for column in columns))
+    for column, (least, greatest) in zip(columns, ranges.first()):
+        stored = stored.where(F.col(column).between(least, greatest))
+    return stored
+
+
 def _event_versions(arrivals: DataFrame) -> DataFrame:
     return to_gold(to_silver(arrivals, ARRIVAL_VERSION), ARRIVAL_VERSION, scope="all").selectExpr(
         "event_id",

@@ -20,7 +20,7 @@ def watch_landing_folder(
     """Start or resume streaming the landing folder into the raw layer.
 
     Files are screened and recorded as in a batch load, through the same manifest, so both ways of
-    loading can serve one raw layer. Files too large for one task are left to a batch load.
+    loading can serve one raw layer. Files too large for one task bypass the stream's own reader.
     """
     # Other names must not even enter a batch: one with a wildcard makes Spark read files twice.
     reader = landing.spark.readStream.options(
@@ -40,6 +40,9 @@ def watch_landing_folder(
 
     def load_batch(change: Transaction, records: DataFrame) -> None:
         files = Lookup.of(landing.screen(raw.unseen(landing.listing())))
+        large = files.rows.where(f"status = 'loaded' AND file_size_bytes > {landing.split_bytes}")
+        if sizes := dict(large.select("file_name", "file_size_bytes").collect()):
+            records = records.unionByName(landing.records(sizes))
         raw.append_delivery(change, Delivery(files, records), finished)
 
     records = read_records(reader, landing.folder.uri, streamable, landing.layout.columns)
@@ -49,8 +52,7 @@ def watch_landing_folder(
 def ingest_new_files(landing: LandingFolder, raw: RawLayer) -> None:
     """Stream what has landed so far, then load the files that a file stream cannot deliver.
 
-    Those are the very large ones, those without records, and refused files that have been
-    corrected under the same name.
+    Those are files without any record, and refused files that were corrected under the same name.
     """
     watch_landing_folder(landing, raw).awaitTermination()
     raw.load_files(landing)

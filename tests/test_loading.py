@@ -8,6 +8,7 @@ import pytest
 from stormledger import FileLayout, LandingFolder, RawLayer, TableStore
 from stormledger.plans.loading_sql import LANDING_QUARANTINE, LOADED_RECORDS
 from stormledger.schemas import SOURCE_COLUMNS
+from stormledger.sources import blocks
 from stormledger.sources.inputs import read_input
 from stormledger.sources.landing import restore_landing_folder
 from stormledger.streaming.files import ingest_new_files, watch_landing_folder
@@ -22,7 +23,6 @@ from tests.support import (
     land,
     rows_of,
     run_sql,
-    settings,
     stop_at_commit,
 )
 
@@ -123,16 +123,24 @@ def test_the_stream_itself_loads_the_files_that_no_batch_load_took(folder, landi
     assert rows_of(raw.rows(), "event_id") == bag(*"1234")
 
 
-@pytest.mark.parametrize("block_bytes", [997, 30_000])
-def test_large_files_read_in_blocks_give_the_same_records(spark, messy_dir, raw, block_bytes):
+@pytest.mark.parametrize("block_bytes", [101, len(HEADER) + 1, 30_000])
+def test_reading_in_blocks_gives_the_same_records(spark, messy_dir, raw, monkeypatch, block_bytes):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", block_bytes)
     restored = restore_landing_folder(read_input(spark, messy_dir, "landing_files"))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
-        raw.load_files(LandingFolder(spark, restored.folder.uri, split_bytes=0))
+    raw.load_files(LandingFolder(spark, restored.folder.uri, split_bytes=0))
     expected = run_sql(LOADED_RECORDS, messy_dir)
     assert_same_table(raw.rows().select(expected.schema.names).toArrow(), expected)
     assert_same_table(raw.quarantine().toArrow(), run_sql(LANDING_QUARANTINE, messy_dir))
 
 
+def test_the_stream_reads_large_files_in_blocks(spark, folder, raw):
+    small = land(folder, file_name(feed="1"), csv_text(event("1")))
+    land(folder, file_name(feed="2"), csv_text(event("2"), event("3")))
+    landing = LandingFolder(spark, str(folder), split_bytes=small.stat().st_size)
+    watch_landing_folder(landing, raw, files_per_batch=1).awaitTermination()
+    assert rows_of(raw.rows(), "event_id") == bag(*"123")
+
+
 def test_yearly_views_show_the_source_columns_and_are_replaced(spark, folder, landing, raw):
     land(folder, file_name(2023), csv_text(event("1", year="2021")))
     raw.load_files(landing)
