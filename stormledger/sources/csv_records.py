@@ -14,9 +14,11 @@ from pyspark.sql.streaming import DataStreamReader
 from stormledger.functions.sql import one_of
 from stormledger.schemas import ddl
 
-# Quotes are escaped by doubling. The parser gives up on a record above its limit of fields.
+# Quotes are escaped by doubling and by nothing else; by default the parser would swallow NULs.
+# It gives up on a record that has more fields than its limit.
 _RECORD_OPTIONS = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "maxColumns": str(2**17),
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "bad_record",
@@ -45,8 +47,12 @@ def read_records(
 
 def parse_records(texts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Parse rows of ``source_file`` and ``text`` that each hold one record or an empty line."""
-    fields = F.from_csv("text", _record_schema(columns), _RECORD_OPTIONS)
-    return _tidy(texts.where("text <> ''").select(F.inline(F.array(fields)), "source_file"))
+    # An extra field in front keeps the parser from dropping a byte order mark that starts a record.
+    schema = _record_schema(["_padding", *columns])
+    fields = F.from_csv(F.expr("',' || text"), schema, _RECORD_OPTIONS)
+    parsed = texts.where("text <> ''").select(F.inline(F.array(fields)), "source_file", "text")
+    bad_record = f"IF(bad_record IS NULL, NULL, {_without_cr('text')}) AS bad_record"
+    return _tidy(parsed.selectExpr(*columns, "source_file", bad_record))
 
 
 def column_names(header: str) -> list[str]:
@@ -69,6 +75,10 @@ def _record_schema(columns: Sequence[str]) -> str:
     return ddl(dict.fromkeys([*columns, "bad_record"], "string"))
 
 
+def _without_cr(text: str) -> str:
+    return rf"regexp_replace({text}, r'\r\z', '')"
+
+
 def _tidy(records: DataFrame) -> DataFrame:
     """Remove what CRLF line ends leave behind.
 
@@ -76,8 +86,8 @@ def _tidy(records: DataFrame) -> DataFrame:
     are. In return, an empty line comes through as a lone CR, and a record's last field ends in one.
     """
     first, *middle, last = (c for c in records.columns if c not in ("bad_record", "source_file"))
-    is_empty_line = rf"{first} <=> '\r' AND coalesce(bad_record IN ('', '\r'), false)"
-    last_field = rf"nullif(regexp_replace({last}, r'\r\z', ''), '') AS {last}"
+    is_empty_line = rf"{first} <=> '\r' AND bad_record <=> ''"
+    last_field = f"nullif({_without_cr(last)}, '') AS {last}"
     return records.where(f"NOT ({is_empty_line})").selectExpr(
         first, *middle, last_field, "source_file", "bad_record"
     )

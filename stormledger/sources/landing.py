@@ -7,7 +7,7 @@ import hashlib
 import os
 import uuid
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import pyarrow as pa
@@ -173,13 +173,14 @@ def restore_landing_folder(archive: DataFrame, path: str | None = None) -> Landi
     spark = archive.sparkSession
     folder = Folder(spark, path or new_folder(spark, "landing"))
     file_system, root = folder.for_tasks()
-    file_system.create_dir(f"{root}/_drafts")
-    keeps_times = isinstance(file_system, arrow_fs.LocalFileSystem)
+    drafts = f"{root}/_drafts-{uuid.uuid4().hex}"
+    file_system.create_dir(drafts)
+    keeps_times = isinstance(file_system, arrow_fs.LocalFileSystem) and _can_set_time(drafts)
 
-    def write_files(batches):
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, micros, content in zip(*batch.columns):
-                draft, final = f"{root}/_drafts/{uuid.uuid4().hex}", f"{root}/{name.as_py()}"
+                draft, final = f"{drafts}/{uuid.uuid4().hex}", f"{root}/{name.as_py()}"
                 if file_system.get_file_info(final).is_file:
                     continue
                 with file_system.open_output_stream(draft) as stream:
@@ -199,3 +200,13 @@ def restore_landing_folder(archive: DataFrame, path: str | None = None) -> Landi
     written.write.format("noop").mode("append").save()
     landed_at = None if keeps_times else archive.select("file_name", "modified_at")
     return LandingFolder(spark, folder.uri, landed_at=landed_at)
+
+
+def _can_set_time(path: str) -> bool:
+    """Whether a mounted folder keeps a modification time to the microsecond; not all of them do."""
+    nanoseconds = 1_000_000_000_123_456_000
+    try:
+        os.utime(path, ns=(nanoseconds, nanoseconds))
+    except OSError:
+        return False
+    return os.stat(path).st_mtime_ns == nanoseconds

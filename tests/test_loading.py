@@ -1,6 +1,7 @@
 """Loading staged files, in batches and as a stream. The broken files are made up for the tests."""
 
 import os
+import random
 from datetime import datetime
 
 import pytest
@@ -16,6 +17,7 @@ from tests.support import (
     HEADER,
     assert_same_table,
     bag,
+    csv_line,
     csv_text,
     event,
     file_name,
@@ -133,6 +135,23 @@ def test_reading_in_blocks_gives_the_same_records(spark, messy_dir, raw, monkeyp
     assert_same_table(raw.quarantine().toArrow(), run_sql(LANDING_QUARANTINE, messy_dir))
 
 
+@pytest.mark.parametrize("split_bytes", [2**30, 0], ids=["whole", "in blocks"])
+def test_any_text_survives_the_round_trip(spark, folder, raw, monkeypatch, split_bytes):
+    chance, awkward = random.Random(5), '"",\n\\ \t\0#a\u2028\ufeff'
+
+    def text() -> str | None:
+        return "".join(chance.choices(awkward, k=chance.randrange(6))) or None
+
+    records = [{column: text() for column in SOURCE_COLUMNS} for _ in range(1500)]
+    lines = (csv_line(record, chance.choice(["\n", "\r\n"])) for record in records)
+    land(folder, file_name(), HEADER + "\n" + "".join(lines))
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 5000)
+    raw.load_files(LandingFolder(spark, str(folder), split_bytes=split_bytes))
+    written = bag(*(tuple(record.values()) for record in records))
+    loaded = rows_of(raw.rows(), *SOURCE_COLUMNS)
+    assert ((written - loaded).total(), (loaded - written).total()) == (0, 0)
+
+
 def test_the_stream_reads_large_files_in_blocks(spark, folder, raw):
     small = land(folder, file_name(feed="1"), csv_text(event("1")))
     land(folder, file_name(feed="2"), csv_text(event("2"), event("3")))
@@ -154,12 +173,11 @@ def test_yearly_views_show_the_source_columns_and_are_replaced(spark, folder, la
     assert rows_of(spark.table("yearly_2023"), "event_id") == bag("1", "2")
 
 
-def test_landing_times_can_come_from_a_table(spark, folder):
-    land(folder, "a.csv", "text")
-    landed = datetime(2023, 3, 12, 2, 30)
-    times = frame(spark, [{"file_name": "a.csv", "modified_at": landed}], "landing_files")
-    inventory = LandingFolder(spark, str(folder), landed_at=times.drop("content")).inventory()
-    assert rows_of(inventory, "last_modified") == bag(landed)
+def test_landing_times_survive_a_folder_that_cannot_keep_them(spark, monkeypatch):
+    monkeypatch.setattr(os, "utime", lambda *_, **__: None)
+    file = {"file_name": "a.csv", "modified_at": datetime(2023, 3, 12, 2, 30), "content": "text"}
+    inventory = restore_landing_folder(frame(spark, [file], "landing_files")).inventory()
+    assert rows_of(inventory, "last_modified") == bag(file["modified_at"])
 
 
 def test_restoring_stays_inside_its_folder_and_replaces_no_file(spark, folder):
