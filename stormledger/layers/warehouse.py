@@ -42,12 +42,14 @@ class Warehouse:
         """The fact table, with the ``source_file`` and ``source_year`` of each row."""
         return self.store.read("gold").drop("feed_group")
 
-    def build(self, landing: LandingFolder) -> DataFrame:
+    def build(
+        self, landing: LandingFolder, assertions: Mapping[str, Assertions] | None = None
+    ) -> DataFrame:
         """Load new files, publish the yearly views, refresh both tables and return their checks."""
         self.raw.load_files(landing)
         self.raw.publish_views()
         self.refresh()
-        return self.check()
+        return self.check(assertions)
 
     def refresh(self) -> list[Row]:
         """Rebuild the partitions that have a new current file, and return them.
@@ -57,8 +59,8 @@ class Warehouse:
         """
         loads, weights = self.raw.loads, asdict(self.weights)
         with self.store.transaction() as change:
-            is_as_left = all(map(change.has_partitions, ("silver", "gold")))
-            if not (is_as_left and weights.items() <= change.marks.items()):
+            can_update = all(map(change.has_partitions, ("silver", "gold")))
+            if not (can_update and weights.items() <= change.marks.items()):
                 change.forget("silver")
                 change.forget("gold")
                 change.marks.update(weights, refreshed_through=0)

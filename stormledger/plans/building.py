@@ -1,5 +1,7 @@
 """Jobs that write the cleaned table, the fact table and the tables around them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from stormledger.functions.damage import Rounding
 from stormledger.layers.register import EventRegister
 from stormledger.layers.warehouse import Warehouse
 from stormledger.operators import details, dimensions
+from stormledger.operators.checks import REPORTING_YEARS, layer_assertions
 from stormledger.operators.cleaning import to_silver
 from stormledger.operators.facts import DEFAULT_WEIGHTS, RiskWeights, to_gold
 from stormledger.operators.risk import state_scorecard
@@ -74,17 +77,26 @@ def build_star_schema(spark: SparkSession, data_dir: str, target: str | None = N
 
 
 def run_full_build(
-    spark: SparkSession, data_dir: str, landing: Landing = None, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    landing: Landing = None,
+    target: str | None = None,
+    injury_usd: int = DEFAULT_WEIGHTS.injury_usd,
+    death_usd: int = DEFAULT_WEIGHTS.death_usd,
+    years: Sequence[int] = REPORTING_YEARS,
 ) -> DataFrame:
-    """Take staged files through all layers and their checks, and rank the states by risk."""
-    warehouse = Warehouse(spark, target)
-    warehouse.build(staged_files(spark, data_dir, landing))
+    """Take staged files through all layers and their checks, and rank the states by risk.
+
+    The checks expect the given ``years``; their results are published as the table ``quality``.
+    """
+    warehouse = Warehouse(spark, target, RiskWeights(injury_usd, death_usd))
+    warehouse.build(staged_files(spark, data_dir, landing), layer_assertions(years))
     return state_scorecard(warehouse.gold())
 
 
 def absorb_new_year(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Add the newest year to layers built from the earlier ones, without rewriting those."""
-    warehouse, raw = Warehouse(spark, target), raw_events(spark, data_dir)
+    warehouse, raw = Warehouse(spark, target), read_input(spark, data_dir, "storm_events")
     is_new = F.col("source_year") == F.lit(newest_source_year(raw))
     for arrival in (raw.where(~is_new), raw.where(is_new)):
         warehouse.raw.append_rows(arrival)

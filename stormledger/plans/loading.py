@@ -10,8 +10,9 @@ from stormledger.layers.raw import RawLayer, deliveries
 from stormledger.operators.columns import labelled, union_all
 from stormledger.operators.inference import with_inferred_types
 from stormledger.operators.versions import revision_diff
-from stormledger.plans.events import Landing, landing_waves, raw_events, staged_files
+from stormledger.plans.events import Landing, landing_waves, staged_files
 from stormledger.schemas import SOURCE_COLUMNS
+from stormledger.sources.inputs import read_input
 from stormledger.sources.store import TableStore
 from stormledger.streaming import files
 
@@ -91,6 +92,6 @@ def publish_bronze_views(
 ) -> DataFrame:
     """Store the raw rows by year, publish a view of each year and return what the views show."""
     raw = RawLayer(TableStore(spark, target))
-    raw.append_rows(raw_events(spark, data_dir))
+    raw.append_rows(read_input(spark, data_dir, "storm_events"))
     shown = [labelled(spark.table(view), view_name=view) for view in raw.publish_views()]
     return union_all(shown or [labelled(raw.rows().select(*SOURCE_COLUMNS), view_name="")])
