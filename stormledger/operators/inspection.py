@@ -26,17 +26,30 @@ TYPED_COLUMNS = ("year", *TIME_COLUMNS, *CASUALTY_COLUMNS, *DAMAGE_COLUMNS, *COO
 def inspect_source(raw: DataFrame) -> dict[str, DataFrame]:
     """The tables of a year-by-year inspection, by name."""
     year = ["source_year"]
-    source = raw.selectExpr(*year, *SOURCE_COLUMNS)
     labels = ["event_type", "year", "month_name"]
     return {
         "source_summary": summarize_source(raw),
-        "source_preview": profiling.preview(source, ["event_id"], by=year),
-        "source_columns": profiling.profile_schema(source.drop(*year)),
+        "source_preview": preview_source(raw),
+        "source_columns": profiling.profile_schema(raw.selectExpr(*SOURCE_COLUMNS)),
         "source_frequencies": profiling.value_counts(raw, labels, year, in_order=["year"]),
         "source_damage_tokens": profiling.top_values(raw, DAMAGE_COLUMNS, by=year),
     }
 
 
+def preview_source(raw: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` records of each source year with the least event ids.
+
+    The ids are found first, so that the scan of all columns can skip nearly all of the table.
+    """
+    order, year = ["event_id"], ["source_year"]
+    first_ids = profiling.preview(raw.select(*year, *order), order, n, year)
+    wanted = F.lit(False)
+    for source_year, last_id in first_ids.groupBy(*year).agg(F.max_by(*order, "row_no")).collect():
+        early_enough = F.lit(True) if last_id is None else F.col("event_id") <= last_id
+        wanted |= (F.col("source_year") == source_year) & early_enough
+    return profiling.preview(raw.where(wanted).selectExpr(*year, *SOURCE_COLUMNS), order, n, year)
+
+
 def summarize_source(raw: DataFrame) -> DataFrame:
     """Per source year: shape, missing values, duplicate ids, event types and date range."""
     watched = ("state", "event_type", *DAMAGE_COLUMNS)

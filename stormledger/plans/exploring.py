@@ -44,8 +44,7 @@ def inspect_source(spark: SparkSession, data_dir: str, target: str | None = None
 
 def source_preview(spark: SparkSession, data_dir: str, rows_per_year: int = 5) -> DataFrame:
     """Show the first raw records of each year by event id; the same ones on every run."""
-    source = raw_events(spark, data_dir).selectExpr("source_year", *SOURCE_COLUMNS)
-    return profiling.preview(source, ["event_id"], rows_per_year, by=["source_year"])
+    return inspection.preview_source(raw_events(spark, data_dir), rows_per_year)
 
 
 def infer_source_schema(spark: SparkSession, data_dir: str) -> DataFrame:

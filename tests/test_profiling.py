@@ -74,13 +74,14 @@ def test_preview_does_not_depend_on_row_order(readings):
     assert rows_of(first, "id") == bag(1)
 
 
-def test_source_preview_shows_the_least_ids_of_each_year(spark, messy_dir):
+@pytest.mark.parametrize("n", [5, 40, 1000])
+def test_source_preview_shows_the_least_ids_of_each_year(spark, messy_dir, n):
     expected = run_sql(
-        """SELECT source_year, event_id FROM storm_events
-           QUALIFY row_number() OVER (PARTITION BY source_year ORDER BY event_id) <= 40""",
+        f"""SELECT source_year, event_id FROM storm_events
+           QUALIFY row_number() OVER (PARTITION BY source_year ORDER BY event_id) <= {n}""",
         messy_dir,
     )
-    preview = exploring.source_preview(spark, messy_dir, rows_per_year=40)
+    preview = exploring.source_preview(spark, messy_dir, rows_per_year=n)
     assert rows_of(preview, *expected.schema.names) == Counter(zip(*expected.to_pydict().values()))
 
 
