@@ -51,13 +51,30 @@ class ArrivalStream(ABC):
     """A table, called ``name``, that a stream of arrivals keeps current in a store."""
 
     name: str
+    output_mode = "append"
 
     def __init__(self, store: TableStore):
         self.store = store
 
+    @abstractmethod
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        """The stream's own steps, which reduce the reports to what ``write_batch`` needs."""
+
+    @abstractmethod
+    def write_batch(self, change: Transaction, batch: DataFrame) -> None:
+        """Bring the table up to date with one prepared batch."""
+
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream; without ``every`` it ends when it has caught up."""
-        return start_stream(arrivals, self.store, self.name, self.write_batch, every)
+
+        def write_cached(change: Transaction, batch: DataFrame) -> None:
+            try:
+                self.write_batch(change, batch.persist())
+            finally:
+                batch.unpersist()
+
+        prepared = self.prepare(arrivals)
+        return start_stream(prepared, self.store, self.name, write_cached, every, self.output_mode)
 
     def catch_up(self, arrivals: DataFrame) -> DataFrame:
         """Process what has arrived so far, and return the table."""
@@ -68,10 +85,6 @@ class ArrivalStream(ABC):
         """The table after the last committed batch."""
         return self.store.read(self.name)
 
-    @abstractmethod
-    def write_batch(self, change: Transaction, batch: DataFrame) -> None:
-        """Bring the table up to date with one batch."""
-
 
 class DeliveredFacts(ArrivalStream):
     """One fact per delivery in the 50 states, however often and however late it is redelivered.
@@ -82,14 +95,17 @@ class DeliveredFacts(ArrivalStream):
 
     name = "delivered_facts"
 
-    def write_batch(self, change: Transaction, batch: DataFrame) -> None:
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
         delivery = ["arrival_id", "issued_at", "arrival_month"]
-        dated = derive(batch, {"arrival_month": "year(arrived_at) * 100 + month(arrived_at)"})
-        facts = to_gold(to_silver(dated, delivery), delivery).dropDuplicates(["arrival_id"])
+        dated = derive(arrivals, {"arrival_month": "year(arrived_at) * 100 + month(arrived_at)"})
+        return to_gold(to_silver(dated, delivery), delivery).selectExpr(*delivery, *GOLD_TYPES)
+
+    def write_batch(self, change: Transaction, batch: DataFrame) -> None:
+        facts = batch.dropDuplicates(["arrival_id"])
         if self.store.has(self.name):
-            near = _within_ranges(self.store.read(self.name), dated, "arrival_month", "arrival_id")
+            near = _within_ranges(self.store.read(self.name), batch, "arrival_month", "arrival_id")
             facts = facts.join(near, "arrival_id", "left_anti")
-        change.append(self.name, facts.selectExpr(*delivery, *GOLD_TYPES), ["arrival_month"])
+        change.append(self.name, facts, ["arrival_month"])
 
     def read(self) -> DataFrame:
         return super().read().drop("arrival_month")
@@ -104,11 +120,16 @@ class LatestEvents(ArrivalStream):
         super().__init__(store)
         self.events = KeyedTable(store, self.name, "event_id", ARRIVAL_VERSION)
 
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        kept = arrivals.selectExpr("*", "IF(event_id IS NULL, struct(*), NULL) AS unidentified")
+        return _event_versions(kept, "unidentified")
+
     def write_batch(self, change: Transaction, batch: DataFrame) -> None:
-        versions = _event_versions(batch.where("event_id IS NOT NULL"))
+        versions = batch.where("event_id IS NOT NULL").drop("unidentified")
+        unidentified = batch.where("event_id IS NULL").select("unidentified.*")
         side_by_side(
             batch.sparkSession,
-            lambda: quarantine_unidentified(change, batch),
+            lambda: quarantine_unidentified(change, unidentified),
             lambda: self.events.apply(change, self.events.winners(versions)),
         )
 
@@ -126,16 +147,18 @@ class StateRisk(ArrivalStream):
     name = "state_risk"
 
     _AMOUNTS = {"impact_usd": "financial_impact_usd", "risk_score": "severity_risk_score"}
+    _COUNTED = ("state", "year", *_AMOUNTS.values())
 
     def __init__(self, store: TableStore):
         super().__init__(store)
         self.events = KeyedTable(store, "state_risk_events", "event_id", ARRIVAL_VERSION)
 
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        versions = _event_versions(arrivals.where("event_id IS NOT NULL"))
+        return versions.select("event_id", *ARRIVAL_VERSION, *self._COUNTED)
+
     def write_batch(self, change: Transaction, batch: DataFrame) -> None:
-        counted = ["state", "year", *self._AMOUNTS.values()]
-        versions = _event_versions(batch.where("event_id IS NOT NULL"))
-        versions = versions.select("event_id", *ARRIVAL_VERSION, *counted)
-        winners = materialize(self.events.winners(versions, recall=counted))
+        winners = materialize(self.events.winners(batch, recall=self._COUNTED))
         self.events.apply(change, winners)
 
         parts = [self._entries(winners, +1), self._entries(winners.select("previous.*"), -1)]
@@ -163,6 +186,7 @@ class QualityMonitor(ArrivalStream):
     """Missing, unreadable and late values per arrival day. Its state is one row per day."""
 
     name = "arrival_quality"
+    output_mode = "complete"
 
     def __init__(
         self,
@@ -180,8 +204,7 @@ class QualityMonitor(ArrivalStream):
             "late_rows": f"arrived_at > issued_at + INTERVAL '{late_after_hours:d}' HOUR",
         }
 
-    def daily_counts(self, arrivals: DataFrame) -> DataFrame:
-        """The counts of a stream or of a batch of arrivals."""
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
         counts = (F.expr(f"count_if({test}) AS {name}") for name, test in self.problems.items())
         return (
             to_silver(arrivals, ["issued_at", "arrived_at"])
@@ -190,9 +213,8 @@ class QualityMonitor(ArrivalStream):
         )
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
-        counts = self.daily_counts(arrivals)
         with state_partitions(arrivals.sparkSession, 2):
-            return start_stream(counts, self.store, self.name, self.write_batch, every, "complete")
+            return super().start(arrivals, every)
 
     def write_batch(self, change: Transaction, batch: DataFrame) -> None:
         change.replace(self.name, batch)
@@ -206,8 +228,9 @@ def _within_ranges(stored: DataFrame, batch: DataFrame, *columns: str) -> DataFr
     return stored
 
 
-def _event_versions(arrivals: DataFrame) -> DataFrame:
-    return to_gold(to_silver(arrivals, ARRIVAL_VERSION), ARRIVAL_VERSION, scope="all").selectExpr(
+def _event_versions(arrivals: DataFrame, *keep: str) -> DataFrame:
+    carry = (*ARRIVAL_VERSION, *keep)
+    return to_gold(to_silver(arrivals, carry), carry, scope="all").selectExpr(
         "event_id",
         "arrival_id",
         "issued_at",
@@ -217,4 +240,5 @@ def _event_versions(arrivals: DataFrame) -> DataFrame:
         "begin_datetime",
         "financial_impact_usd",
         "severity_risk_score",
+        *keep,
     )
