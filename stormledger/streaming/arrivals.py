@@ -14,11 +14,12 @@ from stormledger.operators.facts import restrict_to_states, to_gold
 from stormledger.operators.versions import ARRIVAL_VERSION
 from stormledger.parallel import side_by_side
 from stormledger.schemas import GOLD_TYPES, MONEY_TOTAL, ddl
+from stormledger.session import settings
 from stormledger.sources.files import Folder
 from stormledger.sources.inputs import INPUT_TYPES
 from stormledger.sources.keyed import KeyedTable
 from stormledger.sources.store import TableStore, Transaction
-from stormledger.streaming.sink import ANY_FILE_AGE, start_stream, state_partitions
+from stormledger.streaming.sink import ANY_FILE_AGE, start_stream
 from stormledger.workspace import materialize
 
 _ARRIVAL_SCHEMA = ddl(INPUT_TYPES["storm_arrivals"])
@@ -213,7 +214,8 @@ class QualityMonitor(ArrivalStream):
         )
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
-        with state_partitions(arrivals.sparkSession, 2):
+        # A stream saves one state file per shuffle partition and batch, however small its state.
+        with settings(arrivals.sparkSession, {"spark.sql.shuffle.partitions": 2}):
             return super().start(arrivals, every)
 
     def write_batch(self, change: Transaction, batch: DataFrame) -> None:

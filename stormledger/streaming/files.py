@@ -5,11 +5,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stormledger.layers.raw import FILES_PER_LOAD, Delivery, RawLayer
 from stormledger.operators.joins import Lookup
+from stormledger.session import settings
 from stormledger.sources.csv_records import files_named, read_records
 from stormledger.sources.landing import LandingFolder
 from stormledger.sources.store import Transaction
 from stormledger.streaming.sink import ANY_FILE_AGE, start_stream
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def watch_landing_folder(
     landing: LandingFolder,
@@ -54,5 +57,8 @@ def ingest_new_files(landing: LandingFolder, raw: RawLayer) -> None:
 
     Those are files without any record, and refused files that were corrected under the same name.
     """
-    watch_landing_folder(landing, raw).awaitTermination()
+    # Spark looks up each file of a batch in a task of its own, unless it is given fewer.
+    tasks = landing.spark.sparkContext.defaultParallelism
+    with settings(landing.spark, {_LISTING_TASKS: tasks}):
+        watch_landing_folder(landing, raw).awaitTermination()
     raw.load_files(landing)

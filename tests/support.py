@@ -103,19 +103,6 @@ def bag(*items) -> Counter:
     return Counter(items)
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    """Change session settings for the length of a ``with`` block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 @contextmanager
 def stop_at_commit(number: int, survives: bool = False):
     """Expect the block to die at its ``number``-th commit: just before it, or just after."""

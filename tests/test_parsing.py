@@ -11,7 +11,7 @@ from stormledger.functions.numbers import to_double, to_whole_number
 from stormledger.functions.sql import literal
 from stormledger.functions.text import fingerprint, is_blank
 from stormledger.functions.times import month_name, to_local_time, utc_offset_hours
-from tests.support import settings
+from stormledger.session import settings
 
 NO_NUMBERS = [None, "", "NULL", "NaN", "Infinity", "1d", "1,000", "31,5", "\t5", "5\n", ".", "1e"]
 

@@ -6,7 +6,7 @@ import pytest
 
 from stormledger.plans import analysis, building, exploring, preparing, quality, reporting
 from stormledger.plans.events import gold_events, silver_events
-from tests.support import settings
+from stormledger.session import settings
 
 
 @pytest.fixture

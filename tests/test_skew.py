@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from stormledger.operators import components, joins
 from stormledger.plans import analysis, building, exploring, loading, preparing
-from tests.support import assert_same_table, rows_of, run_sql, settings
+from stormledger.session import settings
+from tests.support import assert_same_table, rows_of, run_sql
 from tests.test_jobs_match_sql import SQL_OF_JOB
 
 
