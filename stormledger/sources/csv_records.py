@@ -85,9 +85,9 @@ def _tidy(records: DataFrame) -> DataFrame:
     Splitting at LF alone lets one file mix both line ends and keeps those inside quotes as they
     are. In return, an empty line comes through as a lone CR, and a record's last field ends in one.
     """
-    first, *middle, last = (c for c in records.columns if c not in ("bad_record", "source_file"))
-    is_empty_line = rf"{first} <=> '\r' AND bad_record <=> ''"
-    last_field = f"nullif({_without_cr(last)}, '') AS {last}"
+    fields = [column for column in records.columns if column not in ("bad_record", "source_file")]
+    is_empty_line = rf"{fields[0]} <=> '\r' AND bad_record <=> ''"
+    last_field = f"nullif({_without_cr(fields[-1])}, '') AS {fields[-1]}"
     return records.where(f"NOT ({is_empty_line})").selectExpr(
-        first, *middle, last_field, "source_file", "bad_record"
+        *fields[:-1], last_field, "source_file", "bad_record"
     )

@@ -148,18 +148,20 @@ class LandingFolder:
             line, line_feed, _ = stream.read(_LONGEST_HEADER_BYTES).partition(b"\n")
             return (line.removesuffix(b"\r") if line_feed else line).decode(errors="replace")
 
-        return files.withColumn("header", self._per_file(first_line)("file_name"))
+        # Other files are not opened: an unfinished one may be renamed at any moment.
+        name = F.expr(f"IF({matches('file_name', self.layout.name_pattern)}, file_name, NULL)")
+        return files.withColumn("header", self._per_file(first_line)(name))
 
     def _per_file(self, read: Callable[[pa.NativeFile], str]) -> Callable:
         """A function from a file name to a text that ``read`` takes from the file, in a task."""
         file_system, root = self.folder.for_tasks()
 
+        def read_file(name: str) -> str:
+            with file_system.open_input_stream(f"{root}/{name}", compression=None) as stream:
+                return read(stream)
+
         def read_files(names: pa.Array) -> pa.Array:
-            texts = []
-            for name in names.to_pylist():
-                with file_system.open_input_stream(f"{root}/{name}", compression=None) as stream:
-                    texts.append(read(stream))
-            return pa.array(texts, pa.string())
+            return pa.array([name and read_file(name) for name in names.to_pylist()], pa.string())
 
         return F.arrow_udf(read_files, "string").asNondeterministic()
 

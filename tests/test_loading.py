@@ -97,6 +97,20 @@ def test_bad_files_and_records_are_quarantined_and_stop_nothing(folder, raw, loa
     )
 
 
+def test_broken_quoting_spoils_only_its_own_file(folder, landing, raw):
+    land(folder, file_name(feed="1"), HEADER + '\n2,"never closed\n3,a"b"c\n')
+    land(folder, file_name(feed="2"), csv_text(event("1")))
+    raw.load_files(landing)
+    assert rows_of(raw.rows(), "event_id") == bag("1")
+
+
+def test_an_unfinished_file_may_be_renamed_during_a_load(folder, landing):
+    unfinished = land(folder, file_name() + ".tmp", csv_text(event()))
+    listed = landing.listing()
+    unfinished.rename(folder / file_name())
+    assert rows_of(landing.screen(listed), "status") == bag("bad_name")
+
+
 def test_a_refused_file_gets_another_chance_when_it_changes(folder, raw, load):
     land(folder, file_name(), HEADER[:100])
     load()

@@ -100,12 +100,16 @@ def test_files_are_read_by_their_own_headers_and_typed_by_their_values(spark, tm
     land(tmp_path, file_name(stamp=1), first)
     land(tmp_path, file_name(stamp=2), "SIZE,ID,NOTE\n 2.5 ,NULL,7\n")
     land(tmp_path, file_name(stamp=3), "")
+    land(tmp_path, file_name(stamp=4), "ID\n3\n")
+    land(tmp_path, file_name(stamp=5), "no,header\nat,all\n")
     land(tmp_path, "notes.txt", "ID\nnone\n")
     table = loading.read_csv_inferred(spark, "", landing=str(tmp_path)).drop("source_file")
     assert table.columns == ["id", "size", "seen", "note"]
     assert [kind for _, kind in table.dtypes] == ["bigint", "double", "timestamp_ntz", "string"]
     assert rows_of(table) == bag(
-        (1, 2.0, datetime(2024, 5, 7, 18, 42), 'a,\n"b"'), (None, 2.5, None, "7")
+        (1, 2.0, datetime(2024, 5, 7, 18, 42), 'a,\n"b"'),
+        (None, 2.5, None, "7"),
+        (3, None, None, None),
     )
 
 
@@ -119,6 +123,7 @@ def test_inferred_table_holds_what_a_plain_csv_reader_finds(spark, sample_dir):
                 expected[event_id, record["EVENT_NARRATIVE"] or None] += 1
     table = loading.read_csv_inferred(spark, sample_dir)
     assert rows_of(table, "event_id", "event_narrative") == expected
+    assert table.count() == expected.total()
 
 
 def test_a_tolerance_lets_rare_bad_values_go(spark):
