@@ -5,7 +5,7 @@ from the layer below, and a job then scans and parses only the columns that it u
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,9 +60,9 @@ def landing_waves(
     if landing is not None:
         yield staged_files(spark, data_dir, landing)
         return
-    path = new_folder(spark, "landing")
-    for wave in in_time_order(read_input(spark, data_dir, "landing_files"), "modified_at", waves):
-        yield restore_landing_folder(wave, path)
+    archive, path = read_input(spark, data_dir, "landing_files"), new_folder(spark, "landing")
+    for landed in accumulate(in_time_order(archive, "modified_at", waves), lambda a, b: a.union(b)):
+        yield restore_landing_folder(landed, path)
 
 
 def in_time_order(rows: DataFrame, time: str, parts: int) -> list[DataFrame]:

@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 
 from stormledger import FileLayout, LandingFolder, RawLayer, TableStore
+from stormledger.plans import loading
 from stormledger.plans.loading_sql import LANDING_QUARANTINE, LOADED_RECORDS
 from stormledger.schemas import SOURCE_COLUMNS
 from stormledger.sources import blocks
@@ -194,6 +195,13 @@ def test_landing_times_survive_a_folder_that_cannot_keep_them(spark, monkeypatch
     assert rows_of(inventory, "last_modified") == bag(file["modified_at"])
 
 
+def test_files_of_an_earlier_wave_are_not_refused_twice(spark, messy_dir, raw, monkeypatch):
+    monkeypatch.setattr(os, "utime", lambda *_, **__: None)
+    loaded = loading.ingest_new_files(spark, messy_dir, target=raw.store.folder.uri)
+    assert_same_table(loaded.toArrow(), run_sql(LOADED_RECORDS, messy_dir))
+    assert_same_table(raw.quarantine().toArrow(), run_sql(LANDING_QUARANTINE, messy_dir))
+
+
 def test_restoring_stays_inside_its_folder_and_replaces_no_file(spark, folder):
     def restore(name: str) -> None:
         file = {"file_name": name, "modified_at": datetime(2024, 1, 1), "content": "archived"}
