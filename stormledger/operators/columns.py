@@ -14,6 +14,14 @@ def derive(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that clashes with none of the caller's."""
+    taken = {name.lower() for name in rows.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
 def where_parsed(rows: DataFrame, condition: str) -> DataFrame:
     """Filter on columns that are costly to compute.
 

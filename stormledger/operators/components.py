@@ -42,9 +42,10 @@ def _label(edges: DataFrame, edge_count: int, level: int) -> DataFrame:
     kind = edges.schema["a"].dataType.simpleString()
     # A node has one row per task that saw it, however many edges it has.
     same_node = Window.partitionBy("node").orderBy("root")
+    part_count = math.ceil(edge_count / EDGES_PER_TASK)
+    parts = edges.repartitionByRange(part_count, "a", "b") if part_count > 1 else edges.coalesce(1)
     sightings = materialize(
-        edges.repartitionByRange(max(1, math.ceil(edge_count / EDGES_PER_TASK)), "a", "b")
-        .selectExpr("a", "b", f"xxhash64({level}, a) AS a_hash", f"xxhash64({level}, b) AS b_hash")
+        parts.selectExpr("a", "b", *(f"xxhash64({level}, {end}) AS {end}_hash" for end in "ab"))
         .mapInArrow(_root_finder(), f"node {kind}, root {kind}")
         .withColumn("component", F.first("root").over(same_node))
         .withColumn("sighting", F.row_number().over(same_node))

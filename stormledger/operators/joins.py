@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from stormledger.functions.sql import quoted
+from stormledger.operators.columns import unused_name
 from stormledger.workspace import materialize
 
 BROADCAST_BYTES = 64 * 2**20
@@ -61,22 +62,23 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     key holds a smaller share than one in that many, and joins unsalted. The salt is the input
     partition, so identical rows are spread as well and a retried task repeats its choice.
     """
+    hashed, slices, salt = (unused_name(rows, stem) for stem in ("_hash", "_slices", "_salt"))
     key_hash = F.xxhash64(*keys)
     hot_keys = F.broadcast(
-        rows.groupBy(key_hash.alias("_hash"))
-        .agg(F.expr(f"ceil(count(*) / {ROWS_PER_SLICE}) AS _slices"))
-        .where("_slices > 1")
-        .orderBy(F.desc("_slices"), "_hash")
+        rows.groupBy(key_hash.alias(hashed))
+        .agg(F.expr(f"ceil(count(*) / {ROWS_PER_SLICE}) AS {slices}"))
+        .where(f"{slices} > 1")
+        .orderBy(F.desc(slices), hashed)
         .limit(MAX_HOT_KEYS)
     )
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        sliced = side.withColumn("_hash", key_hash).join(hot_keys, "_hash", "left")
-        return sliced.withColumn("_salt", F.expr(salt)).drop("_hash", "_slices")
+    def salted(side: DataFrame, choice: str) -> DataFrame:
+        sliced = side.withColumn(hashed, key_hash).join(hot_keys, hashed, "left")
+        return sliced.withColumn(salt, F.expr(choice)).drop(hashed, slices)
 
-    spread = salted(rows, "pmod(spark_partition_id(), coalesce(_slices, 1))")
-    repeated = salted(lookup, "explode(sequence(0L, coalesce(_slices, 1) - 1))")
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    spread = salted(rows, f"pmod(spark_partition_id(), coalesce({slices}, 1))")
+    repeated = salted(lookup, f"explode(sequence(0L, coalesce({slices}, 1) - 1))")
+    return spread.join(repeated, [*keys, salt], how).drop(salt)
 
 
 def _field_bytes(field: StructField) -> str:
