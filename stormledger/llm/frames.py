@@ -13,10 +13,10 @@ from stormledger.workspace import materialize, new_folder
 _ROW_BITS = 33
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
+def stored(rows: DataFrame, purpose: str, **writer_options) -> DataFrame:
     """Write the rows to the shared folder. Unlike a checkpoint, they can be read by column."""
     path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.options(**writer_options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

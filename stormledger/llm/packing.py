@@ -38,11 +38,10 @@ def pack_documents(
     A null or empty text is its end id alone. Repeated rows and rows without an id are packed like
     any other, documents of one length are ranked by id, and an empty table gives no rows.
     """
-    items = stored(
-        _tokenize(documents, Path(tokenizer_path).read_text("utf-8"), end_id, sequence_length)
-        .withColumn("item", F.monotonically_increasing_id()),
-        "tokens",
-    )
+    tokens = _tokenize(documents, Path(tokenizer_path).read_text("utf-8"), end_id, sequence_length)
+    numbered = tokens.withColumn("item", F.monotonically_increasing_id())
+    # Half the bytes of an id are zero, which only an entropy coder makes use of.
+    items = stored(numbered, "tokens", compression="zstd")
     ranked = with_rank(items.drop("ids", "doc_tokens"), "length", "doc_id", "start", "item")
     histogram = dict(items.groupBy("length").count().collect())
     runs = _run_table(documents, plan_runs(histogram, sequence_length, max_padding))
