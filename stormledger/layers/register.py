@@ -22,6 +22,7 @@ def quarantine_unidentified(change: Transaction, reports: DataFrame) -> None:
     new = unidentified.where("arrival_id IS NULL").unionByName(delivered)
     reason = "'missing_event_id' AS reason"
     change.append(QUARANTINE, new.selectExpr(*SOURCE_COLUMNS, *ARRIVAL_VERSION, reason))
+    change.merge_small_writes(QUARANTINE)
 
 
 class EventRegister:

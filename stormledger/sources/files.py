@@ -20,6 +20,10 @@ class Folder:
         """Whether the path turns out to name a single file instead."""
         return self._fs.getFileStatus(self._root).isFile()
 
+    def size_bytes(self) -> int:
+        """The total size of everything in the folder."""
+        return self._fs.getContentSummary(self._root).getLength()
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

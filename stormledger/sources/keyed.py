@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stormledger.operators import joins
 from stormledger.operators.columns import derive
 from stormledger.operators.joins import Lookup
 from stormledger.operators.versions import latest_per_key
@@ -18,7 +19,8 @@ class KeyedTable:
 
     Corrections touch keys all over the table, so rewriting the affected files would rewrite
     nearly everything each time. Instead a merge stores only the rows that win, each with the
-    number of the merge whose row it displaces, and reading leaves the displaced rows out.
+    number of the merge whose row it displaces, and reading leaves the displaced rows out. The
+    table is compacted when their keys grow too many to broadcast, so reading never shuffles it.
     """
 
     store: TableStore
@@ -28,7 +30,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._current().drop("_merge", "_displaces")
+        return self._current(self.store.read(self.name)).drop("_merge", "_displaces")
 
     def winners(self, incoming: DataFrame, recall: Sequence[str] = ()) -> DataFrame:
         """The newest incoming row of each key, if it is newer than the stored one.
@@ -60,16 +62,29 @@ class KeyedTable:
         change.marks[mark] = merge_no = change.marks.get(mark, 0) + 1
         displaces = "previous._merge" if "previous" in winners.columns else "int(NULL)"
         numbered = derive(winners, {"_merge": str(merge_no), "_displaces": displaces})
-        change.append(self.name, numbered.drop("previous"))
+        added = change.append(self.name, numbered.drop("previous"))
+        displaced_bytes = f"{self.name}_displaced_bytes"
+        more = self._displaced(added).size_bytes if merge_no > 1 else 0
+        change.marks[displaced_bytes] = change.marks.get(displaced_bytes, 0) + more
+        if more and change.marks[displaced_bytes] > joins.BROADCAST_BYTES:
+            self._compact(change)
+        else:
+            change.merge_small_writes(self.name)
 
     def compact(self) -> None:
-        """Rewrite the table without its displaced rows, which makes later reads cheaper."""
-        self.store.publish(self.name, derive(self._current(), {"_displaces": "int(NULL)"}))
+        """Rewrite the table without its displaced rows now, rather than when that is due."""
+        with self.store.transaction() as change:
+            self._compact(change)
 
-    def _current(self) -> DataFrame:
-        stored = self.store.read(self.name)
-        displaced = stored.where("_displaces IS NOT NULL").select(
-            self.key, F.col("_displaces").alias("_merge")
-        )
-        current = Lookup.of_stored(displaced).join_to(stored, [self.key, "_merge"], "left_anti")
+    def _compact(self, change: Transaction) -> None:
+        current = self._current(change.read(self.name))
+        change.replace(self.name, derive(current, {"_displaces": "int(NULL)"}))
+        change.marks[f"{self.name}_displaced_bytes"] = 0
+
+    def _displaced(self, stored: DataFrame) -> Lookup:
+        displacing = stored.where("_displaces IS NOT NULL")
+        return Lookup.of_stored(displacing.select(self.key, F.col("_displaces").alias("_merge")))
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        current = self._displaced(stored).join_to(stored, [self.key, "_merge"], "left_anti")
         return current.selectExpr(*stored.columns)

@@ -4,14 +4,18 @@ Overwriting a Parquet folder leaves readers with half a table, and appending to
 rows. So every write goes to a new folder, and a small numbered commit file then lists the folders
 that make up each table::
 
-    <path>/<table>/write=<id>/...parquet
+    <path>/writes/write=<table>-<generation>-<id>/...parquet
     <path>/_commits/<version>.json
 
 Nothing is ever overwritten or deleted. A job that stops half-way leaves only unlisted folders,
 and can simply be started again. One job writes to a store at a time; any number may read.
+
+Clients read through views in Spark's catalog, which every commit points at its folders.
 """
 
 import json
+import re
+import threading
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -25,15 +29,25 @@ from stormledger.parallel import side_by_side
 from stormledger.sources.files import Folder
 from stormledger.workspace import new_folder
 
+# Spark replaces a view by dropping it first, so threads must take turns at the catalog.
+CATALOG_LOCK = threading.RLock()
+WRITES_PER_MERGE = 8
+
+_VIEW_COMMENT = "Published by stormledger"
+
 
 class TableStore:
-    """The named tables under one folder; without a path, under a new scratch folder."""
+    """The named tables under one folder; without a path, under a new scratch folder.
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    Views go into the catalog ``database``, by default the session's current one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str | None = None, database: str | None = None):
         self.spark = spark
+        self.database = database or spark.catalog.currentDatabase()
         self.folder = Folder(spark, path or new_folder(spark, "tables"))
         self._version = 0
-        self._commit = json.dumps({"tables": {}, "marks": {}})
+        self._commit = json.dumps({"tables": {}, "marks": {}, "views": {}})
 
     @property
     def version(self) -> int:
@@ -54,8 +68,7 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The table as last committed. Later commits do not change the returned frame."""
-        table = self._table(name)
-        return _scan(self, name, StructType.fromJson(table["schema"]), table["folders"])
+        return _scan(self, self._table(name))
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table in full, replacing the previous one, and return it as stored."""
@@ -70,18 +83,27 @@ class TableStore:
     def publish_view(
         self, view: str, name: str, columns: Iterable[str] = (), condition: str = "true"
     ) -> None:
-        """Create or replace a catalog view of a table as it is now. No rows are copied."""
-        table, root = self.read(name), self.folder.uri
-        types = dict(table.dtypes)
-        columns = {quoted(column): types[column] for column in columns or types}
-        if not table.isEmpty():
-            files = quoted(f"{root}/{{{','.join(self._table(name)['folders'])}}}")
-            source = f"parquet.{files} WITH ('basePath' = {literal(f'{root}/{name}')})"
-            query = f"SELECT {', '.join(columns)} FROM {source} WHERE {condition}"
-        else:
-            nulls = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in columns.items())
-            query = f"SELECT {', '.join(nulls)} LIMIT 0"
-        self.spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER({literal(view)}) AS {query}")
+        """Create or replace a catalog view that follows a table. No rows are copied."""
+        self._table(name)
+        with self.transaction() as change:
+            change.show(view, name, columns, condition)
+
+    def drop_views(self, pattern: str, keep: Sequence[str]) -> None:
+        """Drop the views with matching names that this library published. No data is deleted."""
+        with CATALOG_LOCK:
+            if not self.spark.catalog.databaseExists(self.database):
+                return
+            views = self.spark.sql(f"SHOW VIEWS IN {quoted(self.database)}")
+            for _, name, is_temporary in views.collect():
+                if is_temporary or name in keep or not re.fullmatch(pattern, name):
+                    continue
+                view = f"{quoted(self.database)}.{quoted(name)}"
+                if self.spark.catalog.getTable(view).description == _VIEW_COMMENT:
+                    self.spark.sql(f"DROP VIEW {view}")
+
+    def qualified(self, view: str) -> str:
+        """A view's name with its database."""
+        return view if "." in view else f"{self.database}.{view}"
 
     def compact(self, name: str) -> None:
         """Merge the small files that many appends have left. The rows stay the same."""
@@ -96,9 +118,36 @@ class TableStore:
         change = Transaction(self, **self._state())
         version, before = self._version, self._commit
         yield change
-        after = json.dumps({"tables": change.tables, "marks": change.marks})
+        after = json.dumps({"tables": change.tables, "marks": change.marks, "views": change.views})
         if after != before:
             self.folder.create_text(_commit_file(version + 1), after)
+        earlier = json.loads(before)["tables"]
+        updates = [
+            partial(self._create_view, view, change.tables[name], *selection)
+            for view, (name, *selection) in change.views.items()
+            if name in change.tables
+            and (view in change.shown or change.tables[name] != earlier.get(name))
+        ]
+        if updates:
+            with CATALOG_LOCK:
+                side_by_side(self.spark, *updates)
+
+    def _create_view(self, view: str, table: dict, columns: list[str], condition: str) -> None:
+        rows, root = _scan(self, table), self.folder.uri
+        types = dict(rows.dtypes)
+        shown = {quoted(column): types[column] for column in columns or types}
+        if not rows.isEmpty():
+            files = quoted(f"{root}/{{{','.join(table['folders'])}}}")
+            source = f"parquet.{files} WITH ('basePath' = {literal(f'{root}/writes')})"
+            typed = (f"CAST({column} AS {kind}) AS {column}" for column, kind in shown.items())
+            query = f"SELECT {', '.join(typed)} FROM {source} WHERE {condition}"
+        else:
+            nulls = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in shown.items())
+            query = f"SELECT {', '.join(nulls)} LIMIT 0"
+        *database, name = map(quoted, view.split("."))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {'.'.join(database)}")
+        view = ".".join([*database, name])
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT '{_VIEW_COMMENT}' AS {query}")
 
     def _table(self, name: str) -> dict:
         tables = self._state()["tables"]
@@ -125,10 +174,24 @@ class TableStore:
 class Transaction:
     """Writes that wait for their commit. Each returns just the rows it stored, read back."""
 
-    def __init__(self, store: TableStore, tables: dict[str, dict], marks: dict[str, int]):
+    def __init__(self, store: TableStore, tables: dict[str, dict], marks: dict, views: dict):
         self.store = store
         self.tables = tables
         self.marks = marks
+        self.views = views
+        self.shown: set[str] = set()
+
+    def read(self, name: str) -> DataFrame:
+        """A table with this transaction's writes."""
+        return _scan(self.store, self.tables[name])
+
+    def show(
+        self, view: str, name: str, columns: Iterable[str] = (), condition: str = "true"
+    ) -> None:
+        """From this commit on, keep a catalog view of a table. No rows are copied."""
+        view = self.store.qualified(view)
+        self.views[view] = [name, list(columns), condition]
+        self.shown.add(view)
 
     def replace(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **options
@@ -144,7 +207,21 @@ class Transaction:
         table = self._table(name, rows, partition_by)
         folder = self._write(name, rows, options)
         table["folders"].append(folder)
-        return _scan(self.store, name, rows.schema, [folder])
+        return _scan(self.store, table, [folder])
+
+    def merge_small_writes(self, name: str) -> None:
+        """Merge the latest appends whenever enough of one generation have gathered.
+
+        Called after each append, this keeps both the number of folders and the times that a row is
+        rewritten logarithmic in the number of appends.
+        """
+        table = self.tables[name]
+        while len(latest := table["folders"][-WRITES_PER_MERGE:]) < len(table["folders"]):
+            generation, *others = {int(folder.split("-")[-2]) for folder in latest}
+            if others:
+                return
+            rows = _scan(self.store, table, latest).hint("rebalance", *table["partition_by"])
+            table["folders"][-WRITES_PER_MERGE:] = [self._write(name, rows, {}, generation + 1)]
 
     def replace_partitions(
         self, name: str, rows: DataFrame, partition_by: Sequence[str], partitions: Iterable[tuple]
@@ -164,7 +241,7 @@ class Transaction:
             root = self._write(name, rows, {})
             filled = [root + end for end in suffixes if self.store.folder.exists(root + end)]
         table["folders"] = [f for f in table["folders"] if not f.endswith(suffixes)] + filled
-        return _scan(self.store, name, rows.schema, filled)
+        return _scan(self.store, table, filled)
 
     def has_partitions(self, name: str) -> bool:
         """Whether the table exists in the form that ``replace_partitions`` can update."""
@@ -185,8 +262,8 @@ class Transaction:
             raise ValueError(f"table {name!r} holds {stored}, not {given}")
         return self.tables[name]
 
-    def _write(self, name: str, rows: DataFrame, options: dict) -> str:
-        folder = f"{name}/write=w{uuid.uuid4().hex[:16]}"
+    def _write(self, name: str, rows: DataFrame, options: dict, generation: int = 0) -> str:
+        folder = f"writes/write={name}-{generation}-{uuid.uuid4().hex[:16]}"
         writer = rows.write.options(**options).partitionBy(*self.tables[name]["partition_by"])
         writer.parquet(f"{self.store.folder.uri}/{folder}")
         return folder
@@ -201,10 +278,12 @@ def _commit_file(version: int) -> str:
     return f"_commits/{version:012d}.json"
 
 
-def _scan(store: TableStore, name: str, schema: StructType, folders: Sequence[str]) -> DataFrame:
-    root = store.folder.uri
+def _scan(store: TableStore, table: dict, folders: Sequence[str] | None = None) -> DataFrame:
+    """The rows of a table, or of some of its folders."""
+    root, schema = store.folder.uri, StructType.fromJson(table["schema"])
+    folders = table["folders"] if folders is None else folders
     reader = store.spark.read.schema(schema)
     if folders:
-        reader = reader.option("basePath", f"{root}/{name}")
+        reader = reader.option("basePath", f"{root}/writes")
     rows = reader.parquet(*(f"{root}/{folder}" for folder in folders))
     return rows.selectExpr(*map(quoted, schema.names))

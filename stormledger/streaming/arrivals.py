@@ -22,18 +22,23 @@ from stormledger.sources.store import TableStore, Transaction
 from stormledger.streaming.sink import ANY_FILE_AGE, start_stream
 from stormledger.workspace import materialize
 
+BATCH_BYTES = 2**30
+
 _ARRIVAL_SCHEMA = ddl(INPUT_TYPES["storm_arrivals"])
 _REPLAY_TABLE = "replayed_arrivals"
 
 
-def read_arrivals(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
-    """The stream of the reports that are delivered to a folder as Parquet files."""
+def read_arrivals(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The stream of the reports that are delivered to a folder as Parquet files.
+
+    A batch holds at most ``batch_bytes`` of files, or else a single file.
+    """
     reader = spark.readStream.schema(_ARRIVAL_SCHEMA)
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).parquet(path)
+    return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE).parquet(path)
 
 
 def replay_arrivals(store: TableStore, path: str, batches: int = 3) -> DataFrame:
-    """An arrivals table as a stream of about ``batches`` batches.
+    """An arrivals table as a stream of about ``batches`` batches, or more if they would be large.
 
     A folder is streamed where it lies. A stream cannot read a table that is a single file, so
     such a table is split into files in the store, once.
@@ -44,8 +49,9 @@ def replay_arrivals(store: TableStore, path: str, batches: int = 3) -> DataFrame
             size = math.ceil(stored.count() / batches)
             with store.transaction() as change:
                 change.replace(_REPLAY_TABLE, stored, maxRecordsPerFile=size)
-        stored, (path,) = store.read(_REPLAY_TABLE), store.locations(_REPLAY_TABLE)
-    return read_arrivals(store.spark, path, max(1, math.ceil(len(stored.inputFiles()) / batches)))
+        (path,) = store.locations(_REPLAY_TABLE)
+    share = Folder(store.spark, path).size_bytes() // batches + 1
+    return read_arrivals(store.spark, path, min(share, BATCH_BYTES))
 
 
 class ArrivalStream(ABC):
@@ -107,6 +113,7 @@ class DeliveredFacts(ArrivalStream):
             near = _within_ranges(self.store.read(self.name), batch, "arrival_month", "arrival_id")
             facts = facts.join(near, "arrival_id", "left_anti")
         change.append(self.name, facts, ["arrival_month"])
+        change.merge_small_writes(self.name)
 
     def read(self) -> DataFrame:
         return super().read().drop("arrival_month")

@@ -6,6 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from stormledger import TableStore
+from stormledger.operators import joins
+from stormledger.sources import store as store_module
 from stormledger.sources.keyed import KeyedTable
 from stormledger.workspace import new_folder, shared_folder
 from tests.support import bag, rows_of
@@ -117,6 +119,18 @@ def test_a_keyed_table_keeps_the_newest_version_through_merges_and_compaction(sp
     assert merge((9, "b"), (1, "a")) == bag(("a", 3), ("b", 9), ("c", 2))
 
 
+def test_many_merges_leave_few_folders_and_few_displaced_rows(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "WRITES_PER_MERGE", 2)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 200)
+    table = KeyedTable(store, "t", "name", ["year"])
+    for year in range(10):
+        with store.transaction() as change:
+            table.apply(change, table.winners(pairs(spark, (year, "a"), (year, f"only {year}"))))
+        assert len(store.locations("t")) <= 3
+    assert rows_of(table.read()) == bag((9, "a"), *((year, f"only {year}") for year in range(10)))
+    assert store.read("t").where("name = 'a'").count() == 3
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     assert Path(new_folder(spark, "x")).parent == Path(spark.conf.get("spark.checkpoint.dir"))
 

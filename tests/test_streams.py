@@ -42,7 +42,7 @@ def deliver(spark, tmp_path):
         for table in tables:
             pq.write_table(table, inbox / f"{len(list(inbox.iterdir()))}.parquet")
         stream = stream_class(TableStore(spark, str(tmp_path / "store")))
-        return stream.catch_up(read_arrivals(spark, str(inbox), files_per_batch=1))
+        return stream.catch_up(read_arrivals(spark, str(inbox), batch_bytes=1))
 
     return run
 
