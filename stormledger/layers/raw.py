@@ -1,5 +1,7 @@
 """The raw (bronze) layer: every loaded record, unchanged, and a manifest of the files."""
 
+import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -11,6 +13,7 @@ from stormledger.operators.joins import Lookup
 from stormledger.schemas import SOURCE_COLUMNS, SOURCE_TYPES
 from stormledger.sources.landing import LandingFolder
 from stormledger.sources.store import TableStore, Transaction
+from stormledger.workspace import materialize, new_folder
 
 FILES_PER_LOAD = 50_000
 VIEW_PREFIX = "bronze_storm_events"
@@ -51,11 +54,18 @@ _MANIFEST_TYPES = {
 
 @dataclass(frozen=True)
 class Delivery:
-    """Screened files, and records among which are all those of the accepted files."""
+    """Screened files, and the records of the accepted ones."""
 
     files: Lookup
     records: DataFrame
 
+    @classmethod
+    def of(cls, landing: LandingFolder, files: DataFrame) -> "Delivery":
+        """Screen listed files, once."""
+        tasks = landing.spark.sparkContext.defaultParallelism
+        screened = Lookup.of(landing.screen(files.repartition(tasks, "file_name")))
+        return cls(screened, landing.records(screened.rows.where("status = 'loaded'")))
+
     def report(self) -> DataFrame:
         """The files with the counts that loading them would give; nothing is written."""
         return _with_record_counts(self.files.rows, self.records)
@@ -65,16 +75,17 @@ def deliveries(
     landing: LandingFolder, files: DataFrame, files_per_load: int = FILES_PER_LOAD
 ) -> Iterator[Delivery]:
     """Screen listed files in portions of bounded size; there is always at least one portion."""
-    while True:
-        portion = files.orderBy("file_name").limit(files_per_load)
-        tasks = landing.spark.sparkContext.defaultParallelism
-        screened = Lookup.of(landing.screen(portion.repartition(tasks, "file_name")))
-        listed = screened.rows.select("file_name", "file_size_bytes", "status").collect()
-        sizes = {name: size for name, size, status in listed if status == "loaded"}
-        yield Delivery(screened, landing.records(sizes))
-        if len(listed) < files_per_load:
-            return
-        files = files.where(F.col("file_name") > max(file.file_name for file in listed))
+    files = materialize(files)
+    portions = math.ceil(files.count() / files_per_load)
+    if portions <= 1:
+        yield Delivery.of(landing, files)
+        return
+    path = new_folder(landing.spark, "portions")
+    number = F.expr(f"monotonically_increasing_id() DIV {files_per_load}")
+    in_order = files.coalesce(1).sortWithinPartitions("file_name")
+    in_order.withColumn("portion", number).write.partitionBy("portion").parquet(path)
+    for portion in range(portions):
+        yield Delivery.of(landing, landing.spark.read.parquet(f"{path}/portion={portion}"))
 
 
 class RawLayer:
@@ -99,12 +110,6 @@ class RawLayer:
                 with self.store.transaction() as change:
                     self.append_delivery(change, delivery)
 
-    def unloaded(self, files: DataFrame) -> DataFrame:
-        """The listed files that are new or were refused."""
-        if not self.loads:
-            return files
-        return files.join(self.manifest().where("status = 'loaded'"), "file_name", "left_anti")
-
     def unseen(self, files: DataFrame) -> DataFrame:
         """The listed files that are new, or that were refused and have changed since."""
         if not self.loads:
@@ -116,17 +121,12 @@ class RawLayer:
         )
         return files.alias("file").join(self.manifest().alias("seen"), settled, "left_anti")
 
-    def append_delivery(
-        self, change: Transaction, delivery: Delivery, finished: str = "true"
-    ) -> None:
-        """Store a delivery in one pass over its records.
-
-        ``finished`` is a condition on manifest rows; other files stay unseen for a later load.
-        """
+    def append_delivery(self, change: Transaction, delivery: Delivery) -> None:
+        """Store a delivery in one pass over its records, which fails if a file cannot be read."""
         files = delivery.files
         named = delivery.records.withColumn("file_name", F.col("source_file"))
         records = derive(
-            files.join_to(named, ["file_name"], "inner").where("status = 'loaded'"),
+            files.join_to(named, ["file_name"], "inner"),
             {
                 "area": "IF(bad_record IS NULL, 'raw', 'quarantine')",
                 "feed_group": _FEED_GROUP,
@@ -136,7 +136,7 @@ class RawLayer:
         if files.rows.selectExpr(f"avg(file_size_bytes) < {_SMALL_FILE_BYTES}").first()[0]:
             records = records.hint("rebalance", "area", *PARTITION_COLUMNS)
         stored = _append_records(change, records)
-        _append_manifest(change, _with_record_counts(files.rows, stored).where(finished))
+        _append_manifest(change, _with_record_counts(files.rows, stored))
 
     def append_rows(self, rows: DataFrame) -> None:
         """Store records that were parsed elsewhere and carry ``source_file`` and ``source_year``.
@@ -169,8 +169,7 @@ class RawLayer:
 
     def years(self) -> list[int]:
         """The source years that have records."""
-        years = self.manifest().where("loaded_records > 0").select("source_year").distinct()
-        return sorted(year for (year,) in years.collect())
+        return _years(self.manifest())
 
     def year(self, source_year: int) -> DataFrame:
         """The source columns of one year's files; no other year's data is opened."""
@@ -201,16 +200,16 @@ class RawLayer:
         )
 
     def publish_views(self, prefix: str = VIEW_PREFIX) -> list[str]:
-        """Create or replace the session's view ``<prefix>_<year>`` of every stored year."""
-        views = {f"{prefix}_{year}": self.year(year) for year in self.years()}
-        for name, rows in views.items():
-            rows.createOrReplaceTempView(name)
-        return list(views)
+        """Keep a catalog view ``<prefix>_<year>`` of every stored year, and return their names.
 
-    def publish_year(self, source_year: int, view: str) -> None:
-        """Create or replace a catalog view of one year, which outlives the session."""
-        in_year = f"area = 'raw' AND source_year = {source_year:d}"
-        self.store.publish_view(view, "records", SOURCE_COLUMNS, in_year)
+        Later loads show in the views, and add those of new years. Views of other years that were
+        published under the prefix are dropped.
+        """
+        with self.store.transaction() as change:
+            change.marks["year_views"] = self.store.qualified(prefix)
+            views = _declare_year_views(change)
+        self.store.drop_views(rf"{re.escape(prefix)}_-?\d+", keep=views)
+        return views
 
     def _superseded_files(self) -> Lookup:
         return Lookup.of(self.revisions().where("NOT is_current").select(*_FILE))
@@ -224,6 +223,23 @@ def _append_manifest(change: Transaction, files: DataFrame) -> None:
     change.marks["loads"] = load_no = change.marks.get("loads", 0) + 1
     numbered = derive(files, {"load_no": str(load_no), "feed_group": _FEED_GROUP})
     change.append("manifest", _conform(numbered, _MANIFEST_TYPES).hint("rebalance"))
+    change.merge_small_writes("manifest")
+    if "year_views" in change.marks:
+        _declare_year_views(change)
+
+
+def _declare_year_views(change: Transaction) -> list[str]:
+    names = []
+    for year in _years(change.read("manifest")):
+        view = f"{change.marks['year_views']}_{year}"
+        change.show(view, "records", SOURCE_COLUMNS, f"area = 'raw' AND source_year = {year:d}")
+        names.append(view.rpartition(".")[2])
+    return names
+
+
+def _years(manifest: DataFrame) -> list[int]:
+    years = manifest.where("loaded_records > 0").select("source_year").distinct()
+    return sorted(year for (year,) in years.collect())
 
 
 def _conform(rows: DataFrame, types: dict[str, str]) -> DataFrame:

@@ -7,17 +7,19 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.sql import one_of
-from stormledger.layers.raw import PARTITION_COLUMNS, VIEW_PREFIX, RawLayer
+from stormledger.layers.raw import PARTITION_COLUMNS, RawLayer
 from stormledger.operators.checks import Assertions, layer_assertions, quality_report
 from stormledger.operators.cleaning import to_silver
 from stormledger.operators.columns import union_all
 from stormledger.operators.facts import DEFAULT_WEIGHTS, RiskWeights, to_gold
-from stormledger.schemas import GOLD_TYPES, SILVER_TYPES
+from stormledger.schemas import GOLD_TYPES, LINEAGE_COLUMNS, SILVER_TYPES
 from stormledger.sources.landing import LandingFolder
 from stormledger.sources.store import TableStore
 from stormledger.vocabulary import US_STATES
 
-_LINEAGE = ("source_file", *PARTITION_COLUMNS)
+SILVER_VIEW, GOLD_VIEW = "silver_storm_events", "gold_storm_events"
+
+_LINEAGE = (*LINEAGE_COLUMNS, "feed_group")
 
 
 class Warehouse:
@@ -28,27 +30,31 @@ class Warehouse:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str | None = None, weights: RiskWeights = DEFAULT_WEIGHTS
+        self,
+        spark: SparkSession,
+        path: str | None = None,
+        weights: RiskWeights = DEFAULT_WEIGHTS,
+        database: str | None = None,
     ):
-        self.store = TableStore(spark, path)
+        self.store = TableStore(spark, path, database)
         self.raw = RawLayer(self.store)
         self.weights = weights
 
     def silver(self) -> DataFrame:
-        """The cleaned table, with the ``source_file`` and ``source_year`` of each row."""
+        """The cleaned table, with the lineage columns of each row."""
         return self.store.read("silver").drop("feed_group")
 
     def gold(self) -> DataFrame:
-        """The fact table, with the ``source_file`` and ``source_year`` of each row."""
+        """The fact table, with the lineage columns of each row."""
         return self.store.read("gold").drop("feed_group")
 
     def build(
         self, landing: LandingFolder, assertions: Mapping[str, Assertions] | None = None
     ) -> DataFrame:
-        """Load new files, publish the yearly views, refresh both tables and return their checks."""
+        """Load new files, refresh both tables, publish all views and return the checks."""
         self.raw.load_files(landing)
-        self.raw.publish_views()
         self.refresh()
+        self.publish_to_catalog()
         return self.check(assertions)
 
     def refresh(self) -> list[Row]:
@@ -80,12 +86,13 @@ class Warehouse:
         report = quality_report(tables, assertions or layer_assertions())
         return self.store.publish("quality", report)
 
-    def publish_to_catalog(self, database: str) -> None:
-        """Point views in a catalog database at the current tables, for reporting clients."""
-        for year in self.raw.years():
-            self.raw.publish_year(year, f"{database}.{VIEW_PREFIX}_{year}")
-        self.store.publish_view(f"{database}.silver_storm_events", "silver", SILVER_TYPES)
-        self.store.publish_view(f"{database}.gold_storm_events", "gold", GOLD_TYPES)
+    def publish_to_catalog(self, database: str | None = None) -> None:
+        """Keep views of the yearly raw rows and of both tables, for reporting clients."""
+        store = TableStore(self.store.spark, self.store.folder.uri, database or self.store.database)
+        RawLayer(store).publish_views()
+        with store.transaction() as change:
+            change.show(SILVER_VIEW, "silver", SILVER_TYPES)
+            change.show(GOLD_VIEW, "gold", GOLD_TYPES)
 
     def reconcile(self) -> DataFrame:
         """Account for every staged record, per source year.

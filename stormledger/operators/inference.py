@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.functions.numbers import is_integer, is_number, to_double
-from stormledger.functions.sql import compiled_apart, literal, quoted
+from stormledger.functions.sql import compiled_apart, literal, one_of, quoted
 from stormledger.functions.text import is_blank
 from stormledger.functions.times import to_local_time
 from stormledger.operators.columns import derive
 from stormledger.operators.profiling import aggregate_cells
 
+# Real feeds hold a few unreadable values in nearly every column.
+USUAL_TOLERANCE = 0.05
+
 # Candidate types, narrowest first, each with the kinds of value it holds and its parser.
 _CANDIDATES = {
     "bigint": (["integer"], lambda text: f"IF({is_integer(text)}, bigint({text}), NULL)"),
@@ -43,25 +46,43 @@ def type_evidence(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (
     )
 
 
-def with_inferred_types(rows: DataFrame, tolerance: float = 0.0) -> DataFrame:
-    """Convert each text column to the narrowest of bigint, double and timestamp that holds it.
+def inferred_types(
+    rows: DataFrame, columns: Sequence[str], tolerance: float = USUAL_TOLERANCE
+) -> DataFrame:
+    """Each text column's ``data_type``: bigint, double, timestamp_ntz or else string.
 
-    By default a single unreadable value keeps a column as text, so nothing is lost. With a
-    ``tolerance``, up to that share of the non-blank values may become null instead.
+    It is the narrowest type that reads all but a ``tolerance`` share of the non-blank values.
     """
     rest = f"IF({to_local_time('cell')} IS NULL, 'text', 'time')"
-    found: dict[str, dict[str, int]] = {}
-    for column, kind, count in _classified(rows, rows.columns, (), rest).dropna().collect():
-        found.setdefault(column, {})[kind] = count
-
-    parsers = {}
-    for column, counts in found.items():
-        for kinds, parse in _CANDIDATES.values():
-            unreadable = sum(count for kind, count in counts.items() if kind not in kinds)
-            if unreadable <= tolerance * sum(counts.values()):
-                parsers[column] = parse(quoted(column))
-                break
-    return derive(rows, parsers)
+    allowed = f"{tolerance:f} * sum(IF(kind IS NULL, NULL, count))"
+    choices = (
+        f"WHEN sum(IF(NOT {one_of('kind', kinds)}, count, 0)) <= {allowed} THEN '{name}'"
+        for name, (kinds, _) in _CANDIDATES.items()
+    )
+    data_type = F.expr(f"CASE {' '.join(choices)} ELSE 'string' END AS data_type")
+    return _classified(rows, columns, (), rest).groupBy("column_name").agg(data_type)
+
+
+def with_inferred_types(
+    rows: DataFrame, tolerance: float = 0.0, skip: Sequence[str] = ()
+) -> DataFrame:
+    """Convert the text columns other than ``skip`` to their ``inferred_types``.
+
+    By default a single unreadable value keeps a column as text. With a ``tolerance`` such values
+    become null, and the added map ``unreadable`` holds their text by column, so nothing is lost.
+    """
+    columns = [column for column in rows.columns if column not in skip]
+    found = inferred_types(rows, columns, tolerance).collect() if columns else []
+    parsers = {c: _CANDIDATES[kind][1](quoted(c)) for c, kind in sorted(found) if kind != "string"}
+    if not tolerance:
+        return derive(rows, parsers)
+    texts = ", ".join(f"{literal(column)}, {quoted(column)}" for column in parsers)
+    failed = ", ".join(f"{literal(column)}, {quoted(column)} IS NULL" for column in parsers)
+    typed = derive(rows, parsers | {"unreadable": f"CAST(map({texts}) AS map<string, string>)"})
+    is_lost = f"_failed[_column] AND NOT {is_blank('_text')}"
+    lost = f"map_filter(unreadable, (_column, _text) -> {is_lost})"
+    bound = f"transform(array(CAST(map({failed}) AS map<string, boolean>)), _failed -> {lost})[0]"
+    return derive(typed, {"unreadable": bound})
 
 
 def _classified(rows: DataFrame, columns: Sequence[str], by: Sequence[str], rest: str) -> DataFrame:

@@ -11,6 +11,7 @@ from stormledger.functions.text import is_blank
 from stormledger.operators import profiling
 from stormledger.operators.cleaning import clean_timestamps, to_silver
 from stormledger.operators.columns import cells, derive
+from stormledger.operators.inference import inferred_types
 from stormledger.schemas import (
     CASUALTY_COLUMNS,
     COORDINATE_COLUMNS,
@@ -27,10 +28,11 @@ def inspect_source(raw: DataFrame) -> dict[str, DataFrame]:
     """The tables of a year-by-year inspection, by name."""
     year = ["source_year"]
     labels = ["event_type", "year", "month_name"]
+    names = profiling.profile_schema(raw.selectExpr(*SOURCE_COLUMNS)).drop("data_type")
     return {
         "source_summary": summarize_source(raw),
         "source_preview": preview_source(raw),
-        "source_columns": profiling.profile_schema(raw.selectExpr(*SOURCE_COLUMNS)),
+        "source_columns": names.join(inferred_types(raw, SOURCE_COLUMNS), "column_name", "left"),
         "source_frequencies": profiling.value_counts(raw, labels, year, in_order=["year"]),
         "source_damage_tokens": profiling.top_values(raw, DAMAGE_COLUMNS, by=year),
     }

@@ -6,14 +6,15 @@ are restored to a scratch folder first.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stormledger.functions.sql import quoted
 from stormledger.layers.raw import RawLayer, deliveries
 from stormledger.operators.columns import labelled, union_all
-from stormledger.operators.inference import with_inferred_types
+from stormledger.operators.inference import USUAL_TOLERANCE, with_inferred_types
 from stormledger.operators.versions import revision_diff
 from stormledger.plans.events import Landing, landing_waves, staged_files
 from stormledger.schemas import SOURCE_COLUMNS
 from stormledger.sources.inputs import read_input
-from stormledger.sources.store import TableStore
+from stormledger.sources.store import CATALOG_LOCK, TableStore
 from stormledger.streaming import files
 
 _LOADED_COLUMNS = (
@@ -72,10 +73,15 @@ def landing_inventory(spark: SparkSession, data_dir: str, landing: Landing = Non
 
 
 def read_csv_inferred(
-    spark: SparkSession, data_dir: str, landing: Landing = None, tolerance: float = 0.0
+    spark: SparkSession, data_dir: str, landing: Landing = None, tolerance: float = USUAL_TOLERANCE
 ) -> DataFrame:
-    """Read staged files to explore, with names from their headers and types from their values."""
-    return with_inferred_types(staged_files(spark, data_dir, landing).read_by_header(), tolerance)
+    """Read staged CSV files to explore, with names from their headers and types from their values.
+
+    Nothing is dropped: ``bad_record`` holds a record that does not fit its header, and the map
+    ``unreadable`` a row's values that do not fit their column's type.
+    """
+    rows = staged_files(spark, data_dir, landing).read_by_header()
+    return with_inferred_types(rows, tolerance, skip=("source_file", "bad_record"))
 
 
 def file_revision_diff(
@@ -88,10 +94,14 @@ def file_revision_diff(
 
 
 def publish_bronze_views(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Store the raw rows by year, publish a view of each year and return what the views show."""
-    raw = RawLayer(TableStore(spark, target))
+    """Store the raw rows by year, publish a catalog view of each and return what the views show."""
+    raw = RawLayer(TableStore(spark, target, database))
     raw.append_rows(read_input(spark, data_dir, "storm_events"))
-    shown = [labelled(spark.table(view), view_name=view) for view in raw.publish_views()]
+    with CATALOG_LOCK:
+        shown = [
+            labelled(spark.table(raw.store.qualified(quoted(view))), view_name=view)
+            for view in raw.publish_views()
+        ]
     return union_all(shown or [labelled(raw.rows().select(*SOURCE_COLUMNS), view_name="")])

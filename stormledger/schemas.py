@@ -86,6 +86,9 @@ GOLD_TYPES = {
 }
 GOLD_MONEY_COLUMNS = tuple(name for name, kind in GOLD_TYPES.items() if kind == MONEY)
 
+# Raw columns that the stored cleaned and fact tables carry along, to trace a row to its source.
+LINEAGE_COLUMNS = ("source_file", "source_year", *DAMAGE_COLUMNS)
+
 
 def ddl(types: Mapping[str, str]) -> str:
     """Render a mapping of column names to types as a schema that Spark's readers accept."""

@@ -1,88 +1,158 @@
-"""Cutting CSV files that are too large for one task into records, with many tasks.
+"""Cutting CSV files of any size into the texts of their records.
 
-Spark cannot split a CSV file whose quoted fields hold line feeds. But a line feed ends a record
-exactly if an even number of quotes precedes it. So one pass counts the quotes in each block of the
-file, a running sum tells each block whether it starts inside a field, and a second pass cuts all
-blocks in parallel. Only the counts are shuffled.
+Spark's CSV source gives a file with line feeds in its fields to a single task, fails on a very wide
+record, and reads a folder by conventions of its own. Here the files are rows of a table instead.
 
-This relies on sound quoting: a stray quote spoils the records after it.
+A quote opens a field only at the field's start, so a line begins either a record or in the middle
+of a quoted field. For a large file, one pass finds how each block ends in both cases, a window
+turns that into each block's true start, and a second pass cuts all blocks in parallel. A small file
+is one block. The records are those of reading the file from its start, wherever the blocks fall.
 """
 
+import io
 import math
-from collections.abc import Callable, Iterator, Mapping
-from itertools import batched, pairwise
+import re
+import sys
+from collections.abc import Iterator
+from itertools import islice
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormledger.sources.files import Folder
 
 BLOCK_BYTES = 32 * 2**20
+# A quoted field that is still open this far into its record is taken for never closed.
+LONGEST_RECORD_BYTES = 256 * 2**20
 
 _BYTES_PER_TASK = 128 * 2**20
-_RECORDS_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 8 * 2**20
+# Stops at the line feed that ends a record, or else at a quote that is not closed.
+_RECORD = re.compile(rb'(?:[^"\n]++|(?<=[^,\n])"|"(?:[^"]++|"")*+")*+')
 
+# Task code travels with the plan, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def record_texts(spark: SparkSession, folder: Folder, file_sizes: Mapping[str, int]) -> DataFrame:
-    """One row of ``source_file`` and ``text`` for each record after the header of each file."""
-    count_quotes, cut_records = _task_functions(folder, BLOCK_BYTES)
-    tasks = math.ceil(sum(file_sizes.values()) / _BYTES_PER_TASK)
-    tasks = max(tasks, spark.sparkContext.defaultParallelism)
-    so_far = Window.partitionBy("source_file").orderBy("start")
-    return (
-        spark.createDataFrame(list(file_sizes.items()), "source_file string, size bigint")
-        .selectExpr("source_file", f"explode(sequence(0, size - 1, {BLOCK_BYTES})) AS start")
-        .repartition(tasks)
-        .mapInArrow(count_quotes, "source_file string, start bigint, quotes bigint")
-        .withColumn("quotes_before", F.sum("quotes").over(so_far) - F.col("quotes"))
-        .repartition(tasks)
-        .mapInArrow(cut_records, "source_file string, text binary")
-        .selectExpr("source_file", "make_valid_utf8(string(text)) AS text")
-    )
 
+def record_texts(folder: Folder, files: DataFrame, split_bytes: int) -> DataFrame:
+    """The ``source_file``, ``text`` and ``is_closed`` of each record after the header of each file.
 
-def _task_functions(folder: Folder, block_bytes: int) -> tuple[Callable, Callable]:
-    """The two passes. They are self-contained, so executors need not have this package."""
+    Only the listed files are opened, and one that has gone or changed its size fails the job. A
+    record is not closed if a quoted field in it never ends.
+    """
     file_system, root = folder.for_tasks()
+    longest = LONGEST_RECORD_BYTES
 
-    def open_at(block: dict) -> pa.NativeFile:
-        file = file_system.open_input_file(f"{root}/{block['source_file']}")
-        file.seek(block["start"])
-        return file
-
-    def record_ends(data: bytes, quotes_before: int) -> list[int]:
-        codes = np.frombuffer(data, np.uint8)
-        line_feeds, quotes = (np.flatnonzero(codes == ord(mark)) for mark in '\n"')
-        return line_feeds[(quotes_before + np.searchsorted(quotes, line_feeds)) % 2 == 0].tolist()
-
-    def records_of(block: dict) -> list[bytes]:
-        """The record after each record end in the block; the last one runs on past the block."""
-        with open_at(block) as file:
-            data, quotes = file.read(block_bytes), block["quotes_before"]
-            ends = record_ends(data, quotes)
-            if not ends:
-                return []
-            last, quotes = [data[ends[-1] + 1 :]], quotes + data.count(b'"')
-            while more := file.read(min(block_bytes, 2**16)):
-                if found := record_ends(more, quotes):
-                    last.append(more[: found[0]])
-                    break
-                last.append(more)
-                quotes += more.count(b'"')
-        return [*(data[before + 1 : end] for before, end in pairwise(ends)), b"".join(last)]
-
-    def count_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, io.BufferedReader]]:
         for block in (block for batch in batches for block in batch.to_pylist()):
-            with open_at(block) as file:
-                quotes = file.read(block_bytes).count(b'"')
-            yield pa.RecordBatch.from_pylist([{**block, "quotes": quotes}])
+            with file_system.open_input_file(f"{root}/{block['file_name']}") as file:
+                if file.size() != block["file_size_bytes"]:
+                    raise OSError(f"{block['file_name']} changed while it was being loaded")
+                yield block, io.BufferedReader(file, 2**16)
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, file in opened(batches):
+            lines = _lines_between(file, block["start"], block["end"])
+            ends = {"from_outside": _ends_inside(lines), "from_inside": _ends_inside(b'"' + lines)}
+            yield pa.RecordBatch.from_pylist([block | ends])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for block, file in opened(batches):
+            lines = b'"' * block["is_inside"] + _lines_between(file, block["start"], block["end"])
+            # The header, or the end of a record that an earlier block began.
+            foreign = block["start"] == 0 or block["is_inside"]
+            for text, is_closed in islice(_records(lines, file, longest), foreign, None):
+                rows.append({"source_file": block["file_name"], "text": text, "closed": is_closed})
+                size += len(text) + len(block["file_name"])
+                if size >= _BYTES_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(rows)
+                    rows, size = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+    files = files.select("file_name", "file_size_bytes")
+    total, largest = files.agg(F.sum("file_size_bytes"), F.max("file_size_bytes")).first()
+    tasks, is_large = task_count(files, total), F.col("file_size_bytes") > split_bytes
+    blocks = files.where(~is_large).selectExpr(
+        "*", "0L AS start", "file_size_bytes AS end", "false AS is_inside"
+    )
+    if (largest or 0) > split_bytes:
+        parts = (
+            files.where(is_large)
+            .selectExpr("*", f"explode(sequence(0, file_size_bytes - 1, {BLOCK_BYTES})) AS start")
+            .selectExpr("*", f"start + {BLOCK_BYTES} AS end")
+        )
+        probed = parts.repartition(tasks).mapInArrow(
+            probe, f"{parts.schema.toDDL()}, from_outside boolean, from_inside boolean"
+        )
+        blocks = blocks.unionByName(_with_true_starts(probed).select(blocks.columns))
+    return (
+        blocks.repartition(tasks)
+        .mapInArrow(cut, "source_file string, text binary, closed boolean")
+        .selectExpr("source_file", "make_valid_utf8(string(text)) AS text", "closed AS is_closed")
+    )
+
+
+def task_count(files: DataFrame, total_bytes: int | None) -> int:
+    """Over how many tasks to spread the reading of files."""
+    by_size = math.ceil((total_bytes or 0) / _BYTES_PER_TASK)
+    return max(by_size, files.sparkSession.sparkContext.defaultParallelism)
+
+
+def first_record(stream: pa.NativeFile) -> str:
+    """The header of a file, however long it is."""
+    file = io.BufferedReader(stream)
+    text, _ = next(_records(file.readline(), file, LONGEST_RECORD_BYTES), (b"", True))
+    return text.decode(errors="replace")
+
+
+def _with_true_starts(probed: DataFrame) -> DataFrame:
+    """A block keeps the state, flips it, or ends the same way from both; the last such rules."""
+    earlier = Window.partitionBy("file_name").orderBy("start")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    settled = F.expr("IF(from_outside = from_inside, int(from_outside) + flips, NULL)")
+    return (
+        probed.withColumn("flips", F.expr("count_if(from_outside > from_inside)").over(earlier))
+        .withColumn("settled", F.last(settled, ignorenulls=True).over(earlier))
+        .withColumn("is_inside", F.expr("(coalesce(settled, 0) + flips) % 2 = 1"))
+    )
+
+
+def _lines_between(file: io.BufferedReader, start: int, end: int) -> bytes:
+    """The whole lines that begin in a range of bytes."""
+    file.seek(max(start - 1, 0))
+    lines = file.read(end - file.tell())
+    if start:
+        lines = lines.partition(b"\n")[2]
+    return lines + file.readline() if lines and not lines.endswith(b"\n") else lines
+
+
+def _ends_inside(lines: bytes) -> bool:
+    return not all(is_closed for _, is_closed in _records(lines, io.BytesIO(), 0))
+
+
+def _records(lines: bytes, rest: io.IOBase, longest: int) -> Iterator[tuple[bytes, bool]]:
+    """The records that begin in the lines; the last one may run on into the ``rest``."""
+    start = 0
+    while start < len(lines):
+        end = _RECORD.match(lines, start).end()
+        if lines[end : end + 1] == b'"':
+            yield _finish(bytearray(lines[start:]), rest, longest)
+            return
+        yield _without_line_end(lines[start : end + 1]), True
+        start = end + 1
+
+
+def _finish(record: bytearray, rest: io.IOBase, longest: int) -> tuple[bytes, bool]:
+    while len(record) < longest and (line := rest.readline()):
+        record += line
+        if not _ends_inside(b'"' + line):
+            return _without_line_end(bytes(record)), True
+    return bytes(record), False
 
-    def cut_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (block for batch in batches for block in batch.to_pylist()):
-            for texts in batched(records_of(block), _RECORDS_PER_BATCH):
-                names = pa.repeat(block["source_file"], len(texts))
-                yield pa.record_batch({"source_file": names, "text": pa.array(texts, pa.binary())})
 
-    return count_quotes, cut_records
+def _without_line_end(record: bytes) -> bytes:
+    return record[:-2] if record.endswith(b"\r\n") else record.removesuffix(b"\n")

@@ -1,93 +1,81 @@
-"""Reading CSV files into records of text fields.
+"""Splitting the texts of CSV records into fields.
 
-The record readers return the given columns unchanged, with empty fields as null, beside
-``source_file`` and ``bad_record``. The latter is null unless the record has too few or too many
-fields, and then holds its text.
+Values come out unchanged, with empty fields as null, beside ``source_file`` and ``bad_record``. The
+latter is null unless the record has too few or too many fields or an open quote, and then holds its
+text. A record may have any number of fields.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from stormledger.functions.sql import one_of
-from stormledger.schemas import ddl
+from stormledger.functions.sql import literal, quoted
+from stormledger.operators.joins import Lookup
 
-# Quotes are escaped by doubling and by nothing else; by default the parser would swallow NULs.
-# It gives up on a record that has more fields than its limit.
-_RECORD_OPTIONS = {
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "maxColumns": str(2**17),
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "bad_record",
-}
+MAX_COLUMNS = 10_000
+RESERVED_NAMES = ("source_file", "bad_record", "unreadable")
 
-
-def files_named(names: Iterable[str]) -> str:
-    """The condition that picks files by name."""
-    return one_of("_metadata.file_name", names)
-
-
-def read_records(
-    reader: DataFrameReader | DataStreamReader, path: str, files: str, columns: Sequence[str]
-) -> DataFrame:
-    """Read a folder with one task per file and no shuffle, as a batch or as a stream.
-
-    ``files`` is a condition on ``_metadata``; files that fail it are never opened.
-    """
-    parsed = (
-        reader.schema(_record_schema(columns))
-        .options(header=True, multiLine=True, lineSep="\n", columnPruning=False, **_RECORD_OPTIONS)
-        .csv(path)
-    )
-    return _tidy(parsed.where(files).selectExpr("*", "_metadata.file_name AS source_file"))
+# A comma and the field after it. Any quote but one at the field's start is an ordinary character.
+_FIELD = r',((?:"(?:[^"]++|"")*+")?+[^,]*+)'
 
 
 def parse_records(texts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Parse rows of ``source_file`` and ``text`` that each hold one record or an empty line."""
-    # An extra field in front keeps the parser from dropping a byte order mark that starts a record.
-    schema = _record_schema(["_padding", *columns])
-    fields = F.from_csv(F.expr("',' || text"), schema, _RECORD_OPTIONS)
-    parsed = texts.where("text <> ''").select(F.inline(F.array(fields)), "source_file", "text")
-    bad_record = f"IF(bad_record IS NULL, NULL, {_without_cr('text')}) AS bad_record"
-    return _tidy(parsed.selectExpr(*columns, "source_file", bad_record))
-
-
-def column_names(header: str) -> list[str]:
-    """The lower-case names in a header line; a missing or repeated one becomes ``column_<n>``."""
-    names: list[str] = []
-    for place, field in enumerate(header.lower().split(","), 1):
-        name = field.strip('\ufeff" ')
-        names.append(f"column_{place}" if name in ("", "source_file", *names) else name)
-    return names
-
+    """Give the records of ``blocks.record_texts`` the same columns, by position."""
+    values = (f"fields[{place}] AS {quoted(column)}" for place, column in enumerate(columns))
+    return _with_fields(texts, str(len(columns))).selectExpr(*values, "source_file", "bad_record")
 
-def read_by_header(spark: SparkSession, path: str, files: str, header: str) -> DataFrame:
-    """The sound records of files that share any one header, under that header's names."""
-    names = column_names(header)
-    records = read_records(spark.read, path, files, [f"_{place}" for place in range(len(names))])
-    return records.where("bad_record IS NULL").drop("bad_record").toDF(*names, "source_file")
 
+def parse_by_header(texts: DataFrame, headers: DataFrame) -> DataFrame:
+    """Give records the columns that the ``header`` of their ``source_file`` names.
 
-def _record_schema(columns: Sequence[str]) -> str:
-    return ddl(dict.fromkeys([*columns, "bad_record"], "string"))
-
+    Names are lower-cased, and an empty, repeated or reserved one becomes ``column_<n>``. The
+    columns of commoner headers come first, and a column that a file lacks is null.
+    """
+    plain = f"transform({_fields('ltrim(chr_bom, header)')}, name -> lower(trim(nvl(name, ''))))"
+    is_taken = f"name IN ('', {', '.join(map(literal, RESERVED_NAMES))})"
+    distinct = f"""transform(plain, (name, at) ->
+        IF({is_taken} OR array_position(plain, name) <= at, 'column_' || (at + 1), name))"""
+    layouts = Lookup.of(
+        headers.groupBy("header")
+        .count()
+        .withColumn("chr_bom", F.lit("\N{BYTE ORDER MARK}"))
+        .withColumn("plain", F.expr(plain))
+        .selectExpr("header", "count", f"IF(header = '', array(), {distinct}) AS names")
+    )
+    in_order = (
+        layouts.rows.selectExpr("xxhash64(header) AS layout", "count", "posexplode(names)")
+        .groupBy("col")
+        .agg(F.expr("min(struct(-count, layout, pos)) AS first_use"))
+        .orderBy("first_use")
+    )
+    names = [row.col for row in in_order.take(MAX_COLUMNS + 1)]
+    if len(names) > MAX_COLUMNS:
+        raise ValueError(f"the headers name more than {MAX_COLUMNS} different columns")
+
+    listed = f"CAST(array({', '.join(map(literal, names))}) AS array<string>)"
+    places = layouts.join_to(headers, ["header"]).selectExpr(
+        "source_file",
+        "size(names) AS width",
+        f"transform({listed}, name -> int(array_position(names, name)) - 1) AS places",
+    )
+    values = (F.expr(f"get(fields, places[{at}])").alias(name) for at, name in enumerate(names))
+    placed = Lookup.of(places).join_to(texts, ["source_file"])
+    return _with_fields(placed, "width").select(*values, "source_file", "bad_record")
 
-def _without_cr(text: str) -> str:
-    return rf"regexp_replace({text}, r'\r\z', '')"
 
+def _with_fields(texts: DataFrame, width: str) -> DataFrame:
+    fits = f"is_closed AND size(found) = {width}"
+    return (
+        texts.where("text <> ''")
+        .withColumn("found", F.expr(_fields("text")))
+        .selectExpr("*", f"IF({fits}, found, NULL) AS fields", f"IF({fits}, NULL, text) bad_record")
+    )
 
-def _tidy(records: DataFrame) -> DataFrame:
-    """Remove what CRLF line ends leave behind.
 
-    Splitting at LF alone lets one file mix both line ends and keeps those inside quotes as they
-    are. In return, an empty line comes through as a lone CR, and a record's last field ends in one.
-    """
-    fields = [column for column in records.columns if column not in ("bad_record", "source_file")]
-    is_empty_line = rf"{fields[0]} <=> '\r' AND bad_record <=> ''"
-    last_field = f"nullif({_without_cr(fields[-1])}, '') AS {fields[-1]}"
-    return records.where(f"NOT ({is_empty_line})").selectExpr(
-        *fields[:-1], last_field, "source_file", "bad_record"
-    )
+def _fields(text: str) -> str:
+    is_quoted = """startswith(field, '"') AND endswith(field, '"')"""
+    unquoted = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
+    value = f"""CASE WHEN field IN ('', '""') THEN NULL WHEN {is_quoted} THEN {unquoted}
+                     ELSE field END"""
+    return f"transform(regexp_extract_all(',' || {text}, r'{_FIELD}'), field -> {value})"

@@ -6,9 +6,8 @@ A feed must give a file its final name only once the file is complete.
 import hashlib
 import os
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Iterator
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -17,22 +16,16 @@ from pyspark.sql import functions as F
 
 from stormledger.functions.sql import matches
 from stormledger.operators.columns import derive
-from stormledger.sources.blocks import record_texts
-from stormledger.sources.csv_records import (
-    column_names,
-    files_named,
-    parse_records,
-    read_by_header,
-    read_records,
-)
+from stormledger.sources.blocks import BLOCK_BYTES, first_record, record_texts, task_count
+from stormledger.sources.csv_records import parse_by_header, parse_records
 from stormledger.sources.files import Folder
 from stormledger.sources.layout import DEFAULT_LAYOUT, FileLayout
 from stormledger.workspace import materialize, new_folder
 
-# Files above this size are read in blocks by many tasks.
-SPLIT_BYTES = 256 * 2**20
+# Files above this size are read in blocks by many tasks. Their records are the same either way.
+SPLIT_BYTES = BLOCK_BYTES
 
-_LONGEST_HEADER_BYTES = 2**14
+_FILES_PER_BATCH = 10_000
 
 
 class LandingFolder:
@@ -57,31 +50,42 @@ class LandingFolder:
         self._landed_at = landed_at
 
     def listing(self) -> DataFrame:
-        """Name, size and UTC modification time of every file.
+        """Name, size and UTC modification time of every file, as of now.
 
-        Spark's own file sources would leave out the empty files and the hidden ones.
+        A task streams them into a table. Spark's own file sources would gather them in the
+        submitting process, and leave out the empty files and the hidden ones.
         """
         file_system, root = self.folder.for_tasks()
-        found = [f for f in file_system.get_file_info(arrow_fs.FileSelector(root)) if f.is_file]
-        columns = {
-            "file_name": pa.array([f.base_name for f in found], pa.string()),
-            "file_size_bytes": pa.array([f.size for f in found], pa.int64()),
-            "file_modified_at": pa.array([f.mtime_ns // 1000 for f in found], pa.timestamp("us")),
-        }
-        files = self.spark.createDataFrame(
-            pa.table(columns),
-            "file_name string, file_size_bytes bigint, file_modified_at timestamp_ntz",
-        )
-        if self._landed_at is None:
-            return files
-        restored = files.join(self._landed_at, "file_name", "left")
-        landed = {"file_modified_at": "coalesce(modified_at, file_modified_at)"}
-        return derive(restored, landed).drop("modified_at")
+        if not self.folder.exists("."):
+            raise FileNotFoundError(f"there is no folder {self.folder.uri}")
+
+        def entries(_: Iterator[pa.RecordBatch]) -> Iterable[arrow_fs.FileInfo]:
+            if isinstance(file_system, arrow_fs.LocalFileSystem):
+                return (file_system.get_file_info(entry.path) for entry in os.scandir(root))
+            return file_system.get_file_info(arrow_fs.FileSelector(root))
+
+        return materialize(self._describe(self.spark.range(1, numPartitions=1), entries))
+
+    def look_up(self, names: DataFrame) -> DataFrame:
+        """The listing of just those files that have one of the given ``file_name`` values."""
+        file_system, root = self.folder.for_tasks()
+
+        def entries(batches: Iterator[pa.RecordBatch]) -> Iterable[arrow_fs.FileInfo]:
+            for batch in batches:
+                paths = [f"{root}/{name}" for name in batch["file_name"].to_pylist()]
+                yield from file_system.get_file_info(paths)
+
+        return self._describe(names, entries)
 
     def inventory(self) -> DataFrame:
         """Every file with its size, modification time and MD5, hashed in constant memory."""
         md5 = self._per_file(lambda stream: hashlib.file_digest(stream, "md5").hexdigest())
-        return self.listing().select(
+        files = self.listing()
+        tasks = task_count(files, files.agg(F.sum("file_size_bytes")).first()[0])
+        # Dealt out in order of size, the files give every task about the same number of bytes.
+        turn = (F.monotonically_increasing_id() % tasks).cast("int")
+        dealt = files.sortWithinPartitions("file_size_bytes", "file_name").withColumn("turn", turn)
+        return dealt.repartitionById(tasks, "turn").select(
             F.col("file_name").alias("stage_path"),
             "file_size_bytes",
             F.round(F.col("file_size_bytes") / 2**20, 2).alias("file_size_mb"),
@@ -103,49 +107,55 @@ class LandingFolder:
             f"WHEN header = '{self.layout.header}' THEN 'loaded' ELSE 'bad_header' END"
         )
         described = {"source_year": f"int({year})", "feed": feed, "stamp": stamp, "status": status}
-        return derive(self._with_header(files), described).drop("header")
-
-    def records(self, file_sizes: dict[str, int]) -> DataFrame:
-        """The records of the named files, each read in the way that suits its size."""
-        whole = [name for name, size in file_sizes.items() if size <= self.split_bytes]
-        large = {name: size for name, size in file_sizes.items() if size > self.split_bytes}
-        columns = self.layout.columns
-        records = read_records(self.spark.read, self.folder.uri, files_named(whole), columns)
-        if large:
-            texts = record_texts(self.spark, self.folder, large)
-            records = records.unionByName(parse_records(texts, columns))
-        return records
+        return derive(self._with_first_line(files), described).drop("header")
+
+    def records(self, files: DataFrame) -> DataFrame:
+        """The records of the listed files, which must have the layout's header."""
+        texts = record_texts(self.folder, files, self.split_bytes)
+        return parse_records(texts, self.layout.columns)
 
     def read_by_header(self) -> DataFrame:
-        """All well-named files as text, with the columns that their own headers name.
+        """Every file whose name ends in ``.csv`` as text, with the columns its own header names.
 
-        This is for exploring files whose columns differ: those with the same header are read
-        together, and the parts are matched by column name. Records that do not fit their header
-        are left out, as are files that share no column with the commonest header.
+        This is for exploring files whose columns differ; they are matched by name. A record that
+        does not fit its header has its text in ``bad_record``.
         """
-        well_named = self.listing().where(matches("file_name", self.layout.name_pattern))
-        files = materialize(self._with_header(well_named))
-        headers = files.where("trim(header) <> ''").groupBy("header").count()
-        commonest = headers.orderBy(F.desc("count"), "header").first()
-        usual = commonest.header if commonest else self.layout.header
-
-        unusual = defaultdict(list)
-        for file in files.where(F.col("header") != usual).collect():
-            unusual[file.header].append(file.file_name)
-        usual_files = (
-            f"{matches('_metadata.file_name', self.layout.name_pattern)}"
-            f" AND NOT {files_named(chain.from_iterable(unusual.values()))}"
+        tasks = self.spark.sparkContext.defaultParallelism
+        files = self.listing().where("endswith(lower(file_name), '.csv')").repartition(tasks)
+        files = materialize(files.withColumn("header", self._per_file(first_record)("file_name")))
+        headers = files.selectExpr("file_name AS source_file", "header")
+        return parse_by_header(record_texts(self.folder, files, self.split_bytes), headers)
+
+    def _describe(self, source: DataFrame, entries: Callable) -> DataFrame:
+        """The listing of the files among the ``entries`` that a task finds from its source rows."""
+
+        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for found in batched((f for f in entries(batches) if f.is_file), _FILES_PER_BATCH):
+                yield pa.record_batch(
+                    {
+                        "file_name": [f.base_name for f in found],
+                        "file_size_bytes": [f.size for f in found],
+                        "file_modified_at": pa.array(
+                            [f.mtime_ns // 1000 for f in found], pa.timestamp("us")
+                        ),
+                    }
+                )
+
+        files = source.mapInArrow(
+            describe, "file_name string, file_size_bytes bigint, file_modified_at timestamp_ntz"
         )
-        table = read_by_header(self.spark, self.folder.uri, usual_files, usual)
-        for header, names in sorted(unusual.items()):
-            if set(column_names(header)) & set(column_names(usual)):
-                part = read_by_header(self.spark, self.folder.uri, files_named(names), header)
-                table = table.unionByName(part, allowMissingColumns=True)
-        return table
-
-    def _with_header(self, files: DataFrame) -> DataFrame:
+        if self._landed_at is None:
+            return files
+        restored = files.join(self._landed_at, "file_name", "left")
+        landed = {"file_modified_at": "coalesce(modified_at, file_modified_at)"}
+        return derive(restored, landed).drop("modified_at")
+
+    def _with_first_line(self, files: DataFrame) -> DataFrame:
+        """Add as much of the first line as it takes to tell whether it is the layout's header."""
+        enough = len(self.layout.header + "\r\n")
+
         def first_line(stream: pa.NativeFile) -> str:
-            line, line_feed, _ = stream.read(_LONGEST_HEADER_BYTES).partition(b"\n")
+            line, line_feed, _ = stream.read(enough).partition(b"\n")
             return (line.removesuffix(b"\r") if line_feed else line).decode(errors="replace")
 
         # Other files are not opened: an unfinished one may be renamed at any moment.

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from stormledger.schemas import SOURCE_COLUMNS
 
 _DIGIT = "[0-9]"
-_LONGEST_STREAMED_FEED = 20
 
 
 @dataclass(frozen=True)
@@ -36,11 +35,5 @@ class FileLayout:
         """A regular expression whose groups are the feed, the year and the stamp."""
         return rf"{re.escape(self.prefix)}({_DIGIT}+)_d({_DIGIT}{{4}})_c({_DIGIT}{{8}})\.csv"
 
-    @property
-    def name_glob(self) -> str:
-        """A glob that matches no other names. Globs cannot repeat, so it lists each feed length."""
-        feeds = ",".join(_DIGIT * length for length in range(1, _LONGEST_STREAMED_FEED + 1))
-        return f"{self.prefix}{{{feeds}}}_d{_DIGIT * 4}_c{_DIGIT * 8}.csv"
-
 
 DEFAULT_LAYOUT = FileLayout()

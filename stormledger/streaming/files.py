@@ -1,17 +1,18 @@
 """Watching the landing folder, and appending each new file to the raw layer exactly once."""
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stormledger.layers.raw import FILES_PER_LOAD, Delivery, RawLayer
-from stormledger.operators.joins import Lookup
 from stormledger.session import settings
-from stormledger.sources.csv_records import files_named, read_records
 from stormledger.sources.landing import LandingFolder
 from stormledger.sources.store import Transaction
 from stormledger.streaming.sink import ANY_FILE_AGE, start_stream
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def watch_landing_folder(
@@ -22,40 +23,31 @@ def watch_landing_folder(
 ) -> StreamingQuery:
     """Start or resume streaming the landing folder into the raw layer.
 
-    Files are screened and recorded as in a batch load, through the same manifest, so both ways of
-    loading can serve one raw layer. Files too large for one task bypass the stream's own reader.
+    The stream delivers file names. Each batch screens and reads its own files as a batch load does,
+    through the same manifest, so both ways of loading can serve one raw layer.
     """
-    # Other names must not even enter a batch: one with a wildcard makes Spark read files twice.
-    reader = landing.spark.readStream.options(
-        pathGlobFilter=landing.layout.name_glob,
-        maxFilesPerTrigger=files_per_batch,
-        maxFileAge=ANY_FILE_AGE,
-    )
-    # A file with a wrong header may hold anything, so it is kept from the parser altogether.
-    refused = landing.screen(raw.unloaded(landing.listing())).where("status = 'bad_header'")
-    junk = [name for (name,) in refused.select("file_name").collect()]
-    streamable = f"_metadata.file_size <= {landing.split_bytes} AND NOT {files_named(junk)}"
-    # An accepted file without records in a batch is yet to come, unless it is too short for any.
-    finished = (
-        "status <> 'loaded' OR loaded_records + rejected_records > 0"
-        f" OR file_size_bytes <= {len(landing.layout.header) + 1}"
+    # A glob for just the folder: given a plain path, Spark would look for a sink's log in it.
+    folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", landing.folder.uri) + "/{/}"
+    names = (
+        landing.spark.readStream.format("binaryFile")
+        .schema(_FILE_SCHEMA)
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+        .options(pathGlobFilter="*.csv", recursiveFileLookup=True, ignoreMissingFiles=True)
+        .load(folder)
+        .selectExpr("substring_index(path, '/', -1) AS file_name")
     )
 
-    def load_batch(change: Transaction, records: DataFrame) -> None:
-        files = Lookup.of(landing.screen(raw.unseen(landing.listing())))
-        large = files.rows.where(f"status = 'loaded' AND file_size_bytes > {landing.split_bytes}")
-        if sizes := dict(large.select("file_name", "file_size_bytes").collect()):
-            records = records.unionByName(landing.records(sizes))
-        raw.append_delivery(change, Delivery(files, records), finished)
+    def load_batch(change: Transaction, batch: DataFrame) -> None:
+        files = raw.unseen(landing.look_up(batch.distinct()))
+        raw.append_delivery(change, Delivery.of(landing, files))
 
-    records = read_records(reader, landing.folder.uri, streamable, landing.layout.columns)
-    return start_stream(records, raw.store, "landing", load_batch, every)
+    return start_stream(names, raw.store, "landing", load_batch, every)
 
 
 def ingest_new_files(landing: LandingFolder, raw: RawLayer) -> None:
-    """Stream what has landed so far, then load the files that a file stream cannot deliver.
+    """Stream what has landed so far, then deal with the files that a file stream cannot deliver.
 
-    Those are files without any record, and refused files that were corrected under the same name.
+    Those are empty, hidden and unfinished files, and refused ones corrected under the same name.
     """
     # Spark looks up each file of a batch in a task of its own, unless it is given fewer.
     tasks = landing.spark.sparkContext.defaultParallelism

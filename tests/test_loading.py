@@ -1,5 +1,7 @@
 """Loading staged files, in batches and as a stream. The broken files are made up for the tests."""
 
+import csv
+import io
 import os
 import random
 from datetime import datetime
@@ -7,6 +9,7 @@ from datetime import datetime
 import pytest
 
 from stormledger import FileLayout, LandingFolder, RawLayer, TableStore
+from stormledger.layers.raw import Delivery
 from stormledger.plans import loading
 from stormledger.plans.loading_sql import LANDING_QUARANTINE, LOADED_RECORDS
 from stormledger.schemas import SOURCE_COLUMNS
@@ -152,7 +155,7 @@ def test_reading_in_blocks_gives_the_same_records(spark, messy_dir, raw, monkeyp
 
 @pytest.mark.parametrize("split_bytes", [2**30, 0], ids=["whole", "in blocks"])
 def test_any_text_survives_the_round_trip(spark, folder, raw, monkeypatch, split_bytes):
-    chance, awkward = random.Random(5), '"",\n\\ \t\0#a\u2028\ufeff'
+    chance, awkward = random.Random(5), '"",\r\n\\ \t\0#a\u2028\ufeff'
 
     def text() -> str | None:
         return "".join(chance.choices(awkward, k=chance.randrange(6))) or None
@@ -167,6 +170,70 @@ def test_any_text_survives_the_round_trip(spark, folder, raw, monkeypatch, split
     assert ((written - loaded).total(), (loaded - written).total()) == (0, 0)
 
 
+@pytest.mark.parametrize("split_bytes", [2**30, 0], ids=["whole", "in blocks"])
+def test_stray_quotes_wide_records_and_final_returns_at_any_size(
+    folder, landing, raw, load, monkeypatch, split_bytes
+):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 700)
+    landing.split_bytes = split_bytes
+    sound = [csv_line(event(str(n), event_narrative='a\n"b",\n')) for n in range(98)]
+    stray = csv_line(event("stray", event_narrative="2 INCH hail")).replace(" INCH", '"')
+    odd = [stray, "," * 140_000 + "\r\n", csv_line(event("return", data_source="CSV\r"))]
+    land(folder, file_name(), "".join([HEADER + "\n", *sound[:5], *odd, *sound[5:]]))
+    load()
+    assert rows_of(raw.rows(), "event_narrative", "data_source") == {
+        ('a\n"b",\n', "CSV"): 98, ('2" hail', "CSV"): 1, (None, "CSV\r"): 1
+    }
+    assert rows_of(raw.quarantine(), "record") == bag("," * 140_000)
+
+
+@pytest.mark.parametrize("block_bytes", [1, 7, 2**30])
+def test_random_quoting_is_cut_as_a_sequential_reader_cuts_it(
+    folder, landing, monkeypatch, block_bytes
+):
+    def parse(text: str) -> list[tuple]:
+        return [tuple(record) for record in csv.reader(io.StringIO(text, newline="")) if record]
+
+    content = "".join(random.Random(3).choices('""",,\n\na', k=3000))
+    land(folder, "any.csv", "header\n" + content)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", block_bytes)
+    texts = blocks.record_texts(landing.folder, landing.listing(), split_bytes=0).collect()
+    assert bag(*(record for row in texts for record in parse(row.text)[:1])) == bag(*parse(content))
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_stray_entries_change_no_loaded_row(folder, landing, raw, streamed):
+    land(folder, file_name(feed="1" * 21), csv_text(event("1")))
+    land(folder, "_spark_metadata", "")
+    land(folder / "done=2025", file_name(feed="2"), csv_text(event("2")))
+    land(folder / file_name(feed="3"), file_name(feed="4"), csv_text(event("4")))
+    for feed in ("1*", "1[x]", "1{", "1 %20", "1:"):
+        land(folder, file_name(feed=feed), csv_text(event("5")))
+    if streamed:
+        watch_landing_folder(landing, raw).awaitTermination()
+    else:
+        raw.load_files(landing)
+    assert rows_of(raw.rows(), "event_id") == bag("1")
+
+
+def test_a_file_that_cannot_be_read_is_not_committed(folder, landing, raw):
+    file = land(folder, file_name(), csv_text(event("1")))
+    delivery = Delivery.of(landing, landing.listing())
+    file.write_text("")
+    with pytest.raises(Exception, match="changed while"), raw.store.transaction() as change:
+        raw.append_delivery(change, delivery)
+    assert raw.loads == 0
+
+
+def test_a_stream_screens_each_file_once(folder, landing, raw, monkeypatch):
+    screened, screen = [], landing.screen
+    monkeypatch.setattr(landing, "screen", lambda new: screened.append(new.count()) or screen(new))
+    for feed in "123456":
+        land(folder, file_name(feed=feed), csv_text(event(feed)))
+    watch_landing_folder(landing, raw, files_per_batch=1).awaitTermination()
+    assert screened == [1] * 6 and rows_of(raw.rows(), "event_id") == bag(*"123456")
+
+
 def test_the_stream_reads_large_files_in_blocks(spark, folder, raw):
     small = land(folder, file_name(feed="1"), csv_text(event("1")))
     land(folder, file_name(feed="2"), csv_text(event("2"), event("3")))

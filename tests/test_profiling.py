@@ -2,7 +2,6 @@
 
 import csv
 import io
-import re
 from collections import Counter
 from datetime import datetime
 
@@ -11,11 +10,19 @@ import pytest
 from stormledger import TableStore
 from stormledger.operators import inference, profiling
 from stormledger.plans import exploring, loading, quality
-from stormledger.sources.layout import DEFAULT_LAYOUT
 from tests.support import bag, file_name, land, rows_of, run_sql, write_tables
 
 MAY, JUNE = datetime(2024, 5, 1), datetime(2024, 6, 1)
 
+USEFUL_TYPES = {
+    "year": "bigint",
+    "begin_date_time": "timestamp_ntz",
+    "end_date_time": "timestamp_ntz",
+    "deaths_direct": "bigint",
+    "begin_lat": "double",
+    "state": "string",
+}
+
 
 @pytest.fixture(scope="module")
 def readings(spark):
@@ -89,7 +96,8 @@ def test_inspection_publishes_its_other_tables_per_year(spark, sample_dir, tmp_p
     exploring.inspect_source(spark, sample_dir, target=str(tmp_path))
     store, years = TableStore(spark, str(tmp_path)), range(2022, 2026)
     assert rows_of(store.read("source_preview"), "source_year") == dict.fromkeys(years, 5)
-    assert rows_of(store.read("source_columns"), "data_type") == {"string": 51}
+    types = dict(store.read("source_columns").select("column_name", "data_type").collect())
+    assert len(types) == 51 and USEFUL_TYPES.items() <= types.items()
     assert rows_of(store.read("source_damage_tokens"), "source_year") == dict.fromkeys(years, 40)
     commonest = store.read("source_frequencies").where("column_name = 'event_type' AND rank_no = 1")
     assert rows_of(commonest, "raw_value") == {"Thunderstorm Wind": 4}
@@ -104,24 +112,43 @@ def test_files_are_read_by_their_own_headers_and_typed_by_their_values(spark, tm
     land(tmp_path, file_name(stamp=5), "no,header\nat,all\n")
     land(tmp_path, "notes.txt", "ID\nnone\n")
     table = loading.read_csv_inferred(spark, "", landing=str(tmp_path)).drop("source_file")
-    assert table.columns == ["id", "size", "seen", "note"]
-    assert [kind for _, kind in table.dtypes] == ["bigint", "double", "timestamp_ntz", "string"]
+    assert table.columns[6:] == ["bad_record", "unreadable"]
+    table = table.select("id", "size", "seen", "note", "no", "header", "bad_record")
+    assert [kind for _, kind in table.dtypes[:4]] == ["bigint", "double", "timestamp_ntz", "string"]
     assert rows_of(table) == bag(
-        (1, 2.0, datetime(2024, 5, 7, 18, 42), 'a,\n"b"'),
-        (None, 2.5, None, "7"),
-        (3, None, None, None),
+        (1, 2.0, datetime(2024, 5, 7, 18, 42), 'a,\n"b"', None, None, None),
+        (None, None, None, None, None, None, "9,short"),
+        (None, 2.5, None, "7", None, None, None),
+        (3, None, None, None, None, None, None),
+        (None, None, None, None, "at", "all", None),
     )
 
 
+def test_any_finished_csv_is_read_with_its_whole_header_and_loses_no_value(spark, tmp_path):
+    long_name = "x" * 20_000
+    header = f'\N{BYTE ORDER MARK}N,"a,b.c",{long_name},n,source_file\n'
+    land(tmp_path, "storms_2024.csv", header + "1,a,b,c,d\n" * 30 + "2O,a,b,c,d")
+    land(tmp_path, "storms_2025.csv.tmp", header + "3,a,b,c,d")
+    table = loading.read_csv_inferred(spark, "", landing=str(tmp_path))
+    assert table.columns[:5] == ["n", "a,b.c", long_name, "column_4", "column_5"]
+    found = Counter((row.n, str(row.unreadable)) for row in table.collect())
+    assert found == {(1, "{}"): 30, (None, "{'n': '2O'}"): 1}
+
+
+def test_an_empty_folder_gives_an_empty_table(spark, tmp_path):
+    assert loading.read_csv_inferred(spark, "", landing=str(tmp_path)).collect() == []
+
+
 def test_inferred_table_holds_what_a_plain_csv_reader_finds(spark, sample_dir):
     expected = Counter()
     for file in run_sql("FROM landing_files WHERE content <> ''", sample_dir).to_pylist():
-        if re.fullmatch(DEFAULT_LAYOUT.name_pattern, file["file_name"]):
+        if file["file_name"].lower().endswith(".csv"):
             header, *records = csv.reader(io.StringIO(file["content"], newline=""))
             for record in (dict(zip(header, r)) for r in records if len(r) == len(header)):
                 event_id = int(record["EVENT_ID"]) if record["EVENT_ID"] else None
                 expected[event_id, record["EVENT_NARRATIVE"] or None] += 1
-    table = loading.read_csv_inferred(spark, sample_dir)
+    table = loading.read_csv_inferred(spark, sample_dir).where("bad_record IS NULL")
+    assert USEFUL_TYPES.items() <= dict(table.dtypes).items()
     assert rows_of(table, "event_id", "event_narrative") == expected
     assert table.count() == expected.total()
 
@@ -129,4 +156,4 @@ def test_inferred_table_holds_what_a_plain_csv_reader_finds(spark, sample_dir):
 def test_a_tolerance_lets_rare_bad_values_go(spark):
     texts = spark.createDataFrame([(str(n),) for n in range(19)] + [("2O",)], "n string")
     assert inference.with_inferred_types(texts).dtypes == [("n", "string")]
-    assert rows_of(inference.with_inferred_types(texts, 0.05)) == bag(*range(19), None)
+    assert rows_of(inference.with_inferred_types(texts, 0.05), "n") == bag(*range(19), None)
