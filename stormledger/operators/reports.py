@@ -111,12 +111,14 @@ def slice_events(
     event_types: Sequence[str] | None = None,
     since: datetime | str | None = None,
     before: datetime | str | None = None,
+    derived: bool = False,
     **flags: bool | None,
 ) -> DataFrame:
     """Keep the facts that pass every slicer that is set; a null value fails its slicer.
 
     ``since`` (included) and ``before`` (excluded) bound the local begin time, and ``flags`` give
-    the wanted value of boolean columns, as in ``is_flood=True``.
+    the wanted value of boolean columns, as in ``is_flood=True``. On stored facts every slicer
+    reaches the scan. Say that they are ``derived`` from raw text to have times parsed only once.
     """
     for column, values in (("state", states), ("event_type", event_types), ("year", years)):
         if values is not None:
@@ -129,7 +131,9 @@ def slice_events(
         for comparison, time in ((">=", since), ("<", before))
         if time is not None
     ]
-    return where_parsed(gold, " AND ".join(period)) if period else gold
+    if not period:
+        return gold
+    return where_parsed(gold, " AND ".join(period)) if derived else gold.where(" AND ".join(period))
 
 
 def lookup_by_key(rows: DataFrame, value: str, key: str = "event_id") -> DataFrame:

@@ -1,13 +1,17 @@
-"""Jobs that write the cleaned table, the fact table and the tables around them."""
+"""Jobs that write the cleaned table, the fact table and the tables around them.
+
+Tables are stored under ``target``, and their views go into the catalog ``database``.
+"""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.damage import Rounding
 from stormledger.layers.register import EventRegister
-from stormledger.layers.warehouse import Warehouse
+from stormledger.layers.warehouse import GOLD_VIEW, SILVER_VIEW, Warehouse
 from stormledger.operators import details, dimensions
 from stormledger.operators.checks import REPORTING_YEARS, layer_assertions
 from stormledger.operators.cleaning import to_silver
@@ -19,23 +23,31 @@ from stormledger.plans.events import (
     in_time_order,
     landing_waves,
     newest_source_year,
+    open_warehouse,
     raw_events,
+    risk_weights,
     silver_events,
     staged_files,
 )
-from stormledger.schemas import GOLD_TYPES
+from stormledger.schemas import GOLD_TYPES, LINEAGE_COLUMNS, SILVER_TYPES
 from stormledger.sources.inputs import read_input
-from stormledger.sources.store import TableStore
+from stormledger.sources.store import TableStore, Transaction
 
 _FEW_TASKS = 100
 
 
 def build_silver(
-    spark: SparkSession, data_dir: str, target: str | None = None, rounding: Rounding = "exact"
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    rounding: Rounding = "exact",
+    database: str | None = None,
 ) -> DataFrame:
-    """Clean and type the raw rows of all years, and publish them as the table ``silver``."""
-    silver = to_silver(raw_events(spark, data_dir), rounding=rounding)
-    return TableStore(spark, target).publish("silver", silver)
+    """Clean and type the raw rows of all years, and publish them as ``silver_storm_events``."""
+    silver = to_silver(raw_events(spark, data_dir), LINEAGE_COLUMNS, rounding)
+    with TableStore(spark, target, database).transaction() as change:
+        change.show(SILVER_VIEW, "silver", SILVER_TYPES)
+        return change.replace("silver", silver).drop(*LINEAGE_COLUMNS)
 
 
 def build_gold(
@@ -44,10 +56,13 @@ def build_gold(
     target: str | None = None,
     injury_usd: int = DEFAULT_WEIGHTS.injury_usd,
     death_usd: int = DEFAULT_WEIGHTS.death_usd,
+    database: str | None = None,
 ) -> DataFrame:
-    """Publish the facts of the 50 states as the table ``gold``, stored by year."""
-    gold = to_gold(silver_events(spark, data_dir), weights=RiskWeights(injury_usd, death_usd))
-    return TableStore(spark, target).publish("gold", _by_year(gold), ["year"])
+    """Publish the facts of the 50 states as ``gold_storm_events``, stored by year."""
+    weights = RiskWeights(injury_usd, death_usd)
+    silver = silver_events(spark, data_dir, LINEAGE_COLUMNS)
+    with TableStore(spark, target, database).transaction() as change:
+        return _replace_gold(change, to_gold(silver, LINEAGE_COLUMNS, weights=weights), weights)
 
 
 def build_gold_all_places(
@@ -63,16 +78,21 @@ def build_gold_all_places(
     return TableStore(spark, target).publish("gold_all_places", _by_year(gold), ["year"])
 
 
-def build_star_schema(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def build_star_schema(
+    spark: SparkSession, data_dir: str, target: str | None = None, database: str | None = None
+) -> DataFrame:
     """Publish the fact table with its state and event-type dimensions, and return their join."""
-    store = TableStore(spark, target)
+    store = TableStore(spark, target, database)
     state_lookup = read_input(spark, data_dir, "state_lookup")
     type_lookup = read_input(spark, data_dir, "event_type_lookup")
+    gold = gold_events(spark, data_dir, LINEAGE_COLUMNS)
     with store.transaction() as change:
-        facts = change.replace("gold", _by_year(gold_events(spark, data_dir)), ["year"])
+        facts = _replace_gold(change, gold, risk_weights(spark, data_dir))
         states = change.replace("dim_state", dimensions.state_dimension(state_lookup))
         types = dimensions.event_type_dimension(facts, type_lookup)
         types = change.replace("dim_event_type", types)
+        for dimension in ("dim_state", "dim_event_type"):
+            change.show(dimension, dimension)
     return dimensions.enrich_event_type(dimensions.enrich_state(facts, states), types)
 
 
@@ -84,19 +104,20 @@ def run_full_build(
     injury_usd: int = DEFAULT_WEIGHTS.injury_usd,
     death_usd: int = DEFAULT_WEIGHTS.death_usd,
     years: Sequence[int] = REPORTING_YEARS,
+    database: str | None = None,
 ) -> DataFrame:
     """Take staged files through all layers and their checks, and rank the states by risk.
 
     The checks expect the given ``years``; their results are published as the table ``quality``.
     """
-    warehouse = Warehouse(spark, target, RiskWeights(injury_usd, death_usd))
+    warehouse = Warehouse(spark, target, RiskWeights(injury_usd, death_usd), database)
     warehouse.build(staged_files(spark, data_dir, landing), layer_assertions(years))
     return state_scorecard(warehouse.gold())
 
 
 def absorb_new_year(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Add the newest year to layers built from the earlier ones, without rewriting those."""
-    warehouse, raw = Warehouse(spark, target), read_input(spark, data_dir, "storm_events")
+    warehouse, raw = open_warehouse(spark, target), read_input(spark, data_dir, "storm_events")
     is_new = F.col("source_year") == F.lit(newest_source_year(raw))
     for arrival in (raw.where(~is_new), raw.where(is_new)):
         warehouse.raw.append_rows(arrival)
@@ -108,7 +129,7 @@ def refresh_revised_years(
     spark: SparkSession, data_dir: str, landing: Landing = None, target: str | None = None
 ) -> DataFrame:
     """Load new files and replace just the years they revise in the cleaned and fact tables."""
-    warehouse = Warehouse(spark, target)
+    warehouse = open_warehouse(spark, target)
     for folder in landing_waves(spark, data_dir, landing):
         warehouse.raw.load_files(folder)
         warehouse.refresh()
@@ -151,6 +172,13 @@ def location_detail(spark: SparkSession, data_dir: str, target: str | None = Non
     return TableStore(spark, target).publish("location_detail", rows)
 
 
+def _replace_gold(change: Transaction, gold: DataFrame, weights: RiskWeights) -> DataFrame:
+    """Store the facts with their weights, so that jobs which derive further facts use the same."""
+    change.marks.update(asdict(weights))
+    change.show(GOLD_VIEW, "gold", GOLD_TYPES)
+    return change.replace("gold", _by_year(gold), ["year"]).drop(*LINEAGE_COLUMNS)
+
+
 def _by_year(gold: DataFrame) -> DataFrame:
     """Prepare the facts for a write that is partitioned by year.
 

@@ -5,14 +5,16 @@ from the layer below, and a job then scans and parses only the columns that it u
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import asdict
 from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.layers.raw import RawLayer
+from stormledger.layers.warehouse import Warehouse
 from stormledger.operators.cleaning import to_silver
-from stormledger.operators.facts import to_gold
+from stormledger.operators.facts import DEFAULT_WEIGHTS, RiskWeights, to_gold
 from stormledger.schemas import GOLD_TYPES, SILVER_TYPES
 from stormledger.sources.inputs import read_input
 from stormledger.sources.landing import LandingFolder, restore_landing_folder
@@ -41,6 +43,28 @@ def gold_events(spark: SparkSession, data_dir: str, carry: Sequence[str] = ()) -
     return to_gold(silver_events(spark, data_dir, carry), carry) if stored is None else stored
 
 
+def facts_of_all_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts of every place, scored like those of the 50 states."""
+    weights = risk_weights(spark, data_dir)
+    return to_gold(silver_events(spark, data_dir), scope="all", weights=weights)
+
+
+def risk_weights(spark: SparkSession, data_dir: str) -> RiskWeights:
+    """The weights that the folder's fact table was built with, or else the usual ones."""
+    store = TableStore(spark, data_dir)
+    return RiskWeights(*(store.mark(*usual) for usual in asdict(DEFAULT_WEIGHTS).items()))
+
+
+def open_warehouse(spark: SparkSession, target: str | None) -> Warehouse:
+    """The layers under ``target``, to be kept up with the weights that they were built with."""
+    return Warehouse(spark, target, risk_weights(spark, target) if target else DEFAULT_WEIGHTS)
+
+
+def is_built(spark: SparkSession, data_dir: str, layer: str) -> bool:
+    """Whether the folder holds the layer as a stored table."""
+    return TableStore(spark, data_dir).has(layer)
+
+
 def newest_source_year(raw: DataFrame) -> int | None:
     """The year of the newest yearly file; None if there are no rows."""
     return raw.agg(F.max("source_year")).first()[0]
@@ -80,4 +104,6 @@ def _stored(spark: SparkSession, data_dir: str, name: str, columns: list[str]) -
     if not store.has(name):
         return None
     table = store.read(name)
-    return table.selectExpr(*columns) if set(columns) <= set(table.columns) else None
+    if missing := sorted(set(columns) - set(table.columns)):
+        raise LookupError(f"the table {name!r} in {data_dir} lacks {missing}; build it again")
+    return table.selectExpr(*columns)

@@ -5,12 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.functions.sql import one_of
-from stormledger.layers.warehouse import Warehouse
 from stormledger.operators import checks
 from stormledger.operators.checks import REPORTING_YEARS, layer_assertions
 from stormledger.operators.columns import labelled, union_all
-from stormledger.operators.facts import restrict_to_states, to_gold
-from stormledger.plans.events import Landing, gold_events, silver_events, staged_files
+from stormledger.operators.facts import restrict_to_states
+from stormledger.plans.events import (
+    Landing,
+    facts_of_all_places,
+    gold_events,
+    open_warehouse,
+    silver_events,
+    staged_files,
+)
 from stormledger.schemas import DAMAGE_COLUMNS, GOLD_MONEY_COLUMNS
 from stormledger.sources.inputs import read_input
 from stormledger.vocabulary import US_STATES
@@ -77,14 +83,14 @@ def check_numeric_fit(
 
 def layer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the headline figures of the fact table, for the 50 states and for all places."""
-    facts = to_gold(silver_events(spark, data_dir), scope="all")
+    facts = facts_of_all_places(spark, data_dir)
     layers = {"gold": one_of("state", US_STATES), "gold_all_places": "true"}
     return checks.summarize_layers(facts, layers)
 
 
 def excluded_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which places the fact table leaves out, why, and how much risk goes with them."""
-    return checks.excluded_places(to_gold(silver_events(spark, data_dir), scope="all"))
+    return checks.excluded_places(facts_of_all_places(spark, data_dir))
 
 
 def unscored_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +106,7 @@ def reconcile_counts(
     spark: SparkSession, data_dir: str, landing: Landing = None, target: str | None = None
 ) -> DataFrame:
     """Build all layers from the staged files and account for every record, year by year."""
-    warehouse = Warehouse(spark, target)
+    warehouse = open_warehouse(spark, target)
     warehouse.raw.load_files(staged_files(spark, data_dir, landing))
     warehouse.refresh()
     return warehouse.reconcile()

@@ -6,39 +6,46 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.operators import reports, risk, rollups, trends
 from stormledger.operators.checks import REPORTING_YEARS
-from stormledger.plans.events import gold_events, silver_events
+from stormledger.plans.events import gold_events, is_built, silver_events
 from stormledger.sources.inputs import read_input
 from stormledger.sources.store import TableStore
 
+# The year slicer of a report; None passes every fact. Stored years outside it are not opened.
+Years = Sequence[int] | None
 
-def events_by_state(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+
+def events_by_state(
+    spark: SparkSession, data_dir: str, top: int = 10, years: Years = None
+) -> DataFrame:
     """Find the states with the most storm events."""
-    return reports.events_by_state(gold_events(spark, data_dir), top)
+    return reports.events_by_state(_facts(spark, data_dir, years), top)
 
 
-def events_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def events_by_type(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
     """Rank the event types by how often they occur."""
-    return reports.events_by_type(gold_events(spark, data_dir))
+    return reports.events_by_type(_facts(spark, data_dir, years))
 
 
-def property_damage_by_state(spark: SparkSession, data_dir: str, tiers: int = 5) -> DataFrame:
+def property_damage_by_state(
+    spark: SparkSession, data_dir: str, tiers: int = 5, years: Years = None
+) -> DataFrame:
     """Rank the states by property damage and cut them into tiers for a map."""
-    return reports.property_damage_by_state(gold_events(spark, data_dir), tiers)
+    return reports.property_damage_by_state(_facts(spark, data_dir, years), tiers)
 
 
-def crop_damage_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def crop_damage_by_state(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
     """Rank the states by crop damage."""
-    return reports.crop_damage_by_state(gold_events(spark, data_dir))
+    return reports.crop_damage_by_state(_facts(spark, data_dir, years))
 
 
-def impact_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def impact_by_type(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
     """Rank the event types by financial impact, split into property and crops."""
-    return reports.impact_by_type(gold_events(spark, data_dir))
+    return reports.impact_by_type(_facts(spark, data_dir, years))
 
 
-def events_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def events_by_month(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
     """Count events per calendar month, to show the seasons."""
-    return trends.events_by_month(gold_events(spark, data_dir))
+    return trends.events_by_month(_facts(spark, data_dir, years))
 
 
 def month_year_matrix(
@@ -48,14 +55,14 @@ def month_year_matrix(
     return trends.month_year_matrix(gold_events(spark, data_dir), years)
 
 
-def yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_growth(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
     """Count events per year, with the change from the year before."""
-    return trends.yearly_growth(gold_events(spark, data_dir))
+    return trends.yearly_growth(_facts(spark, data_dir, years))
 
 
-def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_trend(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
     """Give events and summed risk per year and month, for trend lines."""
-    return trends.monthly_trend(gold_events(spark, data_dir))
+    return trends.monthly_trend(_facts(spark, data_dir, years))
 
 
 def compare_years(
@@ -71,50 +78,56 @@ def year_to_date_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_event_matrix(
-    spark: SparkSession, data_dir: str, types: Sequence[str] | None = None
+    spark: SparkSession, data_dir: str, types: Sequence[str] | None = None, years: Years = None
 ) -> DataFrame:
     """Count events per state and event type; given ``types``, with a column for each."""
-    return reports.state_event_matrix(gold_events(spark, data_dir), types)
+    return reports.state_event_matrix(_facts(spark, data_dir, years), types)
 
 
-def risk_by_state(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def risk_by_state(
+    spark: SparkSession, data_dir: str, top: int = 10, years: Years = None
+) -> DataFrame:
     """Find the states with the highest summed risk from damage, injuries and deaths."""
-    return risk.risk_by_state(gold_events(spark, data_dir), top)
+    return risk.risk_by_state(_facts(spark, data_dir, years), top)
 
 
-def risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_ranking(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
     """Rank all states by risk, with risk per event, share of the top state and a risk level."""
-    return risk.risk_ranking(gold_events(spark, data_dir))
+    return risk.risk_ranking(_facts(spark, data_dir, years))
 
 
-def drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
+def drill_down(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
     """Give subtotals along the path from state to event type to month."""
-    return rollups.drill_down(gold_events(spark, data_dir))
+    return rollups.drill_down(_facts(spark, data_dir, years))
 
 
-def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_rollup(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
     """Give subtotals by year, quarter and month."""
-    return rollups.calendar_rollup(gold_events(spark, data_dir))
+    return rollups.calendar_rollup(_facts(spark, data_dir, years))
 
 
-def region_category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_category_rollup(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
     """Roll events, impact and risk up by region and event category."""
     return rollups.region_category_rollup(
-        gold_events(spark, data_dir),
+        _facts(spark, data_dir, years),
         read_input(spark, data_dir, "state_lookup"),
         read_input(spark, data_dir, "event_type_lookup"),
     )
 
 
-def zone_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_breakdown(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
     """Break events, casualties, impact and risk down by county or zone and forecast office."""
-    return reports.zone_breakdown(gold_events(spark, data_dir))
+    return reports.zone_breakdown(_facts(spark, data_dir, years))
 
 
-def publish_dashboard(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def publish_dashboard(
+    spark: SparkSession, data_dir: str, target: str | None = None, database: str | None = None
+) -> DataFrame:
     """Publish the figures of the five visuals, for every year and for all, as ``dashboard``."""
     figures = reports.dashboard_figures(gold_events(spark, data_dir))
-    return TableStore(spark, target).publish("dashboard", figures)
+    with TableStore(spark, target, database).transaction() as change:
+        change.show("dashboard", "dashboard")
+        return change.replace("dashboard", figures)
 
 
 def slice_events(
@@ -134,10 +147,14 @@ def slice_events(
     The defaults show two seasons of severe storms on the southern plains.
     """
     flags = {"is_test_event": is_test_event, "is_tornado": is_tornado, "is_flood": is_flood}
-    gold = gold_events(spark, data_dir)
-    return reports.slice_events(gold, years, states, event_types, since, before, **flags)
+    gold, derived = gold_events(spark, data_dir), not is_built(spark, data_dir, "gold")
+    return reports.slice_events(gold, years, states, event_types, since, before, derived, **flags)
 
 
 def lookup_event(spark: SparkSession, data_dir: str, event_id: str = "1000001") -> DataFrame:
     """Fetch every cleaned record of one event, in any place."""
     return reports.lookup_by_key(silver_events(spark, data_dir), event_id)
+
+
+def _facts(spark: SparkSession, data_dir: str, years: Years) -> DataFrame:
+    return reports.slice_events(gold_events(spark, data_dir), years)

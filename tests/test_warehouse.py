@@ -3,7 +3,7 @@
 import pytest
 
 from stormledger import EventRegister, LandingFolder, RiskWeights, TableStore, Warehouse
-from stormledger.plans import building, exploring, quality, reporting
+from stormledger.plans import analysis, building, exploring, loading, quality, reporting
 from tests.support import (
     HEADER,
     arrival,
@@ -115,6 +115,48 @@ def test_facts_are_built_from_the_stored_cleaned_table(spark, tmp_path):
     assert rows_of(quality.quality_report(spark, target), "passed") == {True: 23}
 
 
+def test_every_job_follows_the_stored_layers_and_their_weights(spark, tmp_path):
+    odd = event(None, year="2023", damage_property="abcK", source_year=2025)
+    data_dir = write_tables(tmp_path, storm_events=[event(deaths_direct="1"), odd])
+    built = str(tmp_path / "built")
+    building.build_silver(spark, data_dir, built)
+    building.build_gold(spark, built, built, death_usd=7)
+    for job in (quality.check_not_null, quality.check_year_matches_date, quality.unscored_events):
+        assert set(rows_of(job(spark, built), "source_file")) == {"first.csv"}
+    assert rows_of(reporting.risk_by_state(spark, built), "risk_score") == bag(7)
+    shift = analysis.new_year_rank_shift(spark, built)
+    assert rows_of(shift, "events_before", "events_after", "risk_after") == bag((1, 2, 7))
+    assert all(7 in tuple(row) for row in quality.layer_summary(spark, built).collect())
+
+
+def test_other_sessions_read_every_layer_by_name_and_reruns_double_nothing(spark, tmp_path):
+    data_dir = write_tables(tmp_path, storm_events=[event("1"), event("2", source_year=2023)])
+    options = {"target": str(tmp_path / "built"), "database": "clients"}
+    jobs = {
+        "bronze_storm_events_2023": (loading.publish_bronze_views, 1),
+        "silver_storm_events": (building.build_silver, 2),
+        "gold_storm_events": (building.build_gold, 2),
+        "dashboard": (reporting.publish_dashboard, 10),
+    }
+    for view, (job, rows) in [*jobs.items()] * 2:
+        job(spark, data_dir, **options)
+        assert spark.newSession().table(f"clients.{view}").count() == rows
+
+    spark.sql("CREATE VIEW clients.bronze_storm_events_1999 AS SELECT 'by a client' AS note")
+    one_year = write_tables(tmp_path, storm_events=[event()])
+    loading.publish_bronze_views(spark, one_year, database="clients")
+    yearly = spark.sql("SHOW VIEWS IN clients LIKE 'bronze*'")
+    assert rows_of(yearly, "viewName") == bag(*(f"bronze_storm_events_{n}" for n in (1999, 2024)))
+
+
+def test_views_follow_later_loads(spark, warehouse, deliver):
+    deliver({file_name(2023): csv_text(event("1"))})
+    warehouse.publish_to_catalog("following")
+    deliver({file_name(2024): csv_text(event("2"))})
+    assert rows_of(spark.table("following.bronze_storm_events_2024"), "event_id") == bag("2")
+    assert rows_of(spark.table("following.gold_storm_events"), "event_id") == bag("1", "2")
+
+
 def test_reconciliation_notices_a_layer_that_lags(spark, tmp_path, warehouse, deliver):
     deliver({file_name(2023): csv_text(event("1"))})
     land(tmp_path / "landing", file_name(2024), csv_text(event("2")))
