@@ -18,14 +18,23 @@ TEMPLATE_MIN_ROWS = 5
 def repeated_narratives(
     rows: DataFrame, columns: Sequence[str] = NARRATIVE_COLUMNS, min_rows: int = TEMPLATE_MIN_ROWS
 ) -> DataFrame:
-    """The texts that at least ``min_rows`` rows hold, with their number of rows and episodes."""
-    return (
-        cells(rows, columns, keep=["episode_id"])
-        .where(f"NOT {is_blank('value')}")
-        .groupBy("column_name", F.col("value").alias("narrative"))
+    """The texts that at least ``min_rows`` rows hold, with their number of rows and episodes.
+
+    Rows are counted by fingerprint, and texts are fetched only for the few that qualify.
+    """
+    texts = cells(rows, columns, keep=["episode_id"]).where(f"NOT {is_blank('value')}")
+    marked, text = derive(texts, {"_text": fingerprint("value")}), ["column_name", "_text"]
+    repeated = Lookup.of(
+        marked.groupBy(*text)
         .agg(F.count("*").alias("row_count"), F.count_distinct("episode_id").alias("episode_count"))
         .where(F.col("row_count") >= min_rows)
     )
+    return (
+        repeated.join_to(marked, text, "inner")
+        .groupBy(*repeated.rows.columns)
+        .agg(F.first("value").alias("narrative"))
+        .select("column_name", "narrative", "row_count", "episode_count")
+    )
 
 
 def flag_template_narratives(

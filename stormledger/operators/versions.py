@@ -12,6 +12,8 @@ from stormledger.schemas import SOURCE_COLUMNS
 
 # Of two arrivals for one event, the one that is greater in these columns is the newer.
 ARRIVAL_VERSION = ("issued_at", "arrival_id")
+# With this many words of 64 bits, 50 million repeated keys draw a tenth of the other rows along.
+BLOOM_FILTER_WORDS = 2**22
 
 
 def latest_per_key(
@@ -35,8 +37,9 @@ def dedup_events(
     """One row per key, from the newest file, with the number of ``copies`` it stands for.
 
     Rows without a key are not duplicates of each other, and all stay. Repeats are usually rare, so
-    the key column is searched for them first: if they are few enough to broadcast, only their rows
-    are shuffled. Keys that merely share a hash are told apart in that shuffle.
+    the key column is searched for them first, and only their rows are shuffled. They are known by
+    their hashes or, if those are too many to broadcast, by a Bloom filter of fixed size. Keys that
+    are merely mistaken for them are told apart in that shuffle.
     """
     hashed = derive(raw, {"_key": f"IF({quoted(key)} IS NULL, NULL, xxhash64({quoted(key)}))"})
     repeated = Lookup.of(
@@ -46,11 +49,24 @@ def dedup_events(
         contested = repeated.join_to(hashed, ["_key"], "left_semi")
         settled = repeated.join_to(hashed, ["_key"], "left_anti")
     else:
-        contested, settled = raw.dropna(subset=[key]), raw.where(F.col(key).isNull())
+        contested, settled = _split_by_bloom_filter(hashed, repeated.rows)
     winners = latest_per_key(contested.drop("_key"), key, order, F.count("*").alias("copies"))
     return winners.unionByName(settled.drop("_key").selectExpr("*", "1L AS copies"))
 
 
+def _split_by_bloom_filter(rows: DataFrame, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``_key`` may be among the hashes, and those whose is not."""
+    word = f"pmod(shiftright(_key, 18), {BLOOM_FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_key, {at}) & 63))" for at in (0, 6, 12))
+    words = hashes.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    probing = derive(rows, {"_own_word": word, "_own_bits": bits})
+    is_set = F.expr("_own_word = _word AND (_bits & _own_bits) = _own_bits")
+    return tuple(
+        probing.join(F.broadcast(words), is_set, how).drop("_own_word", "_own_bits")
+        for how in ("left_semi", "left_anti")
+    )
+
+
 def revision_diff(raw: DataFrame, revisions: DataFrame) -> DataFrame:
     """The events that each file adds, removes or changes, against the stamp before it.
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from stormledger.operators import joins
 from stormledger.plans import analysis, building, exploring, preparing, quality, reporting
 from stormledger.plans.events import gold_events, silver_events
 from stormledger.session import settings
@@ -39,6 +40,24 @@ def test_a_year_slicer_skips_stored_partitions(spark, sample_dir, tmp_path, expl
     building.build_gold(spark, sample_dir, str(tmp_path))
     plan = explain(reporting.slice_events(spark, str(tmp_path)))
     assert re.search(r"PartitionFilters: \[year#\d+ IN \(2024,2025\)\]", plan)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(begin_datetime", plan)
+    report = reporting.risk_by_state(spark, str(tmp_path), years=[2025])
+    assert re.search(r"PartitionFilters: .*year#\d+ = 2025", explain(report))
+
+
+def test_narratives_are_never_a_shuffle_key(spark, sample_dir, explain):
+    plan = explain(exploring.repeated_narratives(spark, sample_dir))
+    keys = re.findall("hashpartitioning.*", plan)
+    assert keys and not re.search("value#|narrative#", "".join(keys))
+
+
+def test_uncontested_events_skip_the_shuffle_when_repeats_are_many(
+    spark, sample_dir, explain, monkeypatch
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    plan = explain(preparing.dedup_events(spark, sample_dir), "simple")
+    assert re.findall("BroadcastHashJoin.*(Left[A-Za-z]+)", plan) == ["LeftSemi", "LeftAnti"]
+    assert len(re.findall(r"hashpartitioning\(event_id", plan)) == 1
 
 
 @pytest.mark.parametrize(

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from stormledger.operators import components, joins
+from stormledger.operators import components, joins, versions
 from stormledger.plans import analysis, building, exploring, loading, preparing
 from stormledger.session import settings
 from tests.support import assert_same_table, rows_of, run_sql
@@ -20,6 +20,7 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 5)
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 3)
     monkeypatch.setattr(components, "EDGES_PER_TASK", 16)
+    monkeypatch.setattr(versions, "BLOOM_FILTER_WORDS", 4)
     monkeypatch.setattr(building, "_FEW_TASKS", 0)
     limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -39,6 +40,7 @@ def as_if_huge(spark, monkeypatch):
         building.upsert_event_arrivals,
         loading.file_revision_diff,
         exploring.profile_drift,
+        exploring.repeated_narratives,
         analysis.tornado_tracks,
         analysis.event_hotspots,
     ],
