@@ -30,6 +30,15 @@ def to_local_time(text: str, pivot: int = CENTURY_PIVOT) -> str:
     return f"IF({matches(text, _TIME)}, try_cast({iso} AS timestamp_ntz), NULL)"
 
 
+def time_from_parts(yearmonth: str, day: str, time: str) -> str:
+    """The local time of unpadded parts such as ``202305``, ``7`` and ``842``; null if it is none."""
+    patterns = {yearmonth: "(?!0000)[0-9]{6}", day: "[0-9]{1,2}", time: "[0-9]{1,4}"}
+    are_digits = " AND ".join(matches(part, pattern) for part, pattern in patterns.items())
+    numbers = f"int({yearmonth}) DIV 100, int({yearmonth}) % 100, int({day})"
+    clock = f"int({time}) DIV 100, int({time}) % 100, 0"
+    return f"IF({are_digits}, try_make_timestamp_ntz({numbers}, {clock}), NULL)"
+
+
 def month_name(month: str) -> str:
     """The full English name of a month number from 1 to 12."""
     return f"get(array({', '.join(map(literal, MONTH_NAMES))}), {month} - 1)"

@@ -1,6 +1,6 @@
 """The results of the analysis jobs, under their default settings, as DuckDB SQL."""
 
-from stormledger.plans.events_sql import GOLD, SILVER, cleaned, facts, total
+from stormledger.plans.events_sql import GOLD, SILVER, cleaned, facts, real, stated, total
 
 _POINTS = """
     points AS (FROM silver WHERE begin_lat BETWEEN -90 AND 90 AND begin_lon BETWEEN -180 AND 180)"""
@@ -123,3 +123,22 @@ EVENT_HOTSPOTS = f"""
            count(*) OVER (PARTITION BY anchor) AS hotspot_cells,
            (sum(events) OVER (PARTITION BY anchor))::BIGINT AS hotspot_events
     FROM hot JOIN members USING (cell)"""
+
+LOSS_BY_INTENSITY = f"""
+    WITH rated AS (
+        SELECT *, {stated("damage_property")} AS loss,
+               CASE WHEN event_type IN ('Tornado', 'Hail') THEN lower(event_type)
+                    WHEN magnitude_type IN ('EG', 'MG', 'MS', 'ES') THEN 'wind'
+               END AS intensity_scale,
+               CASE WHEN event_type = 'Tornado'
+                    THEN list_position(['EF0', 'EF1', 'EF2', 'EF3', 'EF4', 'EF5'], tor_f_scale) - 1
+                    ELSE nullif(greatest({real("magnitude")}, 0), 0) END AS intensity
+        FROM ({facts("storm_events", "damage_property, magnitude, magnitude_type, tor_f_scale")}))
+    SELECT intensity_scale, intensity, count(*) AS event_count,
+           (sum(count(*)) OVER (PARTITION BY intensity_scale ORDER BY intensity DESC))::BIGINT
+               AS events_at_least,
+           sum(injuries_total)::BIGINT AS injuries, sum(deaths_total)::BIGINT AS deaths,
+           count(loss) AS reported_count,
+           count(*) FILTER (loss > 0) / nullif(reported_count, 0) AS damaging_share,
+           avg(loss) AS mean_property_usd
+    FROM rated WHERE intensity_scale IS NOT NULL AND intensity IS NOT NULL GROUP BY 1, 2"""

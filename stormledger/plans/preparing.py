@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormledger.operators import cleaning, narratives, versions
+from stormledger.operators import cleaning, narratives, repairs, versions
 from stormledger.plans.events import raw_events, silver_events
 from stormledger.schemas import SOURCE_COLUMNS, TIME_COLUMNS
+from stormledger.sources.inputs import read_input
 
 
 def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +41,11 @@ def flag_template_narratives(
     """Mark the events whose narrative is boilerplate, keeping every row."""
     events = raw_events(spark, data_dir).select("event_id", "event_narrative")
     return narratives.flag_template_narratives(events, min_rows=min_rows)
+
+
+def repair_event_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardize state and type labels, and recover unreadable times and years."""
+    labels = ("state", "event_type")
+    spellings = {label: read_input(spark, data_dir, f"{label}_lookup") for label in labels}
+    repaired = repairs.repair_events(raw_events(spark, data_dir), spellings)
+    return repaired.select("event_id", *labels, "year", *TIME_COLUMNS, "repaired_values")

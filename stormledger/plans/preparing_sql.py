@@ -1,5 +1,7 @@
 """The results of the optional cleaning steps as DuckDB SQL."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from stormledger.plans.events_sql import (
     NEWEST_ROWS,
     SILVER,
@@ -46,3 +48,26 @@ TEMPLATE_NARRATIVE_FLAGS = f"""
                AS narrative_count,
            narrative_count >= 5 AS is_template_narrative
     FROM storm_events"""
+
+_FOLDED = f"translate(trim({{}}.@, ' '), '{ascii_uppercase}', '{ascii_lowercase}')"
+_RESPELLED = f"""
+    coalesce((SELECT if(count(*) = 1, min(l.@), NULL) FROM @_lookup l
+              WHERE {_FOLDED.format("l")} = {_FOLDED.format("e")}), e.@) AS new_@"""
+_REBUILT = r"""
+    coalesce(@_date_time, CASE
+        WHEN regexp_full_match(@_yearmonth || '/' || @_day || '/' || @_time,
+                               '\d{6}/\d\d?/\d{1,4}') AND @_yearmonth >= '0001'
+        THEN try_strptime(@_yearmonth || lpad(@_day, 2, '0') || lpad(@_time, 4, '0'), '%Y%m%d%H%M')
+    END) AS new_@"""
+_SIDES = ("begin", "end")
+REPAIRED_EVENTS = f"""
+    WITH repaired AS (
+        SELECT *, {each(_RESPELLED, ["state", "event_type"])}, {each(_REBUILT, _SIDES)},
+               coalesce(year, year(new_begin))::INTEGER AS new_year
+        FROM ({cleaned("storm_events", each("@_yearmonth, @_day, @_time", _SIDES))}) e)
+    SELECT event_id, {each("new_@ AS @", ["state", "event_type", "year"])},
+           {each("new_@ AS @_date_time", _SIDES)},
+           {each("(new_@ IS DISTINCT FROM r.@)::INTEGER", ["state", "event_type", "year"], " + ")}
+           + {each("(new_@ IS DISTINCT FROM r.@_date_time)::INTEGER", _SIDES, " + ")}
+               AS repaired_values
+    FROM repaired r"""

@@ -19,6 +19,7 @@ MARINE_ZONES = (
 )
 
 TORNADO = "Tornado"
+HAIL = "Hail"
 
 # Event types that count as floods.
 FLOOD_TYPES = ("Flood", "Flash Flood", "Coastal Flood", "Lakeshore Flood", "Storm Surge/Tide")
