@@ -1,5 +1,6 @@
 """Storm-event analytics on Spark: from yearly CSV files to a checked fact table and its reports."""
 
+from stormledger.layers.history import EventHistory
 from stormledger.layers.raw import RawLayer
 from stormledger.layers.register import EventRegister
 from stormledger.layers.warehouse import Warehouse
@@ -10,6 +11,7 @@ from stormledger.sources.layout import FileLayout
 from stormledger.sources.store import TableStore
 
 __all__ = [
+    "EventHistory",
     "EventRegister",
     "FileLayout",
     "LandingFolder",

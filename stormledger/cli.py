@@ -20,6 +20,7 @@ from stormledger.plans import (
     learning,
     loading,
     preparing,
+    publishing,
     quality,
     reporting,
     streams,
@@ -28,7 +29,18 @@ from stormledger.session import start_session
 from stormledger.sources.landing import LandingFolder
 from stormledger.sources.layout import DEFAULT_LAYOUT, FileLayout
 
-_AREAS = (loading, building, preparing, reporting, analysis, exploring, quality, streams, learning)
+_AREAS = (
+    loading,
+    building,
+    publishing,
+    preparing,
+    reporting,
+    analysis,
+    exploring,
+    quality,
+    streams,
+    learning,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -115,7 +115,7 @@ class RawLayer:
         if not self.loads:
             return files
         settled = F.expr(
-            "file.file_name = seen.file_name AND (seen.status = 'loaded'"
+            "file.file_name = seen.file_name AND (seen.status = 'loaded' AND seen.feed IS NOT NULL"
             " OR file.file_size_bytes = seen.file_size_bytes"
             " AND file.file_modified_at = seen.file_modified_at)"
         )
@@ -145,15 +145,19 @@ class RawLayer:
         neither revise other files nor get revised.
         """
         if self.loads:
-            known = self.manifest().where("status = 'loaded'")
+            known = self.manifest().where("status = 'loaded' AND feed IS NULL")
             known = Lookup.of_stored(known.select("file_name", "source_year").toDF(*_FILE))
             rows = known.join_to(rows, _FILE, "left_anti")
             if rows.isEmpty():
                 return
-        records = derive(rows, {"area": "'raw'", "feed_group": "'none'"})
         with self.store.transaction() as change:
-            counts = _record_counts(_append_records(change, records), "source_year")
-            _append_manifest(change, derive(counts, {"status": "'loaded'", "feed": "string(NULL)"}))
+            _append_parsed(change, rows)
+
+    def replace_rows(self, change: Transaction, rows: DataFrame) -> DataFrame:
+        """Start the layer afresh from records like those of ``append_rows``, and return them."""
+        change.forget("records")
+        change.forget("manifest")
+        return _append_parsed(change, rows)
 
     def rows(self) -> DataFrame:
         """Every loaded record of every revision, with its load metadata."""
@@ -161,11 +165,11 @@ class RawLayer:
 
     def current_rows(self, condition: str = "true") -> DataFrame:
         """The records that meet a SQL condition, except those of files that have been revised."""
-        return self._superseded_files().join_to(self.rows().where(condition), _FILE, "left_anti")
+        return self._join_revised_files(self.rows().where(condition), "left_anti")
 
     def superseded_rows(self) -> DataFrame:
         """The records of the files that have been revised."""
-        return self._superseded_files().join_to(self.rows(), _FILE, "left_semi")
+        return self._join_revised_files(self.rows(), "left_semi")
 
     def years(self) -> list[int]:
         """The source years that have records."""
@@ -211,8 +215,16 @@ class RawLayer:
         self.store.drop_views(rf"{re.escape(prefix)}_-?\d+", keep=views)
         return views
 
-    def _superseded_files(self) -> Lookup:
-        return Lookup.of(self.revisions().where("NOT is_current").select(*_FILE))
+    def _join_revised_files(self, rows: DataFrame, how: str) -> DataFrame:
+        revised = self.revisions().where("NOT is_current").select(*_FILE, "feed_group")
+        return Lookup.of(revised).join_to(rows, revised.columns, how)
+
+
+def _append_parsed(change: Transaction, rows: DataFrame) -> DataFrame:
+    stored = _append_records(change, derive(rows, {"area": "'raw'", "feed_group": "'none'"}))
+    counts = _record_counts(stored, "source_year")
+    _append_manifest(change, derive(counts, {"status": "'loaded'", "feed": "string(NULL)"}))
+    return stored
 
 
 def _append_records(change: Transaction, records: DataFrame) -> DataFrame:
@@ -229,9 +241,11 @@ def _append_manifest(change: Transaction, files: DataFrame) -> None:
 
 
 def _declare_year_views(change: Transaction) -> list[str]:
-    names = []
+    names, prefix = [], change.marks["year_views"]
+    for view in [view for view in change.views if view.rpartition("_")[0] == prefix]:
+        del change.views[view]
     for year in _years(change.read("manifest")):
-        view = f"{change.marks['year_views']}_{year}"
+        view = f"{prefix}_{year}"
         change.show(view, "records", SOURCE_COLUMNS, f"area = 'raw' AND source_year = {year:d}")
         names.append(view.rpartition(".")[2])
     return names

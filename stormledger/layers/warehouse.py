@@ -1,29 +1,44 @@
-"""The raw, cleaned and fact layers under one folder, kept in step as files arrive."""
+"""The raw, cleaned and fact layers under one folder, kept in step as files and reports arrive."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.sql import one_of
+from stormledger.layers.arrivals import ArrivalLog
 from stormledger.layers.raw import PARTITION_COLUMNS, RawLayer
-from stormledger.operators.checks import Assertions, layer_assertions, quality_report
+from stormledger.operators.checks import (
+    REPORTING_YEARS,
+    Assertions,
+    layer_assertions,
+    quality_report,
+)
 from stormledger.operators.cleaning import to_silver
-from stormledger.operators.columns import union_all
+from stormledger.operators.columns import derive, union_all
 from stormledger.operators.facts import DEFAULT_WEIGHTS, RiskWeights, to_gold
+from stormledger.operators.joins import Lookup
+from stormledger.operators.reports import dashboard_figures
+from stormledger.parallel import side_by_side
 from stormledger.schemas import GOLD_TYPES, LINEAGE_COLUMNS, SILVER_TYPES
 from stormledger.sources.landing import LandingFolder
-from stormledger.sources.store import TableStore
+from stormledger.sources.store import TableStore, Transaction
 from stormledger.vocabulary import US_STATES
 
 SILVER_VIEW, GOLD_VIEW = "silver_storm_events", "gold_storm_events"
 
 _LINEAGE = (*LINEAGE_COLUMNS, "feed_group")
+# Single reports have a partition of their own in each year.
+_NO_FEED = {"feed_group": "'arrivals'"}
+_FEW_TASKS = 100
 
 
 class Warehouse:
-    """Raw keeps every revision of every file; silver and gold hold only the current ones.
+    """Raw keeps every version of every file and report; silver and gold hold the current ones.
+
+    A file replaces the earlier revisions of its feed and year. The newest single report of an event
+    replaces all other rows with its id, even those that are loaded later.
 
     Every step commits on its own and skips what is already done, so after a stop at any point the
     same call finishes the work.
@@ -38,8 +53,13 @@ class Warehouse:
     ):
         self.store = TableStore(spark, path, database)
         self.raw = RawLayer(self.store)
+        self.arrivals = ArrivalLog(self.store)
         self.weights = weights
 
+    def current_rows(self) -> DataFrame:
+        """The raw rows that no revised file and no newer report has replaced."""
+        return self._current_rows("true", self._corrections())
+
     def silver(self) -> DataFrame:
         """The cleaned table, with the lineage columns of each row."""
         return self.store.read("silver").drop("feed_group")
@@ -57,27 +77,57 @@ class Warehouse:
         self.publish_to_catalog()
         return self.check(assertions)
 
+    def update(
+        self,
+        landing: LandingFolder | None = None,
+        arrivals: DataFrame | None = None,
+        years: Sequence[int] = REPORTING_YEARS,
+    ) -> None:
+        """Take in what is new, and bring both tables, ``dashboard`` and ``quality`` up to date.
+
+        Failed assertions remove no rows. Without new input, no table changes.
+        """
+        if landing is not None:
+            self.raw.load_files(landing)
+        if arrivals is not None:
+            self.arrivals.take_in(arrivals)
+        self.refresh()
+        with self.store.transaction() as change:
+            basis = [change.marks.get("refreshes"), *years]
+            if change.marks.get("reported_on") == basis:
+                return
+            change.marks["reported_on"] = basis
+            tables = {"silver": self.silver(), "gold": self.gold()}
+            side_by_side(
+                self.store.spark,
+                lambda: change.replace("dashboard", dashboard_figures(tables["gold"])),
+                lambda: change.replace("quality", quality_report(tables, layer_assertions(years))),
+            )
+
     def refresh(self) -> list[Row]:
-        """Rebuild the partitions that have a new current file, and return them.
+        """Rebuild the partitions that a new current file or report affects, and return them.
 
         Both tables switch over in one commit. If they were built with other risk weights, or one
         has been published in full since, every partition is rebuilt.
         """
-        loads, weights = self.raw.loads, asdict(self.weights)
+        weights = asdict(self.weights)
+        inputs = {"refreshed_through": self.raw.loads, "corrected_through": self.arrivals.batches}
         with self.store.transaction() as change:
+            done = {mark: change.marks.get(mark, 0) for mark in inputs}
             can_update = all(map(change.has_partitions, ("silver", "gold")))
             if not (can_update and weights.items() <= change.marks.items()):
                 change.forget("silver")
                 change.forget("gold")
-                change.marks.update(weights, refreshed_through=0)
-            if change.marks["refreshed_through"] == loads:
+                done = dict.fromkeys(inputs, 0)
+            if done == inputs:
                 return []
-            stale = self._stale_partitions(change.marks["refreshed_through"])
-            cleaned = to_silver(self.raw.current_rows(_within(stale)), _LINEAGE)
+            newest = self._corrections()
+            stale = self._stale_partitions(change, newest, **done)
+            cleaned = to_silver(self._current_rows(_within(stale), newest), _LINEAGE)
             silver = change.replace_partitions("silver", cleaned, PARTITION_COLUMNS, stale)
             facts = to_gold(silver, _LINEAGE, weights=self.weights)
             change.replace_partitions("gold", facts, PARTITION_COLUMNS, stale)
-            change.marks["refreshed_through"] = loads
+            change.marks.update(weights | inputs, refreshes=change.marks.get("refreshes", 0) + 1)
         return stale
 
     def check(self, assertions: Mapping[str, Assertions] | None = None) -> DataFrame:
@@ -87,25 +137,32 @@ class Warehouse:
         return self.store.publish("quality", report)
 
     def publish_to_catalog(self, database: str | None = None) -> None:
-        """Keep views of the yearly raw rows and of both tables, for reporting clients."""
+        """Keep views of the yearly raw rows, both tables and any dashboard, for SQL clients."""
         store = TableStore(self.store.spark, self.store.folder.uri, database or self.store.database)
         RawLayer(store).publish_views()
         with store.transaction() as change:
             change.show(SILVER_VIEW, "silver", SILVER_TYPES)
             change.show(GOLD_VIEW, "gold", GOLD_TYPES)
+            change.show("dashboard", "dashboard")
 
     def reconcile(self) -> DataFrame:
-        """Account for every staged record, per source year.
+        """Account for every staged record and every report of an event, per source year.
 
         Each figure is counted in the layer that stores it, never inferred from another, so
         ``balanced`` is false where a layer has lost or doubled rows or lags behind.
         """
-        silver = self.silver()
+        silver, raw, superseded = self.silver(), [self.raw.rows()], [self.raw.superseded_rows()]
+        if newest := self._corrections():
+            raw.append(self.arrivals.rows())
+            superseded += [
+                newest.join_to(self.raw.current_rows(), ["event_id"], "left_semi"),
+                newest.join_to(self.arrivals.rows(), ["arrival_id"], "left_anti"),
+            ]
         counted = {
             "accepted_files": self.raw.manifest().where("status = 'loaded'"),
             "rejected_records": self.raw.quarantine().where("reason = 'field_count'"),
-            "raw_rows": self.raw.rows(),
-            "superseded_rows": self.raw.superseded_rows(),
+            "raw_rows": union_all(rows.select("source_year") for rows in raw),
+            "superseded_rows": union_all(rows.select("source_year") for rows in superseded),
             "silver_rows": silver,
             "excluded_rows": silver.where(f"{one_of('state', US_STATES)} IS NOT TRUE"),
             "gold_rows": self.gold(),
@@ -122,9 +179,53 @@ class Warehouse:
             .selectExpr("*", balanced)
         )
 
-    def _stale_partitions(self, refreshed_through: int) -> list[Row]:
-        new_files = self.raw.revisions().where(f"is_current AND load_no > {refreshed_through}")
-        return sorted(new_files.select(*PARTITION_COLUMNS).distinct().collect())
+    def _corrections(self) -> Lookup | None:
+        return self.arrivals.newest() if self.arrivals.batches else None
+
+    def _current_rows(self, condition: str, newest: Lookup | None) -> DataFrame:
+        filed = self.raw.current_rows(condition)
+        if not newest:
+            return filed
+        reports = derive(self.arrivals.rows(), _NO_FEED | {"loaded_at": "arrived_at"})
+        reports = newest.join_to(reports.where(condition), ["arrival_id"], "left_semi")
+        uncorrected = newest.join_to(filed, ["event_id"], "left_anti")
+        return uncorrected.unionByName(reports, allowMissingColumns=True).select(filed.columns)
+
+    def _stale_partitions(
+        self,
+        change: Transaction,
+        newest: Lookup | None,
+        refreshed_through: int,
+        corrected_through: int,
+    ) -> list[Row]:
+        """Where new files and reports belong, and where the rows lie that the reports replace."""
+        affected = [self.raw.revisions().where(f"is_current AND load_no > {refreshed_through}")]
+        if newest:
+            new = Lookup.of_stored(newest.rows.where(f"batch_no > {corrected_through}"))
+            affected.append(derive(new.rows, _NO_FEED))
+            if change.has_partitions("silver") and not new.is_empty:
+                affected.append(new.join_to(change.read("silver"), ["event_id"], "left_semi"))
+        partitions = union_all(rows.select(*PARTITION_COLUMNS) for rows in affected)
+        return sorted(partitions.distinct().collect())
+
+
+def replace_gold(
+    change: Transaction, gold: DataFrame, weights: RiskWeights, view: str = GOLD_VIEW
+) -> DataFrame:
+    """Store the facts with their weights, so that jobs which derive further facts use the same."""
+    change.marks.update(asdict(weights))
+    change.show(view, "gold", GOLD_TYPES)
+    return change.replace("gold", by_year(gold), ["year"]).drop(*LINEAGE_COLUMNS)
+
+
+def by_year(gold: DataFrame) -> DataFrame:
+    """Prepare the facts for a write that is partitioned by year.
+
+    Every task leaves a tiny file for each late or mistyped year it meets. Where the tasks are many,
+    that is worth a shuffle into evenly sized parts, in which Spark splits the large years.
+    """
+    tasks = gold.select().rdd.getNumPartitions()
+    return gold.hint("rebalance", "year") if tasks > _FEW_TASKS else gold
 
 
 def _within(partitions: list[Row]) -> str:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stormledger.functions.sql import literal, matches, one_of, quoted
@@ -46,6 +46,14 @@ class Assertions:
     relationships: Mapping[str, str] = field(default_factory=dict)
 
 
+class FailedAssertions(Exception):
+    """Tables were not released, because of the given rows of their quality report."""
+
+    def __init__(self, failed: Sequence[Row]):
+        names = (f"{row.model}.{row.column_name} {row.check_name}" for row in failed)
+        super().__init__(f"failed assertions: {', '.join(sorted(names))}")
+
+
 def layer_assertions(years: Sequence[int] = REPORTING_YEARS) -> dict[str, Assertions]:
     """The 23 assertions on the cleaned and the fact table."""
     always_set = ("event_id", "state", "year", "event_type", "is_test_event")

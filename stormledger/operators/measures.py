@@ -49,9 +49,12 @@ def highest_first(measure: str, label: str, within: Sequence[str] = ()) -> Windo
     return Window.partitionBy(*within).orderBy(*order)
 
 
-def ranked(groups: DataFrame, measure: str, label: str, top: int | None = None) -> DataFrame:
+def ranked(
+    groups: DataFrame, measure: str, label: str, top: int | None = None, within: Sequence[str] = ()
+) -> DataFrame:
     """Number aggregated rows from 1 as ``rank_no``, keeping the first ``top`` if that is given."""
-    numbered = groups.withColumn("rank_no", F.row_number().over(highest_first(measure, label)))
+    order = highest_first(measure, label, within)
+    numbered = groups.withColumn("rank_no", F.row_number().over(order))
     return numbered if top is None else numbered.where(F.col("rank_no") <= top)
 
 

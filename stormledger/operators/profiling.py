@@ -48,6 +48,19 @@ def profile_schema(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.sql(f"VALUES {values} AS columns(ordinal, column_name, data_type)")
 
 
+def data_dictionary(rows: DataFrame) -> DataFrame:
+    """Each column's type, rows and nulls, and for a decimal column its sum; all in one scan."""
+    figures = []
+    for name, kind in rows.dtypes:
+        amount = f"sum({quoted(name)})" if kind.startswith("decimal") else "NULL"
+        figures.append(
+            f"{literal(name)}, {literal(kind)}, count(*), count(*) - count({quoted(name)}),"
+            f" CAST({amount} AS decimal(38,2))"
+        )
+    names = "column_name, data_type, row_count, null_count, amount_sum"
+    return rows.selectExpr(f"stack({len(figures)}, {', '.join(figures)}) AS ({names})")
+
+
 def preview(rows: DataFrame, order: Sequence[str], n: int = 5, by: Sequence[str] = ()) -> DataFrame:
     """The first ``n`` rows in the given order, per ``by`` group; the same ones on every run.
 

@@ -9,6 +9,7 @@ from stormledger.functions.sql import quoted
 from stormledger.operators.columns import derive
 from stormledger.operators.joins import Lookup
 from stormledger.schemas import SOURCE_COLUMNS
+from stormledger.workspace import materialize
 
 # Of two arrivals for one event, the one that is greater in these columns is the newer.
 ARRIVAL_VERSION = ("issued_at", "arrival_id")
@@ -36,22 +37,39 @@ def dedup_events(
 ) -> DataFrame:
     """One row per key, from the newest file, with the number of ``copies`` it stands for.
 
-    Rows without a key are not duplicates of each other, and all stay. Repeats are usually rare, so
-    the key column is searched for them first, and only their rows are shuffled. They are known by
-    their hashes or, if those are too many to broadcast, by a Bloom filter of fixed size. Keys that
-    are merely mistaken for them are told apart in that shuffle.
+    Rows without a key are not duplicates of each other, and all stay.
+    """
+    contested, settled = _split_contested(raw, key)
+    winners = latest_per_key(contested, key, order, F.count("*").alias("copies"))
+    return winners.unionByName(settled.selectExpr("*", "1L AS copies"))
+
+
+def split_duplicates(
+    raw: DataFrame, key: str = "event_id", order: Sequence[str] = ("loaded_at",)
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``dedup_events`` keeps, and all others, exact repeats included."""
+    contested, settled = _split_contested(raw, key)
+    contested = materialize(contested)
+    winners = latest_per_key(contested, key, order)
+    return winners.unionByName(settled), contested.exceptAll(winners)
+
+
+def _split_contested(raw: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be repeated, and the others.
+
+    Repeats are usually rare, so the key column is searched for them first, and only their rows need
+    a shuffle. They are known by their hashes or, if those are too many to broadcast, by a Bloom
+    filter of fixed size. Keys that are merely mistaken for them are told apart in that shuffle.
     """
     hashed = derive(raw, {"_key": f"IF({quoted(key)} IS NULL, NULL, xxhash64({quoted(key)}))"})
     repeated = Lookup.of(
         hashed.groupBy("_key").agg(F.count("_key").alias("n")).where("n > 1").select("_key")
     )
     if repeated.is_small:
-        contested = repeated.join_to(hashed, ["_key"], "left_semi")
-        settled = repeated.join_to(hashed, ["_key"], "left_anti")
+        sides = (repeated.join_to(hashed, ["_key"], how) for how in ("left_semi", "left_anti"))
     else:
-        contested, settled = _split_by_bloom_filter(hashed, repeated.rows)
-    winners = latest_per_key(contested.drop("_key"), key, order, F.count("*").alias("copies"))
-    return winners.unionByName(settled.drop("_key").selectExpr("*", "1L AS copies"))
+        sides = _split_by_bloom_filter(hashed, repeated.rows)
+    return tuple(side.drop("_key") for side in sides)
 
 
 def _split_by_bloom_filter(rows: DataFrame, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -4,14 +4,13 @@ Tables are stored under ``target``, and their views go into the catalog ``databa
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.damage import Rounding
 from stormledger.layers.register import EventRegister
-from stormledger.layers.warehouse import GOLD_VIEW, SILVER_VIEW, Warehouse
+from stormledger.layers.warehouse import SILVER_VIEW, Warehouse, by_year, replace_gold
 from stormledger.operators import details, dimensions
 from stormledger.operators.checks import REPORTING_YEARS, layer_assertions
 from stormledger.operators.cleaning import to_silver
@@ -19,6 +18,7 @@ from stormledger.operators.facts import DEFAULT_WEIGHTS, RiskWeights, to_gold
 from stormledger.operators.risk import state_scorecard
 from stormledger.plans.events import (
     Landing,
+    file_events,
     gold_events,
     in_time_order,
     landing_waves,
@@ -31,9 +31,7 @@ from stormledger.plans.events import (
 )
 from stormledger.schemas import GOLD_TYPES, LINEAGE_COLUMNS, SILVER_TYPES
 from stormledger.sources.inputs import read_input
-from stormledger.sources.store import TableStore, Transaction
-
-_FEW_TASKS = 100
+from stormledger.sources.store import TableStore
 
 
 def build_silver(
@@ -62,7 +60,7 @@ def build_gold(
     weights = RiskWeights(injury_usd, death_usd)
     silver = silver_events(spark, data_dir, LINEAGE_COLUMNS)
     with TableStore(spark, target, database).transaction() as change:
-        return _replace_gold(change, to_gold(silver, LINEAGE_COLUMNS, weights=weights), weights)
+        return replace_gold(change, to_gold(silver, LINEAGE_COLUMNS, weights=weights), weights)
 
 
 def build_gold_all_places(
@@ -75,7 +73,7 @@ def build_gold_all_places(
     """Publish the facts of every place as ``gold_all_places``, marking the marine zones."""
     weights = RiskWeights(injury_usd, death_usd)
     gold = to_gold(silver_events(spark, data_dir), scope="all", weights=weights)
-    return TableStore(spark, target).publish("gold_all_places", _by_year(gold), ["year"])
+    return TableStore(spark, target).publish("gold_all_places", by_year(gold), ["year"])
 
 
 def build_star_schema(
@@ -87,7 +85,7 @@ def build_star_schema(
     type_lookup = read_input(spark, data_dir, "event_type_lookup")
     gold = gold_events(spark, data_dir, LINEAGE_COLUMNS)
     with store.transaction() as change:
-        facts = _replace_gold(change, gold, risk_weights(spark, data_dir))
+        facts = replace_gold(change, gold, risk_weights(spark, data_dir))
         states = change.replace("dim_state", dimensions.state_dimension(state_lookup))
         types = dimensions.event_type_dimension(facts, type_lookup)
         types = change.replace("dim_event_type", types)
@@ -141,7 +139,7 @@ def upsert_event_arrivals(
 ) -> DataFrame:
     """Merge new, late and corrected reports into a cleaned table with one row per event."""
     register = EventRegister(TableStore(spark, target))
-    register.start(raw_events(spark, data_dir))
+    register.start(file_events(spark, data_dir))
     arrivals = read_input(spark, data_dir, "storm_arrivals")
     for batch in in_time_order(arrivals, "arrived_at", batches):
         register.merge(batch)
@@ -170,20 +168,3 @@ def location_detail(spark: SparkSession, data_dir: str, target: str | None = Non
     """Publish the place names, distances and directions of all events as a typed table."""
     rows = details.location_detail(raw_events(spark, data_dir))
     return TableStore(spark, target).publish("location_detail", rows)
-
-
-def _replace_gold(change: Transaction, gold: DataFrame, weights: RiskWeights) -> DataFrame:
-    """Store the facts with their weights, so that jobs which derive further facts use the same."""
-    change.marks.update(asdict(weights))
-    change.show(GOLD_VIEW, "gold", GOLD_TYPES)
-    return change.replace("gold", _by_year(gold), ["year"]).drop(*LINEAGE_COLUMNS)
-
-
-def _by_year(gold: DataFrame) -> DataFrame:
-    """Prepare the facts for a write that is partitioned by year.
-
-    Every task leaves a tiny file for each late or mistyped year it meets. Where the tasks are many,
-    that is worth a shuffle into evenly sized parts, in which Spark splits the large years.
-    """
-    tasks = gold.select().rdd.getNumPartitions()
-    return gold.hint("rebalance", "year") if tasks > _FEW_TASKS else gold

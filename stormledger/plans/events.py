@@ -26,7 +26,15 @@ Landing = str | LandingFolder | None
 
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw records of all years."""
+    """The current raw records of all years."""
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.raw.loads:
+        return warehouse.current_rows()
+    return read_input(spark, data_dir, "storm_events")
+
+
+def file_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw records as the yearly files have them, before any single report corrects them."""
     raw = RawLayer(TableStore(spark, data_dir))
     return raw.current_rows() if raw.loads else read_input(spark, data_dir, "storm_events")
 
@@ -55,9 +63,12 @@ def risk_weights(spark: SparkSession, data_dir: str) -> RiskWeights:
     return RiskWeights(*(store.mark(*usual) for usual in asdict(DEFAULT_WEIGHTS).items()))
 
 
-def open_warehouse(spark: SparkSession, target: str | None) -> Warehouse:
+def open_warehouse(
+    spark: SparkSession, target: str | None, database: str | None = None
+) -> Warehouse:
     """The layers under ``target``, to be kept up with the weights that they were built with."""
-    return Warehouse(spark, target, risk_weights(spark, target) if target else DEFAULT_WEIGHTS)
+    weights = risk_weights(spark, target) if target else DEFAULT_WEIGHTS
+    return Warehouse(spark, target, weights, database)
 
 
 def is_built(spark: SparkSession, data_dir: str, layer: str) -> bool:

@@ -39,16 +39,11 @@ class KeyedTable:
         null for a new key. Only the key, version and recalled columns of the table are scanned.
         """
         newest = latest_per_key(incoming, self.key, self.version)
-        previous = F.struct("_merge", *self.version, *recall)
         if not self.store.has(self.name):
+            previous = F.struct("_merge", *self.version, *recall)
             unmerged = newest.withColumn("_merge", F.lit(0))
             return unmerged.withColumn("previous", F.when(F.lit(False), previous)).drop("_merge")
-        touched = Lookup.of(incoming.select(self.key).distinct())
-        stored = (
-            touched.join_to(self.store.read(self.name), [self.key], "left_semi")
-            .groupBy(self.key)
-            .agg(F.max(previous).alias("previous"))
-        )
+        stored = self.previous(Lookup.of(incoming.select(self.key).distinct()), recall)
         stored_version = F.struct(*(f"previous.{column}" for column in self.version))
         return (
             newest.join(stored, self.key, "left")
@@ -56,6 +51,14 @@ class KeyedTable:
             .selectExpr(*incoming.columns, "previous")
         )
 
+    def previous(self, keys: Lookup, recall: Sequence[str] = ()) -> DataFrame:
+        """Each of the keys that is stored, with the struct ``previous`` that displaces it."""
+        return (
+            keys.join_to(self.store.read(self.name), [self.key], "left_semi")
+            .groupBy(self.key)
+            .agg(F.max(F.struct("_merge", *self.version, *recall)).alias("previous"))
+        )
+
     def apply(self, change: Transaction, winners: DataFrame) -> None:
         """Store winning rows. A transaction may do so once per table."""
         mark = f"{self.name}_merges"

@@ -15,6 +15,8 @@ from stormledger.plans import (
     loading_sql,
     preparing,
     preparing_sql,
+    publishing,
+    publishing_sql,
     quality,
     quality_sql,
     reporting,
@@ -44,6 +46,12 @@ SQL_OF_JOB = {
     building.flood_detail: building_sql.FLOOD_DETAIL,
     building.wind_detail: building_sql.WIND_DETAIL,
     building.location_detail: building_sql.LOCATION_DETAIL,
+    publishing.run_incremental_refresh: publishing_sql.DASHBOARD_OF_CURRENT_ROWS,
+    publishing.publish_warehouse_catalog: publishing_sql.DATA_DICTIONARY,
+    publishing.release_checked_facts: publishing_sql.RELEASE_OUTCOMES,
+    publishing.publish_sliced_reports: publishing_sql.SLICED_REPORTS,
+    publishing.build_event_history: publishing_sql.EVENT_HISTORY,
+    preparing.repair_event_fields: preparing_sql.REPAIRED_EVENTS,
     preparing.dedup_events: preparing_sql.DEDUPLICATED_EVENTS,
     preparing.drop_test_events: preparing_sql.EVENTS_WITHOUT_TESTS,
     preparing.damage_flags: preparing_sql.DAMAGE_FLAGS,
@@ -75,6 +83,7 @@ SQL_OF_JOB = {
     analysis.new_year_rank_shift: analysis_sql.NEW_YEAR_RANK_SHIFT,
     analysis.costliest_events: analysis_sql.COSTLIEST_EVENTS,
     analysis.state_type_affinity: analysis_sql.STATE_TYPE_AFFINITY,
+    analysis.loss_by_intensity: analysis_sql.LOSS_BY_INTENSITY,
     analysis.episode_summary: analysis_sql.EPISODE_SUMMARY,
     analysis.tornado_tracks: analysis_sql.TORNADO_TRACKS,
     analysis.mappable_points: analysis_sql.MAPPABLE_POINTS,

@@ -21,7 +21,7 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 3)
     monkeypatch.setattr(components, "EDGES_PER_TASK", 16)
     monkeypatch.setattr(versions, "BLOOM_FILTER_WORDS", 4)
-    monkeypatch.setattr(building, "_FEW_TASKS", 0)
+    monkeypatch.setattr("stormledger.layers.warehouse._FEW_TASKS", 0)
     limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
