@@ -7,7 +7,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Literal, get_args, get_origin
 
 from pyspark.errors import AnalysisException
@@ -43,19 +43,19 @@ _AREAS = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job, by name."""
+def jobs(areas: Sequence[ModuleType] = _AREAS) -> dict[str, Callable[..., DataFrame]]:
+    """Every job, by name: the public functions of the given modules."""
     return {
         name: job
-        for module in _AREAS
+        for module in areas
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, areas: Sequence[ModuleType] = _AREAS) -> int:
     """Run one job. The exit status is 1 if ``--fail-if`` finds a row, and 2 for a wrong call."""
-    parser = _parser()
+    parser = _parser(areas)
     options = parser.parse_args(arguments)
     if not (options.data_dir or getattr(options, "landing", None)):
         parser.error("--data-dir is required")
@@ -65,13 +65,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or start_session()
     spark.sparkContext.setLogLevel(options.spark_log_level)
     try:
-        return _run(spark, options)
+        return _run(spark, jobs(areas)[options.job], options)
     except (AnalysisException, FileNotFoundError) as mistake:
         parser.exit(2, f"{parser.prog}: error: {str(mistake).strip().splitlines()[0]}\n")
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> int:
-    job = jobs()[options.job]
+def _run(spark: SparkSession, job: Callable[..., DataFrame], options: argparse.Namespace) -> int:
     settings = {parameter.name: getattr(options, parameter.name) for parameter in _settings(job)}
     if settings.get("landing"):
         layout = FileLayout(options.file_prefix, options.file_header.lower().split(","))
@@ -91,10 +90,10 @@ def _settings(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(areas: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("stormledger", description="Storm-event analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(areas).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("--data-dir", help="folder of input tables, or of built layers")
