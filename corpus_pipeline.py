@@ -8,18 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.llm.frames import stored
-from stormledger.llm.jobs import (
-    BYTE_PAIR_FILE,
-    END_OF_DOCUMENT,
-    judge_quality,
-    read_table,
-    tokenizer_file,
-)
+from stormledger.llm.inputs import BYTE_PAIR_FILE, END_OF_DOCUMENT, read_table, tokenizer_file
 from stormledger.llm.language import identify_languages, learn_dictionaries
 from stormledger.llm.minhash import Similarity
 from stormledger.llm.near_duplicates import drop_near_duplicates
 from stormledger.llm.packing import pack_documents
 from stormledger.llm.pii import mask_personal_data
+from stormledger.llm.quality import judge_quality
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,11 +4,16 @@ Each applies one operator to a whole table and reports on every row, with digest
 outputs, so that runs can be compared.
 """
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormledger.llm.inputs import (
+    BYTE_PAIR_FILE,
+    END_OF_DOCUMENT,
+    PIECE_FILE,
+    read_table,
+    tokenizer_file,
+)
 from stormledger.llm.language import identify_languages, learn_dictionaries
 from stormledger.llm.minhash import Similarity
 from stormledger.llm.near_duplicates import near_duplicate_groups
@@ -16,29 +21,9 @@ from stormledger.llm.packing import pack_documents
 from stormledger.llm.pieces import encode_pieces
 from stormledger.llm.pii import find_personal_data
 from stormledger.llm.pii_rules import RULES
-from stormledger.llm.quality import fit_classifier, score_quality
+from stormledger.llm.quality import judge_quality
 from stormledger.llm.search import quantize, top_inner_products
 from stormledger.llm.sharding import assign_shards
-from stormledger.sources.inputs import input_path
-
-BYTE_PAIR_FILE = "byte_bpe_50k.json"
-PIECE_FILE = "piece_bpe_32k.model"
-END_OF_DOCUMENT = 1
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(input_path(data_dir, name))
-
-
-def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The path of a vocabulary in the given folder, or else in ``TOKENIZER_DIR``."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
-
-
-def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score documents that have no URL: the source is their host, and the language their path."""
-    classifier = fit_classifier(documents, labels)
-    return score_quality(documents, classifier, [F.col("source"), F.col("lang")])
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,6 +134,12 @@ def score_quality(
     )
 
 
+def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Fit and score documents without a URL: their ``source`` is the host, ``lang`` the path."""
+    classifier = fit_classifier(documents, labels)
+    return score_quality(documents, classifier, [F.col("source"), F.col("lang")])
+
+
 def url_levels(url: Column) -> list[Column]:
     """The host of a URL, without ``www.``, and the first folder of its path; null if malformed."""
     host = F.regexp_replace(F.lower(F.try_parse_url(url, F.lit("HOST"))), r"^www\.", "")

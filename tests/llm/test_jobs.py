@@ -11,6 +11,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from stormledger import cli
 from stormledger.llm import jobs, jobs_sql
 from stormledger.sources.inputs import input_path
 from tests.llm.test_pii import plain_rule_spans
@@ -85,3 +86,9 @@ def test_document_shards_hold_nearly_equal_bytes(spark, sample_dir, texts):
         sizes[row.shard] += row.size
     largest = max(row.size for row in rows)
     assert [sizes[n] for n in range(16)] == pytest.approx([sizes.total() / 16] * 16, abs=largest)
+
+
+def test_a_job_runs_from_the_command_line(spark, sample_dir, texts, tmp_path):
+    output = str(tmp_path / "digests")
+    assert cli.main(["piece_digests", "--data-dir", sample_dir, "--output", output], [jobs]) == 0
+    assert spark.read.parquet(output).count() == len(texts)

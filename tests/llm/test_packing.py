@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from stormledger.llm.byte_pairs import word_encoder
 from stormledger.llm.cutting_stock import plan_runs, solve_patterns
-from stormledger.llm.jobs import BYTE_PAIR_FILE, tokenizer_file
+from stormledger.llm.inputs import BYTE_PAIR_FILE, tokenizer_file
 from stormledger.llm.packing import assemble_sequences, pack_documents
 from tests.llm.support import ODD_DOCUMENTS, prose, table, with_clashing_columns
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from stormledger.llm.jobs import PIECE_FILE, tokenizer_file
+from stormledger.llm.inputs import PIECE_FILE, tokenizer_file
 from stormledger.llm.pieces import PieceEncoder, decode_pieces, encode_pieces
 from tests.llm.support import ODD_DOCUMENTS, table, with_clashing_columns
 

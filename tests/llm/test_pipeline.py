@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from stormledger.llm.jobs import BYTE_PAIR_FILE, tokenizer_file
+from stormledger.llm.inputs import BYTE_PAIR_FILE, tokenizer_file
 from stormledger.sources.inputs import input_path
 from tests.llm.support import (
     CLASHING_NAMES,

@@ -4,8 +4,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stormledger.llm.jobs import judge_quality, read_table
-from stormledger.llm.quality import QualityClassifier, fit_classifier, score_quality, url_levels
+from stormledger.llm.inputs import read_table
+from stormledger.llm.quality import (
+    QualityClassifier,
+    fit_classifier,
+    judge_quality,
+    score_quality,
+    url_levels,
+)
 from tests.llm.support import (
     CLASHING_NAMES,
     ODD_DOCUMENTS,
