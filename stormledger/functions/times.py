@@ -31,7 +31,7 @@ def to_local_time(text: str, pivot: int = CENTURY_PIVOT) -> str:
 
 
 def time_from_parts(yearmonth: str, day: str, time: str) -> str:
-    """The local time of unpadded parts such as ``202305``, ``7`` and ``842``; null if it is none."""
+    """The local time of unpadded parts such as ``202305``, ``7`` and ``842``; else null."""
     patterns = {yearmonth: "(?!0000)[0-9]{6}", day: "[0-9]{1,2}", time: "[0-9]{1,4}"}
     are_digits = " AND ".join(matches(part, pattern) for part, pattern in patterns.items())
     numbers = f"int({yearmonth}) DIV 100, int({yearmonth}) % 100, int({day})"

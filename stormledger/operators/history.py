@@ -70,7 +70,8 @@ def _numbered(versions: DataFrame) -> DataFrame:
     minute = "struct(date(valid_from), hour(valid_from), minute(valid_from))"
     versions, span = derive(versions, {"minute": minute}), ["event_id", "minute"]
     so_far = F.sum("count").over(Window.partitionBy("event_id").orderBy("minute"))
-    minutes = versions.groupBy(span).count().select(*span, (so_far - F.col("count")).alias("earlier"))
+    earlier = (so_far - F.col("count")).alias("earlier")
+    minutes = versions.groupBy(span).count().select(*span, earlier)
     place = F.row_number().over(Window.partitionBy(span).orderBy("valid_from"))
     return (
         versions.join(minutes, span)

@@ -38,7 +38,7 @@ def repair_events(raw: DataFrame, spellings: Mapping[str, DataFrame]) -> DataFra
 
 
 def standardize_labels(rows: DataFrame, column: str, proper: DataFrame) -> DataFrame:
-    """Respell the labels that match exactly one proper value but for ASCII case and outer spaces."""
+    """Respell labels that match exactly one proper value but for ASCII case and outer spaces."""
     folded = {"_folded": f"translate(trim({column}), '{ascii_lowercase}', '{ascii_uppercase}')"}
     unambiguous = Lookup.of(
         derive(proper.select(column).distinct(), folded)

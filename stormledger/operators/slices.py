@@ -52,7 +52,7 @@ REPORTS = {
 
 
 def years_in(name: str) -> set[int]:
-    """The years of a slice that is named like ``2022-2024``, ``2022+2025`` or ``2020-2022+2025``."""
+    """The years of a slice named like ``2022-2024``, ``2022+2025`` or ``2020-2022+2025``."""
     spans = ([int(year) for year in span.split("-", 1)] for span in name.split("+"))
     return {year for span in spans for year in range(span[0], span[-1] + 1)}
 
@@ -82,7 +82,7 @@ def report_overview(reports: Mapping[str, DataFrame]) -> DataFrame:
     optional = {"state": "string", "event_type": "string", "month": "int", "rank_no": "int"}
 
     def laid_out(name: str, rows: DataFrame) -> DataFrame:
-        absent = {c: F.lit(None).cast(kind) for c, kind in optional.items() if c not in rows.columns}
+        absent = {c: F.lit(None).cast(optional[c]) for c in optional if c not in rows.columns}
         amount = F.col(REPORTS[name].measures[-1]).cast(MONEY_TOTAL).alias("amount")
         return rows.withColumns(absent).select(
             *_SLICE, F.lit(name).alias("report"), "state", "event_type", "month", amount, "rank_no"

@@ -160,7 +160,8 @@ def test_a_sliced_report_equals_the_report_on_those_years(spark, sample_dir):
 def test_a_late_version_brings_back_the_one_that_had_changed_nothing(spark):
     july = [datetime(2026, 7, day) for day in (1, 2, 3)]
     unchanged = reports(spark, arrival(1, "1", issued_day=3), arrival(4, None))
-    late = reports(spark, arrival(2, "1", 2, state="UTAH"), arrival(3, "1", 2, state="OHIO", wfo=""))
+    tied = arrival(2, "1", 2, state="UTAH"), arrival(3, "1", 2, state="OHIO", wfo="")
+    late = reports(spark, *tied)
     for batches in permutations([unchanged, late]):
         history = EventHistory(TableStore(spark))
         history.start(frame(spark, [event("1"), event("2"), event(None)]))
