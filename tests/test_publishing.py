@@ -241,3 +241,17 @@ def test_unreported_damage_does_not_lower_the_loss_of_an_intensity(spark, tmp_pa
         ("tornado", 0.0, 1, 1, 0, 1, 1, 1.0, 1e6),
         ("wind", 50.0, 1, 1, 0, 0, 0, None, None),
     )
+
+
+@pytest.mark.parametrize(
+    "job, row_count",
+    [
+        (publishing.run_incremental_refresh, 0),
+        (publishing.publish_warehouse_catalog, 25 + 22 + 4),
+        (publishing.release_checked_facts, 0),
+        (publishing.publish_sliced_reports, 0),
+        (publishing.build_event_history, 0),
+    ],
+)
+def test_empty_inputs_are_published_as_empty_tables(spark, tmp_path, job, row_count):
+    assert len(job(spark, write_tables(tmp_path)).collect()) == row_count

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stormledger.operators import components, joins, versions
-from stormledger.plans import analysis, building, exploring, loading, preparing
+from stormledger.plans import analysis, building, exploring, loading, preparing, publishing
 from stormledger.session import settings
 from tests.support import assert_same_table, rows_of, run_sql
 from tests.test_jobs_match_sql import SQL_OF_JOB
@@ -36,8 +36,12 @@ def as_if_huge(spark, monkeypatch):
     [
         preparing.flag_template_narratives,
         preparing.dedup_events,
+        preparing.repair_event_fields,
         building.build_star_schema,
         building.upsert_event_arrivals,
+        publishing.run_incremental_refresh,
+        publishing.release_checked_facts,
+        publishing.build_event_history,
         loading.file_revision_diff,
         exploring.profile_drift,
         exploring.repeated_narratives,
