@@ -7,8 +7,9 @@
 3. Each node follows the most typical member of one of its lists. A leader's followers are a team,
    cut into blocks of bounded size. A team of several blocks is first compared with its leader; the
    linked ones are settled and never compared with each other.
-4. A node visits every other team that shares enough of its prefix. In each block, collisions are
-   counted, candidates confirmed on their full sets, and only links between groups reported.
+4. A node visits every other team that shares enough of its prefix. A block takes its visitors in
+   shifts of bounded size. There collisions are counted, candidates confirmed on their full sets,
+   and only links between groups reported.
 5. The links are closed into connected components.
 
 No list is capped and no pairs are written out. A crowd of copies of one text costs linear work.
@@ -37,6 +38,7 @@ from stormledger.workspace import materialize
 # A block holds about this many shingles. Each document counts extra, which bounds their number.
 BLOCK_WEIGHT = 2**22
 DOCUMENT_WEIGHT = 2**11
+VISITORS_PER_SHIFT = 2**13
 
 _LINKS_PER_BATCH = 10_000
 
@@ -142,7 +144,7 @@ def _links(documents: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFram
     trials = leaders.distinct().unionByName(
         crowded.selectExpr("node", "team", "block", "false AS is_resident")
     )
-    to_leaders = materialize(_match(trials, followers, texts, rule))
+    to_leaders = materialize(_match(trials.withColumn("shift", F.lit(0)), followers, texts, rule))
     settled = to_leaders.selectExpr("a AS node", "true AS is_settled")
     members = _in_teams(followers.join(settled, "node", "left").fillna({"is_settled": False}))
     return to_leaders.unionByName(_match(_stays(members, rule), followers, texts, rule))
@@ -219,10 +221,18 @@ def _stays(members: DataFrame, rule: Similarity) -> DataFrame:
     at_home = members.withColumn(
         "visited", F.expr("explode(sequence(IF(team.is_settled, block, 0), block))")
     ).selectExpr("node", "team", "visited AS block", "visited = block AS is_resident")
-    stays = materialize(abroad.unionByName(at_home))
-    has_work = "count_if(NOT is_resident) > 0 OR (count(*) > 1 AND NOT team.is_settled)"
-    busy = stays.groupBy("team", "block").agg(F.expr(f"{has_work} AS has_work")).where("has_work")
-    return stays.join(busy, ["team", "block"], "left_semi")
+    return _in_shifts(materialize(abroad.unionByName(at_home)))
+
+
+def _in_shifts(stays: DataFrame) -> DataFrame:
+    """Deal each block's visitors over shifts that all have its residents; idle blocks get none."""
+    for_visitors = f"ceil(count_if(NOT is_resident) / {VISITORS_PER_SHIFT})"
+    for_residents = "int(count(*) > 1 AND NOT team.is_settled)"
+    needed = F.expr(f"greatest({for_visitors}, {for_residents}) AS shifts")
+    busy = Lookup.of(stays.groupBy("team", "block").agg(needed).where("shifts > 0"))
+    shifts = "IF(is_resident, sequence(0, shifts - 1), array(pmod(xxhash64(node, block), shifts)))"
+    working = busy.join_to(stays, ["team", "block"], "inner")
+    return working.withColumn("shift", F.explode(F.expr(shifts))).drop("shifts")
 
 
 def _match(stays: DataFrame, followers: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
@@ -234,16 +244,17 @@ def _match(stays: DataFrame, followers: DataFrame, texts: DataFrame, rule: Simil
                 stays_here = batch[rows].drop_columns("text").to_pylist()
                 for stay, shingles in zip(stays_here, rule.shingle_sets(batch["text"][rows])):
                     member = Member(stay["node"], stay["prefix"], shingles)
-                    yield (stay["team"], stay["block"]), stay["is_resident"], member
+                    yield (stay["team"], stay["block"], stay["shift"]), stay["is_resident"], member
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
-        for (team, _), present in groupby(arrivals(batches), itemgetter(0)):
+        for (team, _, shift), present in groupby(arrivals(batches), itemgetter(0)):
             block = None
             for is_resident, stays_here in groupby(present, itemgetter(1)):
                 members = map(itemgetter(2), stays_here)
                 if is_resident:
                     block = Block(list(members), team["is_settled"], rule)
-                    yield from block.inner_links()
+                    if shift == 0:
+                        yield from block.inner_links()
                 elif block:
                     for visitor in members:
                         yield from block.links_of(visitor)
@@ -259,7 +270,7 @@ def _match(stays: DataFrame, followers: DataFrame, texts: DataFrame, rule: Simil
         .dropDuplicates(["key"])
         .join(stays, "key")
         .drop("key")
-        .repartition("team", "block")
-        .sortWithinPartitions("team", "block", F.desc("is_resident"))
+        .repartition("team", "block", "shift")
+        .sortWithinPartitions("team", "block", "shift", F.desc("is_resident"))
         .mapInArrow(find_links, "a long, b long")
     )

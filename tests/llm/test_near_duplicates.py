@@ -68,6 +68,7 @@ def test_groups_equal_those_of_all_pairs(spark, rule):
 
 def test_crowds_in_many_blocks_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", 12 * near_duplicates.DOCUMENT_WEIGHT)
+    monkeypatch.setattr(near_duplicates, "VISITORS_PER_SHIFT", 20)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     found = near_duplicate_groups(table(spark, corpus()), Similarity(3, 0.85))
     assert Counter(map(tuple, found.collect())) == by_all_pairs(corpus(), Similarity(3, 0.85))
