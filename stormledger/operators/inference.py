@@ -86,9 +86,15 @@ def with_inferred_types(
 
 
 def _classified(rows: DataFrame, columns: Sequence[str], by: Sequence[str], rest: str) -> DataFrame:
+    """Count the cells by kind, with as few pattern matches as possible.
+
+    Numbers and times begin with a space, sign, point or digit, all of which sort before the colon.
+    """
     kind = f"""
-        CASE WHEN {is_blank("cell")} THEN NULL
-             WHEN NOT {is_number("cell")} THEN {rest}
-             WHEN {is_integer("cell")} THEN 'integer'
-             ELSE 'decimal' END AS kind"""
+        CASE WHEN cell = '0' THEN 'integer'
+             WHEN {is_blank("cell")} THEN NULL
+             WHEN cell >= ':' THEN 'text'
+             WHEN NOT contains(cell, '.') AND {is_integer("cell")} THEN 'integer'
+             WHEN {is_number("cell")} THEN 'decimal'
+             ELSE {rest} END AS kind"""
     return aggregate_cells(rows, columns, [*by, kind], "count(*) AS count")

@@ -103,6 +103,19 @@ def test_inspection_publishes_its_other_tables_per_year(spark, sample_dir, tmp_p
     assert rows_of(commonest, "raw_value") == {"Thunderstorm Wind": 4}
 
 
+def test_each_form_of_a_value_gives_its_narrowest_type(spark):
+    forms = {
+        "bigint": ["0", "9", " -7 ", "+007", "9223372036854775807"],
+        "double": [".5", "5.", "1e3", " -2.50 ", "9223372036854775808"],
+        "timestamp_ntz": ["07-may-24 18:42:00"],
+        "string": ["NaN", ":1", "9a", "2.50K", "-", ".", "\t1", "30-FEB-24 00:00:00", "NULL", ""],
+    }
+    kinds, texts = zip(*((kind, text) for kind, texts in forms.items() for text in texts))
+    row = spark.createDataFrame([texts])
+    found = dict(inference.inferred_types(row, row.columns).collect())
+    assert found == dict(zip(row.columns, kinds))
+
+
 def test_files_are_read_by_their_own_headers_and_typed_by_their_values(spark, tmp_path):
     first = 'ID,SIZE,SEEN,NOTE\r\n1,2,07-MAY-24 18:42:00,"a,\n""b"""\r\n9,short\r\n'
     land(tmp_path, file_name(stamp=1), first)
