@@ -74,8 +74,7 @@ class Delivery:
 def deliveries(
     landing: LandingFolder, files: DataFrame, files_per_load: int = FILES_PER_LOAD
 ) -> Iterator[Delivery]:
-    """Screen listed files in portions of bounded size; there is always at least one portion."""
-    files = materialize(files)
+    """Screen a stored listing in portions of bounded size; there is always at least one portion."""
     portions = math.ceil(files.count() / files_per_load)
     if portions <= 1:
         yield Delivery.of(landing, files)
@@ -105,10 +104,14 @@ class RawLayer:
 
     def load_files(self, landing: LandingFolder, files_per_load: int = FILES_PER_LOAD) -> None:
         """Load the files that have not been seen, committing after every ``files_per_load``."""
-        for delivery in deliveries(landing, self.unseen(landing.listing()), files_per_load):
-            if not (delivery.files.is_empty and self.loads):
-                with self.store.transaction() as change:
-                    self.append_delivery(change, delivery)
+        files = landing.listing()
+        if self.loads:
+            files = materialize(self.unseen(files))
+            if files.isEmpty():
+                return
+        for delivery in deliveries(landing, files, files_per_load):
+            with self.store.transaction() as change:
+                self.append_delivery(change, delivery)
 
     def unseen(self, files: DataFrame) -> DataFrame:
         """The listed files that are new, or that were refused and have changed since."""

@@ -56,6 +56,15 @@ def load(request, landing, raw):
     return lambda: ingest_new_files(landing, raw)
 
 
+def test_a_load_without_new_files_screens_and_commits_nothing(folder, landing, raw, monkeypatch):
+    land(folder, file_name(), HEADER + "\n")
+    raw.load_files(landing)
+    commits = raw.store.version
+    monkeypatch.setattr(landing, "screen", lambda files: pytest.fail("screened again"))
+    raw.load_files(landing)
+    assert (raw.loads, raw.store.version) == (1, commits)
+
+
 def test_each_file_is_loaded_once_however_old_it_is(folder, raw, load):
     load()
     assert raw.rows().count() == 0
