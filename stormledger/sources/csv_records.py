@@ -21,7 +21,7 @@ _FIELD = r',((?:"(?:[^"]++|"")*+")?+[^,]*+)'
 
 
 def parse_records(texts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Give the records of ``blocks.record_texts`` the same columns, by position."""
+    """Give the records of ``record_texts`` the same columns, by position."""
     values = (f"fields[{place}] AS {quoted(column)}" for place, column in enumerate(columns))
     return _with_fields(texts, str(len(columns))).selectExpr(*values, "source_file", "bad_record")
 

@@ -4,6 +4,7 @@ A feed must give a file its final name only once the file is complete.
 """
 
 import hashlib
+import math
 import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -16,16 +17,18 @@ from pyspark.sql import functions as F
 
 from stormledger.functions.sql import matches
 from stormledger.operators.columns import derive
-from stormledger.sources.blocks import BLOCK_BYTES, first_record, record_texts, task_count
 from stormledger.sources.csv_records import parse_by_header, parse_records
 from stormledger.sources.files import Folder
 from stormledger.sources.layout import DEFAULT_LAYOUT, FileLayout
+from stormledger.sources.record_texts import records_of_contents, records_of_lines
 from stormledger.workspace import materialize, new_folder
 
 # Files above this size are read in blocks by many tasks. Their records are the same either way.
-SPLIT_BYTES = BLOCK_BYTES
+SPLIT_BYTES = 32 * 2**20
 
 _FILES_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 8 * 2**20
+_BYTES_PER_TASK = 128 * 2**20
 
 
 class LandingFolder:
@@ -81,7 +84,7 @@ class LandingFolder:
         """Every file with its size, modification time and MD5, hashed in constant memory."""
         md5 = self._per_file(lambda stream: hashlib.file_digest(stream, "md5").hexdigest())
         files = self.listing()
-        tasks = task_count(files, files.agg(F.sum("file_size_bytes")).first()[0])
+        tasks = self._task_count(files.agg(F.sum("file_size_bytes")).first()[0])
         # Dealt out in order of size, the files give every task about the same number of bytes.
         turn = (F.monotonically_increasing_id() % tasks).cast("int")
         dealt = files.sortWithinPartitions("file_size_bytes", "file_name").withColumn("turn", turn)
@@ -111,8 +114,25 @@ class LandingFolder:
 
     def records(self, files: DataFrame) -> DataFrame:
         """The records of the listed files, which must have the layout's header."""
-        texts = record_texts(self.folder, files, self.split_bytes)
-        return parse_records(texts, self.layout.columns)
+        return parse_records(self.record_texts(files).where("NOT is_header"), self.layout.columns)
+
+    def record_texts(self, files: DataFrame) -> DataFrame:
+        """The unparsed records of the listed files, as ``sources.record_texts`` describes them.
+
+        No other file is opened, and one that has gone or changed its size fails the job.
+        """
+        files = files.select("file_name", "file_size_bytes")
+        size = F.col("file_size_bytes")
+        is_small = size <= self.split_bytes
+        small_bytes, large_files = files.agg(
+            F.sum(F.when(is_small, size)), F.count_if(~is_small)
+        ).first()
+        small = files.where(is_small).repartition(self._task_count(small_bytes))
+        texts = records_of_contents(self._contents(small))
+        if not large_files:
+            return texts
+        sizes = dict(files.where(~is_small).collect())
+        return texts.unionByName(records_of_lines(files.sparkSession, self.folder.uri, sizes))
 
     def read_by_header(self) -> DataFrame:
         """Every file whose name ends in ``.csv`` as text, with the columns its own header names.
@@ -120,11 +140,34 @@ class LandingFolder:
         This is for exploring files whose columns differ; they are matched by name. A record that
         does not fit its header has its text in ``bad_record``.
         """
-        tasks = self.spark.sparkContext.defaultParallelism
-        files = self.listing().where("endswith(lower(file_name), '.csv')").repartition(tasks)
-        files = materialize(files.withColumn("header", self._per_file(first_record)("file_name")))
-        headers = files.selectExpr("file_name AS source_file", "header")
-        return parse_by_header(record_texts(self.folder, files, self.split_bytes), headers)
+        texts = self.record_texts(self.listing().where("endswith(lower(file_name), '.csv')"))
+        headers = materialize(texts.where("is_header").selectExpr("source_file", "text AS header"))
+        return parse_by_header(texts.where("NOT is_header"), headers)
+
+    def _task_count(self, total_bytes: int | None) -> int:
+        """Over how many tasks to spread the reading of files."""
+        by_size = math.ceil((total_bytes or 0) / _BYTES_PER_TASK)
+        return max(by_size, self.spark.sparkContext.defaultParallelism)
+
+    def _contents(self, files: DataFrame) -> DataFrame:
+        """The ``source_file`` and ``content`` of listed files that are small enough for a row."""
+        file_system, root = self.folder.for_tasks()
+
+        def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows, size = [], 0
+            for listed in (listed for batch in batches for listed in batch.to_pylist()):
+                with file_system.open_input_file(f"{root}/{listed['file_name']}") as file:
+                    if file.size() != listed["file_size_bytes"]:
+                        raise OSError(f"{listed['file_name']} changed while it was being loaded")
+                    rows.append({"source_file": listed["file_name"], "content": file.read()})
+                size += listed["file_size_bytes"]
+                if size >= _BYTES_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(rows)
+                    rows, size = [], 0
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows)
+
+        return files.mapInArrow(read_files, "source_file string, content binary")
 
     def _describe(self, source: DataFrame, entries: Callable) -> DataFrame:
         """The listing of the files among the ``entries`` that a task finds from its source rows."""

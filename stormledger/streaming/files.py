@@ -1,13 +1,12 @@
 """Watching the landing folder, and appending each new file to the raw layer exactly once."""
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stormledger.layers.raw import FILES_PER_LOAD, Delivery, RawLayer
 from stormledger.session import settings
 from stormledger.sources.landing import LandingFolder
+from stormledger.sources.record_texts import escape_glob
 from stormledger.sources.store import Transaction
 from stormledger.streaming.sink import ANY_FILE_AGE, start_stream
 
@@ -27,7 +26,7 @@ def watch_landing_folder(
     through the same manifest, so both ways of loading can serve one raw layer.
     """
     # A glob for just the folder: given a plain path, Spark would look for a sink's log in it.
-    folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", landing.folder.uri) + "/{/}"
+    folder = escape_glob(landing.folder.uri) + "/{/}"
     names = (
         landing.spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)

@@ -5,6 +5,7 @@ import io
 import os
 import random
 from datetime import datetime
+from functools import partial
 
 import pytest
 
@@ -13,7 +14,8 @@ from stormledger.layers.raw import Delivery
 from stormledger.plans import loading
 from stormledger.plans.loading_sql import LANDING_QUARANTINE, LOADED_RECORDS
 from stormledger.schemas import SOURCE_COLUMNS
-from stormledger.sources import blocks
+from stormledger.session import settings
+from stormledger.sources import record_texts
 from stormledger.sources.inputs import read_input
 from stormledger.sources.landing import restore_landing_folder
 from stormledger.streaming.files import ingest_new_files, watch_landing_folder
@@ -49,6 +51,18 @@ def raw(spark, tmp_path):
     return RawLayer(TableStore(spark, str(tmp_path / "store")))
 
 
+@pytest.fixture
+def use_blocks_of(monkeypatch):
+    """Sets how many bytes of a text file Spark gives to one task. Parquet is read as usual."""
+    stored_lines = record_texts._stored_lines
+
+    def in_blocks(size, spark, paths):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": size}):
+            return stored_lines(spark, paths)
+
+    return lambda size: monkeypatch.setattr(record_texts, "_stored_lines", partial(in_blocks, size))
+
+
 @pytest.fixture(params=["batch", "stream"])
 def load(request, landing, raw):
     if request.param == "batch":
@@ -153,9 +167,11 @@ def test_the_stream_itself_loads_the_files_that_no_batch_load_took(folder, landi
 
 
 @pytest.mark.parametrize("block_bytes", [101, len(HEADER) + 1, 30_000])
-def test_reading_in_blocks_gives_the_same_records(spark, messy_dir, raw, monkeypatch, block_bytes):
-    monkeypatch.setattr(blocks, "BLOCK_BYTES", block_bytes)
+def test_reading_in_blocks_gives_the_same_records(
+    spark, messy_dir, raw, use_blocks_of, block_bytes
+):
     restored = restore_landing_folder(read_input(spark, messy_dir, "landing_files"))
+    use_blocks_of(block_bytes)
     raw.load_files(LandingFolder(spark, restored.folder.uri, split_bytes=0))
     expected = run_sql(LOADED_RECORDS, messy_dir)
     assert_same_table(raw.rows().select(expected.schema.names).toArrow(), expected)
@@ -163,7 +179,7 @@ def test_reading_in_blocks_gives_the_same_records(spark, messy_dir, raw, monkeyp
 
 
 @pytest.mark.parametrize("split_bytes", [2**30, 0], ids=["whole", "in blocks"])
-def test_any_text_survives_the_round_trip(spark, folder, raw, monkeypatch, split_bytes):
+def test_any_text_survives_the_round_trip(spark, folder, raw, use_blocks_of, split_bytes):
     chance, awkward = random.Random(5), '"",\r\n\\ \t\0#a\u2028\ufeff'
 
     def text() -> str | None:
@@ -172,7 +188,7 @@ def test_any_text_survives_the_round_trip(spark, folder, raw, monkeypatch, split
     records = [{column: text() for column in SOURCE_COLUMNS} for _ in range(1500)]
     lines = (csv_line(record, chance.choice(["\n", "\r\n"])) for record in records)
     land(folder, file_name(), HEADER + "\n" + "".join(lines))
-    monkeypatch.setattr(blocks, "BLOCK_BYTES", 5000)
+    use_blocks_of(5000)
     raw.load_files(LandingFolder(spark, str(folder), split_bytes=split_bytes))
     written = bag(*(tuple(record.values()) for record in records))
     loaded = rows_of(raw.rows(), *SOURCE_COLUMNS)
@@ -181,9 +197,9 @@ def test_any_text_survives_the_round_trip(spark, folder, raw, monkeypatch, split
 
 @pytest.mark.parametrize("split_bytes", [2**30, 0], ids=["whole", "in blocks"])
 def test_stray_quotes_wide_records_and_final_returns_at_any_size(
-    folder, landing, raw, load, monkeypatch, split_bytes
+    folder, landing, raw, load, use_blocks_of, split_bytes
 ):
-    monkeypatch.setattr(blocks, "BLOCK_BYTES", 700)
+    use_blocks_of(700)
     landing.split_bytes = split_bytes
     sound = [csv_line(event(str(n), event_narrative='a\n"b",\n')) for n in range(98)]
     stray = csv_line(event("stray", event_narrative="2 INCH hail")).replace(" INCH", '"')
@@ -198,18 +214,53 @@ def test_stray_quotes_wide_records_and_final_returns_at_any_size(
 
 @pytest.mark.parametrize("block_bytes", [1, 7, 2**30])
 def test_random_quoting_is_cut_as_a_sequential_reader_cuts_it(
-    folder, landing, monkeypatch, block_bytes
+    folder, landing, use_blocks_of, block_bytes
 ):
     def parse(text: str) -> list[tuple]:
         return [tuple(record) for record in csv.reader(io.StringIO(text, newline="")) if record]
 
     content = "".join(random.Random(3).choices('""",,\n\na', k=3000))
     land(folder, "any.csv", "header\n" + content)
-    monkeypatch.setattr(blocks, "BLOCK_BYTES", block_bytes)
-    texts = blocks.record_texts(landing.folder, landing.listing(), split_bytes=0).collect()
+    use_blocks_of(block_bytes)
+    landing.split_bytes = 0
+    texts = landing.record_texts(landing.listing()).where("NOT is_header").collect()
     assert bag(*(record for row in texts for record in parse(row.text)[:1])) == bag(*parse(content))
 
 
+def test_any_bytes_give_the_same_records_whole_and_in_blocks(folder, landing, use_blocks_of):
+    chance = random.Random(8)
+    parts = [b'"', b'"', b",", b"\n", b"\r", b"\r\n", b"a", b"\0", b"\xc3", b"\xef\xbb\xbf"]
+    for name in [*map(str, range(24)), "a b+%20", "[a]{b}*", "é"]:
+        (folder / f"{name}.csv").write_bytes(b"".join(chance.choices(parts, k=40)))
+    whole = rows_of(landing.record_texts(landing.listing()))
+    use_blocks_of(16)
+    landing.split_bytes = 0
+    assert rows_of(landing.record_texts(landing.listing())) == whole
+
+
+def test_a_runaway_field_is_quarantined_in_pieces_that_lose_nothing(
+    folder, landing, raw, use_blocks_of, monkeypatch
+):
+    monkeypatch.setattr(record_texts, "LONGEST_RECORD_BYTES", 1000)
+    runaway = ['"opened', *(f"line {number}" for number in range(500)), 'closed"']
+    land(folder, file_name(), "\n".join([HEADER, *runaway, csv_line(event("1"))]))
+    use_blocks_of(700)
+    landing.split_bytes = 0
+    raw.load_files(landing)
+    pieces = [row.record for row in raw.quarantine().collect()]
+    assert bag(*"\n".join(pieces).split("\n")) == bag(*runaway) and max(map(len, pieces)) < 1000
+    assert rows_of(raw.rows(), "event_id") == bag("1")
+
+
+@pytest.mark.parametrize("name, now", [("a.csv", ""), ("a.csv", "a\n12"), ("_a.csv", "a\n1")])
+def test_a_large_file_that_is_not_read_as_listed_is_an_error(folder, landing, name, now):
+    file = land(folder, name, "a\n1")
+    listed, landing.split_bytes = landing.listing(), 0
+    file.write_text(now)
+    with pytest.raises(OSError, match="changed while"):
+        landing.record_texts(listed)
+
+
 @pytest.mark.parametrize("streamed", [False, True])
 def test_stray_entries_change_no_loaded_row(folder, landing, raw, streamed):
     land(folder, file_name(feed="1" * 21), csv_text(event("1")))
