@@ -5,12 +5,13 @@ inner product is the nearest neighbour. Rows are grouped by their nearest pivot.
 cells bound how far a group of queries must look, and only the candidates within that reach are
 sent to it. Distances serve only that bound; scores are computed on the integers.
 
-The bound saves work as far as the vectors form clusters. Without any, every group of queries meets
-all candidates, tile by tile.
+Copies of a vector are asked for once and offered k + 1 times at most, so a crowd of them costs
+linear work. Otherwise the bound saves work as far as the vectors form clusters. Without any, every
+group of queries meets all candidates, tile by tile.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,11 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stormledger.operators.joins import Lookup
 from stormledger.workspace import materialize
 
 SAMPLE_PER_PIVOT = 32
 
 _LLOYD_STEPS = 5
+_DIAMETER = 2.0
 # Covers the rounding of distances on the unit sphere.
 _SLACK = 1e-6
 _QUERIES_PER_PRODUCT = 256
@@ -71,28 +74,21 @@ def top_inner_products(
     sampled = sample.select("vector").toArrow()["vector"].combine_chunks()
     centres = _fit_pivots(sphere.candidates(sampled), pivots)
 
-    placed = materialize(_in_cells(rows, sphere, centres))
-    queries = placed.where("is_query").select("row", "vec_id", "vector", "as_query.*")
-    candidates = placed.where("is_candidate").select("row", "vec_id", "vector", "as_candidate.*")
-    summaries = _summarize(queries, candidates, len(centres), k)
-    plan = _plan(centres, summaries, k, queries_per_tile, candidates_per_tile)
+    # One hit more than k makes up for a query's own row.
+    wanted, queries = k + 1, rows.where("is_query")
+    offered = _first_rows(rows.where("is_candidate"), wanted, "vector", "vec_id")
+    offered = _in_cells(offered.selectExpr("vec_id AS id", "vector"), sphere.candidates, centres)
+    asked = queries.select("vector").distinct().withColumn("id", F.monotonically_increasing_id())
+    asked = _in_cells(asked, sphere.queries, centres)
 
+    summaries = _summarize(asked, offered, sphere, centres, wanted)
+    plan = _plan(centres, summaries, queries_per_tile, candidates_per_tile)
     # There are at most ``pivots`` rows of groups, and their square of routes.
     groups, routes = (F.broadcast(vectors.sparkSession.createDataFrame(table)) for table in plan)
-    needed = candidates.join(routes, "cell").where("distance >= least_distance")
-    tiles = _in_tiles(queries.join(groups, "cell"), spread="block", copied="slice").cogroup(
-        _in_tiles(needed, spread="slice", copied="block")
-    )
-    best = tiles.applyInArrow(
-        lambda asking, offered: _best_in_tile(asking, offered, sphere, k),
-        "query_row long, query_id long, vec_id long, score long",
-    )
-    best_first = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
-    return (
-        best.withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
-    )
+    needed = offered.join(routes, "cell").where("distance >= least_distance")
+    hits = _best_hits(asked.join(groups, "cell"), needed, sphere, wanted)
+    answers = Lookup.of(hits.join(asked, "id").select("vector", "hits"))
+    return _without_own_row(answers.join_to(queries, ["vector"], "inner"), k)
 
 
 @dataclass(frozen=True)
@@ -120,13 +116,22 @@ class _Sphere:
 
 @dataclass
 class _Summaries:
-    """Per cell: row counts, greatest distances from the pivot, and the k + 1 nearest candidates."""
+    """Per cell: row counts, and the greatest distance of a candidate from the pivot.
+
+    A candidate of cell j can matter to the queries of cell i only if it is at least
+    ``least_distance[i, j]`` from its own pivot.
+    """
 
     queries: np.ndarray
-    query_radius: np.ndarray
     candidates: np.ndarray
     candidate_radius: np.ndarray
-    nearest: np.ndarray
+    least_distance: np.ndarray
+
+
+def _first_rows(rows: DataFrame, count: int, group: str, *order: Column | str) -> DataFrame:
+    """The first rows of each group. Spark cuts each task's share before the shuffle."""
+    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
 
 
 def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -144,52 +149,74 @@ def _fit_pivots(points: np.ndarray, pivots: int) -> np.ndarray:
     return centres
 
 
-def _in_cells(rows: DataFrame, sphere: _Sphere, centres: np.ndarray) -> DataFrame:
-    """Number the rows, and add the cell and distance of each as a query and as a candidate."""
-    projections = {"as_query": sphere.queries, "as_candidate": sphere.candidates}
+def _in_cells(
+    rows: DataFrame, project: Callable[[pa.Array], np.ndarray], centres: np.ndarray
+) -> DataFrame:
+    """Store the rows with their ``cell`` and their ``distance`` from its pivot."""
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for role, project in projections.items():
-                away = _distances(project(batch["vector"]), centres)
-                nearest = [away.argmin(axis=1), away.min(axis=1)]
-                place = pa.StructArray.from_arrays(nearest, ["cell", "distance"])
-                batch = batch.append_column(role, place)
-            yield batch
+            away = _distances(project(batch["vector"]), centres)
+            batch = batch.append_column("cell", pa.array(away.argmin(axis=1)))
+            yield batch.append_column("distance", pa.array(away.min(axis=1)))
 
-    place_type = "struct<cell: bigint, distance: double>"
-    schema = f"{rows.schema.toDDL()}, as_query {place_type}, as_candidate {place_type}"
-    return rows.mapInArrow(locate, schema).withColumn("row", F.monotonically_increasing_id())
+    schema = f"{rows.schema.toDDL()}, cell long, distance double"
+    return materialize(rows.mapInArrow(locate, schema))
 
 
-def _summarize(queries: DataFrame, candidates: DataFrame, cells: int, k: int) -> _Summaries:
-    extents = np.zeros((2, 2, cells))
+def _summarize(
+    queries: DataFrame, candidates: DataFrame, sphere: _Sphere, centres: np.ndarray, k: int
+) -> _Summaries:
+    extents = np.zeros((2, 2, len(centres)))
     for extent, side in zip(extents, (queries, candidates)):
         for cell, *figures in side.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
             extent[:, cell] = figures
-    nearest = np.full((cells, k + 1), np.inf)
-    place = F.row_number().over(Window.partitionBy("cell").orderBy("distance")).alias("place")
-    for row in candidates.select("cell", "distance", place).where(f"place <= {k + 1}").collect():
-        nearest[row.cell, row.place - 1] = row.distance
-    return _Summaries(*extents[0], *extents[1], nearest)
+    central = _first_rows(candidates, k, "cell", "distance").select("vector").toArrow()
+    witnesses = sphere.candidates(central["vector"].combine_chunks())
+    least = _least_distances(queries, sphere, centres, witnesses, k)
+    return _Summaries(extents[0, 0], *extents[1], least)
 
 
-def _plan(
-    centres: np.ndarray, cells: _Summaries, k: int, queries_per_tile: int, candidates_per_tile: int
-) -> tuple[pa.Table, pa.Table]:
-    """The group of each cell of queries, and which candidates of each cell a group needs.
+def _least_distances(
+    queries: DataFrame, sphere: _Sphere, centres: np.ndarray, witnesses: np.ndarray, k: int
+) -> np.ndarray:
+    """The bounds between cells, from the k most central candidates of each: the ``witnesses``.
 
-    By the triangle inequality every query of cell i has k other rows within ``bound[i]``, so a
-    candidate of cell j can matter only if it is at least ``least[i, j]`` from its own pivot.
+    A query's reach is the distance to its k-th nearest witness. It needs nothing of a cell whose
+    border with its own lies beyond that, and of others only what the triangle inequality allows.
     """
     gaps = _distances(centres, centres)
-    kth = [np.partition((gap[:, None] + cells.nearest).ravel(), k)[k] for gap in gaps]
-    bound = cells.query_radius + kth
-    least = gaps - (cells.query_radius + bound)[:, None] - _SLACK
 
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least = np.full_like(gaps, np.inf)
+        for batch in batches:
+            for part in pa.table(batch).to_batches(_QUERIES_PER_PRODUCT):
+                points, cells = sphere.queries(part["vector"]), part["cell"].to_numpy()
+                anywhere = np.full((len(points), k), _DIAMETER)
+                seen = np.hstack([_distances(points, witnesses), anywhere])
+                reach = np.partition(seen, k - 1)[:, k - 1, None] + _SLACK
+                away = _distances(points, centres)
+                excess = away**2 - part["distance"].to_numpy()[:, None] ** 2
+                is_near = excess <= 2 * gaps[cells] * reach + _SLACK
+                np.minimum.at(least, cells, np.where(is_near, away - reach, np.inf))
+        pairs = np.flatnonzero(least < np.inf)
+        yield pa.record_batch({"pair": pairs, "least": least.flat[pairs]})
+
+    per_task = queries.mapInArrow(bound, "pair long, least double")
+    found = per_task.groupBy("pair").agg(F.min("least").alias("least")).toArrow()
+    least = np.full_like(gaps, np.inf)
+    least.flat[found["pair"].to_numpy()] = found["least"].to_numpy()
+    return least
+
+
+def _plan(
+    centres: np.ndarray, cells: _Summaries, queries_per_tile: int, candidates_per_tile: int
+) -> tuple[pa.Table, pa.Table]:
+    """The group of each cell of queries, and which candidates of each cell a group needs."""
+    gaps = _distances(centres, centres)
     groups, routes = [], []
     for number, members in enumerate(_neighbourhoods(gaps, cells.queries, queries_per_tile)):
-        floor = least[members].min(axis=0)
+        floor = cells.least_distance[members].min(axis=0)
         reached = np.flatnonzero(cells.candidate_radius >= floor)
         shape = {
             "group": number,
@@ -216,12 +243,27 @@ def _neighbourhoods(gaps: np.ndarray, queries: np.ndarray, room: int) -> Iterato
         yield members.tolist()
 
 
+def _best_hits(queries: DataFrame, candidates: DataFrame, sphere: _Sphere, k: int) -> DataFrame:
+    """Per query ``id``, the k best ``hits`` among its group's candidates; ``cost`` is -score."""
+    tiles = _in_tiles(queries, spread="block", copied="slice").cogroup(
+        _in_tiles(candidates, spread="slice", copied="block")
+    )
+    per_tile = tiles.applyInArrow(
+        lambda asking, offered: _best_in_tile(asking, offered, sphere, k),
+        "id long, vec_id long, score long",
+    )
+    best = _first_rows(per_tile, k, "id", F.desc("score"), "vec_id")
+    hits = F.expr("sort_array(collect_list(struct(-score AS cost, vec_id))) AS hits")
+    return best.groupBy("id").agg(hits)
+
+
 def _in_tiles(side: DataFrame, spread: str, copied: str):
     """Deal the rows over one axis of their group's tiles by hash, and repeat them on the other."""
     return side.selectExpr(
-        # Fresh aliases let Spark tell the two sides apart, which stem from one table.
-        *(f"{name} AS {name}" for name in ("row", "vec_id", "vector", "group")),
-        f"pmod(xxhash64(row), {spread}s) AS {spread}",
+        "id",
+        "vector",
+        "group",
+        f"pmod(xxhash64(id, vector), {spread}s) AS {spread}",
         f"explode(sequence(0L, {copied}s - 1)) AS {copied}",
     ).groupBy("group", "block", "slice")
 
@@ -230,17 +272,27 @@ def _best_in_tile(asking: pa.Table, offered: pa.Table, sphere: _Sphere, k: int)
     # Doubles multiply much faster than longs, and are exact while no sum can reach 2 ** 53.
     kind = np.float64 if sphere.radius < 2**26 else np.int64
     taken = np.iinfo(np.int64).min
-    offered = offered.sort_by("vec_id")
-    ids, rows = offered["vec_id"].to_numpy(), offered["row"].to_numpy()
+    offered = offered.sort_by("id")
+    ids = offered["id"].to_numpy()
     candidates = sphere.matrix(offered["vector"].combine_chunks(), kind)
-    found = [np.empty((4, 0), np.int64)]
+    found = [np.empty((3, 0), np.int64)]
     for queries in asking.to_batches(_QUERIES_PER_PRODUCT):
-        own_ids, own_rows = queries["vec_id"].to_numpy(), queries["row"].to_numpy()
+        own_ids = queries["id"].to_numpy()
         scores = sphere.matrix(queries["vector"], kind) @ candidates.T
-        scores[own_rows[:, None] == rows] = taken
         for _ in range(min(k, len(ids))):
             best = np.arange(len(scores)), scores.argmax(axis=1)
-            hits = np.stack([own_rows, own_ids, ids[best[1]], scores[best].astype(np.int64)])
-            found.append(hits[:, hits[3] != taken])
+            found.append(np.stack([own_ids, ids[best[1]], scores[best].astype(np.int64)]))
             scores[best] = taken
-    return pa.table(list(np.hstack(found)), ["query_row", "query_id", "vec_id", "score"])
+    return pa.table(list(np.hstack(found)), ["id", "vec_id", "score"])
+
+
+def _without_own_row(answered: DataFrame, k: int) -> DataFrame:
+    """Rank each query's ``hits``, less one with its own id and score. All such look the same."""
+    square = "aggregate(vector, 0L, (total, x) -> total + x * x)"
+    own_place = f"IF(is_candidate, array_position(hits, struct(-{square} AS cost, vec_id)), 0)"
+    others = f"slice(filter(hits, (hit, at) -> at + 1 <> own_place), 1, {k:d})"
+    return (
+        answered.withColumn("own_place", F.expr(own_place))
+        .selectExpr("vec_id AS query_id", f"posexplode({others}) AS (at, hit)")
+        .selectExpr("query_id", "at + 1 AS rank", "hit.vec_id", "-hit.cost AS score")
+    )

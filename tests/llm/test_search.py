@@ -47,6 +47,20 @@ def test_mixed_lengths_ties_and_a_hot_vector(spark, width, spread):
     assert search_all(table(spark, rows, VECTORS), 5, **SMALL_TILES) == by_all_pairs(rows, 5, 5)
 
 
+def test_copies_are_asked_for_once_and_only_a_few_are_offered(spark, monkeypatch):
+    seen, plan = [], search._plan
+    monkeypatch.setattr(search, "_plan", lambda *given: seen.append(given[1]) or plan(*given))
+    rows = [(vec_id // 2, [7, 7] if vec_id % 3 else [9, vec_id % 2]) for vec_id in range(600)]
+    assert search_all(table(spark, rows, VECTORS), 2, **SMALL_TILES) == by_all_pairs(rows, 2, 5)
+    assert (seen[0].queries.sum(), seen[0].candidates.sum()) == (3, 3 * 6)
+
+
+def test_rows_that_share_an_id_are_each_others_candidates(spark):
+    points = np.random.default_rng(1).integers(-2, 3, (120, 2)).tolist()
+    rows = [(number % 3, point) for number, point in enumerate(points)]
+    assert search_all(table(spark, rows, VECTORS), 2, **SMALL_TILES) == by_all_pairs(rows, 2, 5)
+
+
 def test_odd_vectors(spark):
     sound = [(0, [0.5, -0.001]), (0, [0.5, -0.001]), (1, [0.25]), (2, [])]
     broken = [None, [None, 1.0], [float("nan"), 1.0], [float("-inf"), 1.0], [1e30, 1.0], [1e9, 0.0]]
