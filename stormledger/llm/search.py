@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stormledger.llm.frames import stored
 from stormledger.operators.joins import Lookup
 from stormledger.workspace import materialize
 
@@ -68,7 +69,9 @@ def top_inner_products(
     )
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     rows = rows.where("vec_id IS NOT NULL AND (is_query OR is_candidate)").where(square < 2.0**62)
-    width, most_square = rows.agg(F.max(F.size("vector")), F.max(square)).first()
+    exact_square = F.expr("aggregate(vector, 0L, (total, x) -> total + x * x)")
+    rows = stored(rows.withColumn("square", exact_square), "vectors")
+    width, most_square = rows.agg(F.max(F.size("vector")), F.max("square")).first()
     sphere = _Sphere(width or 0, math.sqrt(most_square or 1))
     sample = rows.orderBy(F.xxhash64("vec_id", "vector")).limit(pivots * SAMPLE_PER_PIVOT)
     sampled = sample.select("vector").toArrow()["vector"].combine_chunks()
@@ -288,8 +291,7 @@ def _best_in_tile(asking: pa.Table, offered: pa.Table, sphere: _Sphere, k: int)
 
 def _without_own_row(answered: DataFrame, k: int) -> DataFrame:
     """Rank each query's ``hits``, less one with its own id and score. All such look the same."""
-    square = "aggregate(vector, 0L, (total, x) -> total + x * x)"
-    own_place = f"IF(is_candidate, array_position(hits, struct(-{square} AS cost, vec_id)), 0)"
+    own_place = "IF(is_candidate, array_position(hits, struct(-square AS cost, vec_id)), 0)"
     others = f"slice(filter(hits, (hit, at) -> at + 1 <> own_place), 1, {k:d})"
     return (
         answered.withColumn("own_place", F.expr(own_place))
