@@ -2,11 +2,15 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns that they were given.
+
+Those results are computed only when they are read, so a stage that is called on its own leaves
+``text_batch_limit`` set in the session. ``run`` puts the session back as it was.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormledger.llm.batches import text_batch_limit
 from stormledger.llm.frames import stored
 from stormledger.llm.inputs import BYTE_PAIR_FILE, END_OF_DOCUMENT, read_table, tokenizer_file
 from stormledger.llm.language import identify_languages, learn_dictionaries
@@ -15,6 +19,7 @@ from stormledger.llm.near_duplicates import drop_near_duplicates
 from stormledger.llm.packing import pack_documents
 from stormledger.llm.pii import mask_personal_data
 from stormledger.llm.quality import judge_quality
+from stormledger.session import settings
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,6 +28,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     It learns from the table ``labels``. If those of these documents are all alike, or there are
     none, every text with a word stays.
     """
+    _limit_text_batches(spark)
     renamed = _with_others_renamed(docs)
     judged = judge_quality(renamed, read_table(spark, sf_dir, "labels"))
     return judged.where("quality_kept").select(renamed.columns).toDF(*docs.columns)
@@ -34,6 +40,7 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Languages are learned from the documents' own ``lang``, which stays as it is. If no document has
     one, nothing can be told apart and all with a letter stay.
     """
+    _limit_text_batches(spark)
     dictionaries = learn_dictionaries(docs)
     if not dictionaries:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -47,11 +54,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Repeated rows are copies too. Null and wordless texts are linked with nothing, and stay.
     """
+    _limit_text_batches(spark)
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def mask_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks, and recount ``n_chars``. Every row stays; null stays null."""
+    _limit_text_batches(spark)
     return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -80,11 +89,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     earlier stage to be repeated.
     """
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+    with settings(spark, text_batch_limit(spark)):
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir), name)
     return docs
 
 
+def _limit_text_batches(spark: SparkSession) -> None:
+    for key, value in text_batch_limit(spark).items():
+        spark.conf.set(key, value)
+
+
 def _with_others_renamed(docs: DataFrame) -> DataFrame:
     """Number the columns that no classifier reads, so that its results cannot replace them."""
     read = ("doc_id", "text", "lang", "source")

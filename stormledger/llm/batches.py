@@ -8,7 +8,7 @@ from typing import Iterator, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 * 2**20
@@ -20,6 +20,16 @@ _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED_WORD = 64
 
 
+def text_batch_limit(spark: SparkSession) -> dict[str, str | int]:
+    """The setting that sends texts to Python a slice at a time, unless the session has its own.
+
+    By default a batch holds up to 10,000 texts or 64 MB. Each task keeps several copies of it
+    outside the JVM's heap and in its Python worker, where Spark can neither count nor spill them.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    return {key: spark.conf.get(key, None) or SLICE_BYTES}
+
+
 def map_texts(
     text: Column | str, start: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str
 ) -> Column:

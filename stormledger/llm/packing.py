@@ -14,10 +14,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.llm.batches import ID_BYTES, ID_TYPE, cut_bytes, flat_bytes, offsets_of, slices
+from stormledger.llm.batches import (
+    ID_BYTES,
+    ID_TYPE,
+    cut_bytes,
+    flat_bytes,
+    offsets_of,
+    slices,
+    text_batch_limit,
+)
 from stormledger.llm.byte_pairs import word_encoder
 from stormledger.llm.cutting_stock import Run, plan_runs
 from stormledger.llm.frames import stored, with_rank
+from stormledger.session import settings
 
 
 def pack_documents(
@@ -40,8 +49,9 @@ def pack_documents(
     """
     tokens = _tokenize(documents, Path(tokenizer_path).read_text("utf-8"), end_id, sequence_length)
     numbered = tokens.withColumn("item", F.monotonically_increasing_id())
-    # Half the bytes of an id are zero, which only an entropy coder makes use of.
-    items = stored(numbered, "tokens", compression="zstd")
+    with settings(documents.sparkSession, text_batch_limit(documents.sparkSession)):
+        # Half the bytes of an id are zero, which only an entropy coder makes use of.
+        items = stored(numbered, "tokens", compression="zstd")
     ranked = with_rank(items.drop("ids", "doc_tokens"), "length", "doc_id", "start", "item")
     histogram = dict(items.groupBy("length").count().collect())
     runs = _run_table(documents, plan_runs(histogram, sequence_length, max_padding))
