@@ -16,8 +16,7 @@ SLICE_BYTES = 2 * 2**20
 ID_TYPE = "<u4"
 ID_BYTES = 4
 
-_REMEMBERED_WORDS = 500_000
-_LONGEST_REMEMBERED_WORD = 64
+_REMEMBERED_BYTES = 8 * 2**20
 
 
 def text_batch_limit(spark: SparkSession) -> dict[str, str | int]:
@@ -45,10 +44,21 @@ def map_texts(
             texts = batch.fill_null("")
             for part in slices(pc.binary_length(texts).to_numpy()):
                 yield compute(texts[part])
+        release_freed_memory()
 
     return F.arrow_udf(apply, result_type)(text)
 
 
+def release_freed_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Workers outlive their tasks. Arrow's allocator and that of all other native code each keep what
+    they once needed, so a worker would otherwise hold the sum of both peaks.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(sizes: np.ndarray) -> Iterator[slice]:
     """Cut rows of the given byte sizes into runs of about ``SLICE_BYTES``."""
     _, firsts = np.unique(offsets_of(sizes)[:-1] // SLICE_BYTES, return_index=True)
@@ -92,23 +102,18 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy()[is_word], offsets)
 
 
-class WordEncoder(dict):
+class WordEncoder:
     """Turns texts into token ids, asking a slow tokenizer only about words it has not seen.
 
     ``may_cut[a, b]`` says that cutting a text between bytes ``a`` and ``b`` changes no token.
+    Words are remembered up to a fixed number of bytes, in Arrow arrays: as Python objects they
+    would take several times the space.
     """
 
     def __init__(self, encode_word: Callable[[str], list[int]], may_cut: np.ndarray):
         self._encode_word = encode_word
         self._may_cut = may_cut.ravel()
-
-    def __missing__(self, word: str) -> bytes:
-        ids = array("I", self._encode_word(word)).tobytes()
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
-            self[word] = ids
-        return ids
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array, before: list[int], after: list[int]) -> pa.Array:
         """The ids of each text between the given ones, as one binary value."""
@@ -119,9 +124,26 @@ class WordEncoder(dict):
         borders = np.flatnonzero(is_border)
 
         words = cut_bytes(data, borders, pa.binary()).dictionary_encode()
-        distinct = words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
-        known = pa.array([self[word] for word in distinct], pa.large_binary())
-        ids, id_offsets = flat_bytes(known.take(words.indices))
+        ids, id_offsets = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
         bodies = cut_bytes(ids, id_offsets[np.searchsorted(borders, text_offsets)], pa.binary())
         head, tail = (np.array(edge, ID_TYPE).tobytes() for edge in (before, after))
         return pc.binary_join_element_wise(head, bodies, tail, b"")
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words."""
+        # This way round, only the given words go into a hash table, not all the remembered ones.
+        matches = pc.index_in(self._words, value_set=distinct)
+        places = np.full(len(distinct), -1)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        unseen = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(unseen))
+
+        spelled = unseen.cast(pa.string()).to_numpy(zero_copy_only=False)
+        encoded = (array("I", self._encode_word(word)).tobytes() for word in spelled)
+        ids = pa.concat_arrays([self._ids, pa.array(encoded, pa.large_binary())])
+        if self._words.nbytes + unseen.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, unseen]), ids
+        else:
+            recurred = matches.is_valid()
+            self._words, self._ids = self._words.filter(recurred), self._ids.filter(recurred)
+        return ids.take(places)

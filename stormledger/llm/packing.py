@@ -20,6 +20,7 @@ from stormledger.llm.batches import (
     cut_bytes,
     flat_bytes,
     offsets_of,
+    release_freed_memory,
     slices,
     text_batch_limit,
 )
@@ -101,6 +102,7 @@ def _tokenize(documents: DataFrame, definition: str, end_id: int, longest: int)
         encoder = word_encoder(definition)
         for batch in batches:
             for rows in slices(pc.binary_length(batch["text"]).to_numpy()):
+                release_freed_memory()
                 ids, offsets = flat_bytes(encoder.encode(batch["text"][rows], [], [end_id]))
                 doc_tokens = np.diff(offsets) // ID_BYTES
                 item_counts = -(-doc_tokens // longest)
