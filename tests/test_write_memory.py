@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stormledger import TableStore, Warehouse, session
+from stormledger.plans.building import absorb_new_year
 from stormledger.sources.inputs import input_path, read_input
 from tests.support import arrival, arrow_table, event, frame, rows_of
 
@@ -90,3 +91,10 @@ def test_a_write_keeps_the_session_s_open_files_and_smaller_scans(plain, own, us
         with session.partitioned_write(plain):
             assert limits(plain) == ("3", str(used))
         assert limits(plain) == ("3", own)
+
+
+def test_a_new_year_passes_through_all_layers_in_small_tasks(plain, data_dir):
+    store = TableStore(plain)
+    facts = absorb_new_year(plain, data_dir, store.folder.uri)
+    assert rows_of(facts, "source_year", "is_new") == {(2023, False): FILES, (2024, True): FILES}
+    assert_written_in_small_tasks(store, "records", "silver", "gold")
