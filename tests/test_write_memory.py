@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from stormledger import TableStore, Warehouse, session
 from stormledger.plans.building import absorb_new_year
+from stormledger.plans.loading import publish_bronze_views
 from stormledger.sources.inputs import input_path, read_input
 from tests.support import arrival, arrow_table, event, frame, rows_of
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
 FILES, YEARS = 12, (2023, 2024)
-# Spark counts a small file as 4 MB.
-FILES_PER_TASK = 4
 
 
 @pytest.fixture
@@ -27,6 +26,8 @@ def plain(spark):
     other = spark.newSession()
     other.conf.unset(OPEN_FILES)
     other.conf.set("spark.sql.files.minPartitionNum", 1)
+    # Every file counts as 16 MB, so no task of any layer may take two.
+    other.conf.set("spark.sql.files.openCostInBytes", "16m")
     return other
 
 
@@ -49,7 +50,7 @@ def assert_written_in_small_tasks(store: TableStore, *names: str) -> None:
     for name in names:
         per_file = rows_of(store.read(name).select(F.input_file_name()))
         assert per_file.total() == FILES * len(YEARS)
-        assert max(per_file.values()) <= FILES_PER_TASK
+        assert set(per_file.values()) == {1}
 
 
 def test_a_correction_rewrites_its_year_in_small_unsorted_tasks(plain, data_dir, monkeypatch):
@@ -98,3 +99,10 @@ def test_a_new_year_passes_through_all_layers_in_small_tasks(plain, data_dir):
     facts = absorb_new_year(plain, data_dir, store.folder.uri)
     assert rows_of(facts, "source_year", "is_new") == {(2023, False): FILES, (2024, True): FILES}
     assert_written_in_small_tasks(store, "records", "silver", "gold")
+
+
+def test_the_rows_behind_the_yearly_views_are_stored_in_small_tasks(plain, data_dir):
+    store = TableStore(plain)
+    shown = publish_bronze_views(plain, data_dir, store.folder.uri, "small_tasks")
+    assert rows_of(shown, "view_name") == {f"bronze_storm_events_{year}": FILES for year in YEARS}
+    assert_written_in_small_tasks(store, "records")
