@@ -10,10 +10,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stormledger import TableStore, Warehouse, session
+from stormledger.layers import raw
 from stormledger.plans.building import absorb_new_year
 from stormledger.plans.loading import publish_bronze_views
 from stormledger.sources.inputs import input_path, read_input
-from tests.support import arrival, arrow_table, event, frame, rows_of
+from tests.support import arrival, arrow_table, event, frame, rows_of, write_tables
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -42,10 +43,23 @@ def data_dir(tmp_path) -> str:
     return str(tmp_path)
 
 
+@pytest.fixture
+def mixed_years(monkeypatch) -> list[dict]:
+    """Four times the rows that a task may sort, of eight years. Most share one year and no id."""
+    monkeypatch.setattr(raw, "ROWS_PER_SORT", 50)
+    spread = [event(str(number), source_year=2016 + number % 8) for number in range(40)]
+    return spread + [event(None, source_year=2020, cz_name=str(number)) for number in range(160)]
+
+
 def limits(spark) -> tuple[str | None, str | None]:
     return spark.conf.get(OPEN_FILES, None), spark.conf.get(SCAN_BYTES, None)
 
 
+def rows_per_task(store: TableStore, name: str) -> list[int]:
+    task = F.regexp_extract(F.input_file_name(), r"part-\d+-[0-9a-f-]{36}", 0)
+    return list(rows_of(store.read(name).select(task)).values())
+
+
 def assert_written_in_small_tasks(store: TableStore, *names: str) -> None:
     for name in names:
         per_file = rows_of(store.read(name).select(F.input_file_name()))
@@ -106,3 +120,21 @@ def test_the_rows_behind_the_yearly_views_are_stored_in_small_tasks(plain, data_
     shown = publish_bronze_views(plain, data_dir, store.folder.uri, "small_tasks")
     assert rows_of(shown, "view_name") == {f"bronze_storm_events_{year}": FILES for year in YEARS}
     assert_written_in_small_tasks(store, "records")
+
+
+def test_a_row_group_of_many_years_reaches_the_views_in_small_tasks(plain, tmp_path, mixed_years):
+    store, data_dir = TableStore(plain), write_tables(tmp_path, storm_events=mixed_years)
+    shown = publish_bronze_views(plain, data_dir, store.folder.uri, "mixed_years")
+    assert rows_of(shown, "view_name", "event_id", "cz_name") == Counter(
+        (f"bronze_storm_events_{row['source_year']}", row["event_id"], row.get("cz_name"))
+        for row in mixed_years
+    )
+    assert max(rows_per_task(store, "records")) <= raw.ROWS_PER_SORT
+
+
+@pytest.mark.parametrize("open_files, sizes", [(9, [200]), (0, [50] * 4)])
+def test_raw_rows_are_shuffled_only_if_they_would_be_sorted(plain, mixed_years, open_files, sizes):
+    store = TableStore(plain)
+    with session.settings(plain, {OPEN_FILES: open_files}):
+        raw.RawLayer(store).append_rows(frame(plain, mixed_years).coalesce(1))
+    assert rows_per_task(store, "records") == sizes
