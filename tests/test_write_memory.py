@@ -3,6 +3,7 @@
 from collections import Counter
 from contextlib import ExitStack
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -138,3 +139,25 @@ def test_raw_rows_are_shuffled_only_if_they_would_be_sorted(plain, mixed_years,
     with session.settings(plain, {OPEN_FILES: open_files}):
         raw.RawLayer(store).append_rows(frame(plain, mixed_years).coalesce(1))
     assert rows_per_task(store, "records") == sizes
+
+
+def test_a_new_year_joins_many_earlier_ones_in_small_tasks(plain, tmp_path, mixed_years):
+    events = [*mixed_years, event("new", source_year=2024)]
+    store, data_dir = TableStore(plain), write_tables(tmp_path, storm_events=events)
+    facts = absorb_new_year(plain, data_dir, store.folder.uri)
+    assert rows_of(facts, "event_id", "source_year", "is_new") == Counter(
+        (row["event_id"], row["source_year"], row["source_year"] == 2024) for row in events
+    )
+    for name in ("records", "silver", "gold"):
+        assert max(rows_per_task(store, name)) <= raw.ROWS_PER_SORT
+
+
+def test_a_year_that_arrives_as_one_row_group_is_cleaned_in_small_tasks(plain, tmp_path):
+    count, length, random = 2_500, 20_000, Random(1)
+    # The narratives are made-up noise, which does not compress.
+    noise = (random.randbytes(length // 2).hex() for _ in range(count))
+    events = [event(str(number), event_narrative=text) for number, text in enumerate(noise)]
+    store, data_dir = TableStore(plain), write_tables(tmp_path, storm_events=events)
+    facts = absorb_new_year(plain, data_dir, store.folder.uri)
+    assert rows_of(facts, "event_id") == Counter(map(str, range(count)))
+    assert max(rows_per_task(store, "silver")) * length <= 2 * session.SCAN_BYTES_PER_WRITING_TASK
